@@ -26,7 +26,8 @@ def _as_pair(line: Column) -> Column:
 
 def is_json_object(line: Column) -> Column:
     """Whether a line is one complete JSON object; never null."""
-    return line.rlike(r"\A\s*\{") & F.json_array_length(_as_pair(line)).eqNullSafe(2)
+    values = F.from_json(_as_pair(line), "array<string>", _STRICT)
+    return line.rlike(r"\A\s*\{") & F.array_size(values).eqNullSafe(2)
 
 
 def parse_envelope(line: Column, payload_type: str = PAYLOAD_TYPE) -> Column:

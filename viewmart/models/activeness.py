@@ -31,7 +31,8 @@ def train(log: DataFrame, cutoff: date, model_path: str) -> None:
         .where(mask.isNotNull())
     )
     regression = LinearRegression(weightCol="weight", regParam=0.1, solver="normal")
-    regression.fit(training_table(examples, length)).write().overwrite().save(model_path)
+    table = training_table(examples, length, idle_label=0, daily_label=100)
+    regression.fit(table).write().overwrite().save(model_path)
 
 
 def score(log: DataFrame, cutoff: date, model_path: str) -> DataFrame:

@@ -30,7 +30,8 @@ def train(log: DataFrame, subscribers: DataFrame, cutoff: date, model_path: str,
     activity = activity_by_period(log, cutoff, HORIZON_DAYS, periods + 1)
     examples = _running(subscribers, cutoff, list(range(1, periods + 1))).join(activity, ["Contract", "period"], "left")
     regression = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=30, tol=1e-4)
-    regression.fit(training_table(examples, HORIZON_DAYS)).write().overwrite().save(model_path)
+    table = training_table(examples, HORIZON_DAYS, idle_label=1, daily_label=0)
+    regression.fit(table).write().overwrite().save(model_path)
 
 
 def score(log: DataFrame, subscribers: DataFrame, cutoff: date, model_path: str) -> DataFrame:

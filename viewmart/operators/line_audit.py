@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import sum_or_zero
+from viewmart.functions.evaluation import computed_once
 from viewmart.functions.json_lines import is_blank, is_json_object, json_type
 from viewmart.operators.parsing import OK, with_payload
 from viewmart.operators.usage import with_contract
@@ -14,7 +15,7 @@ from viewmart.sources.daily_files import day_of_file_name
 
 def daily_lines(archived: DataFrame, extension: str) -> DataFrame:
     """``Date, line`` from a table of ``file_name, line_text``, leaving out files that are no daily file."""
-    day = F.explode(F.array(day_of_file_name(F.col("file_name"), extension)))
+    day = computed_once(day_of_file_name(F.col("file_name"), extension))
     return archived.select(day.alias("Date"), F.col("line_text").alias("line")).where(F.col("Date").isNotNull())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.csv_lines import CSV_HEADER, parse_fields, parse_integer
+from viewmart.functions.evaluation import computed_once
 from viewmart.functions.json_lines import PAYLOAD_TYPE, is_blank, is_json_object, parse_envelope, payload_of
 
 OK = "ok"
@@ -19,8 +20,7 @@ LOG_COLUMNS = [*PAYLOAD_FIELDS, "Date"]
 def with_payload(lines: DataFrame, payload_type: str = PAYLOAD_TYPE) -> DataFrame:
     """Add ``payload``: a JSON line's ``_source`` as the declared type, or null if the line has none."""
     parsed = lines.withColumn("envelope", parse_envelope(F.col("line"), payload_type))
-    # A filter on a payload field cannot move below a generator, where it would parse each line a second time.
-    return parsed.withColumn("payload", F.explode(F.array(payload_of(F.col("envelope"))))).drop("envelope")
+    return parsed.withColumn("payload", computed_once(payload_of(F.col("envelope")))).drop("envelope")
 
 
 def parse_json_lines(lines: DataFrame, payload_type: str = PAYLOAD_TYPE) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     line, fields = F.col("line"), F.col("fields")
     parsed = (
         lines.where(~is_blank(line) & (line != CSV_HEADER))
-        .withColumn("fields", F.explode(F.array(parse_fields(line))))
+        .withColumn("fields", computed_once(parse_fields(line)))
         .withColumn("duration", parse_integer(fields["TotalDuration"]))
     )
     status = (

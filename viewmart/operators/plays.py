@@ -99,13 +99,13 @@ def device_peaks(log: DataFrame) -> DataFrame:
     Each play is trimmed to the part that no earlier play of its device covers. What remains of a device never
     overlaps, so counting the running pieces counts devices.
     """
-    plays = plays_of(log).dropna(subset=["Contract", "device_id"])
-    longest_per_start = plays.groupBy("Contract", "device_id", "start").agg(F.max("end").alias("end"))
+    # With nulls dropped last, both uses of these rows need the same columns and Spark runs their shuffles only once.
+    plays = plays_of(log).groupBy("Contract", "device_id", "start").agg(F.max("end").alias("end")).dropna()
     earlier = (
         Window.partitionBy("Contract", "device_id", "block").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     )
     uncovered = (
-        _cut(longest_per_start, DAY)
+        _cut(plays, DAY)
         .withColumn("start", F.greatest("start", F.max("end").over(earlier)))
         .where(F.col("start") < F.col("end"))
     )

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 10_000
-_MOST_SALTS = 1_024
-_MOST_HOT_KEYS = 500
+_MOST_SALTS = 4_096
+_MOST_HOT_KEYS = 10_000
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -36,11 +36,11 @@ class KeyCensus:
 
 
 def take_census(rows: DataFrame, key: str) -> KeyCensus:
-    """Find hot keys with a frequent-items sketch: one scan of the key column and no shuffle of rows."""
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_HOT_KEYS), F.lit(4 * _MOST_HOT_KEYS))
-    total, items = rows.agg(F.count("*"), frequent).first()
-    threshold = max(ROWS_PER_SALT, total // _MOST_HOT_KEYS)
-    hot = {value: count for value, count in items if count > threshold}
+    """Count rows by key, reading only that column. A hot key holds over a 10,000th of them, so there are few such keys."""
+    total, hot = rows.count(), {}
+    if total > ROWS_PER_SALT:
+        threshold = max(ROWS_PER_SALT, total // _MOST_HOT_KEYS)
+        hot = dict(rows.groupBy(key).count().where(F.col("count") > threshold).collect())
     return KeyCensus(total, list(hot), min(_MOST_SALTS, max(hot.values(), default=0) // ROWS_PER_SALT + 1))
 
 

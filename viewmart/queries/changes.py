@@ -73,13 +73,14 @@ FROM viewing_log WHERE log_date > {sql.LAST_DAY} - 30 GROUP BY ALL
 
 
 def late_record_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the log, merge in the corrections sent within a week of their day and then the rest, and return it."""
+    """Store the log, merge in the corrections in two batches by the day they were sent, and return the stored log."""
     late = read_table(spark, sf_dir, "late_records")
-    prompt = F.datediff(F.col("sent_at").cast("date"), "Date") <= 7
+    sent_on = F.col("sent_at").cast("date")
+    sent_early = sent_on <= late.agg(F.percentile_approx(sent_on, 0.5, 100)).first()[0]
     table = CorrectedLog(spark, scratch_path(spark, "corrected-log"))
     table.start(viewing_log(spark, sf_dir))
-    table.apply(late.where(prompt))
-    table.apply(late.where(~prompt))
+    table.apply(late.where(sent_early))
+    table.apply(late.where(~sent_early))
     return table.rows()
 
 

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.dates import parse_day
+from viewmart.functions.evaluation import computed_once
 from viewmart.sources import files
 from viewmart.window import ReportingWindow, day_from_text, day_to_text
 
@@ -29,15 +29,19 @@ class MissingDaysError(FileNotFoundError):
         self.days = days
 
 
+def _day_in(text: Column, before: str, after: str) -> Column:
+    return F.try_to_date(F.regexp_extract(text, f"{before}((?!0000)[0-9]{{8}}){after}", 1), "yyyyMMdd")
+
+
 def day_of_file_name(name: Column, extension: str) -> Column:
     """The day that a daily file's name stands for; null for any other name."""
-    return F.when(F.substr(name, F.lit(9)) == f".{extension}", parse_day(name.substr(1, 8)))
+    return _day_in(name, r"\A", rf"\.{extension}\z")
 
 
 def day_of_source_file(extension: str) -> Column:
-    """The day of the daily file that a row is being read from."""
+    """The day of the daily file, or folder of parts, that a row is being read from."""
     last_two_names = F.substring_index("_metadata.file_path", "/", -2)
-    return parse_day(F.regexp_extract(last_two_names, rf"([0-9]{{8}})\.{extension}(?:/|\z)", 1)).alias("Date")
+    return computed_once(_day_in(last_two_names, r"(?:\A|/)", rf"\.{extension}(?:/|\z)")).alias("Date")
 
 
 @dataclass(frozen=True)
