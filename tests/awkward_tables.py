@@ -45,7 +45,8 @@ DAMAGED_JSON = [
     '{"_source":{"Contract":"K01","AppName":"VOD","TotalDuration":32}},{}',
     '{"_source":{"Contract":"K01","AppName":"VOD","TotalDuration":064}}',
 ]
-ODD_JSON_DURATIONS = ['"7"', '"-7.25"', '"7."', '"1e3"', '"7\\n"', '"n/a"', '""', "1.5", "2.0", "1e2", "true", "[1]", "{}"]
+QUOTED_DURATIONS = ['"7"', '"-7.25"', '"7."', '"1e3"', '"7\\n"', '"n/a"', '""']
+ODD_JSON_DURATIONS = [*QUOTED_DURATIONS, "1.5", "2.0", "1e2", "true", "[1]", "{}"]
 
 DAMAGED_CSV = [
     "",
@@ -104,7 +105,8 @@ def _viewing_log(rng: random.Random) -> list[tuple]:
         day = rng.choice(_LOG_DAYS)
         rows.setdefault((row[0], day), (*row[:4], day, *row[5:]))
     clean_day = [(9_000 + n, "K01", "VOD", 60, date(2022, 3, 3), 1, None) for n in range(38)]
-    nameless_ends = [(n, None, "VOD", 5, day, None, None) for n, day in enumerate([date(2022, 1, 30), date(2022, 7, 2)])]
+    ends = [date(2022, 1, 30), date(2022, 7, 2)]
+    nameless_ends = [(n, None, "VOD", 5, day, None, None) for n, day in enumerate(ends)]
     unique = [*rows.values(), *clean_day, *nameless_ends]
     return unique + rng.sample(unique, 100) + unique[:1] * 300
 
@@ -116,7 +118,8 @@ def _json_lines(rng: random.Random) -> list[str]:
         members |= rng.choice([{}, {}, {"contract": "x"}, {"Player": {"AppName": "SPORT"}}, {"a.b": [1], "": False}])
         kept = dict(rng.sample(list(members.items()), len(members) - (rng.random() < 0.1)))
         duration = rng.choice(ODD_JSON_DURATIONS) if rng.random() < 0.3 else json.dumps(rng.choice(DURATIONS))
-        lines.append(json.dumps({"_id": "}", "_source": kept}, ensure_ascii=rng.random() < 0.5).replace('"@"', duration))
+        envelope = json.dumps({"_id": "}", "_source": kept}, ensure_ascii=rng.random() < 0.5)
+        lines.append(envelope.replace('"@"', duration))
     return rng.sample(lines, 30)
 
 

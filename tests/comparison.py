@@ -43,5 +43,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     """Assert the same column names, types and rows as DuckDB gives."""
     expected = database_over(folder).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types)), f"found {actual.dtypes}, expected {expected.columns} {types}"
+    columns = list(zip(expected.columns, types))
+    assert actual.dtypes == columns, f"found {actual.dtypes}, expected {columns}"
     assert_rows(actual, expected.fetchall())

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from viewmart.window import ReportingWindow
 
 
+def leading_day(text: Column) -> Column:
+    """The day in a text known to begin with eight digits, ``yyyyMMdd``; null if they name no real day."""
+    return F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+
+
 def parse_day(text: Column) -> Column:
     """The day named by exactly eight ASCII digits, ``yyyyMMdd``, from year 1 on; null for anything else."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), leading_day(text))
 
 
 def format_day(day: Column) -> Column:

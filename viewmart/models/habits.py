@@ -33,7 +33,8 @@ def train(habits: DataFrame, model_path: str, segments: int = 4, starts: int = 2
         # K-means cannot fit nothing, so until a contract has enough records the model is one segment of even viewing.
         habits = habits.sparkSession.range(1).select(F.lit(24).alias("records"), F.lit([1] * 24).alias("by_hour"))
     points = _with_shares(habits)
-    fits = [KMeans(k=segments, seed=seed + start, tol=1e-3).fit(points) for start in range(starts)]
+    # The block solver fails when there are fewer distinct points than segments.
+    fits = [KMeans(k=segments, seed=seed + start, tol=1e-3, solver="row").fit(points) for start in range(starts)]
     min(fits, key=lambda model: model.summary.trainingCost).write().overwrite().save(model_path)
 
 

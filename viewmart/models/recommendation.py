@@ -49,7 +49,8 @@ def train(log: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_
     )
     # A contract passed through one set before each first use. All start from the empty set, which gives popularity.
     sets_before = [
-        reduce(add, [F.when(other < day, bit).otherwise(0) for other, bit in zip(first_days, bits)]) for day in first_days
+        reduce(add, [F.when(other < day, bit).otherwise(0) for other, bit in zip(first_days, bits)])
+        for day in first_days
     ]
     went_on_to = F.array(*[F.count_if(_holds("in_the_end", bit)) for bit in bits])
     tallies = (
@@ -59,15 +60,16 @@ def train(log: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_
         .agg(F.map_from_entries(F.collect_list(F.struct("tried", "tally"))).alias("tallies"))
     )
     everyone, alike = F.try_element_at("tallies", F.lit(0)), F.try_element_at("tallies", F.col("tried"))
-    popularity = everyone["went_on_to"][F.col("position")] / everyone["contracts"]
-    smoothed = (alike["went_on_to"][F.col("position")] + popularity * PRIOR_WEIGHT) / (alike["contracts"] + PRIOR_WEIGHT)
+    position = F.col("position")
+    popularity = everyone["went_on_to"][position] / everyone["contracts"]
+    smoothed = (alike["went_on_to"][position] + popularity * PRIOR_WEIGHT) / (alike["contracts"] + PRIOR_WEIGHT)
     model = (
         tallies.withColumn("tried", F.explode(F.sequence(F.lit(1), F.lit(sum(bits)))))
         .select("*", F.posexplode(F.lit(rules.labels)).alias("position", "category"))
         .select(
             "tried",
             "category",
-            F.lit(bits)[F.col("position")].alias("bit"),
+            F.lit(bits)[position].alias("bit"),
             F.coalesce(smoothed, popularity).alias("chance"),
             popularity.alias("popularity"),
         )

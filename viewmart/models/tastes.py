@@ -26,10 +26,8 @@ def _as_centres(means: DataFrame, rules: Rules) -> Centres:
 
 def _with_nearest(mix: DataFrame, centres: Centres, rules: Rules) -> DataFrame:
     """Add ``cluster_name`` and ``distance`` of the nearest centre, the first in measure order on ties."""
-    squares = [
-        " + ".join(f"pow(`{measure}` - ({value!r}D), 2)" for measure, value in zip(rules.measures, centre))
-        for centre in centres.values()
-    ]
+    steps = [[f"(`{name}` - {value!r}D)" for name, value in zip(rules.measures, centre)] for centre in centres.values()]
+    squares = [" + ".join(f"{step} * {step}" for step in to_centre) for to_centre in steps]
     nearest = F.array_position("squares", F.array_min("squares")).cast("int")
     return mix.withColumn("squares", F.array(*map(F.expr, squares)).cast("array<double>")).withColumns(
         {

@@ -81,11 +81,9 @@ def weekly_retention(log: DataFrame) -> DataFrame:
     """For the contracts first seen in each week, how many are active in each later week up to the log's last."""
     weeks_later, active = F.col("weeks_later"), F.col("active")
     cohorts = (
-        active_days(log)
-        .select("Contract", week_start())
-        .distinct()
-        .withColumn("cohort_week", F.min("week_start").over(Window.partitionBy("Contract")))
-        .groupBy("cohort_week", (F.datediff("week_start", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        active_days(log.withColumn("Date", week_start()))
+        .withColumn("cohort_week", F.min("Date").over(Window.partitionBy("Contract")))
+        .groupBy("cohort_week", (F.datediff("Date", "cohort_week") / 7).cast("int").alias("weeks_later"))
         .count()
         .groupBy("cohort_week")
         .agg(F.map_from_entries(F.collect_list(F.struct(weeks_later, "count"))).alias("active"))

@@ -23,10 +23,15 @@ def first_deliveries(log: DataFrame) -> DataFrame:
     return first_row(log, ["record_id"], ["Date"])
 
 
-def newest_corrections(corrections: DataFrame) -> DataFrame:
-    """Each corrected record's highest revision as a flat log row with ``revision`` and ``withdrawn``."""
+def flat_corrections(corrections: DataFrame) -> DataFrame:
+    """Corrections as flat log rows with ``record_id``, ``revision`` and ``withdrawn``."""
     flat = flatten_source(corrections.withColumn("withdrawn", F.col("_source").isNull()))
-    return first_row(flat.select("record_id", "revision", "withdrawn", *LOG_COLUMNS), ["record_id"], [F.desc("revision")])
+    return flat.select("record_id", "revision", "withdrawn", *LOG_COLUMNS)
+
+
+def newest_corrections(corrections: DataFrame) -> DataFrame:
+    """The flat row of each corrected record's highest revision."""
+    return first_row(flat_corrections(corrections), ["record_id"], [F.desc("revision")])
 
 
 def redelivery_effect(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -43,7 +48,8 @@ def redelivery_effect(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
             sum_or_zero(F.when(~raw, duration)).alias("clean_total"),
         )
     )
-    return totals.withColumns({f"{side}_tier": engagement_tier(F.col(f"{side}_total"), rules) for side in ("raw", "clean")})
+    tiers = {f"{side}_tier": engagement_tier(F.col(f"{side}_total"), rules) for side in ("raw", "clean")}
+    return totals.withColumns(tiers)
 
 
 def restated_months(log: DataFrame, corrections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

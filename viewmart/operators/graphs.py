@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.attributes import total_duration
@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = edges.groupBy(a).agg(leader.alias("leader"))
         passes.append((leaders, census))
         # Edges run both ways, so renaming the first end, turning the edge and doing so again renames both.
-        turned = salted_join(edges, leaders, "a", "b", census=census).select(b.alias("a"), a.alias("b"), F.col("leader").alias("other"))
+        half_renamed = salted_join(edges, leaders, "a", "b", census=census)
+        turned = half_renamed.select(b.alias("a"), a.alias("b"), F.col("leader").alias("other"))
         renamed = salted_join(turned, leaders, "a", "b", census=census).select("leader", "other").toDF("a", "b")
         edges = materialize(renamed.where(a != b).distinct(), "edges")
         census = take_census(edges, "a")
@@ -79,45 +80,61 @@ def households(log: DataFrame, most_devices: int = 10) -> DataFrame:
 def renewal_chains(subscribers: DataFrame, warehouse: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Follow ``previous_contract`` to each contract's origin and add up the warehouse's viewing along the way.
 
-    A row stands for a stretch of chain from its contract back to ``origin_contract``, with the ``next`` contract still
-    to visit. Each pass appends the stretch that starts there, which doubles its length. If a pass finishes no chain,
-    the open ones never end: they are returned as ``in_loop`` with null figures.
+    A chain ends at a contract that names no predecessor or an unlisted one. Contracts whose chain never ends are
+    returned as ``in_loop``, with null figures.
     """
     watched = warehouse.groupBy("Contract").agg(F.sum(total_duration(rules)).alias("watched"))
-    stretches = materialize(
-        subscribers.join(watched, "Contract", "left").select(
-            "Contract",
-            F.col("Contract").alias("origin_contract"),
-            F.lit(0).alias("renewals"),
-            F.col("signed_on").alias("customer_since"),
-            F.coalesce("watched", F.lit(0)).alias("chain_duration"),
-            F.col("previous_contract").alias("next"),
-        ),
-        "chains",
-    )
-    finished, open_before = [], None
+    register = subscribers.select("Contract", "signed_on", "previous_contract").join(watched, "Contract", "left")
+    register = materialize(register.fillna({"watched": 0}), "register")
+
+    renews = F.col("previous_contract").isNotNull()
+    no_step = _stretch(F.col("Contract"), F.col("signed_on"), F.lit(0), F.lit(0), F.lit(False))
+    one_step = _stretch(F.col("Contract"), F.col("signed_on"), F.lit(1), F.col("watched"), renews)
+    predecessors = register.select(F.col("Contract").alias("previous_contract"), one_step.alias("step"))
+    renewed = salted_join(register.where(renews), predecessors, "previous_contract", "Contract", "left")
+    columns = ["Contract", "watched", "stretch.*"]
+    chains = _followed_to_the_end(renewed.withColumn("stretch", F.coalesce("step", no_step)).select(columns))
+    originals = register.where(~renews).withColumn("stretch", no_step).select(columns)
+
+    figures = {
+        "origin_contract": F.col("reaches"),
+        "renewals": F.col("links"),
+        "customer_since": F.col("since"),
+        "chain_duration": F.col("watched") + F.col("inherited"),
+    }
+    if_ended = [F.when(~F.col("goes_on"), figure).alias(name) for name, figure in figures.items()]
+    return chains.unionByName(originals).select("Contract", *if_ended, F.col("goes_on").alias("in_loop"))
+
+
+def _stretch(reaches: Column, since: Column, links: Column, inherited: Column, goes_on: Column) -> Column:
+    """The part of a chain behind a contract: the contract it ``reaches``, that one's signing day, the number of links,
+    the time watched under the contracts passed, and whether the chain goes on from there."""
+    fields = {"reaches": reaches, "since": since, "links": links, "inherited": inherited, "goes_on": goes_on}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _followed_to_the_end(stretches: DataFrame) -> DataFrame:
+    """Pointer jumping over the renewed contracts alone: each pass appends the stretch of the contract reached.
+
+    That doubles the length of every open stretch. If a pass ends no chain, those still open run in a loop.
+    """
+    ended, open_before, onward = [], None, F.col("onward")
     while True:
-        finished.append(stretches.where(F.col("next").isNull()))
-        unfinished = stretches.where(F.col("next").isNotNull())
-        census = take_census(unfinished, "next")
+        stretches = materialize(stretches, "chains")
+        ended.append(stretches.where(~F.col("goes_on")))
+        still_open = stretches.where("goes_on")
+        known = reduce(DataFrame.unionByName, ended, still_open)
+        census = take_census(still_open, "reaches")
         if census.rows in (0, open_before):
-            break
+            return known
         open_before = census.rows
-        known = reduce(DataFrame.union, finished, unfinished)
-        onward = known.select(F.col("Contract").alias("next"), F.struct(*known.columns[1:]).alias("onward"))
-        stretches = materialize(_extended(salted_join(unfinished, onward, "next", "Contract", "left", census)), "chains")
-    chains = reduce(DataFrame.union, finished).drop("next").withColumn("in_loop", F.lit(False))
-    return chains.unionByName(unfinished.select("Contract", F.lit(True).alias("in_loop")), allowMissingColumns=True)
-
-
-def _extended(joined: DataFrame) -> DataFrame:
-    """Append each row's ``onward`` stretch. A row without one points to an unlisted contract and ends as it is."""
-    onward = F.col("onward")
-    return joined.select(
-        "Contract",
-        F.coalesce(onward["origin_contract"], "origin_contract").alias("origin_contract"),
-        (F.col("renewals") + F.coalesce(onward["renewals"] + 1, F.lit(0))).alias("renewals"),
-        F.when(onward.isNull(), F.col("customer_since")).otherwise(onward["customer_since"]).alias("customer_since"),
-        (F.col("chain_duration") + F.coalesce(onward["chain_duration"], F.lit(0))).alias("chain_duration"),
-        onward["next"].alias("next"),
-    )
+        ahead = known.select(F.col("Contract").alias("reaches"), F.struct("*").alias("onward"))
+        longer = _stretch(
+            onward["reaches"],
+            onward["since"],
+            F.col("links") + onward["links"],
+            F.col("inherited") + onward["inherited"],
+            onward["goes_on"],
+        )
+        joined = salted_join(still_open, ahead, "reaches", "Contract", "left", census)
+        stretches = joined.withColumn("stretch", longer).select("Contract", "watched", "stretch.*")

@@ -1,4 +1,7 @@
-"""Checks on raw JSON log lines, before any type is forced on them."""
+"""Checks on raw JSON log lines, before any type is forced on them.
+
+``archived`` is a table of log files, one row of ``line_id, file_name, line_text`` per line.
+"""
 
 from __future__ import annotations
 
@@ -13,15 +16,23 @@ from viewmart.operators.usage import with_contract
 from viewmart.sources.daily_files import day_of_file_name
 
 
+def _of_daily_files(rows: DataFrame, extension: str) -> DataFrame:
+    day = computed_once(day_of_file_name(F.col("file_name"), extension))
+    return rows.withColumn("Date", day).where(F.col("Date").isNotNull())
+
+
 def daily_lines(archived: DataFrame, extension: str) -> DataFrame:
     """``Date, line`` from a table of ``file_name, line_text``, leaving out files that are no daily file."""
-    day = computed_once(day_of_file_name(F.col("file_name"), extension))
-    return archived.select(day.alias("Date"), F.col("line_text").alias("line")).where(F.col("Date").isNotNull())
+    return _of_daily_files(archived, extension).select("Date", F.col("line_text").alias("line"))
 
 
-def records_per_day(lines: DataFrame) -> DataFrame:
-    """``Date, file_found, records`` for each day from the first file to the last. Blank lines are no records."""
-    counts = lines.groupBy("Date").agg(F.count_if(~is_blank(F.col("line"))).alias("records"))
+def records_per_day(archived: DataFrame, extension: str) -> DataFrame:
+    """``Date, file_found, records`` for each day from the first daily file to the last. Blank lines are no records."""
+    counts = (
+        archived.groupBy("file_name")
+        .agg(F.count_if(~is_blank(F.col("line_text"))).alias("records"))
+        .transform(_of_daily_files, extension)
+    )
     # One row per file reaches the window; each stands for its own day and the missing days that follow it.
     until = F.coalesce(F.date_sub(F.lead("Date").over(Window.orderBy("Date")), 1), "Date")
     days = counts.withColumn("until", until).select("records", F.posexplode(F.sequence("Date", "until")))
@@ -50,10 +61,10 @@ def audit_lines(archived: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(lines: DataFrame) -> DataFrame:
-    """Count each day's payload members by name and JSON type, with the day on which each pair first appeared."""
-    members = with_payload(lines, "map<string, variant>").select(
-        "Date", "line", F.explode("payload").alias("field_name", "value")
+def schema_drift(archived: DataFrame) -> DataFrame:
+    """Count each daily file's payload members by name and JSON type, with the day on which each pair first appeared."""
+    members = with_payload(archived.withColumnRenamed("line_text", "line"), "map<string, variant>").select(
+        "file_name", "line", F.explode("payload").alias("field_name", "value")
     )
     # A variant does not tell an integer beyond 64 bits from a fraction, so such rare members are read again as text.
     text = F.from_json("line", "_source map<string, string>")["_source"][F.col("field_name")]
@@ -61,8 +72,10 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     kind = F.col("kind")
     counts = (
         members.withColumn("kind", json_type(F.col("value")))
-        .groupBy("Date", "field_name", F.when(kind == "number", number_type).otherwise(kind).alias("json_type"))
+        .groupBy("file_name", "field_name", F.when(kind == "number", number_type).otherwise(kind).alias("json_type"))
         .agg(F.count("*").alias("line_count"))
+        .transform(_of_daily_files, "json")
+        .select("Date", "field_name", "json_type", "line_count")
     )
     return counts.withColumn("first_seen", F.min("Date").over(Window.partitionBy("field_name", "json_type")))
 

@@ -19,7 +19,7 @@ _RADIUS_SAMPLE = 32
 
 
 def viewing_mix(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each measure as a share of its contract's total. Negative measures count as 0; contracts without time drop out."""
+    """Each measure as a share of its contract's total. Negatives count as 0; contracts without time drop out."""
     watched = [F.greatest(measure, F.lit(0)) for measure in rules.measures]
     total = reduce(add, watched)
     summary = summarize(with_contract(log), rules=rules).where(total > 0)
@@ -129,5 +129,6 @@ def _with_search_radius(pyramid: DataFrame, grid: _Grid, count: int) -> DataFram
         .groupBy("Contract", *grid.axes)
         .agg(F.min("cell").alias("cell"))
     )
-    nearby = first_rows(grid.measured(smallest_cell.join(grid.as_candidates(sample), "cell")), ["Contract"], ["distance"], count)
+    in_that_cell = grid.measured(smallest_cell.join(grid.as_candidates(sample), "cell"))
+    nearby = first_rows(in_that_cell, ["Contract"], ["distance"], count)
     return nearby.groupBy("Contract", *grid.axes).agg((F.max("distance") + 1e-12).alias("radius"))

@@ -1,19 +1,20 @@
 """Records as intervals of time: sessions, simultaneous devices and the load on the service.
 
-These operators need the archive's ``record_id``, ``device_id`` and ``started_at``. Every window runs over rows that
-were first aggregated to a time grid, so its length is bounded by the clock however busy a contract or device is.
+These operators need the archive's ``record_id``, ``device_id`` and ``started_at``. The rows of a busy contract or
+device are aggregated to a time grid before any window sees them, so the clock bounds the length of that window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import sums_of
 from viewmart.functions.clock import DAY, HOUR, from_seconds, to_seconds
 from viewmart.operators.corrections import first_deliveries
+from viewmart.operators.skew import take_census
 from viewmart.operators.usage import with_contract
 
 SESSION_GAP = 1_800
@@ -48,8 +49,8 @@ def merge_spans(spans: DataFrame, key: str, gap: int, sums: Sequence[str]) -> Da
 
 def contract_sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each contract's sessions: plays on any device that overlap or follow each other within ``gap`` seconds."""
-    plays = with_contract(plays_of(log)).withColumns({"plays": F.lit(1), "watched_seconds": F.col("end") - F.col("start")})
-    return merge_spans(plays, "Contract", gap, ["plays", "watched_seconds"]).select(
+    sums = {"plays": F.lit(1), "watched_seconds": F.col("end") - F.col("start")}
+    return merge_spans(with_contract(plays_of(log)).withColumns(sums), "Contract", gap, list(sums)).select(
         "Contract",
         from_seconds(F.col("start")).alias("session_start"),
         from_seconds(F.col("end")).alias("session_end"),
@@ -66,23 +67,37 @@ def _cut(spans: DataFrame, length: int) -> DataFrame:
     return pieces.withColumns({"start": F.greatest(start, block), "end": F.least(end, block + length)})
 
 
+def _edges() -> Column:
+    """Generator: ``at, change`` for the start of a span, where one more runs, and for its end, where one fewer does."""
+    return F.inline(
+        F.array(
+            F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+            F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")),
+        )
+    )
+
+
+def _running(keys: Sequence[str]) -> Column:
+    """How many of a key's spans run after each change. Ends come first, so spans that only touch never add up."""
+    so_far = Window.partitionBy(*keys).orderBy("at", "change").rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("change").over(so_far)
+
+
 def _sweep(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each second ``at`` which pieces start or end: how many ``began``, the ``change``, and how many now run."""
-    edges = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "change")
     seconds = (
-        pieces.select(*keys, "block", edges)
-        .groupBy(*keys, "block", "at")
+        pieces.select(*keys, _edges())
+        .groupBy(*keys, "at")
         .agg(F.count_if(F.col("change") > 0).alias("began"), *sums_of("change"))
     )
-    so_far = Window.partitionBy(*keys, "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    return seconds.withColumn("running", F.sum("change").over(so_far))
+    return seconds.withColumn("running", _running(keys))
 
 
 def hourly_load(log: DataFrame) -> DataFrame:
     """For each clock hour: the plays that touch it, the seconds served in it and the most plays at one instant."""
     seconds_left = F.col("block") + HOUR - F.col("at")
     hours = (
-        _sweep(_cut(plays_of(log), HOUR), [])
+        _sweep(_cut(plays_of(log), HOUR), ["block"])
         .groupBy("block")
         .agg(
             F.sum("began").alias("plays"),
@@ -93,28 +108,40 @@ def hourly_load(log: DataFrame) -> DataFrame:
     return hours.select(from_seconds(F.col("block")).alias("hour_start"), "plays", "watched_seconds", "peak_plays")
 
 
+def _trimmed(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trim each play to the part that no earlier play with its keys covers, so that what remains never overlaps."""
+    earlier = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return plays.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
+
+
+def _peak() -> Column:
+    """Aggregate: a struct of the highest ``running``, negated, and the earliest second ``at`` which it was reached."""
+    return F.min(F.struct((-F.col("running")).alias("negated"), "at")).alias("peak")
+
+
+def _ordinary_peaks(plays: DataFrame) -> DataFrame:
+    """Sweep contracts whose plays fit one task. One shuffle by contract serves every step."""
+    edges = _trimmed(plays.repartition("Contract"), ["device_id", "Contract"]).select("Contract", "device_id", _edges())
+    starts = edges.withColumn("running", _running(["Contract"])).where(F.col("change") > 0)
+    return starts.groupBy("Contract").agg(_peak(), F.size(F.collect_set("device_id")).alias("devices"))
+
+
+def _hot_peaks(plays: DataFrame) -> DataFrame:
+    """Sweep contracts of any size. Both windows see one row per second of one day at most."""
+    longest = plays.groupBy("Contract", "device_id", "start").agg(F.max("end").alias("end"))
+    pieces = _trimmed(_cut(longest, DAY), ["device_id", "Contract", "block"])
+    peaks = _sweep(pieces, ["block", "Contract"]).groupBy("Contract").agg(_peak())
+    return peaks.join(pieces.groupBy("Contract").agg(F.count_distinct("device_id").alias("devices")), "Contract")
+
+
 def device_peaks(log: DataFrame) -> DataFrame:
     """Per contract: the most distinct devices playing at once, when that first happened, and all its ``devices``.
 
-    Each play is trimmed to the part that no earlier play of its device covers. What remains of a device never
-    overlaps, so counting the running pieces counts devices.
+    Once each device's plays are trimmed so that they do not overlap, counting the running plays counts devices. The
+    few hot contracts, such as a guest account, take a route with more shuffles that spreads them over all tasks.
     """
-    # With nulls dropped last, both uses of these rows need the same columns and Spark runs their shuffles only once.
-    plays = plays_of(log).groupBy("Contract", "device_id", "start").agg(F.max("end").alias("end")).dropna()
-    earlier = (
-        Window.partitionBy("Contract", "device_id", "block").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    uncovered = (
-        _cut(plays, DAY)
-        .withColumn("start", F.greatest("start", F.max("end").over(earlier)))
-        .where(F.col("start") < F.col("end"))
-    )
-    peaks = (
-        _sweep(uncovered, ["Contract"])
-        .groupBy("Contract")
-        .agg(F.max("running").alias("peak_devices"), F.min(F.struct(-F.col("running"), "at"))["at"].alias("at"))
-    )
-    devices = plays.groupBy("Contract").agg(F.count_distinct("device_id").alias("devices"))
-    return peaks.join(devices, "Contract").select(
-        "Contract", "peak_devices", from_seconds(F.col("at")).alias("peak_at"), "devices"
-    )
+    plays = plays_of(log).dropna()
+    is_hot = take_census(log, "Contract").parts_of(F.col("Contract")) > 1
+    peaks = _ordinary_peaks(plays.where(~is_hot)).unionByName(_hot_peaks(plays.where(is_hot)))
+    peak_devices, peak_at = -F.col("peak.negated"), from_seconds(F.col("peak.at"))
+    return peaks.select("Contract", peak_devices.alias("peak_devices"), peak_at.alias("peak_at"), "devices")

@@ -64,9 +64,9 @@ def window_profiles(log: DataFrame, window: ReportingWindow, rules: Rules = DEFA
     return profiles_of(window_usage(log, window, rules), window.length, rules)
 
 
-def keyed(profiles: DataFrame) -> DataFrame:
-    """The contract and its attributes."""
-    return profiles.select(KEYED_COLUMNS)
+def keyed(profiles: DataFrame, *further_keys: str) -> DataFrame:
+    """The contract and its attributes, after any further keys such as the month."""
+    return profiles.select(*further_keys, *KEYED_COLUMNS)
 
 
 def keyless(profiles: DataFrame) -> DataFrame:

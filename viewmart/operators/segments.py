@@ -104,9 +104,10 @@ def taste_rules(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .agg(F.sum("count").alias("baskets"))
         .agg(F.map_from_entries(F.collect_list(F.struct(given, "baskets"))).alias("support"))
     )
+    bit_by_name = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())))
     candidates = (
         supports.withColumn("given", F.explode(F.map_keys(support)))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())))).alias("name", "further"))
+        .select("*", F.explode(bit_by_name).alias("name", "further"))
         .withColumn("baskets", F.try_element_at(support, given + further))
         .where((given > 0) & (given.bitwiseAND(further) == 0) & F.col("baskets").isNotNull())
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 10_000
-_MOST_SALTS = 4_096
+LEAST_HOT_ROWS = 10_000
 _MOST_HOT_KEYS = 10_000
 
 
@@ -28,20 +28,35 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 @dataclass(frozen=True)
 class KeyCensus:
-    """How many rows a table has, which keys are too frequent for one task, and over how many to spread each."""
+    """How many rows a table has, and into how many parts to split each key that is too frequent for one task."""
 
     rows: int
-    hot_keys: list
-    salts: int
+    hot_keys: dict[object, int]
+
+    def parts_of(self, key: Column) -> Column:
+        """The number of parts for a row's key; 1 unless it is hot."""
+        keys_by_parts = defaultdict(list)
+        for value, parts in self.hot_keys.items():
+            if value is not None:
+                keys_by_parts[parts].append(value)
+        choice = F.when(key.isNull(), self.hot_keys.get(None, 1))
+        for parts, values in keys_by_parts.items():
+            choice = choice.when(key.isin(values), parts)
+        return choice.otherwise(1)
 
 
 def take_census(rows: DataFrame, key: str) -> KeyCensus:
-    """Count rows by key, reading only that column. A hot key holds over a 10,000th of them, so there are few such keys."""
-    total, hot = rows.count(), {}
-    if total > ROWS_PER_SALT:
-        threshold = max(ROWS_PER_SALT, total // _MOST_HOT_KEYS)
-        hot = dict(rows.groupBy(key).count().where(F.col("count") > threshold).collect())
-    return KeyCensus(total, list(hot), min(_MOST_SALTS, max(hot.values(), default=0) // ROWS_PER_SALT + 1))
+    """Count rows by key, reading only that column.
+
+    A hot key holds over a 10,000th of the rows, so fewer than 10,000 keys are ever collected. Each gets the power of
+    two of parts that brings it below that share.
+    """
+    total = rows.count()
+    if total <= LEAST_HOT_ROWS:
+        return KeyCensus(total, {})
+    fair_share = max(LEAST_HOT_ROWS, total // _MOST_HOT_KEYS)
+    frequent = rows.groupBy(key).count().where(F.col("count") > fair_share).collect()
+    return KeyCensus(total, {value: 2 ** (count // fair_share).bit_length() for value, count in frequent})
 
 
 def salted_join(
@@ -55,7 +70,7 @@ def salted_join(
     census = census or take_census(facts, key)
     if not census.hot_keys:
         return facts.join(lookup, key, how)
-    salts = F.when(F.col(key).isin(census.hot_keys) | F.col(key).isNull(), census.salts).otherwise(1)
-    spread = facts.withColumn("salt", F.pmod(F.hash(spread_by), salts))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    parts = census.parts_of(F.col(key))
+    spread = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), parts))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copies, [key, "salt"], how).drop("salt")

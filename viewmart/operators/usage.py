@@ -28,7 +28,8 @@ def category_usage(log: DataFrame, daily: bool = False, rules: Rules = DEFAULT_R
 
 def pivot_categories(usage: DataFrame, keys: Sequence[str] = ("Contract",), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Spread long usage over one column per label, null where a category was not watched."""
-    sums = [F.sum(F.when(F.col("Category") == label, F.col("TotalDuration"))).alias(label) for label in rules.all_labels]
+    category, duration = F.col("Category"), F.col("TotalDuration")
+    sums = [F.sum(F.when(category == label, duration)).alias(label) for label in rules.all_labels]
     return usage.groupBy(*keys).agg(*sums)
 
 
@@ -102,17 +103,18 @@ def categorize_as_of(
     """Add the ``Category`` that ``dated_rules`` gave each row's app on its day.
 
     ``dated_rules`` has ``rule_id, AppName, Category, valid_from``; the highest id wins among rules of one day. An
-    app's rules, at most one per day, are folded into one row, so the join never multiplies the log. Up to
+    app's rules are turned into intervals that cover all time, so each row of the log keeps exactly one. Up to
     ``broadcast_limit`` rules are broadcast; beyond that, the rows of popular apps are spread by ``record_id``.
     """
-    histories = (
-        first_row(dated_rules, ["AppName", "valid_from"], [F.desc("rule_id")])
-        .groupBy("AppName")
-        .agg(F.sort_array(F.collect_list(F.struct("valid_from", "Category")), asc=False).alias("history"))
+    in_order, day = Window.partitionBy("AppName").orderBy("valid_from"), F.col("Date")
+    intervals = first_row(dated_rules, ["AppName", "valid_from"], [F.desc("rule_id")]).withColumns(
+        {"follows": F.lag("valid_from").over(in_order), "replaced_on": F.lead("valid_from").over(in_order)}
     )
-    if dated_rules.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        matched = log.join(F.broadcast(histories), "AppName", "left")
+    if dated_rules.count() <= broadcast_limit:
+        matched = log.join(F.broadcast(intervals), "AppName", "left")
     else:
-        matched = salted_join(log, histories, "AppName", "record_id", "left")
-    in_force = F.get(F.filter("history", lambda rule: rule.valid_from <= F.col("Date")), 0)
-    return matched.select(*log.columns, F.coalesce(in_force["Category"], F.lit(rules.other_label)).alias("Category"))
+        matched = salted_join(log, intervals, "AppName", "record_id", "left")
+    has_begun, replaced_on = day >= F.col("valid_from"), F.col("replaced_on")
+    covers_day = (F.col("follows").isNull() | has_begun) & (replaced_on.isNull() | (day < replaced_on))
+    category = F.coalesce(F.when(has_begun, F.col("Category")), F.lit(rules.other_label))
+    return matched.where(covers_day).select(*log.columns, category.alias("Category"))

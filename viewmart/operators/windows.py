@@ -36,9 +36,8 @@ def expand_windows(requests: DataFrame) -> DataFrame:
     Windows are cut into chunks and dealt out before they are expanded, so one of centuries holds up no task.
     """
     length, first = F.col("window_days"), F.col("first")
-    chunks = valid_windows(requests).select(
-        "request_id", "start_date", length, F.explode(F.sequence(F.lit(1), length, F.lit(_DAYS_PER_CHUNK))).alias("first")
-    )
+    chunk_starts = F.explode(F.sequence(F.lit(1), length, F.lit(_DAYS_PER_CHUNK)))
+    chunks = valid_windows(requests).select("request_id", "start_date", length, chunk_starts.alias("first"))
     width = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     days = chunks.repartition(width, "request_id", "first").withColumn(
         "day_no", F.explode(F.sequence(first, F.least(first + (_DAYS_PER_CHUNK - 1), length)))

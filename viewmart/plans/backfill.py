@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import month_start
-from viewmart.operators.profiles import KEYED_COLUMNS, monthly_profiles
+from viewmart.operators.profiles import keyed, monthly_profiles
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources import files
 from viewmart.sources.parquet_tables import read_or_empty, replace_partitions
@@ -34,21 +34,24 @@ class MonthlyProfiles:
     def backfill(self, log: DataFrame, rebuild: Iterable[date] = (), months_per_step: int = 3) -> list[date]:
         """Build the log's unfinished months and those in ``rebuild``, and return the months built.
 
+        A month is finished up to the last day it had when it was built, so one that has gained days is built again.
         Each step reads only its own months and records them once they are written, so a stop loses one step at most.
         """
-        finished = set(map(date.fromisoformat, files.markers(self.spark, self.path)))
-        logged = {row.month_start for row in log.select(month_start()).distinct().collect()}
-        months = sorted((logged - finished) | {day.replace(day=1) for day in rebuild})
+        finished_up_to = set(map(date.fromisoformat, files.markers(self.spark, self.path)))
+        last_days = dict(log.groupBy(month_start()).agg(F.max("Date")).collect())
+        unfinished = {month for month, last_day in last_days.items() if last_day not in finished_up_to}
+        months = sorted(unfinished | {day.replace(day=1) for day in rebuild})
         for first in range(0, len(months), months_per_step):
-            self._build(log, months[first : first + months_per_step])
+            step = months[first : first + months_per_step]
+            self._build(log, step)
+            for month in last_days.keys() & step:
+                files.mark(self.spark, self.path, last_days[month].isoformat())
         return months
 
     def rows(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, _SCHEMA).select("month_start", *KEYED_COLUMNS)
+        return keyed(read_or_empty(self.spark, self.path, _SCHEMA), "month_start")
 
     def _build(self, log: DataFrame, months: list[date]) -> None:
         in_months = reduce(or_, [F.col("Date").between(month, F.last_day(F.lit(month))) for month in months])
-        profiles = monthly_profiles(log.where(in_months), self.rules).select("month_start", *KEYED_COLUMNS)
+        profiles = keyed(monthly_profiles(log.where(in_months), self.rules), "month_start")
         replace_partitions(profiles, self.path, ["month_start"], [(month,) for month in months])
-        for month in months:
-            files.mark(self.spark, self.path, month.isoformat())

@@ -98,7 +98,7 @@ def run_usage_summary(
     skip_missing: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> JobResult:
-    """Sum viewing time per contract, export it and append it to the database. Counts each file's records and ``all``."""
+    """Export viewing time per contract and append it to the database. Counts each file's records and ``all``."""
     _, files = _find(spark, log_folder, start_day, end_day, skip=skip_missing)
     export.check_target(spark)
 

@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.categories import sums_of
 from viewmart.functions.dates import week_start
-from viewmart.operators.corrections import first_deliveries, newest_corrections
+from viewmart.operators.corrections import first_deliveries, flat_corrections
 from viewmart.operators.exports import latest_per_contract
 from viewmart.operators.parsing import LOG_COLUMNS, PAYLOAD_FIELDS
 from viewmart.operators.profiles import window_usage
+from viewmart.operators.skew import first_row
 from viewmart.operators.usage import summarize
 from viewmart.rules import DEFAULT_RULES, Rules
-from viewmart.sources.scratch import materialize
 from viewmart.sources.state_table import StateTable
 from viewmart.window import ReportingWindow
 
+_RECORD_COLUMNS = ["record_id", "revision", "Date", *PAYLOAD_FIELDS]
+_RECORD_SCHEMA = "record_id bigint, revision int, Date date, Contract string, AppName string, TotalDuration bigint"
+
 
 class SlidingSummary:
     """The measures and ``active_days`` per contract over the last ``length`` days."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
-        self._table = StateTable(spark, path)
+        self._table = StateTable(spark, path, f"Contract string, {rules.measure_schema}, active_days bigint")
         self._rules = rules
 
     def start(self, log: DataFrame, last_day: date, length: int = 30) -> None:
@@ -66,12 +69,13 @@ class CurrentUsage:
     """One row per contract: that of its latest period and, within the period, of the latest export."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
-        self._table = StateTable(spark, path)
+        schema = f"Contract string, period_end date, export_id bigint, {rules.measure_schema}"
+        self._table = StateTable(spark, path, schema)
         self._rules = rules
 
     def upsert(self, exports: DataFrame) -> None:
         """Merge in export rows. Nothing is deleted, and a late rerun of an old period replaces no newer row."""
-        rows = exports.unionByName(self.rows(), allowMissingColumns=True) if self._table.exists() else exports
+        rows = exports.unionByName(self.rows(), allowMissingColumns=True)
         self._table.commit(latest_per_contract(rows, self._rules))
 
     def rows(self) -> DataFrame:
@@ -81,35 +85,53 @@ class CurrentUsage:
 class CorrectedLog:
     """The viewing log with one row per record, partitioned by week, into which corrections are merged.
 
-    A withdrawn record stays behind as a hidden row with its revision, so that an older correction cannot revive it.
+    A batch of corrections touches a few rows in each of many weeks, so rewriting those weeks for every batch would
+    copy most of the log each time. ``apply`` therefore only updates a ledger of each record's newest revision, which
+    readers see at once, and ``compact`` moves any number of batches into the weeks with one rewrite. The ledger also
+    remembers withdrawn records, so that an older correction cannot revive them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StateTable(spark, path, partition_by="week_start")
+        self._records = StateTable(spark, f"{path}/records", f"{_RECORD_SCHEMA}, week_start date", "week_start")
+        self._ledger = StateTable(spark, f"{path}/ledger", f"{_RECORD_SCHEMA}, withdrawn boolean, compacted boolean")
 
     def start(self, log: DataFrame) -> None:
-        """Store each logged record as first delivered. It has no revision yet and so yields to any correction."""
-        unrevised = {"revision": F.lit(None).cast("int"), "withdrawn": F.lit(False), "week_start": week_start()}
-        self._table.commit(first_deliveries(log.select("record_id", *LOG_COLUMNS)).withColumns(unrevised))
-
-    def apply(self, corrections: DataFrame) -> list[date]:
-        """Merge a batch of corrections and return the weeks that had to be rewritten; all others are left alone.
-
-        A first pass over just the ids and revisions finds which corrections are news and where their records lie.
-        """
-        stored = self._table.read().select(
-            "record_id", F.col("revision").alias("stored_revision"), F.col("week_start").alias("stored_week")
-        )
-        located = newest_corrections(corrections).join(stored, "record_id", "left")
-        is_news = F.col("stored_revision").isNull() | (F.col("revision") > F.col("stored_revision"))
-        news = materialize(located.where(is_news).withColumn("week_start", week_start()), "corrections")
-        weeks = sorted(news.agg(F.array_union(F.collect_set("stored_week"), F.collect_set("week_start"))).first()[0])
+        """Store each logged record as first delivered, with revision 0. It yields to any correction."""
+        if self._records.exists():
+            raise FileExistsError(f"{self._records.path} already holds a log")
+        records = first_deliveries(log.select("record_id", *LOG_COLUMNS)).withColumn("revision", F.lit(0))
+        self._records.commit(records.select(*_RECORD_COLUMNS, week_start()))
+
+    def apply(self, corrections: DataFrame) -> None:
+        """Take in a batch of corrections. Those no newer than what the ledger holds change nothing."""
+        revisions = flat_corrections(corrections).withColumn("compacted", F.lit(False)).unionByName(self._ledger.read())
+        self._ledger.commit(first_row(revisions, ["record_id"], [F.desc("revision"), F.desc("compacted")]))
+
+    def compact(self) -> list[date]:
+        """Rewrite the weeks that records leave or enter, and return them. All other weeks are left alone."""
+        if not self._has_pending():
+            return []
+        pending = self._pending()
+        left = self._records.read().join(pending, "record_id", "left_semi").select("week_start")
+        entered = pending.where(~F.col("withdrawn")).select(week_start())
+        weeks = sorted(row.week_start for row in left.union(entered).distinct().collect())
         if weeks:
-            unchanged = self._table.read(weeks).join(news, "record_id", "left_anti")
-            self._table.commit(unchanged.unionByName(news.select(unchanged.columns)), weeks)
+            self._records.commit(self._corrected(self._records.read(weeks)).select("*", week_start()), weeks)
+        self._ledger.commit(self._ledger.read().withColumn("compacted", F.lit(True)), compacted=True)
         return weeks
 
     def rows(self) -> DataFrame:
-        """The records that remain. Those never corrected show revision 0."""
-        remaining = self._table.read().where(~F.col("withdrawn")).fillna({"revision": 0})
-        return remaining.select("record_id", "revision", "Date", *PAYLOAD_FIELDS)
+        """The records that remain, with every applied correction, compacted or not."""
+        records = self._records.read().select(_RECORD_COLUMNS)
+        return self._corrected(records) if self._has_pending() else records
+
+    def _has_pending(self) -> bool:
+        return self._ledger.exists() and not self._ledger.progress().get("compacted")
+
+    def _pending(self) -> DataFrame:
+        return self._ledger.read().where(~F.col("compacted"))
+
+    def _corrected(self, records: DataFrame) -> DataFrame:
+        pending = self._pending()
+        untouched = records.join(pending, "record_id", "left_anti").select(_RECORD_COLUMNS)
+        return untouched.union(pending.where(~F.col("withdrawn")).select(_RECORD_COLUMNS))

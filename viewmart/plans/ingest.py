@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.operators.audit import QualityLimits, daily_quality
+from viewmart.operators.audit import DEFAULT_LIMITS, QualityLimits, daily_quality
 from viewmart.operators.parsing import LOG_COLUMNS, OK, parse_csv_lines, parse_json_lines
 from viewmart.sources.daily_files import DailyFiles
 from viewmart.sources.parquet_tables import read_or_empty, replace_partitions, replace_table
@@ -51,14 +51,14 @@ class IngestedLog:
         return read_or_empty(self.spark, self.path, f"{_LINE_SCHEMA}, zone string, Date date")
 
 
-def gate_days(log: DataFrame, path: str, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Check each day of a log and write its rows to ``<path>/zone=released`` or ``<path>/zone=quarantine``.
+def gate_days(log: DataFrame, path: str, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Check each day of a log and write its rows to the table ``<path>/released`` or to ``<path>/quarantine``.
 
-    A day that is checked again moves to the zone it now belongs in. Returns the findings, kept in ``<path>/_report``.
+    A day that is checked again moves to the table it now belongs in. Returns the findings, kept in ``<path>/report``.
     """
-    report = replace_table(daily_quality(log, limits), f"{path}/_report")
+    report = replace_table(daily_quality(log, limits), f"{path}/report")
     passed = dict(report.select("Date", "passed").collect())
-    held_back = F.col("Date").isin([day for day in passed if not passed[day]])
-    zoned = log.withColumn("zone", F.when(held_back, QUARANTINE).otherwise(RELEASED))
-    replace_partitions(zoned, path, ["zone", "Date"], product((RELEASED, QUARANTINE), passed))
+    for table, verdict in ((QUARANTINE, False), (RELEASED, True)):
+        rows = log.where(F.col("Date").isin([day for day in passed if passed[day] == verdict]))
+        replace_partitions(rows, f"{path}/{table}", ["Date"], [(day,) for day in passed])
     return report

@@ -18,6 +18,10 @@ FROM {warehouse}
 GROUP BY period_start, period_end, Type_Contract, Most_Watch
 """
 
+KEYLESS_PROCEDURE = """
+SELECT period_start, period_end, Most_Watch, Customer_Taste, Type_Contract FROM {warehouse}
+"""
+
 TIER_SHARE_PROCEDURE = """
 SELECT period_start, period_end, count_if(Type_Contract = :tier) / count(*) AS contract_share,
        try_divide(sum(if(Type_Contract = :tier, total_duration, 0)), sum(total_duration)) AS duration_share
@@ -50,10 +54,13 @@ def run_procedure(
     return spark.sql(re.sub(r"\{(\w+)\}|[{}]", escape, sql) if tables else sql, dict(parameters or {}), **tables)
 
 
-def publish(warehouse: Warehouse, sql: str, mart_path: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def publish(
+    warehouse: Warehouse, sql: str, mart_path: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
     """Run a procedure, replace the mart with its result and return the mart's rows.
 
-    ``{warehouse}`` is the stored table together with the totals, taste and tier that follow from its measures.
+    ``{warehouse}`` is the stored table together with the totals, taste and tier that follow from its measures. To
+    serve the mart from a database as well, pass the returned rows to ``Database.replace``.
     """
     mart, store = f"{mart_path.rstrip('/')}/", f"{warehouse.path.rstrip('/')}/"
     if mart.startswith(store) or store.startswith(mart):

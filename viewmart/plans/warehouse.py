@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.operators.exports import EXPORT, PERIOD
@@ -40,6 +40,9 @@ class Export:
     def name(self) -> str:
         return f"{self.period_start}_{self.period_end}_{self.export_id}"
 
+    def as_struct(self) -> Column:
+        return F.struct(*[F.lit(value).alias(name) for name, value in asdict(self).items()])
+
     def folder(self, root: str) -> str:
         """Where the export's CSV files lie: ``<root>/period_start=…/period_end=…/export_id=…``."""
         return f"{root}/{partition_folder(EXPORT, (*self.period, self.export_id))}"
@@ -84,8 +87,9 @@ class Warehouse:
         newest = exports.groupBy(PERIOD).agg(F.max("export_id")).collect()
         pending = self._pending(Export(*row) for row in newest)
         if pending:
+            # The test on the id alone adds nothing to the one after it, but the scan can skip files by it.
             rows = exports.where(F.col("export_id").isin([export.export_id for export in pending]))
-            self._replace(rows.where(F.concat_ws("_", *EXPORT).isin([export.name for export in pending])), pending)
+            self._replace(rows.where(F.struct(EXPORT).isin([export.as_struct() for export in pending])), pending)
         return pending
 
     def rows(self) -> DataFrame:
@@ -114,7 +118,7 @@ class Warehouse:
         return rows.select(*PERIOD, "Contract", *self.rules.measures, "export_id")
 
     def _summary_schema(self) -> str:
-        return ", ".join(["Contract string", *[f"`{measure}` bigint" for measure in self.rules.measures]])
+        return f"Contract string, {self.rules.measure_schema}"
 
 
 def _newest(exports: Iterable[Export]) -> list[Export]:

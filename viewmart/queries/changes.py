@@ -81,6 +81,7 @@ def late_record_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     table.start(viewing_log(spark, sf_dir))
     table.apply(late.where(sent_early))
     table.apply(late.where(~sent_early))
+    table.compact()
     return table.rows()
 
 

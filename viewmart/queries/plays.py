@@ -24,7 +24,8 @@ VIEWING_SESSIONS_SQL = f"""
 WITH marked AS (
     SELECT *, began <= max(ended) OVER earlier + INTERVAL 1800 SECOND AS continues
     FROM {_PLAYS} WHERE contract IS NOT NULL
-    WINDOW earlier AS (PARTITION BY contract ORDER BY began, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    WINDOW earlier AS (PARTITION BY contract ORDER BY began, record_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 numbered AS (
     SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY contract ORDER BY began, record_id) AS number FROM marked)
 SELECT contract AS Contract, min(began) AS session_start, max(ended) AS session_end, count(*) AS plays,

@@ -26,7 +26,7 @@ def _archive_tastes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def contract_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each contract's activeness, favourite, tier, taste and activity group from the archive's first day to its last."""
+    """Each contract's activeness, favourite, tier, taste and activity group over all days of the archive."""
     return profiles.keyed(_archive_profiles(spark, sf_dir))
 
 
@@ -118,6 +118,26 @@ def engagement_tier(spark: SparkSession, sf_dir: str) -> DataFrame:
 ENGAGEMENT_TIER_SQL = f"SELECT Contract, {sql.tier()} AS Type_Contract FROM ({USAGE_SUMMARY_SQL})"
 
 
+def project_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly profiles narrowed to their keys and attributes."""
+    return profiles.keyed(profiles.monthly_profiles(viewing_log(spark, sf_dir)), "month_start")
+
+
+MONTHLY_KEYED_SQL = f"""
+SELECT month_start, Contract, ActiveNess, Most_Watch, Type_Contract, Customer_Taste, "Group" FROM {sql.MONTHLY_PROFILES}
+"""
+
+
+def project_keyless(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly profiles narrowed to their attributes. Equal rows stay."""
+    return profiles.keyless(profiles.monthly_profiles(viewing_log(spark, sf_dir)))
+
+
+MONTHLY_KEYLESS_SQL = f"""
+SELECT ActiveNess, Most_Watch, Customer_Taste, Type_Contract, "Group" FROM {sql.MONTHLY_PROFILES}
+"""
+
+
 def monthly_profile_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the profile of every month into a table and return it."""
     table = MonthlyProfiles(spark, scratch_path(spark, "monthly-profiles"))
@@ -125,11 +145,6 @@ def monthly_profile_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.rows()
 
 
-MONTHLY_PROFILE_BACKFILL_SQL = f"""
-SELECT month_start, Contract, ActiveNess, Most_Watch, Type_Contract, Customer_Taste, "Group" FROM {sql.MONTHLY_PROFILES}
-"""
-
-
 def rolling_contract_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each contract's 30-day profile as it stood on every day."""
     rolling = profiles.rolling_profiles(viewing_log(spark, sf_dir))
@@ -137,7 +152,8 @@ def rolling_contract_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _ROWS_PER_WINDOW = f"""
-    (SELECT * FROM {sql.CALENDAR} JOIN viewing_log ON log_date BETWEEN day - 29 AND day WHERE day - 29 >= {sql.FIRST_DAY})"""
+    (SELECT * FROM {sql.CALENDAR} JOIN viewing_log ON log_date BETWEEN day - 29 AND day
+     WHERE day - 29 >= {sql.FIRST_DAY})"""
 
 ROLLING_CONTRACT_PROFILE_SQL = f"""
 SELECT window_end, Contract, total_duration, ActiveNess, Most_Watch, Type_Contract

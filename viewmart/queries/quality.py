@@ -89,7 +89,7 @@ SELECT *, faulty * 20 <= records AND records * 2 >= avg(records) OVER () AS pass
 
 def daily_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records in each daily JSON file, with the days whose file is missing or empty."""
-    return line_audit.records_per_day(line_audit.daily_lines(read_table(spark, sf_dir, "json_log_lines"), "json"))
+    return line_audit.records_per_day(read_table(spark, sf_dir, "json_log_lines"), "json")
 
 
 DAILY_ROW_COUNTS_SQL = f"""
@@ -121,7 +121,7 @@ FROM (SELECT *, {sql.JSON_PAYLOAD} AS payload FROM json_log_lines) GROUP BY ALL
 
 def json_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payload's fields and types in each daily file, and when each first appeared."""
-    return line_audit.schema_drift(line_audit.daily_lines(read_table(spark, sf_dir, "json_log_lines"), "json"))
+    return line_audit.schema_drift(read_table(spark, sf_dir, "json_log_lines"))
 
 
 JSON_SCHEMA_DRIFT_SQL = f"""

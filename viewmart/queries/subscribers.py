@@ -51,7 +51,8 @@ VIEWING_OUTSIDE_CONTRACT_SQL = f"""
 SELECT v.contract AS Contract,
        CASE WHEN s.contract IS NULL THEN 'unregistered' WHEN log_date < signed_on THEN 'before_signing'
             WHEN log_date >= cancelled_on THEN 'after_cancelling' END AS reason,
-       count(*) AS records, {sql.ALL_APPS_TOTAL} AS total_duration, min(log_date) AS first_day, max(log_date) AS last_day
+       count(*) AS records, {sql.ALL_APPS_TOTAL} AS total_duration,
+       min(log_date) AS first_day, max(log_date) AS last_day
 FROM {sql.NAMED_LOG} v LEFT JOIN subscribers s ON s.contract = v.contract WHERE reason IS NOT NULL GROUP BY 1, 2
 """
 

@@ -70,6 +70,18 @@ FROM {sql.WAREHOUSE} GROUP BY ALL
 """
 
 
+def publish_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish what users may see of each warehouse row: its period and attributes, but no contract or measure."""
+    return marts.publish(_loaded_warehouse(spark, sf_dir), marts.KEYLESS_PROCEDURE, scratch_path(spark, "keyless-mart"))
+
+
+KEYLESS_MART_SQL = f"""
+SELECT period_start, period_end, {sql.MOST_WATCH} AS Most_Watch, {sql.TASTE} AS Customer_Taste,
+       {sql.tier()} AS Type_Contract
+FROM {sql.WAREHOUSE}
+"""
+
+
 def segment_mart_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the warehouse, publish its audience segments and return the mart."""
     return marts.publish_segments(_loaded_warehouse(spark, sf_dir), scratch_path(spark, "segment-mart"))

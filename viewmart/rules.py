@@ -80,6 +80,11 @@ class Rules:
     def measures(self) -> list[str]:
         return [category.measure for category in self.categories]
 
+    @property
+    def measure_schema(self) -> str:
+        """The measure columns as part of a schema in DDL."""
+        return ", ".join(f"`{measure}` bigint" for measure in self.measures)
+
     @property
     def labels(self) -> list[str]:
         return [category.label for category in self.categories]

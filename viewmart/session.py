@@ -6,16 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
     # Sketches per day and category are a few hundred groups; Spark's default of 128 would sort the whole log.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The record-level streams keep an entry per record, which is more than the heap should hold.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "viewmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key in _UNLESS_SET.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, _UNLESS_SET[key])
+    return spark

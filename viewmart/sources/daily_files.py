@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmart.functions.dates import leading_day, parse_day
 from viewmart.functions.evaluation import computed_once
 from viewmart.sources import files
 from viewmart.window import ReportingWindow, day_from_text, day_to_text
@@ -29,19 +30,17 @@ class MissingDaysError(FileNotFoundError):
         self.days = days
 
 
-def _day_in(text: Column, before: str, after: str) -> Column:
-    return F.try_to_date(F.regexp_extract(text, f"{before}((?!0000)[0-9]{{8}}){after}", 1), "yyyyMMdd")
-
-
 def day_of_file_name(name: Column, extension: str) -> Column:
     """The day that a daily file's name stands for; null for any other name."""
-    return _day_in(name, r"\A", rf"\.{extension}\z")
+    return F.when(F.substr(name, F.lit(9)) == f".{extension}", parse_day(name.substr(1, 8)))
 
 
-def day_of_source_file(extension: str) -> Column:
-    """The day of the daily file, or folder of parts, that a row is being read from."""
-    last_two_names = F.substring_index("_metadata.file_path", "/", -2)
-    return computed_once(_day_in(last_two_names, r"(?:\A|/)", rf"\.{extension}(?:/|\z)")).alias("Date")
+def _with_file_day(scan: DataFrame, extension: str) -> DataFrame:
+    """Add ``Date`` to a scan of daily files. Their names were checked when they were listed, not again for each row."""
+    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+    is_part = folder_and_file.substr(9, len(extension) + 2) == f".{extension}/"
+    named = scan.withColumn("day_name", F.when(is_part, folder_and_file).otherwise(F.col("_metadata.file_name")))
+    return named.withColumn("Date", computed_once(leading_day(F.col("day_name")))).drop("day_name")
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,7 @@ class DailyFiles:
 
     def inferred_json(self) -> DataFrame:
         """Every payload field of JSON files, with types inferred at the cost of a second pass; for exploring."""
-        return self.spark.read.json(self.paths).select("_source.*", day_of_source_file(self.extension))
+        return _with_file_day(self.spark.read.json(self.paths), self.extension).select("_source.*", "Date")
 
 
 def stream_lines(spark: SparkSession, folder: str, extension: str, files_per_batch: int | None = None) -> DataFrame:
@@ -98,8 +97,8 @@ def stream_lines(spark: SparkSession, folder: str, extension: str, files_per_bat
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = _dated_lines(reader.text(f"{folder}/{'[0-9]' * 8}.{extension}"), extension)
-    return lines.where(F.col("Date").isNotNull())
+    return lines.where(F.year("Date") > 0)
 
 
 def _dated_lines(text: DataFrame, extension: str) -> DataFrame:
-    return text.select(day_of_source_file(extension), F.col("value").alias("line"))
+    return _with_file_day(text, extension).select("Date", F.col("value").alias("line"))

@@ -19,8 +19,7 @@ _LOAD_ATTEMPTS = 3
 class Database:
     """A JDBC URL with its connection properties, such as ``user`` and ``password``.
 
-    Both may hold credentials, so neither appears in ``repr``. ``connections`` is the number of tasks that write at
-    the same time.
+    Both may hold credentials, so neither appears in ``repr``. At most ``connections`` tasks write at the same time.
     """
 
     url: str = field(repr=False)
@@ -50,28 +49,12 @@ class Database:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Append rows exactly once, creating the table if it is absent. The rows are read twice; pass stored ones.
+        """Append rows exactly once, creating the table if it is absent. The rows are read twice; pass stored ones."""
+        self._load(rows, table)
 
-        Each task commits on its own, so a task that is run again after its executor was lost can insert its rows
-        twice. Tasks therefore fill a new staging table. Once that holds the right number of rows, one statement
-        copies it into the target.
-        """
-        spark = rows.sparkSession
-        expected = rows.count()
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        columns = ", ".join(self.quote(spark, column) for column in rows.columns)
-        self._write(rows.limit(0), table, "append")
-        self._write(rows.limit(0), staging, "errorifexists")
-        try:
-            for _ in range(_LOAD_ATTEMPTS):
-                self._write(rows.repartition(self.connections), staging, "append")
-                if self.query(spark, f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == expected:
-                    self._execute(spark, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                    return
-                self._execute(spark, f"DELETE FROM {staging}")
-            raise RuntimeError(f"could not stage exactly {expected} rows for {table}; nothing was appended")
-        finally:
-            self._execute(spark, f"DROP TABLE {staging}")
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Replace a table's rows in one transaction. The table itself stays, and with it its grants and indexes."""
+        self._load(rows, table, f"DELETE FROM {table}")
 
     def query(self, spark: SparkSession, sql: str, split_on: str = "", cuts: Sequence[float] = ()) -> DataFrame:
         """The result of SQL that the database evaluates.
@@ -90,15 +73,46 @@ class Database:
         properties = {"fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
         return spark.read.jdbc(self.url, f"({sql}) result_rows", predicates=ranges, properties=properties)
 
+    def _load(self, rows: DataFrame, table: str, *preparation: str) -> None:
+        """Fill a new staging table and, once it holds the right number of rows, copy it into the target at one go.
+
+        Each task commits on its own, so one that is run again after its executor was lost can insert its rows twice.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        columns = ", ".join(self.quote(spark, column) for column in rows.columns)
+        copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+        self._write(rows.limit(0), table, "append")
+        self._write(rows.limit(0), staging, "errorifexists")
+        try:
+            for _ in range(_LOAD_ATTEMPTS):
+                self._write(rows, staging, "append")
+                if self.query(spark, f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == expected:
+                    self._execute(spark, *preparation, copy)
+                    return
+                self._execute(spark, f"DELETE FROM {staging}")
+            raise RuntimeError(f"could not stage exactly {expected} rows; {table} is unchanged")
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.properties})
+        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        rows.write.jdbc(self.url, table, mode, options)
 
-    def _execute(self, spark: SparkSession, statement: str) -> None:
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements as one transaction."""
         properties = spark._jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
 
 def configured_or_embedded(spark: SparkSession) -> Database:

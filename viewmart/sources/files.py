@@ -50,6 +50,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself named and made earlier in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, old = _resolve(spark, source)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from viewmart.sources import files
 
+READABLE_COMMITS = 3
 _WHOLE_TABLE = "all"
 
 
-@dataclass(frozen=True)
 class StateTable:
     """A table for upserts and running totals, optionally partitioned by a date column. It takes one writer.
 
@@ -25,51 +24,56 @@ class StateTable:
     The file also carries the job's ``progress``, such as the last day applied, which thus changes with the rows.
     """
 
-    spark: SparkSession
-    path: str
-    partition_by: str | None = None
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
+        self.spark, self.path, self.partition_by = spark, path, partition_by
+        self.schema = StructType.fromDDL(schema)
+        self._last_use_of_own_folder: dict[str, int] = {}
 
     def exists(self) -> bool:
-        return bool(self._latest())
+        return self._latest()["number"] > 0
 
     def progress(self) -> dict:
-        return self._latest().get("progress", {})
+        return self._latest()["progress"]
 
     def partitions(self) -> list[date]:
-        return sorted(map(date.fromisoformat, self._latest().get("folders", {})))
+        return sorted(map(date.fromisoformat, self._latest()["folders"]))
 
     def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
-        """The committed rows, or only those of the given partitions."""
-        commit = self._latest()
-        if not commit:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        folders, schema = commit["folders"], StructType.fromJson(commit["schema"])
+        """The committed rows, or only those of the given partitions. Before the first commit there are none."""
+        folders = self._latest()["folders"]
         wanted = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
         paths = [f"{self.path}/{folders[name]}" for name in sorted(wanted)]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
+        reader = self.spark.read.schema(self.schema)
+        if not paths:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*paths).select(self.schema.names)
 
     def commit(self, rows: DataFrame, partitions: Iterable[date] | None = None, **progress: str | int) -> None:
         """Replace the whole table, or only the given partitions, with ``rows``."""
         previous = self._latest()
-        number = previous.get("number", 0) + 1
+        number = previous["number"] + 1
         folder = f"commit=c{number}-{uuid.uuid4().hex[:8]}"
-        written = self._write(rows, folder)
+        written = self._write(rows.select(self.schema.names), folder)
         kept = {}
         if partitions is not None:
             replaced = set(map(str, partitions))
             if not written.keys() <= replaced:
                 raise ValueError(f"rows fall outside the replaced partitions: {sorted(written.keys() - replaced)}")
-            kept = {name: old for name, old in previous.get("folders", {}).items() if name not in replaced}
-        commit = {"number": number, "schema": rows.schema.jsonValue(), "folders": kept | written, "progress": progress}
+            kept = {name: old for name, old in previous["folders"].items() if name not in replaced}
+        commit = previous | {"number": number, "folders": kept | written, "progress": progress}
         files.create_text(self.spark, f"{self.path}/_commits/{number:012d}.json", json.dumps(commit))
+        self._last_use_of_own_folder[folder] = number
+        self._expire_own_folders(commit)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current commit does not use, for a retention job to remove while no writer runs."""
-        live = {folder.partition("/")[0] for folder in self._latest().get("folders", {}).values()}
+        live = _live_folders(self._latest())
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("commit=") and name not in live]
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        if rows.schema.simpleString() != self.schema.simpleString():
+            raise ValueError(f"rows of {rows.schema.simpleString()} do not fit {self.schema.simpleString()}")
         if self.partition_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {_WHOLE_TABLE: folder}
@@ -78,6 +82,27 @@ class StateTable:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
+    def _expire_own_folders(self, commit: dict) -> None:
+        """Keep a long-running stream from filling the disk. Only folders that this very object wrote are removed,
+        and only after a few more commits, so that a reader in mid-query can finish."""
+        live = _live_folders(commit)
+        for folder, last_use in list(self._last_use_of_own_folder.items()):
+            if folder in live:
+                self._last_use_of_own_folder[folder] = commit["number"]
+            elif commit["number"] - last_use >= READABLE_COMMITS:
+                files.remove_own_folder(self.spark, f"{self.path}/{folder}")
+                del self._last_use_of_own_folder[folder]
+
     def _latest(self) -> dict:
+        columns = self.schema.simpleString()
         commits = [name for name in files.list_names(self.spark, f"{self.path}/_commits") if name.endswith(".json")]
-        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}")) if commits else {}
+        if not commits:
+            return {"number": 0, "columns": columns, "folders": {}, "progress": {}}
+        commit = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
+        if commit["columns"] != columns:
+            raise ValueError(f"{self.path} holds {commit['columns']}, not {columns}")
+        return commit
+
+
+def _live_folders(commit: dict) -> set[str]:
+    return {folder.partition("/")[0] for folder in commit["folders"].values()}

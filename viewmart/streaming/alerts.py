@@ -14,10 +14,13 @@ from viewmart.sources.state_table import StateTable
 from viewmart.streaming.runtime import StreamJob, cached, fold_into_table
 
 _KEYS = ["month_start", "Contract"]
+_TOTALS_SCHEMA = "Contract string, seconds bigint, alerted boolean, month_start date"
 _ALERT_SCHEMA = "month_start date, Contract string, alert_date date, running_total bigint"
 
 
-def raise_tier_alerts(log: DataFrame, path: str, *, interval: str | None = None, rules: Rules = DEFAULT_RULES) -> StreamJob:
+def raise_tier_alerts(
+    log: DataFrame, path: str, *, interval: str | None = None, rules: Rules = DEFAULT_RULES
+) -> StreamJob:
     """Append to ``<path>/alerts`` when a contract's total for a month first passes the high threshold.
 
     Whole days must arrive in order. Running totals are stored by month, so a batch touches only the months it has
@@ -25,14 +28,12 @@ def raise_tier_alerts(log: DataFrame, path: str, *, interval: str | None = None,
     writes the same alerts to the same folder.
     """
     spark = log.sparkSession
-    totals = StateTable(spark, path, partition_by="month_start")
+    totals = StateTable(spark, path, _TOTALS_SCHEMA, partition_by="month_start")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy(*_KEYS, "Date").agg(sum_or_zero("seconds").alias("seconds"), F.lit(False).alias("alerted"))
-        months = None
-        if totals.exists():
-            months = [row.month_start for row in batch.select("month_start").distinct().collect()]
-            days = days.unionByName(totals.read(months), allowMissingColumns=True)
+        months = [row.month_start for row in batch.select("month_start").distinct().collect()]
+        arrived = batch.groupBy(*_KEYS, "Date").agg(sum_or_zero("seconds").alias("seconds"))
+        days = arrived.withColumn("alerted", F.lit(False)).unionByName(totals.read(months), allowMissingColumns=True)
         with cached(_advance(days, rules.high_above)) as advanced:
             alerts = advanced.where(F.col("alert").isNotNull() & ~F.col("alerted")).select(*_KEYS, "alert.*")
             alerts.write.mode("overwrite").parquet(f"{path}/alerts/batch={batch_id}")

@@ -1,43 +1,93 @@
-"""Record-level streams: dropping redeliveries, and pairing corrections with the records they correct."""
+"""Record-level streams: dropping redeliveries, and pairing corrections with the records they correct.
+
+Both keep an entry per record in Spark's state store. By default they keep it for ever, which is exact whatever the
+order of arrival. Where the feeds promise a bound, pass it, and entries that can no longer matter are let go.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.streaming.runtime import StreamJob, append_to_table, drop_copies
+from viewmart.functions.clock import DAY
+from viewmart.streaming.runtime import StreamJob, append_to_table
 
 PROMPT_DAYS = 7
 
 
-def pass_records_once(log: DataFrame, path: str, *, interval: str | None = None) -> StreamJob:
+def pass_records_once(
+    log: DataFrame, path: str, *, remember_days: int | None = None, interval: str | None = None
+) -> StreamJob:
     """Append each record to a table once. Rows that differ only in their day are copies.
 
-    A copy may come any time later, so no watermark is set and the state grows with the log; on a cluster, keep it
-    in the RocksDB state store.
+    ``remember_days`` promises that copies lie at most that many days apart and that no day arrives later than that.
     """
-    return append_to_table(drop_copies(log.drop("Date")), path, interval)
+    record = log.drop("Date").columns
+    if remember_days is None:
+        return append_to_table(_thin_copies(log.select(record)).dropDuplicates(), path, interval)
+    dated = _with_watermark(_thin_copies(log), "Date", "logged_at", remember_days)
+    return append_to_table(dated.dropDuplicatesWithinWatermark(record).select(record), path, interval)
 
 
 def match_corrections(
-    log: DataFrame, corrections: DataFrame, path: str, *, within_days: int = PROMPT_DAYS, interval: str | None = None
+    log: DataFrame,
+    corrections: DataFrame,
+    path: str,
+    *,
+    within_days: int = PROMPT_DAYS,
+    disorder_days: int | None = None,
+    interval: str | None = None,
 ) -> StreamJob:
     """Append a row for each revision that was sent at most ``within_days`` after a delivery of its record.
 
-    This is a stream-stream join without a watermark: either side may arrive first, by any margin.
+    Either stream may run ahead of the other by any margin. ``disorder_days`` promises that within each stream no row
+    arrives more than that many days behind the newest one, going by the logged day and the day of sending.
     """
-    logged = log.select("record_id", F.col("Date").alias("logged_date"), F.col("TotalDuration").alias("old_duration"))
-    revisions = corrections.select(
-        "record_id",
-        "revision",
-        F.col("sent_at").cast("date").alias("sent_on"),
-        F.col("_source.TotalDuration").alias("new_duration"),
-        F.col("_source").isNull().alias("withdrawn"),
+    logged = _thin_copies(
+        log.select("record_id", F.col("Date").alias("logged_date"), F.col("TotalDuration").alias("old_duration"))
     )
-    pairs = (
-        drop_copies(logged)
-        .join(drop_copies(revisions), "record_id")
-        .where(F.datediff("sent_on", "logged_date").between(0, within_days))
-        .select("record_id", "revision", "logged_date", "old_duration", "new_duration", "withdrawn")
+    revisions = _thin_copies(
+        corrections.select(
+            F.col("record_id").alias("corrects"),
+            "revision",
+            F.col("sent_at").cast("date").alias("sent_on"),
+            F.col("_source.TotalDuration").alias("new_duration"),
+            F.col("_source").isNull().alias("withdrawn"),
+        )
     )
-    return append_to_table(pairs, path, interval)
+    matches = [F.col("record_id") == F.col("corrects"), F.datediff("sent_on", "logged_date").between(0, within_days)]
+    if disorder_days is not None:
+        logged = _with_watermark(logged, "logged_date", "logged_at", disorder_days)
+        revisions = _with_watermark(revisions, "sent_on", "sent_at", disorder_days)
+        matches.append(_near(F.col("sent_at"), F.col("logged_at"), within_days))
+    # The log's copies are dropped from the few pairs, so that the whole log is held once and not twice.
+    pairs = logged.join(revisions.dropDuplicates(), matches).drop("corrects", "sent_on", "logged_at").dropDuplicates()
+    columns = ["record_id", "revision", "logged_date", "old_duration", "new_duration", "withdrawn"]
+    return append_to_table(pairs.select(columns), path, interval)
+
+
+def _with_watermark(stream: DataFrame, day: str, moment: str, late_days: int) -> DataFrame:
+    """Add the start of ``day`` as ``moment``, with a watermark that rows up to ``late_days`` behind still pass."""
+    timed = stream.withColumn(moment, F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY))
+    return timed.withWatermark(moment, f"{late_days + 1} days")
+
+
+def _near(later: Column, earlier: Column, days: int) -> Column:
+    """The range from which Spark works out when to let go of a row. A day to spare absorbs daylight saving."""
+    return later.between(earlier - F.expr("INTERVAL 1 DAY"), earlier + F.expr(f"INTERVAL {days + 1} DAYS"))
+
+
+def _thin_copies(stream: DataFrame) -> DataFrame:
+    """Collapse equal rows that lie in the same Arrow batch.
+
+    Stateful operators have no map-side step, so a flood of copies of one row would otherwise all go to one task.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(collapse, stream.schema)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -44,7 +43,9 @@ def append_to_table(stream: DataFrame, path: str, interval: str | None) -> Strea
     return StreamJob([query], lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
 
 
-def upsert_to_table(aggregate: DataFrame, table: StateTable, keys: Sequence[str], interval: str | None) -> StreamingQuery:
+def upsert_to_table(
+    aggregate: DataFrame, table: StateTable, keys: Sequence[str], interval: str | None
+) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each batch changes. Repeating an upsert is harmless."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
@@ -78,9 +79,7 @@ def add_to_table(table: StateTable, increments: DataFrame, keys: Sequence[str],
 
 def _merge(table: StateTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: int) -> None:
     """Rewrite the partitions that ``changes`` fall into, and no others."""
-    if not table.exists():
-        table.commit(changes, **progress)
-    elif table.partition_by is None:
+    if table.partition_by is None:
         table.commit(combine(table.read()), **progress)
     elif touched := [row[0] for row in changes.select(table.partition_by).distinct().collect()]:
         table.commit(combine(table.read(touched)), touched, **progress)
@@ -93,17 +92,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def drop_copies(stream: DataFrame) -> DataFrame:
-    """Pass on each distinct row once, remembering it across batches and restarts.
-
-    Streaming deduplication has no map-side step, so a flood of copies of one row would all go to one task. Copies
-    that lie in the same Arrow batch are therefore collapsed before the shuffle.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()

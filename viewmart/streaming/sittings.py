@@ -9,29 +9,34 @@ from viewmart.functions.clock import MICROS, from_micros, to_micros
 from viewmart.functions.dates import week_start
 from viewmart.operators.plays import SESSION_GAP, merge_spans
 from viewmart.sources.state_table import StateTable
-from viewmart.streaming.runtime import StreamJob, cached, fold_into_table
+from viewmart.streaming.runtime import StreamJob, fold_into_table
 from viewmart.streaming.usage import is_timely
+from viewmart.window import ReportingWindow
 
+_SCHEMA = (
+    "device_id bigint, first_start timestamp_ntz, last_start timestamp_ntz, records bigint, total_duration bigint, "
+    "week_start date"
+)
 
-def keep_device_sittings(log: DataFrame, path: str, *, gap: int = SESSION_GAP, interval: str | None = None) -> StreamJob:
+
+def keep_device_sittings(
+    log: DataFrame, path: str, *, gap: int = SESSION_GAP, interval: str | None = None
+) -> StreamJob:
     """Group each device's timely records into sittings whose starts lie at most ``gap`` seconds apart.
 
     Spark's session windows show a session only after it has closed, or else keep all sessions in state for ever.
     Here the table is the state: a batch is merged with the weeks it can reach, so open sittings are visible, a late
     record joins the sittings on both sides of it, and older weeks are neither read nor written.
     """
-    table = StateTable(log.sparkSession, path, partition_by="week_start")
+    table = StateTable(log.sparkSession, path, _SCHEMA, partition_by="week_start")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.commit(_merged(batch, gap), batch=batch_id)
-            return
-        with cached(_merged(batch, gap)) as arrived:
-            reach = (F.min("first_start") - F.make_dt_interval(secs=F.lit(gap))).cast("date")
-            earliest, weeks = arrived.agg(week_start(reach), F.collect_set("week_start")).first()
-            if weeks:
-                weeks += [week for week in table.partitions() if week >= earliest]
-                table.commit(_merged(table.read(weeks).unionByName(arrived), gap), weeks, batch=batch_id)
+        reach = F.min("first_start") - F.make_dt_interval(secs=F.lit(gap))
+        first_week, last_day = batch.agg(week_start(reach.cast("date")), F.max("last_start").cast("date")).first()
+        if first_week:
+            span = ReportingWindow(first_week, max([last_day, *table.partitions()]))
+            weeks = span.days[::7]
+            table.commit(_merged(table.read(weeks).drop("week_start").unionByName(batch), gap), weeks, batch=batch_id)
 
     single_records = log.where(is_timely() & F.col("device_id").isNotNull()).select(
         "device_id",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from viewmart.functions.categories import measure_sums, sum_or_zero, sums_of
 from viewmart.functions.clock import from_micros, to_micros
 from viewmart.functions.dates import week_start
-from viewmart.operators.parsing import parse_json_lines
-from viewmart.operators.profiles import TASTE_COLUMNS, with_taste
+from viewmart.functions.day_masks import day_block, day_mask
+from viewmart.operators.parsing import LOG_COLUMNS, parse_json_lines
+from viewmart.operators.profiles import with_taste
 from viewmart.operators.usage import categorize, rejects_of, summarize_with_rejects, with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.daily_files import stream_lines
@@ -25,6 +26,13 @@ from viewmart.streaming.runtime import (
 
 TIMELY_DAYS = 7
 
+_PROFILE_SCHEMA = (
+    "Contract string, first_day date, last_day date, active_days bigint, "
+    "Most_Watch string, Customer_Taste string, Type_Contract string"
+)
+_HOUR_SCHEMA = "hour_start timestamp_ntz, Category string, records bigint, total_duration bigint, week_start date"
+_AREA_SCHEMA = "window_end date, area string, records bigint, total_duration bigint"
+
 
 def is_timely(days: int = TIMELY_DAYS) -> Column:
     """Whether play began on the row's own day or at most ``days`` before it; false if the start is unknown."""
@@ -48,7 +56,7 @@ def keep_usage_summary(
 
     Unreadable lines count as records of the null contract and are also kept in ``<path>/quarantine``.
     """
-    table = StateTable(spark, path)
+    table = StateTable(spark, path, f"Contract string, {rules.measure_schema}, records bigint")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         with cached(summarize_with_rejects(parse_json_lines(batch), rules)) as groups:
@@ -65,21 +73,32 @@ def keep_contract_profiles(
 ) -> StreamJob:
     """Keep each contract's profile over everything seen so far, in whatever order the rows arrive.
 
-    A contract's state is its sums and its set of days, which the calendar bounds.
+    Beside its attributes, a stored profile holds its sums and a word of active days for each 64-day block. Those
+    merge like sums, so a day that spans batches counts once and each batch shrinks before it is shuffled.
     """
-    usage = (
-        with_contract(log)
-        .groupBy("Contract")
-        .agg(
-            F.min("Date").alias("first_day"),
-            F.max("Date").alias("last_day"),
-            F.size(F.collect_set("Date")).cast("bigint").alias("active_days"),
+    block_type = f"struct<block int, days bigint, first_day date, last_day date, {rules.measure_schema}>"
+    table = StateTable(log.sparkSession, path, f"{_PROFILE_SCHEMA}, blocks array<{block_type}>")
+    totals = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), *sums_of(*rules.measures)]
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        day = F.col("Date")
+        arrived = batch.groupBy("Contract", day_block(day).alias("block")).agg(
+            day_mask(day).alias("days"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
             *measure_sums(rules),
         )
-    )
-    profiles = with_taste(usage, rules).select("Contract", "first_day", "last_day", "active_days", *TASTE_COLUMNS)
-    table = StateTable(log.sparkSession, path)
-    return StreamJob([upsert_to_table(profiles, table, ["Contract"], interval)], table.read)
+        stored = table.read().select("Contract", F.inline("blocks"))
+        blocks = arrived.unionByName(stored).groupBy("Contract", "block").agg(F.bit_or("days").alias("days"), *totals)
+        usage = blocks.groupBy("Contract").agg(
+            *totals,
+            F.sum(F.bit_count("days")).alias("active_days"),
+            F.collect_list(F.struct(blocks.columns[1:])).alias("blocks"),
+        )
+        table.commit(with_taste(usage, rules), batch=batch_id)
+
+    rows = with_contract(log).select(LOG_COLUMNS)
+    return StreamJob([fold_into_table(rows, table, fold, interval)], lambda: table.read().drop("blocks"))
 
 
 def keep_hourly_usage(
@@ -99,7 +118,7 @@ def keep_hourly_usage(
         .select(from_micros(F.unix_micros("window.start")).alias("hour_start"), "Category", "records", "total_duration")
         .withColumn("week_start", week_start(F.col("hour_start").cast("date")))
     )
-    table = StateTable(log.sparkSession, path, partition_by="week_start")
+    table = StateTable(log.sparkSession, path, _HOUR_SCHEMA, partition_by="week_start")
     results = upsert_to_table(hours, table, ["hour_start", "Category"], interval)
     set_aside = append_to_table(log.where(~is_timely()), f"{path}/set_aside", interval)
     return StreamJob([results, *set_aside.queries], lambda: table.read().drop("week_start"))
@@ -113,7 +132,7 @@ def keep_area_windows(
     The register is too large to count on a broadcast, and a stream-static join would send all of a busy contract's
     rows to one task. Each batch is therefore summed per contract and day before it meets the register.
     """
-    table = StateTable(log.sparkSession, path)
+    table = StateTable(log.sparkSession, path, _AREA_SCHEMA)
     sums = sums_of("records", "total_duration")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
