@@ -10,11 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
-
-from viewmart.sources.tables import SCHEMAS
+from tests.builders import write_table
 
 ODD_CONTRACTS = [None, "", " ", "k01", "K01 ", "HĐ-1", "ｚ", "😀", 'a,"b"', "\\N", "L" * 600]
 APPS = ["KPLUS", "RELAX", "FIMS", "CHILD", "SPORT", "CHANNEL", "VOD"]
@@ -203,13 +199,3 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     }
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rng.sample(rows, len(rows)))
-
-
-def write_table(path: Path, name: str, rows: list[tuple]) -> None:
-    """Write rows as one Parquet file with the layout of the named source table."""
-    columns = SCHEMAS[name].replace("timestamp_ntz", "timestamp").replace("<", "(").replace(">", ")")
-    connection = duckdb.connect()
-    connection.sql(f"CREATE TABLE layout ({columns})")
-    schema = pa.table(connection.table("layout")).schema
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import golden
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import write_json_logs
 from viewmart.session import build_session
+from viewmart.sources.database import Database
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +47,36 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stopped_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """Run a block in which a job dies on reaching the named function, after letting ``passes`` calls through."""
+
+    @contextmanager
+    def stop(owner: object, name: str, passes: int = 0) -> Iterator[None]:
+        original, calls = getattr(owner, name), itertools.count()
+
+        def dying(*args: object, **kwargs: object) -> object:
+            if next(calls) >= passes:
+                raise RuntimeError("stopped by the test")
+            return original(*args, **kwargs)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, name, dying)
+            yield
+
+    return stop
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    return Database.embedded(spark)
+
+
+@pytest.fixture(scope="session")
+def golden_logs(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_json_logs(tmp_path_factory.mktemp("logs"), golden.LOG)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
@@ -58,7 +93,7 @@ def large_data() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)

@@ -1,7 +1,8 @@
 """Strict parsing of CSV log lines by RFC 4180.
 
-Spark's CSV reader repairs stray quotes and accepts numbers such as ``+5``. A line that needs repair should be set
-aside instead, so its shape is checked before it is parsed.
+Spark's CSV parser repairs stray quotes, accepts numbers such as ``+5`` and gives some control characters a meaning of
+its own. A line that needs repair should be set aside and any other kept as it is, so lines are matched against the
+grammar instead.
 """
 
 from __future__ import annotations
@@ -9,17 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CSV_HEADER = "Contract,AppName,TotalDuration"
-CSV_SCHEMA = "Contract string, AppName string, TotalDuration string"
+# The declared layout of a CSV log: two texts and a 64-bit integer, in this order.
+CSV_FIELDS = ("Contract", "AppName", "TotalDuration")
+CSV_HEADER = ",".join(CSV_FIELDS)
 
 # The quantifiers are possessive so that a very long field cannot overflow the matcher's stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_ROW = rf"\A{','.join([_FIELD] * len(CSV_FIELDS))}\z"
 
 
-def parse_fields(line: Column) -> Column:
-    """A struct of the line's three unquoted fields, empty ones as null; null if the line has another shape."""
-    return F.when(line.rlike(rf"\A{_FIELD},{_FIELD},{_FIELD}\z"), F.from_csv(line, CSV_SCHEMA, _OPTIONS))
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def split_fields(line: Column) -> Column:
+    """The array of a line's unquoted fields. Select the result once and pass it to ``record_of``."""
+    matched = F.array(*[F.regexp_extract(line, _ROW, group + 1) for group in range(len(CSV_FIELDS))])
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_ROW), F.transform(matched, _unquoted))
+
+
+def record_of(fields: Column) -> Column:
+    """A struct of the declared fields as text, empty ones as null; null if the line has another shape."""
+    named = [F.nullif(F.get(fields, position), F.lit("")).alias(name) for position, name in enumerate(CSV_FIELDS)]
+    return F.when(F.array_size(fields) == len(CSV_FIELDS), F.struct(*named))
 
 
 def parse_integer(text: Column) -> Column:

@@ -1,8 +1,9 @@
 """Strict parsing of JSON log lines: one envelope per line, with the payload under ``_source``.
 
-Spark's JSON reader stops after the first value on a line and spreads a top-level array over several rows, so two
-envelopes that lost their line break would pass as one good record. Here a line is parsed as the first element of a
-two-element array, which succeeds only if the line holds one complete value.
+Spark's JSON parser is lenient in three ways that would let damaged lines pass as records: it stops after the first
+value on a line, spreads a top-level array over several rows, and reads on after a syntax error in a nested object.
+Here a marker is slipped in before a line's last brace, which the parser reaches only if that brace closes the first
+value. The few lines where it misses the marker or stumbles are checked again, to tell wrong types from broken syntax.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 PAYLOAD_TYPE = "struct<Contract string, AppName string, TotalDuration bigint>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end_of_line"
 
 
 def is_blank(line: Column) -> Column:
@@ -20,27 +22,28 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
-def _as_pair(line: Column) -> Column:
-    return F.concat(F.lit("["), line, F.lit(",null]"))
-
-
 def is_json_object(line: Column) -> Column:
     """Whether a line is one complete JSON object; never null."""
-    values = F.from_json(_as_pair(line), "array<string>", _STRICT)
-    return line.rlike(r"\A\s*\{") & F.array_size(values).eqNullSafe(2)
+    values = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return line.rlike(r"\A\s*\{") & F.slice(values, 2, 2).eqNullSafe(F.lit([_END]))
 
 
 def parse_envelope(line: Column, payload_type: str = PAYLOAD_TYPE) -> Column:
     """Parse a line against the declared payload type. Select the result once and pass it to ``payload_of``."""
-    return F.from_json(_as_pair(line), f"array<struct<_source {payload_type}>>", _STRICT)
+    reopened = line.cast("binary").substr(F.lit(1), F.octet_length(line) - 1).cast("string")
+    marked = F.when(line.endswith("}"), F.concat(reopened, F.lit(f',"{_END}":true}}'))).otherwise(line)
+    schema = f"_source {payload_type}, {_END} boolean, stumbled_on string"
+    return F.from_json(marked, schema, _STRICT | {"columnNameOfCorruptRecord": "stumbled_on"})
 
 
-def payload_of(envelope: Column) -> Column:
+def payload_of(envelope: Column, line: Column) -> Column:
     """A parsed line's payload, or null if the line is broken or has no ``_source`` object.
 
-    A member of the wrong type is null on its own; the other members are kept.
+    A member of the wrong type is null on its own; the other members are kept. A number in a text member becomes text,
+    a fraction in its shortest form.
     """
-    return F.when(F.array_size(envelope) == 2, F.get(envelope, 0)["_source"])
+    flawless = envelope["stumbled_on"].isNull() & envelope[_END]
+    return F.when(flawless | is_json_object(line), envelope["_source"])
 
 
 def json_type(value: Column) -> Column:

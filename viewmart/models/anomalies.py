@@ -7,6 +7,7 @@ follow it up.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -23,34 +24,38 @@ FLAG_SCORE = 6.0
 _LATEST_ARRIVAL_DAYS = 60
 _PRIOR_RECORDS = 20
 _NORMAL_P75 = 0.6745
+_LEAST_MARGIN = 0.1
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A column whose high values suggest ``suspicion``. ``least_spread`` keeps a signal on which almost all contracts
-    agree from turning a small difference into a large score."""
+    """A column whose high values suggest ``suspicion``.
+
+    ``implausible`` is a value that no ordinary household reaches. The signal's spread is widened until anything less
+    cannot flag a contract on its own, so that keen viewers are not taken for bots when most contracts are alike.
+    """
 
     name: str
     suspicion: str
-    least_spread: float
+    implausible: float
 
 
 SIGNALS = (
-    Signal("device_count", "resale", 0.3),
-    Signal("hours_per_day", "resale", 0.3),
-    Signal("outside_contract", "resale", 0.2),
-    Signal("records_per_day", "bot", 0.3),
-    Signal("clock_hours_per_day", "bot", 0.3),
-    Signal("uniform_durations", "bot", 0.1),
-    Signal("impossible_durations", "faulty_device", 0.04),
-    Signal("wrong_clock", "faulty_device", 0.04),
+    Signal("devices", "resale", 12),
+    Signal("hours_per_day", "resale", 24),
+    Signal("outside_contract", "resale", 0.9),
+    Signal("records_per_day", "bot", 100),
+    Signal("clock_hours_per_day", "bot", 20),
+    Signal("uniform_durations", "bot", 0.6),
+    Signal("impossible_durations", "faulty_device", 0.25),
+    Signal("wrong_clock", "faulty_device", 0.25),
 )
 
 
 def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """``Contract, plan_name, records, devices`` and one column per signal.
+    """``Contract, plan_name, records`` and one column per signal.
 
-    Counts are on a log scale, and shares are shrunk towards zero so that a handful of records proves nothing.
+    Rates are per active day. Shares of records are shrunk towards zero, so that a handful of records proves nothing.
     """
     duration, began = F.col("TotalDuration"), F.col("started_at")
     plausible = F.when(duration.between(0, DAY), duration)
@@ -67,7 +72,8 @@ def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
         )
         .join(subscribers.withColumn("registered", F.lit(True)), "Contract", "left")
     )
-    outside = F.col("registered").isNull() | (F.col("Date") < F.col("signed_on")) | (F.col("Date") >= F.col("cancelled_on"))
+    day = F.col("Date")
+    outside = F.col("registered").isNull() | (day < F.col("signed_on")) | (day >= F.col("cancelled_on"))
     contracts = days.groupBy("Contract", "plan_name").agg(
         F.count("*").alias("days"),
         sum_or_zero(F.when(outside, F.col("records"))).alias("outside"),
@@ -76,7 +82,7 @@ def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
     devices = log.groupBy("Contract").agg(F.count_distinct("device_id").alias("devices"))
 
     def per_day(total: Column) -> Column:
-        return F.log1p(total / F.col("days"))
+        return total / F.col("days")
 
     def share(count: str) -> Column:
         return F.col(count) / (F.col("records") + _PRIOR_RECORDS)
@@ -86,7 +92,6 @@ def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
         "plan_name",
         "records",
         "devices",
-        F.log1p("devices").alias("device_count"),
         per_day(F.col("seconds") / HOUR).alias("hours_per_day"),
         share("outside").alias("outside_contract"),
         per_day(F.col("records")).alias("records_per_day"),
@@ -100,14 +105,15 @@ def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
 def score(signals: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
     """Add ``anomaly_score`` and ``flagged`` and, for flagged contracts, ``suspicion`` and ``main_signal``.
 
-    The score is the length of the vector of a contract's excesses over the median. Pass stored rows.
+    The score is the length of the vector of a contract's excesses over the median, on a log scale. Pass stored rows.
     """
-    quartiles = signals.agg(*[F.percentile_approx(signal.name, [0.5, 0.75]) for signal in SIGNALS]).first()
+    quartiles = signals.agg(*[F.percentile_approx(F.log1p(signal.name), [0.5, 0.75]) for signal in SIGNALS]).first()
     excess = {}
     for signal, found in zip(SIGNALS, quartiles):
         median, upper = found or (0.0, 0.0)
-        spread = max((upper - median) / _NORMAL_P75, signal.least_spread)
-        excess[signal] = F.pow(F.greatest((F.col(signal.name) - median) / spread, F.lit(0.0)), 2)
+        least_spread = max(math.log1p(signal.implausible) - median, _LEAST_MARGIN) / FLAG_SCORE
+        spread = max((upper - median) / _NORMAL_P75, least_spread)
+        excess[signal] = F.pow(F.greatest((F.log1p(signal.name) - median) / spread, F.lit(0.0)), 2)
 
     def largest(squares: dict[str, Column]) -> Column:
         ranked = [F.struct(square.alias("square"), F.lit(name).alias("name")) for name, square in squares.items()]
@@ -120,5 +126,4 @@ def score(signals: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
         .withColumn("flagged", F.col("anomaly_score") >= flag_score)
         .withColumn("suspicion", largest(by_suspicion))
         .withColumn("main_signal", largest({signal.name: square for signal, square in excess.items()}))
-        .drop(*[signal.name for signal in SIGNALS])
     )

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.csv_lines import CSV_HEADER, parse_fields, parse_integer
+from viewmart.functions.csv_lines import CSV_HEADER, parse_integer, record_of, split_fields
 from viewmart.functions.evaluation import computed_once
 from viewmart.functions.json_lines import PAYLOAD_TYPE, is_blank, is_json_object, parse_envelope, payload_of
 
@@ -20,7 +20,7 @@ LOG_COLUMNS = [*PAYLOAD_FIELDS, "Date"]
 def with_payload(lines: DataFrame, payload_type: str = PAYLOAD_TYPE) -> DataFrame:
     """Add ``payload``: a JSON line's ``_source`` as the declared type, or null if the line has none."""
     parsed = lines.withColumn("envelope", parse_envelope(F.col("line"), payload_type))
-    return parsed.withColumn("payload", computed_once(payload_of(F.col("envelope")))).drop("envelope")
+    return parsed.withColumn("payload", computed_once(payload_of(F.col("envelope"), F.col("line")))).drop("envelope")
 
 
 def parse_json_lines(lines: DataFrame, payload_type: str = PAYLOAD_TYPE) -> DataFrame:
@@ -47,7 +47,8 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     line, fields = F.col("line"), F.col("fields")
     parsed = (
         lines.where(~is_blank(line) & (line != CSV_HEADER))
-        .withColumn("fields", computed_once(parse_fields(line)))
+        .withColumn("fields", split_fields(line))
+        .withColumn("fields", computed_once(record_of(fields)))
         .withColumn("duration", parse_integer(fields["TotalDuration"]))
     )
     status = (

@@ -7,6 +7,7 @@ every reported count is served from there.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -23,6 +24,7 @@ from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.csv_exports import CsvExport
 from viewmart.sources.daily_files import DailyFiles
 from viewmart.sources.database import Database
+from viewmart.sources.files import contains
 from viewmart.sources.parquet_tables import replace_table
 from viewmart.sources.scratch import materialize
 from viewmart.window import ReportingWindow, day_to_text
@@ -44,9 +46,24 @@ class JobResult:
     skipped_days: list[date] = field(default_factory=list)
 
 
-def _find(spark: SparkSession, folder: str, start_day: str, end_day: str, extension: str = "json", skip: bool = False):
-    window = ReportingWindow.parse(start_day, end_day)
-    return window, DailyFiles.find(spark, folder, extension, window, skip)
+def _prepare(
+    spark: SparkSession,
+    log_folder: str,
+    window: ReportingWindow,
+    targets: Sequence[CsvExport | str],
+    skip_missing: bool,
+    extension: str = "json",
+) -> DailyFiles:
+    """Find the window's files and check the targets, so that a bad request fails before any work is done."""
+    daily_files = DailyFiles.find(spark, log_folder, extension, window, skip_missing)
+    folders = [target if isinstance(target, str) else target.folder for target in targets]
+    for position, folder in enumerate(folders):
+        if any(contains(spark, folder, other) for other in [log_folder, *folders[:position], *folders[position + 1 :]]):
+            raise ValueError(f"the logs and the outputs need a folder each, but {folder} would hold several")
+    for target in targets:
+        if isinstance(target, CsvExport):
+            target.check_target(spark)
+    return daily_files
 
 
 def read_json_logs(files: DailyFiles, payload_type: str = PAYLOAD_TYPE) -> DataFrame:
@@ -71,11 +88,8 @@ def run_contract_profile(
 
     The append comes last, so a run that fails earlier leaves the table as it was. Returns the table as read back.
     """
-    if wide_export.folder.rstrip("/") == summary_export.folder.rstrip("/"):
-        raise ValueError("the wide profile and the usage summary need a folder each")
-    window, files = _find(spark, log_folder, start_day, end_day, skip=skip_missing)
-    wide_export.check_target(spark)
-    summary_export.check_target(spark)
+    window = ReportingWindow.parse(start_day, end_day)
+    files = _prepare(spark, log_folder, window, [wide_export, summary_export], skip_missing)
 
     usage = materialize(profiles.window_usage(read_json_logs(files), window, rules), "usage")
     profile = profiles.profiles_of(usage, window.length, rules)
@@ -99,8 +113,8 @@ def run_usage_summary(
     rules: Rules = DEFAULT_RULES,
 ) -> JobResult:
     """Export viewing time per contract and append it to the database. Counts each file's records and ``all``."""
-    _, files = _find(spark, log_folder, start_day, end_day, skip=skip_missing)
-    export.check_target(spark)
+    window = ReportingWindow.parse(start_day, end_day)
+    files = _prepare(spark, log_folder, window, [export], skip_missing)
 
     by_contract_or_day = read_json_logs(files).groupingSets([["Contract"], ["Date"]], "Contract", "Date")
     groups = materialize(by_contract_or_day.agg(*measure_sums(rules), F.count("*").alias("records")), "usage")
@@ -127,8 +141,8 @@ def run_keyless_profile(
     rules: Rules = DEFAULT_RULES,
 ) -> JobResult:
     """Export and append profiles without the contract. Counts the ``merged`` records and their ``daily_sums``."""
-    window, files = _find(spark, log_folder, start_day, end_day, skip=skip_missing)
-    export.check_target(spark)
+    window = ReportingWindow.parse(start_day, end_day)
+    files = _prepare(spark, log_folder, window, [export], skip_missing)
 
     stages = {"merged": F.count("*"), "daily_sums": count_category_days(window, rules)}
     aggregates = [*profiles.usage_aggregates(window, rules), *[count.alias(name) for name, count in stages.items()]]
@@ -153,8 +167,8 @@ def run_wide_profile(
     rules: Rules = DEFAULT_RULES,
 ) -> JobResult:
     """Export each contract's measures and attributes, and return the export as read back."""
-    window, files = _find(spark, log_folder, start_day, end_day, skip=skip_missing)
-    export.check_target(spark)
+    window = ReportingWindow.parse(start_day, end_day)
+    files = _prepare(spark, log_folder, window, [export], skip_missing)
     profile = profiles.wide(profiles.window_profiles(read_json_logs(files), window, rules), rules)
     export.write(profile)
     return JobResult(export.read(spark, profile.schema), skipped_days=files.skipped)
@@ -170,7 +184,8 @@ def run_activeness(
     rules: Rules = DEFAULT_RULES,
 ) -> JobResult:
     """Rate each contract's activeness. Skipped and empty days stay in the denominator."""
-    window, files = _find(spark, log_folder, start_day, end_day, skip=skip_missing)
+    window = ReportingWindow.parse(start_day, end_day)
+    files = _prepare(spark, log_folder, window, [], skip_missing)
     return JobResult(profiles.contract_activeness(read_json_logs(files), window, rules), skipped_days=files.skipped)
 
 
@@ -187,8 +202,8 @@ def run_csv_summary(
     rules: Rules = DEFAULT_RULES,
 ) -> JobResult:
     """Sum viewing time from CSV logs, quarantine bad lines by day, export the summary and return it as stored."""
-    _, files = _find(spark, log_folder, start_day, end_day, "csv", skip_missing)
-    export.check_target(spark)
+    window = ReportingWindow.parse(start_day, end_day)
+    files = _prepare(spark, log_folder, window, [export, table_path, quarantine_path], skip_missing, "csv")
 
     groups = materialize(summarize_with_rejects(parse_csv_lines(files.lines()), rules), "usage")
     summary = groups.where(F.col("status") == OK).select("Contract", *rules.measures)

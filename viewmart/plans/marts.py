@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators.profiles import with_taste
 from viewmart.plans.warehouse import Warehouse
+from viewmart.sources import files
 from viewmart.sources.parquet_tables import replace_table
+from viewmart.sources.scratch import materialize
 
 SEGMENTS_PROCEDURE = """
 SELECT period_start, period_end, Type_Contract, Most_Watch,
@@ -62,11 +64,12 @@ def publish(
     ``{warehouse}`` is the stored table together with the totals, taste and tier that follow from its measures. To
     serve the mart from a database as well, pass the returned rows to ``Database.replace``.
     """
-    mart, store = f"{mart_path.rstrip('/')}/", f"{warehouse.path.rstrip('/')}/"
-    if mart.startswith(store) or store.startswith(mart):
+    spark = warehouse.spark
+    if files.contains(spark, mart_path, warehouse.path) or files.contains(spark, warehouse.path, mart_path):
         raise ValueError("a mart must be stored apart from the warehouse")
     tables = {"warehouse": with_taste(warehouse.rows(), warehouse.rules)}
-    return replace_table(run_procedure(warehouse.spark, sql, tables, parameters), mart_path)
+    # The caller's SQL runs to its end before the mart is touched, so a procedure that fails leaves the old one.
+    return replace_table(materialize(run_procedure(spark, sql, tables, parameters), "procedure"), mart_path)
 
 
 def publish_segments(warehouse: Warehouse, mart_path: str) -> DataFrame:

@@ -12,11 +12,21 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether a path is the folder or lies inside it, however the two are spelled."""
+    return f"{_qualified(spark, path)}/".startswith(f"{_qualified(spark, folder)}/")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has been committed."""
     return exists(spark, f"{folder}/_SUCCESS")
