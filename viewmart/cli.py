@@ -17,18 +17,28 @@ from viewmart import queries
 from viewmart.plans import etl, marts
 from viewmart.plans.backfill import MonthlyProfiles
 from viewmart.plans.chain import run_logs_to_mart
-from viewmart.plans.ingest import IngestedLog
+from viewmart.plans.incremental import CorrectedLog, CurrentUsage, SlidingSummary
+from viewmart.plans.ingest import IngestedLog, gate_days
 from viewmart.plans.warehouse import Warehouse
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.session import build_session
 from viewmart.sources.csv_exports import CsvExport
 from viewmart.sources.daily_files import DailyFiles
 from viewmart.sources.database import Database
-from viewmart.sources.tables import viewing_log
-from viewmart.streaming.usage import keep_usage_summary
+from viewmart.sources.tables import read_table, stream_table, viewing_log
+from viewmart.streaming import alerts, records, sittings, usage
 from viewmart.window import ReportingWindow, day_from_text
 
 Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], None]
+
+_LOG_STREAMS = {
+    "profiles": usage.keep_contract_profiles,
+    "hourly-usage": usage.keep_hourly_usage,
+    "sittings": sittings.keep_device_sittings,
+    "alerts": alerts.raise_tier_alerts,
+    "records": records.pass_records_once,
+}
 
 
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -103,8 +113,16 @@ def load_warehouse(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Replace a mart with the result of a SQL procedure over the warehouse."""
+    database = _database(spark) if args.database_table else None
     sql = args.sql.read_text(encoding="utf-8") if args.sql else marts.SEGMENTS_PROCEDURE
-    marts.publish(Warehouse(spark, args.warehouse, args.rules), sql, args.mart, args.parameters)
+    mart = marts.publish(Warehouse(spark, args.warehouse, args.rules), sql, args.mart, args.parameters)
+    if database:
+        database.replace(mart, args.database_table)
+
+
+def gate(spark: SparkSession, args: Arguments) -> None:
+    """Check each day of the archive, and release or quarantine its rows."""
+    gate_days(viewing_log(spark, args.data), args.table)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -112,14 +130,54 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     MonthlyProfiles(spark, args.table, args.rules).backfill(viewing_log(spark, args.data), args.rebuild)
 
 
+def slide(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored 30-day summary up to a day, starting it if there is none."""
+    SlidingSummary(spark, args.table, args.rules).catch_up(viewing_log(spark, args.data), args.day)
+
+
+def upsert(spark: SparkSession, args: Arguments) -> None:
+    """Merge the exported summaries into the table of each contract's current usage."""
+    CurrentUsage(spark, args.table, args.rules).upsert(read_table(spark, args.data, "summary_exports"))
+
+
+def correct(spark: SparkSession, args: Arguments) -> None:
+    """Apply the late records to the stored log, storing the archive first if there is none."""
+    corrected = CorrectedLog(spark, args.table)
+    if not corrected.exists():
+        corrected.start(viewing_log(spark, args.data))
+    corrected.apply(read_table(spark, args.data, "late_records"))
+    if args.compact:
+        corrected.compact()
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Bring the usage summary up to date with the JSON files that have arrived."""
-    keep_usage_summary(spark, args.logs, args.table, interval=args.every, rules=args.rules).wait()
+    usage.keep_usage_summary(spark, args.logs, args.table, interval=args.every, rules=args.rules).wait()
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Bring a table up to date with the Parquet files of log records that have arrived in an inbox."""
+    _LOG_STREAMS[args.name](stream_table(spark, args.inbox, "viewing_log"), args.table, interval=args.every).wait()
+
+
+def stream_areas(spark: SparkSession, args: Arguments) -> None:
+    """Bring each service area's seven-day viewing up to date with the log records that have arrived."""
+    log, subscribers = stream_table(spark, args.inbox, "viewing_log"), read_table(spark, args.data, "subscribers")
+    usage.keep_area_windows(log, subscribers, args.table, interval=args.every).wait()
+
+
+def stream_corrections(spark: SparkSession, args: Arguments) -> None:
+    """Pair the corrections that have arrived with the log records that have arrived."""
+    log, late = stream_table(spark, args.inbox, "viewing_log"), stream_table(spark, args.corrections, "late_records")
+    records.match_corrections(log, late, args.table, disorder_days=args.disorder_days, interval=args.every).wait()
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Write a ready-made report to a new Parquet folder."""
-    available_reports()[args.name](spark, args.data).write.parquet(args.out)
+    run, options = available_reports()[args.name], {"cutoff": args.cutoff} if args.cutoff else {}
+    if not options.keys() <= inspect.signature(run).parameters.keys():
+        raise ValueError(f"{args.name} takes no cutoff")
+    run(spark, args.data, **options).write.parquet(args.out)
 
 
 def _rules_file(path: str) -> Rules:
@@ -130,7 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewmart", description="Turn viewing logs into profiles and marts.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(job: Callable, *folders: str, positional: Sequence[str] = (), rules: bool = True) -> argparse.ArgumentParser:
+    def add(job: Job, *folders: str, positional: Sequence[str] = (), rules: bool = True) -> argparse.ArgumentParser:
         command = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in positional:
@@ -141,6 +199,16 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of other rules")
         return command
 
+    _add_log_jobs(add)
+    _add_table_jobs(add)
+    _add_streams(add)
+    command = add(report, "data", "out", rules=False)
+    command.add_argument("name", choices=sorted(available_reports()))
+    command.add_argument("--cutoff", type=day_from_text, help="the last day that a prediction may learn from")
+    return parser
+
+
+def _add_log_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
     window = ("logs", "start_day", "end_day")
     for command in (
         add(contract_profile, "wide-csv", "summary-csv", positional=window),
@@ -152,21 +220,36 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--skip-missing", action="store_true", help="go on although a day has no file")
         command.add_argument("--single-file", action="store_true", help="write each export as one file")
         command.add_argument("--replace", action="store_true", help="replace existing exports")
-
     command = add(logs_to_mart, "exports", "warehouse", "mart", positional=window)
     command.add_argument("--run", type=int, default=1, help="export id; raise it to redo a period")
     command = add(ingest, "table", positional=["logs"], rules=False)
     command.add_argument("--format", choices=["json", "csv"], default="json")
     command.add_argument("--days", nargs=2, metavar=("START", "END"), help="load only these days")
+
+
+def _add_table_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
     add(load_warehouse, "exports", "warehouse")
     command = add(publish, "warehouse", "mart")
     command.add_argument("--sql", type=Path, help="file with the procedure; by default the audience segments")
     command.add_argument("--parameters", type=json.loads, help="JSON object of the procedure's named parameters")
+    command.add_argument("--database-table", help="also replace this database table with the mart")
+    add(gate, "data", "table", rules=False)
     command = add(backfill, "data", "table")
     command.add_argument("--rebuild", nargs="+", type=day_from_text, default=[], help="a day of each month to redo")
-    add(watch, "table", positional=["logs"]).add_argument("--every", help='keep watching, such as "5 minutes"')
-    add(report, "data", "out", rules=False).add_argument("name", choices=sorted(available_reports()))
-    return parser
+    add(slide, "data", "table").add_argument("day", type=day_from_text, help="yyyyMMdd")
+    add(upsert, "data", "table")
+    command = add(correct, "data", "table", rules=False)
+    command.add_argument("--compact", action="store_true", help="also move the corrections into the stored weeks")
+
+
+def _add_streams(add: Callable[..., argparse.ArgumentParser]) -> None:
+    of_the_log = add(stream, "inbox", "table", rules=False)
+    of_the_log.add_argument("name", choices=_LOG_STREAMS)
+    of_corrections = add(stream_corrections, "inbox", "corrections", "table", rules=False)
+    of_corrections.add_argument("--disorder-days", type=int, help="how far out of order each feed can be")
+    of_areas = add(stream_areas, "inbox", "data", "table", rules=False)
+    for command in (of_the_log, of_corrections, of_areas, add(watch, "table", positional=["logs"])):
+        command.add_argument("--every", metavar="INTERVAL", help='keep running, such as every "5 minutes"')
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -61,6 +61,13 @@ class SlidingSummary:
         self._table.commit(merged.where(F.col("active_days") > 0), last_day=day.isoformat(), length=window.length)
         return True
 
+    def catch_up(self, log: DataFrame, day: date) -> None:
+        """Advance day by day to ``day``, or start there if no summary is stored yet."""
+        if not self._table.exists():
+            self.start(log, day)
+        while (last_day := self.window().end) < day:
+            self.advance(log, last_day + timedelta(days=1))
+
     def rows(self) -> DataFrame:
         return self._table.read()
 
@@ -95,9 +102,12 @@ class CorrectedLog:
         self._records = StateTable(spark, f"{path}/records", f"{_RECORD_SCHEMA}, week_start date", "week_start")
         self._ledger = StateTable(spark, f"{path}/ledger", f"{_RECORD_SCHEMA}, withdrawn boolean, compacted boolean")
 
+    def exists(self) -> bool:
+        return self._records.exists()
+
     def start(self, log: DataFrame) -> None:
         """Store each logged record as first delivered, with revision 0. It yields to any correction."""
-        if self._records.exists():
+        if self.exists():
             raise FileExistsError(f"{self._records.path} already holds a log")
         records = first_deliveries(log.select("record_id", *LOG_COLUMNS)).withColumn("revision", F.lit(0))
         self._records.commit(records.select(*_RECORD_COLUMNS, week_start()))

@@ -22,13 +22,23 @@ class StateTable:
     A commit writes its rows to a new folder and then a small numbered file that names the current folder of each
     partition. Until that file exists readers see the previous commit, so a stopped job can simply be run again.
     The file also carries the job's ``progress``, such as the last day applied, which thus changes with the rows.
+    Read it through ``open(...).read()``: the folder as a whole also holds superseded rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
         self.spark, self.path, self.partition_by = spark, path, partition_by
         self.schema = StructType.fromDDL(schema)
+        self._layout = {"schema": schema, "partition_by": partition_by}
         self._last_use_of_own_folder: dict[str, int] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StateTable:
+        """The table that some job keeps at ``path``, with the layout that it committed."""
+        commit = _last_commit(spark, path)
+        if commit is None:
+            raise FileNotFoundError(f"nothing has been committed to {path}")
+        return cls(spark, path, commit["schema"], commit["partition_by"])
+
     def exists(self) -> bool:
         return self._latest()["number"] > 0
 
@@ -94,15 +104,16 @@ class StateTable:
                 del self._last_use_of_own_folder[folder]
 
     def _latest(self) -> dict:
-        columns = self.schema.simpleString()
-        commits = [name for name in files.list_names(self.spark, f"{self.path}/_commits") if name.endswith(".json")]
-        if not commits:
-            return {"number": 0, "columns": columns, "folders": {}, "progress": {}}
-        commit = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
-        if commit["columns"] != columns:
-            raise ValueError(f"{self.path} holds {commit['columns']}, not {columns}")
+        commit = _last_commit(self.spark, self.path) or self._layout | {"number": 0, "folders": {}, "progress": {}}
+        if commit | self._layout != commit:
+            raise ValueError(f"{self.path} holds a table with another layout: {commit['schema']}")
         return commit
 
 
+def _last_commit(spark: SparkSession, path: str) -> dict | None:
+    names = [name for name in files.list_names(spark, f"{path}/_commits") if name.endswith(".json")]
+    return json.loads(files.read_text(spark, f"{path}/_commits/{names[-1]}")) if names else None
+
+
 def _live_folders(commit: dict) -> set[str]:
     return {folder.partition("/")[0] for folder in commit["folders"].values()}
