@@ -87,11 +87,6 @@ def medium_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
-@pytest.fixture(scope="session")
-def large_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-
-
 @pytest.fixture(scope="session")
 def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -101,5 +96,5 @@ def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 @pytest.fixture
 def data(request: pytest.FixtureRequest) -> str:
-    """The data folder that an indirect parameter names: ``small``, ``medium``, ``large`` or ``awkward``."""
+    """The data folder that an indirect parameter names: ``small``, ``medium`` or ``awkward``."""
     return request.getfixturevalue(f"{request.param}_data")

@@ -174,9 +174,10 @@ def stream_corrections(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Write a ready-made report to a new Parquet folder."""
-    run, options = available_reports()[args.name], {"cutoff": args.cutoff} if args.cutoff else {}
-    if not options.keys() <= inspect.signature(run).parameters.keys():
-        raise ValueError(f"{args.name} takes no cutoff")
+    run = available_reports()[args.name]
+    options = {name: value for name in ("cutoff", "target") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(run).parameters.keys():
+        raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     run(spark, args.data, **options).write.parquet(args.out)
 
 
@@ -205,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(report, "data", "out", rules=False)
     command.add_argument("name", choices=sorted(available_reports()))
     command.add_argument("--cutoff", type=day_from_text, help="the last day that a prediction may learn from")
+    command.add_argument("--target", metavar="FOLDER", help="the mart or model that the report replaces")
     return parser
 
 

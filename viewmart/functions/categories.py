@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def category_of(app: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return F.coalesce(*matches, F.lit(rules.other_label))
 
 
+def tidied_app(app: Column) -> Column:
+    """An app name without outer spaces and with a to z in upper case, which is how known names are written."""
+    return F.translate(F.trim(app), ascii_lowercase, ascii_uppercase)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, or 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -24,12 +31,12 @@ def mapped_duration(rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(F.col("AppName").isin(rules.apps), F.col("TotalDuration"))
 
 
-def measure_sums(rules: Rules = DEFAULT_RULES) -> list[Column]:
+def measure_sums(rules: Rules = DEFAULT_RULES, app: Column | None = None) -> list[Column]:
     """Aggregates over log rows: one never-null sum per category, named after its measure.
 
     Conditional sums pivot within a single shuffle and give every column even if a category never occurs.
     """
-    app, duration = F.col("AppName"), F.col("TotalDuration")
+    app, duration = F.col("AppName") if app is None else app, F.col("TotalDuration")
     return [
         sum_or_zero(F.when(app.isin(*category.apps), duration)).alias(category.measure) for category in rules.categories
     ]

@@ -20,18 +20,18 @@ def _month_length(day: date) -> int:
 
 
 def train(log: DataFrame, cutoff: date, model_path: str) -> None:
-    """Fit and save a linear model that predicts the month ending on the cutoff from as many days before it."""
+    """Fit and save a linear model that predicts the active days of the cutoff's month from as many days before."""
     length = _month_length(cutoff)
     period, mask = F.col("period"), F.col("mask")
     days_later = F.coalesce(F.bit_count(F.max(F.when(period == 0, mask))), F.lit(0))
     examples = (
         activity_by_period(log, cutoff, length, 2)
         .groupBy("Contract")
-        .agg(F.max(F.when(period == 1, mask)).alias("mask"), activeness(days_later, length).alias("label"))
+        .agg(F.max(F.when(period == 1, mask)).alias("mask"), days_later.alias("label"))
         .where(mask.isNotNull())
     )
-    regression = LinearRegression(weightCol="weight", regParam=0.1, solver="normal")
-    table = training_table(examples, length, idle_label=0, daily_label=100)
+    regression = LinearRegression(weightCol="weight", regParam=0.03, solver="normal")
+    table = training_table(examples, length, idle_label=0, daily_label=length, average_labels=True)
     regression.fit(table).write().overwrite().save(model_path)
 
 
@@ -39,7 +39,8 @@ def score(log: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """``Contract, predicted_activeness`` for every contract that was active in the month ending on the cutoff."""
     length = _month_length(cutoff)
     contracts = with_features(activity_by_period(log, cutoff, length, 1), length)
-    percentage = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(100.0)).alias("predicted_activeness")
+    days = F.least(F.greatest("prediction", F.lit(0)), F.lit(length))
+    percentage = activeness(days, length).alias("predicted_activeness")
     return LinearRegressionModel.load(model_path).transform(contracts).select("Contract", percentage)
 
 

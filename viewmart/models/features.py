@@ -53,18 +53,24 @@ def with_features(rows: DataFrame, length: int) -> DataFrame:
     return _assemble(rows.withColumns(_feature_columns(length)))
 
 
-def training_table(examples: DataFrame, length: int, idle_label: float, daily_label: float) -> DataFrame:
-    """Collapse examples with a ``mask`` and a ``label`` into distinct ``features, label`` with their ``weight``.
-
-    Features and labels are small day counts, so under a million distinct rows are possible however many contracts
-    there are. The fit iterates over those in a fixed order, which makes it cheap and exactly repeatable. Two prior
-    examples, one never active and one active every day, keep the fit defined for a service with no history yet.
+def training_table(
+    examples: DataFrame, length: int, idle_label: int, daily_label: int, average_labels: bool = False
+) -> DataFrame:
+    """Collapse examples with a ``mask`` and a whole-numbered ``label`` into ``features, label`` with their ``weight``.
+
+    Examples with equal features become one row per label or, which is all that least squares needs, one row with
+    their mean label. Features are small day counts, so a few thousand rows remain however many contracts there are.
+    The fit iterates over those in a fixed order, which makes it cheap and exactly repeatable. Two prior examples, one
+    never active and one active every day, keep the fit defined for a service with no history yet.
     """
-    spark, columns = examples.sparkSession, [*FEATURES, "label"]
-    prior = spark.range(2, numPartitions=1).select(
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
         (F.col("id") * (2**length - 1)).alias("mask"),
         F.when(F.col("id") == 0, idle_label).otherwise(daily_label).alias("label"),
     )
     rows = examples.select(prior.columns).union(prior).withColumns(_feature_columns(length))
-    distinct = rows.groupBy(columns).agg(F.count("*").alias("weight"))
-    return _assemble(materialize(distinct.repartition(1).sortWithinPartitions(columns), "examples"))
+    weight = F.count("*").alias("weight")
+    if average_labels:
+        distinct = rows.groupBy(FEATURES).agg((F.sum("label") / F.count("*")).alias("label"), weight)
+    else:
+        distinct = rows.groupBy(*FEATURES, "label").agg(weight)
+    return _assemble(materialize(distinct.repartition(1).sortWithinPartitions(*FEATURES, "label"), "examples"))

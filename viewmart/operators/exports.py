@@ -6,13 +6,14 @@ contract are copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.attributes import total_duration
+from viewmart.functions.dates import month_start
 from viewmart.operators.profiles import with_taste
-from viewmart.operators.skew import first_row, first_rows
-from viewmart.operators.usage import fill_zero, with_contract
+from viewmart.operators.skew import BROADCAST_ROWS, first_row, first_rows
+from viewmart.operators.usage import contract_totals, fill_zero, with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.scratch import materialize
 
@@ -23,10 +24,12 @@ EXPORT = [*PERIOD, "export_id"]
 def _latest_runs(exports: DataFrame, count: int) -> DataFrame:
     """The last ``count`` runs of each period, newest in ``place`` 1, and how many such ``runs`` it has.
 
-    They are stored so that Spark sees how few they are and joins them to the exports without a shuffle.
+    One export can hold a large share of all rows, so the runs are broadcast once counted to be few. Beyond that
+    they are joined by a shuffle, whose oversized partitions adaptive execution splits.
     """
     runs = first_rows(exports.select(EXPORT).distinct(), PERIOD, [F.desc("export_id")], count)
-    return materialize(runs.withColumn("runs", F.count("*").over(Window.partitionBy(PERIOD))), "runs")
+    stored = materialize(runs.withColumn("runs", F.count("*").over(Window.partitionBy(PERIOD))), "runs")
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def current_rows(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -83,3 +86,38 @@ def tier_runs(warehouse: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.bool_or("is_last").alias("is_latest"),
         )
     )
+
+
+def usage_trends(
+    warehouse: DataFrame, log: DataFrame, least_months: int = 3, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each contract's least-squares change in viewing time per month, across the warehouse's months and the log's.
+
+    Only periods that are whole calendar months are used, and where both sources have a contract's month the log wins.
+    Months in which a contract has no row are gaps, not zeros.
+    """
+    is_month = (F.dayofmonth("period_start") == 1) & (F.col("period_end") == F.last_day("period_start"))
+    stored = warehouse.where(is_month).select(
+        month_start("period_start"), "Contract", total_duration(rules).alias("stored_total")
+    )
+    month, total = F.col("month_start"), F.coalesce("total_duration", "stored_total")
+    return (
+        contract_totals(log, monthly=True, rules=rules)
+        .join(stored, ["month_start", "Contract"], "full")
+        .groupBy("Contract")
+        .agg(
+            F.count("*").alias("months"),
+            F.min(month).alias("first_month"),
+            F.max(month).alias("last_month"),
+            F.sum(total).alias("total_duration"),
+            _slope(F.year(month) * 12 + F.month(month), total).alias("change_per_month"),
+        )
+        .where(F.col("months") >= least_months)
+    )
+
+
+def _slope(x: Column, y: Column) -> Column:
+    """Aggregate: the least-squares slope of whole numbers. Unlike ``regr_slope`` it is the same in any row order."""
+    count, x, y = F.count("*"), x.cast("decimal(6)"), y.cast("decimal(19)")
+    rise, run = count * F.sum(x * y) - F.sum(x) * F.sum(y), count * F.sum(x * x) - F.sum(x) * F.sum(x)
+    return F.try_divide(rise.cast("double"), run.cast("double"))

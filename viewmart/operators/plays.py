@@ -15,7 +15,8 @@ from viewmart.functions.categories import sums_of
 from viewmart.functions.clock import DAY, HOUR, from_seconds, to_seconds
 from viewmart.operators.corrections import first_deliveries
 from viewmart.operators.skew import take_census
-from viewmart.operators.usage import with_contract
+from viewmart.operators.usage import categorize, with_contract
+from viewmart.rules import DEFAULT_RULES, Rules
 
 SESSION_GAP = 1_800
 
@@ -145,3 +146,28 @@ def device_peaks(log: DataFrame) -> DataFrame:
     peaks = _ordinary_peaks(plays.where(~is_hot)).unionByName(_hot_peaks(plays.where(is_hot)))
     peak_devices, peak_at = -F.col("peak.negated"), from_seconds(F.col("peak.at"))
     return peaks.select("Contract", peak_devices.alias("peak_devices"), peak_at.alias("peak_at"), "devices")
+
+
+def category_switches(log: DataFrame, gap: int = SESSION_GAP, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How often a device that started one category starts each category next, within ``gap`` seconds.
+
+    Starts of a device in the same second are one start, under the first label by code points, so redelivered records
+    add nothing. Devices are ordered day by day; the first ``gap`` of a day is lent to the day before to look ahead.
+    """
+    at, day = F.col("at"), F.col("day")
+    labels = sorted(rules.all_labels)
+    in_order = Window.partitionBy("device_id", day).orderBy(at)
+    steps = (
+        categorize(log.dropna(subset=["device_id", "started_at"]), rules)
+        .groupBy("device_id", to_seconds(F.col("started_at")).alias("at"))
+        .agg(F.min(F.array_position(F.lit(labels), F.col("Category"))).cast("int").alias("from"))
+        .withColumn("day", F.explode(F.sequence(F.floor((at - gap) / DAY), F.floor(at / DAY))))
+        .withColumn("to", F.when(F.lead(at).over(in_order) - at <= gap, F.lead("from").over(in_order)))
+        .where(F.col("to").isNotNull() & (day == F.floor(at / DAY)))
+    )
+    switches = steps.groupBy("from", "to").agg(F.count("*").alias("switches"))
+    return switches.select(
+        *[F.element_at(F.lit(labels), F.col(side)).alias(f"{side}_category") for side in ("from", "to")],
+        "switches",
+        (F.col("switches") / F.sum("switches").over(Window.partitionBy("from"))).alias("share"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewmart.functions import attributes
 from viewmart.functions.categories import measure_sums, sums_of
 from viewmart.functions.dates import days_between, days_in_month, month_start, within
-from viewmart.functions.day_masks import count_close_days, count_days
+from viewmart.functions.day_masks import count_close_days, count_days, day_block, day_mask
 from viewmart.operators.skew import salted_join
 from viewmart.operators.usage import summarize, with_contract
 from viewmart.operators.windows import span_of, valid_windows
@@ -135,3 +135,25 @@ def requested_profiles(requests: DataFrame, log: DataFrame, rules: Rules = DEFAU
         .agg(*sums_of(*rules.measures), F.count("*").alias("active_days"))
     )
     return profiles_of(usage, F.col("window_days"), rules)
+
+
+def household_profiles(
+    log: DataFrame, households: DataFrame, window: ReportingWindow, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every attribute per ``household``, over the viewing of all its contracts. A day that several share counts once.
+
+    ``households`` has one row of ``Contract, household, household_size`` per contract. The log meets it only after it
+    has been reduced to one row per contract and 64 days.
+    """
+    day, sums, keys = F.col("Date"), sums_of(*rules.measures), ["household", "household_size"]
+    usage = (
+        log.where(within(window))
+        .groupBy("Contract", day_block(day).alias("block"))
+        .agg(*measure_sums(rules), day_mask(day).alias("days"))
+        .join(households, "Contract")
+        .groupBy(*keys, "block")
+        .agg(*sums, F.bit_count(F.bit_or("days")).alias("active_days"))
+        .groupBy(keys)
+        .agg(*sums, *sums_of("active_days"))
+    )
+    return with_activeness(with_taste(usage, rules), window.length, rules)

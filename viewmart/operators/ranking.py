@@ -14,7 +14,7 @@ from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.scratch import materialize
 
 _BANDS_PER_DOUBLING = 256
-_LOT_BITS = 16
+_LOT_BITS = 12
 
 
 def top_contracts(log: DataFrame, count: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,7 +76,7 @@ def stratified_panel(log: DataFrame, one_in: int = 10, seed: int = 0, rules: Rul
     """Draw exactly one in ``one_in`` contracts of each tier, rounded up, with the ``weight`` that each stands for.
 
     Each contract's ticket is a seeded hash of its code and the lowest tickets are drawn, so the panel depends neither
-    on the order of the input nor on retried tasks. Tickets fall into 65,536 lots by their leading bits. Counting the
+    on the order of the input nor on retried tasks. Tickets fall into 4,096 lots by their leading bits. Counting the
     lots shows which are drawn whole, and contracts are only ever ranked within one lot.
     """
     ticket = F.xxhash64(F.lit(seed), "Contract")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 100_000
 LEAST_HOT_ROWS = 10_000
 _MOST_HOT_KEYS = 10_000
 

@@ -6,7 +6,7 @@ the busiest contract brings at most one row per day to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import measure_sums, sum_or_zero, sums_of
@@ -63,3 +63,24 @@ def unentitled_viewing(log: DataFrame, subscribers: DataFrame) -> DataFrame:
         .groupBy("Contract", reason.alias("reason"))
         .agg(*sums_of("records", "total_duration"), F.min("Date").alias("first_day"), F.max("Date").alias("last_day"))
     )
+
+
+def survival_by_plan(subscribers: DataFrame, step_days: int = 30) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of each plan's contracts that outlast each ``step_days`` of service.
+
+    Contracts that still run on the register's latest date are at risk up to their present age and then leave the
+    count without being cancelled. Contracts without a signing day, or cancelled before it, have no age.
+    """
+    register_day = subscribers.agg(F.greatest(F.max("signed_on"), F.max("cancelled_on"))).scalar()
+    steps = (
+        subscribers.withColumn("age", F.datediff(F.coalesce("cancelled_on", register_day), "signed_on"))
+        .where(F.col("age") >= 0)
+        .groupBy("plan_name", (F.col("age") / step_days).cast("int").alias("step"))
+        .agg(F.count("*").alias("leaving"), F.count("cancelled_on").alias("cancelled"))
+    )
+    plan = Window.partitionBy("plan_name")
+    return (
+        steps.withColumn("at_risk", F.sum("leaving").over(plan.orderBy(F.desc("step"))))
+        .withColumn("survival", F.product(1 - F.col("cancelled") / F.col("at_risk")).over(plan.orderBy("step")))
+        .drop("leaving")
+    )

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.categories import category_of, mapped_duration, measure_sums, sum_or_zero
 from viewmart.functions.dates import month_start, week_start
-from viewmart.operators.skew import first_row, salted_join
+from viewmart.operators.skew import BROADCAST_ROWS, first_row, salted_join
 from viewmart.rules import DEFAULT_RULES, Rules
 
-BROADCAST_RULES = 100_000
-
 
 def categorize(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``Category``."""
@@ -98,7 +96,7 @@ def weekly_trend(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def categorize_as_of(
-    log: DataFrame, dated_rules: DataFrame, rules: Rules = DEFAULT_RULES, broadcast_limit: int = BROADCAST_RULES
+    log: DataFrame, dated_rules: DataFrame, rules: Rules = DEFAULT_RULES, broadcast_limit: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Add the ``Category`` that ``dated_rules`` gave each row's app on its day.
 

@@ -1,8 +1,8 @@
 """Ready-made reports with the standard rules.
 
 Each takes a session and ``sf_dir``, the folder of source files described in ``viewmart.sources.tables``, and returns
-a DataFrame. Reports that store something do so in the session's scratch space; call the job in ``viewmart.plans`` or
-``viewmart.models`` to choose the place.
+a DataFrame. A report that publishes a mart or a model replaces the folder given as ``target`` on each run. Without
+one, and for reports that wrap a job of ``viewmart.plans``, what is stored goes to the session's scratch space.
 
 A constant ending in ``_SQL`` states the report next to it a second time, in DuckDB's SQL. The tests compare the two.
 """

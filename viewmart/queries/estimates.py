@@ -10,10 +10,10 @@ from viewmart.sources.scratch import scratch_path
 from viewmart.sources.tables import viewing_log
 
 
-def approx_audience_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_audience_reach(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Store a sketch per day and category, and from those alone give distinct contracts per month, within 5%."""
     daily = sketches.audience_sketches(viewing_log(spark, sf_dir))
-    return sketches.monthly_reach(replace_table(daily, scratch_path(spark, "audience-sketches")))
+    return sketches.monthly_reach(replace_table(daily, target or scratch_path(spark, "audience-sketches")))
 
 
 def approx_rolling_device_reach(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,17 +24,18 @@ def similar_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return look_alikes(viewing_mix(viewing_log(spark, sf_dir)))
 
 
-def taste_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def taste_clusters(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """The favourite-category segments after ten iterations of k-means on the mix of categories."""
-    mix, centres_path = materialize(viewing_mix(viewing_log(spark, sf_dir)), "mix"), scratch_path(spark, "centres")
+    mix = materialize(viewing_mix(viewing_log(spark, sf_dir)), "mix")
+    centres_path = target or scratch_path(spark, "centres")
     tastes.train(mix, centres_path)
     return tastes.assign(mix, centres_path)
 
 
-def viewing_habit_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def viewing_habit_segments(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Four segments by the hours at which contracts watch."""
     by_hour = materialize(habits.hourly_habits(viewing_log(spark, sf_dir)), "habits")
-    model_path = scratch_path(spark, "habit-model")
+    model_path = target or scratch_path(spark, "habit-model")
     habits.train(by_hour, model_path)
     return habits.assign(by_hour, model_path)
 
@@ -45,28 +46,34 @@ def abnormal_use_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return anomalies.score(materialize(signals, "signals"))
 
 
-def churn_prediction(spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 5, 31)) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 5, 31), target: str | None = None
+) -> DataFrame:
     """The chance that each contract running on the cutoff is cancelled in the next 30 days."""
     log, subscribers = viewing_log(spark, sf_dir), read_table(spark, sf_dir, "subscribers")
-    model_path = scratch_path(spark, "churn-model")
+    model_path = target or scratch_path(spark, "churn-model")
     churn.train(log, subscribers, cutoff, model_path)
     scores = materialize(churn.score(log, subscribers, cutoff, model_path), "churn-scores")
     logger.info("churn in the 30 days after %s: %s", cutoff, churn.evaluate(scores, subscribers, cutoff))
     return scores
 
 
-def activeness_forecast(spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 4, 30)) -> DataFrame:
+def activeness_forecast(
+    spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 4, 30), target: str | None = None
+) -> DataFrame:
     """Predicted and actual activeness in the month after the cutoff, for the contracts active in the month before."""
-    log, model_path = viewing_log(spark, sf_dir), scratch_path(spark, "activeness-model")
+    log, model_path = viewing_log(spark, sf_dir), target or scratch_path(spark, "activeness-model")
     activeness.train(log, cutoff, model_path)
     outcomes = materialize(activeness.with_outcome(activeness.score(log, cutoff, model_path), log, cutoff), "forecast")
     logger.info("activeness in the month after %s: %s", cutoff, activeness.evaluate(outcomes))
     return outcomes
 
 
-def next_category_recommendation(spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 3, 31)) -> DataFrame:
+def next_category_recommendation(
+    spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 3, 31), target: str | None = None
+) -> DataFrame:
     """The category that each contract had not tried by the cutoff and is most likely to try."""
-    log, model_path = viewing_log(spark, sf_dir), scratch_path(spark, "recommendation-model")
+    log, model_path = viewing_log(spark, sf_dir), target or scratch_path(spark, "recommendation-model")
     recommendation.train(log, cutoff, model_path)
     logger.info("categories tried after %s: %s", cutoff, recommendation.evaluate(log, cutoff, model_path))
     return recommendation.recommend(log, cutoff, model_path)

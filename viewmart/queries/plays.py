@@ -70,3 +70,20 @@ SELECT hour_start, count(*) AS plays, sum(date_diff('second', began, ended))::BI
 FROM pieces JOIN (SELECT hour_start, max(playing) AS peak_plays FROM moments GROUP BY ALL) USING (hour_start)
 GROUP BY ALL
 """
+
+
+def category_switching(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which category viewers turn to within half an hour of starting each category."""
+    return plays.category_switches(viewing_log(spark, sf_dir))
+
+
+CATEGORY_SWITCHING_SQL = f"""
+WITH starts AS (
+    SELECT device_id, date_trunc('second', started_at) AS began, min({sql.CATEGORY}) AS from_category
+    FROM viewing_log WHERE device_id IS NOT NULL AND started_at IS NOT NULL GROUP BY ALL),
+steps AS (
+    SELECT from_category, lead(from_category) OVER w AS to_category FROM starts
+    WINDOW w AS (PARTITION BY device_id ORDER BY began) QUALIFY lead(began) OVER w <= began + INTERVAL 1800 SECOND)
+SELECT *, count(*) AS switches, count(*) / sum(count(*)) OVER (PARTITION BY from_category) AS share
+FROM steps GROUP BY 1, 2
+"""

@@ -12,9 +12,9 @@ from viewmart.sources.scratch import scratch_path
 from viewmart.sources.tables import read_table, viewing_log
 
 
-def segment_cube_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def segment_cube_mart(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Publish monthly audiences by tier, favourite and activity group, with subtotals."""
-    return replace_table(segments.segment_cube(viewing_log(spark, sf_dir)), scratch_path(spark, "cube-mart"))
+    return replace_table(segments.segment_cube(viewing_log(spark, sf_dir)), target or scratch_path(spark, "cube-mart"))
 
 
 SEGMENT_CUBE_SQL = f"""
@@ -28,10 +28,10 @@ GROUP BY month_start, CUBE (tier, favourite, band)
 """
 
 
-def taste_mart_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+def taste_mart_release(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Publish profile counts per period, pooling profiles so rare that they could point to a contract."""
     counts = segments.pooled_tastes(current_rows(read_table(spark, sf_dir, "summary_exports")))
-    return replace_table(counts, scratch_path(spark, "taste-mart"))
+    return replace_table(counts, target or scratch_path(spark, "taste-mart"))
 
 
 TASTE_MART_SQL = f"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.operators import graphs, subscribers
+from viewmart.operators import graphs, profiles, subscribers
 from viewmart.operators.exports import current_rows
+from viewmart.operators.windows import span_of
 from viewmart.queries import sql_parts as sql
 from viewmart.sources.parquet_tables import replace_table
 from viewmart.sources.scratch import scratch_path
@@ -16,10 +17,10 @@ def _register(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "subscribers")
 
 
-def area_plan_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def area_plan_mart(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Publish monthly viewing per service area and plan."""
     usage = subscribers.area_plan_usage(viewing_log(spark, sf_dir), _register(spark, sf_dir))
-    return replace_table(usage, scratch_path(spark, "area-plan-mart"))
+    return replace_table(usage, target or scratch_path(spark, "area-plan-mart"))
 
 
 AREA_PLAN_MART_SQL = f"""
@@ -74,6 +75,41 @@ SELECT contract AS Contract, min(member) AS household, count(*) AS household_siz
 """
 
 
+def household_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One profile per household, so that a family with several contracts is not taken for several light users."""
+    log = viewing_log(spark, sf_dir)
+    profile = profiles.household_profiles(log, graphs.households(log), span_of(log))
+    return profile.select("household", "household_size", "total_duration", *profiles.KEYLESS_COLUMNS)
+
+
+_LOG_BY_HOUSEHOLD = f"""
+    (SELECT * REPLACE (household AS contract) FROM viewing_log JOIN ({HOUSEHOLD_COMPONENTS_SQL}) USING (contract))"""
+
+HOUSEHOLD_PROFILE_SQL = f"""
+SELECT Contract AS household, household_size, total_duration, ActiveNess, Most_Watch, Customer_Taste, Type_Contract,
+       "Group"
+FROM {sql.profiles(_LOG_BY_HOUSEHOLD, f"{sql.LAST_DAY} - {sql.FIRST_DAY} + 1", "household_size,")}
+"""
+
+
+def subscriber_survival(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of each plan's contracts that is still running after each 30 days of service."""
+    return subscribers.survival_by_plan(_register(spark, sf_dir))
+
+
+SUBSCRIBER_SURVIVAL_SQL = """
+WITH ages AS (
+    SELECT *, coalesce(cancelled_on, max(greatest(signed_on, cancelled_on)) OVER ()) - signed_on AS age
+    FROM subscribers QUALIFY age >= 0),
+steps AS (SELECT plan_name, (age // 30)::INT AS step, count(cancelled_on) AS cancelled FROM ages GROUP BY ALL),
+risks AS (
+    SELECT *, (SELECT count(*) FROM ages WHERE plan_name IS NOT DISTINCT FROM steps.plan_name AND age >= step * 30)
+              AS at_risk
+    FROM steps)
+SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY plan_name ORDER BY step) AS survival FROM risks
+"""
+
+
 def contract_lineage_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each contract's first predecessor, and the viewing of the whole chain of renewals."""
     return graphs.renewal_chains(_register(spark, sf_dir), current_rows(read_table(spark, sf_dir, "summary_exports")))

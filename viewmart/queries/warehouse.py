@@ -14,7 +14,7 @@ from viewmart.queries import sql_parts as sql
 from viewmart.rules import HIGH_TIER
 from viewmart.sources.parquet_tables import replace_table
 from viewmart.sources.scratch import scratch_path
-from viewmart.sources.tables import read_table
+from viewmart.sources.tables import read_table, viewing_log
 
 
 def _exports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,10 +124,10 @@ QUALIFY row_number() OVER (PARTITION BY Contract ORDER BY period_end DESC, expor
 """
 
 
-def tier_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_history(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Store each contract's tiers as validity intervals and return them."""
     history = exports.tier_runs(exports.current_rows(_exports(spark, sf_dir)))
-    return replace_table(history, scratch_path(spark, "tier-history"))
+    return replace_table(history, target or scratch_path(spark, "tier-history"))
 
 
 TIER_HISTORY_SQL = f"""
@@ -164,3 +164,24 @@ FROM (FROM runs WHERE age = 2) earlier FULL JOIN (FROM runs WHERE age = 1) later
 USING (period_start, period_end, Contract)
 WHERE earlier.measures IS DISTINCT FROM later.measures
 """
+
+
+def usage_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each contract watches more or less over time, from the oldest export to the newest log."""
+    return exports.usage_trends(exports.current_rows(_exports(spark, sf_dir)), viewing_log(spark, sf_dir))
+
+
+USAGE_TREND_SQL = f"""
+WITH sources AS (
+    SELECT Contract, month_start, total_duration AS total, 1 AS preference FROM {sql.MONTHLY_PROFILES}
+    UNION ALL
+    SELECT Contract, period_start, {sql.TOTAL}, 2 FROM {sql.WAREHOUSE}
+    WHERE day(period_start) = 1 AND period_end = last_day(period_start)),
+series AS (
+    SELECT *, date_diff('month', DATE '2000-01-01', month_start) AS x FROM sources
+    QUALIFY preference = min(preference) OVER (PARTITION BY Contract, month_start))
+SELECT Contract, count(*) AS months, min(month_start) AS first_month, max(month_start) AS last_month,
+       sum(total)::BIGINT AS total_duration,
+       (months * sum(x * total) - sum(x) * sum(total)) / (months * sum(x * x) - sum(x) * sum(x)) AS change_per_month
+FROM series GROUP BY Contract HAVING months >= 3
+"""

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+@cache
+def _hadoop(spark: SparkSession) -> tuple[JavaClass, JavaObject]:
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as that file system takes it."""
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
