@@ -65,6 +65,18 @@ def test_a_window_of_empty_files_gives_an_empty_result(job, tmp_path):
     assert result.rows.isEmpty() and result.skipped_days == [april(2)]
 
 
+def test_the_logs_are_read_once_for_all_sinks_and_counts(spark, job, tmp_path):
+    def bytes_read():
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    long_name = "x" * 10_000
+    write_lines(tmp_path / "logs" / "20220401.json", [envelope("A", long_name, 1)] * 200)
+    write_lines(tmp_path / "logs" / "20220401.csv", [f"A,{long_name},1"] * 200)
+    before = bytes_read()
+    job(str(tmp_path / "logs"), "20220401", "20220401").rows.collect()
+    assert bytes_read() - before == pytest.approx(200 * len(long_name), rel=0.1)
+
+
 def test_the_contract_profile_job_fills_its_three_targets(spark, golden_logs, tmp_path, database, export):
     wide = CsvExport(str(tmp_path / "wide"))
     run = partial(etl.run_contract_profile, spark, golden_logs, *APRIL, database=database, wide_export=wide)

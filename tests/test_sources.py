@@ -1,20 +1,23 @@
 """Daily files, CSV exports, Parquet tables and the scratch space."""
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml.clustering import KMeans
 
 from tests.builders import LOG_SCHEMA, april, data_files, envelope, frame, write_lines
 from tests.comparison import assert_rows
 from viewmart import ReportingWindow
+from viewmart.models.storage import save_model
 from viewmart.operators.parsing import parse_csv_lines
 from viewmart.plans.etl import read_json_logs
 from viewmart.sources.csv_exports import CsvExport
 from viewmart.sources.daily_files import DailyFiles, MissingDaysError
-from viewmart.sources.parquet_tables import read_or_empty, replace_partitions
+from viewmart.sources.parquet_tables import read_or_empty, replace_partitions, replace_table
 from viewmart.sources.scratch import materialize, shared_folder
 from viewmart.sources.state_table import READABLE_COMMITS, StateTable
 
@@ -59,7 +62,8 @@ def test_durations_can_be_widened_by_declaration_or_by_inference(spark, tmp_path
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_a_csv_export_reads_back_without_loss(spark, tmp_path, single_file):
-    rows = [*[(text, 2**63 - 1, 1 / 30 * 100, text) for text in ODD_TEXTS], (None, None, None, None)]
+    texts = [*ODD_TEXTS, *map("".join, product('a ,"\\#\0\r\n', repeat=3))]
+    rows = [*[(text, 2**63 - 1, 1 / 30 * 100, text) for text in texts], (None, None, None, None)]
     table = frame(spark, rows, "first string, time bigint, share double, last string").repartition(3)
     export = CsvExport(str(tmp_path / "out"), single_file)
     export.write(table)
@@ -73,12 +77,25 @@ def test_an_existing_export_is_refused_unless_it_is_to_be_replaced(spark, tmp_pa
     export.write(spark.range(1))
     with pytest.raises(FileExistsError):
         export.check_target(spark)
-    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         export.write(spark.range(2))
     CsvExport(export.folder, replace=True).write(spark.range(5, 6))
     assert_rows(export.read(spark, "id bigint"), [(5,)])
 
 
+def test_a_folder_with_other_peoples_files_is_never_replaced(spark, tmp_path):
+    write_lines(tmp_path / "data" / "notes.txt", ["keep"])
+    for replace in (
+        lambda: CsvExport(str(tmp_path), replace=True).write(spark.range(1)),
+        lambda: replace_table(spark.range(1), str(tmp_path)),
+        lambda: replace_table(spark.range(1), str(tmp_path / "data" / "notes.txt")),
+        lambda: save_model(spark, KMeans(), str(tmp_path)),
+    ):
+        with pytest.raises(FileExistsError, match="no job wrote"):
+            replace()
+    assert (tmp_path / "data" / "notes.txt").read_text() == "keep\n"
+
+
 def test_an_export_with_other_columns_is_not_misread(spark, tmp_path):
     write_lines(tmp_path / "part-0.csv", ["b,a", "1,2"])
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):

@@ -1,6 +1,7 @@
 """Each stream ends where a plain loop over all rows does, though it is cut into batches, stopped and restarted."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
@@ -8,6 +9,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import golden
 from tests.builders import april, envelope, moment, stored_rows, write_json_logs, write_lines, write_table
@@ -103,6 +105,14 @@ def test_profiles(spark, inbox, log, awkward_data):
     assert_rows(inbox.replay(usage.keep_contract_profiles, _in_any_order(log)), expected)
 
 
+def test_a_lost_checkpoint_is_noticed_instead_of_skipping_rows(inbox, tmp_path):
+    batches = [[(day, "A", "VOD", 1, april(day), None, None)] for day in (1, 2)]
+    inbox.replay(usage.keep_contract_profiles, batches)
+    shutil.copytree(inbox.path, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(StreamingQueryException, match="older than its rows"):
+        usage.keep_contract_profiles(inbox.stream(), str(tmp_path / "restored")).wait()
+
+
 def test_hourly_usage_and_the_rows_set_aside(spark, inbox, log):
     hours = [
         ((began.replace(minute=0, second=0, microsecond=0), LABELS.get(app, "Khác")), duration)

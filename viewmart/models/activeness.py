@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.attributes import activeness
 from viewmart.models.features import activity_by_period, training_table, with_features
+from viewmart.models.storage import save_model
 from viewmart.operators.profiles import contract_activeness
 from viewmart.window import ReportingWindow
 
@@ -32,7 +33,7 @@ def train(log: DataFrame, cutoff: date, model_path: str) -> None:
     )
     regression = LinearRegression(weightCol="weight", regParam=0.03, solver="normal")
     table = training_table(examples, length, idle_label=0, daily_label=length, average_labels=True)
-    regression.fit(table).write().overwrite().save(model_path)
+    save_model(log.sparkSession, regression.fit(table), model_path)
 
 
 def score(log: DataFrame, cutoff: date, model_path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.models.features import activity_by_period, training_table, with_features
+from viewmart.models.storage import save_model
 
 HORIZON_DAYS = 30
 
@@ -31,7 +32,7 @@ def train(log: DataFrame, subscribers: DataFrame, cutoff: date, model_path: str,
     examples = _running(subscribers, cutoff, list(range(1, periods + 1))).join(activity, ["Contract", "period"], "left")
     regression = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=30, tol=1e-4)
     table = training_table(examples, HORIZON_DAYS, idle_label=1, daily_label=0)
-    regression.fit(table).write().overwrite().save(model_path)
+    save_model(log.sparkSession, regression.fit(table), model_path)
 
 
 def score(log: DataFrame, subscribers: DataFrame, cutoff: date, model_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.models.storage import save_model
 from viewmart.operators.usage import with_contract
 
 
@@ -35,7 +36,7 @@ def train(habits: DataFrame, model_path: str, segments: int = 4, starts: int = 2
     points = _with_shares(habits)
     # The block solver fails when there are fewer distinct points than segments.
     fits = [KMeans(k=segments, seed=seed + start, tol=1e-3, solver="row").fit(points) for start in range(starts)]
-    min(fits, key=lambda model: model.summary.trainingCost).write().overwrite().save(model_path)
+    save_model(habits.sparkSession, min(fits, key=lambda model: model.summary.trainingCost), model_path)
 
 
 def assign(habits: DataFrame, model_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from viewmart.operators.skew import first_row
 from viewmart.operators.usage import with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
+from viewmart.sources.parquet_tables import replace_table
 
 PRIOR_WEIGHT = 20
 
@@ -75,7 +76,7 @@ def train(log: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_
         )
         .where(~_holds("tried", F.col("bit")))
     )
-    model.write.mode("overwrite").parquet(model_path)
+    replace_table(model, model_path)
 
 
 def _tried_sets(log: DataFrame, cutoff: date, rules: Rules) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.attributes import most_watched
 from viewmart.rules import DEFAULT_RULES, Rules
+from viewmart.sources.parquet_tables import replace_table
 
 Centres = dict[str, list[float]]
 
@@ -46,7 +47,7 @@ def train(mix: DataFrame, centres_path: str, iterations: int = 10, rules: Rules
         if centres == previous:
             break
         means, previous = _means(_with_nearest(mix, centres, rules), rules), centres
-    means.write.mode("overwrite").parquet(centres_path)
+    replace_table(means, centres_path)
 
 
 def assign(mix: DataFrame, centres_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

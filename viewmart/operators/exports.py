@@ -75,13 +75,14 @@ def tier_runs(warehouse: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             "Type_Contract",
             *PERIOD,
             F.when(same_tier & adjoins, 0).otherwise(1).alias("opens_run"),
+            F.row_number().over(in_order).alias("position"),
             F.lead("period_end").over(in_order).isNull().alias("is_last"),
         )
         .withColumn("run_no", F.sum("opens_run").over(in_order).cast("int"))
         .groupBy("Contract", "run_no", "Type_Contract")
         .agg(
             F.min("period_start").alias("valid_from"),
-            F.max("period_end").alias("valid_to"),
+            F.max_by("period_end", "position").alias("valid_to"),
             F.count("*").alias("periods"),
             F.bool_or("is_last").alias("is_latest"),
         )

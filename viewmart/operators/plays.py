@@ -112,7 +112,8 @@ def hourly_load(log: DataFrame) -> DataFrame:
 def _trimmed(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Trim each play to the part that no earlier play with its keys covers, so that what remains never overlaps."""
     earlier = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    return plays.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
+    covered = plays.withColumn("covered_until", F.max("end").over(earlier))
+    return covered.withColumn("start", F.greatest("start", "covered_until")).where("start < end")
 
 
 def _peak() -> Column:
@@ -122,9 +123,10 @@ def _peak() -> Column:
 
 def _ordinary_peaks(plays: DataFrame) -> DataFrame:
     """Sweep contracts whose plays fit one task. One shuffle by contract serves every step."""
-    edges = _trimmed(plays.repartition("Contract"), ["device_id", "Contract"]).select("Contract", "device_id", _edges())
+    edges = _trimmed(plays.repartition("Contract"), ["device_id", "Contract"]).select("*", _edges())
     starts = edges.withColumn("running", _running(["Contract"])).where(F.col("change") > 0)
-    return starts.groupBy("Contract").agg(_peak(), F.size(F.collect_set("device_id")).alias("devices"))
+    first_of_its_device = F.col("covered_until").isNull()
+    return starts.groupBy("Contract").agg(_peak(), F.count_if(first_of_its_device).alias("devices"))
 
 
 def _hot_peaks(plays: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _loaded_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
 
 def fill_zero(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct exported rows with 0 for every missing measure."""
-    rows = usage.fill_zero(_exports(spark, sf_dir)).distinct()
+    rows = usage.fill_zero(_exports(spark, sf_dir).distinct())
     return rows.select(*rows.drop("export_id").columns, "export_id")
 
 

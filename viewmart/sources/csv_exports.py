@@ -17,6 +17,7 @@ DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -44,10 +45,13 @@ class CsvExport:
 
     def check_target(self, spark: SparkSession) -> None:
         """Fail now, before any work is done, if ``write`` would refuse the folder."""
-        if not self.replace and files.exists(spark, self.folder):
+        if self.replace:
+            files.check_replaceable(spark, self.folder)
+        elif files.exists(spark, self.folder):
             raise FileExistsError(f"the export folder {self.folder} already exists")
 
     def write(self, rows: DataFrame) -> None:
+        self.check_target(rows.sparkSession)
         parts = rows.repartition(1) if self.single_file else rows
         parts.write.mode("overwrite" if self.replace else "errorifexists").options(**DIALECT).csv(self.folder)
 

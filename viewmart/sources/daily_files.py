@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from viewmart.functions.dates import leading_day, parse_day
 from viewmart.functions.evaluation import computed_once
@@ -91,13 +92,16 @@ class DailyFiles:
         return _with_file_day(self.spark.read.json(self.paths), self.extension).select("_source.*", "Date")
 
 
-def stream_lines(spark: SparkSession, folder: str, extension: str, files_per_batch: int | None = None) -> DataFrame:
-    """``Date, line`` for the daily files of a folder as they arrive, in any order and however old they are."""
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes files however old they are. Spark's default passes over those a week behind."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = _dated_lines(reader.text(f"{folder}/{'[0-9]' * 8}.{extension}"), extension)
-    return lines.where(F.year("Date") > 0)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_lines(spark: SparkSession, folder: str, extension: str, files_per_batch: int | None = None) -> DataFrame:
+    """``Date, line`` for the daily files of a folder as they arrive, in any order. Unreal days are left out."""
+    text = arriving_files(spark, files_per_batch).text(f"{folder}/{'[0-9]' * 8}.{extension}")
+    return _dated_lines(text, extension).where(F.year("Date") > 0)
 
 
 def _dated_lines(text: DataFrame, extension: str) -> DataFrame:

@@ -49,6 +49,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, folder: str, *further_entries: str) -> None:
+    """Refuse to overwrite a folder that holds anything but Spark's output, as it would if the path were mistyped."""
+    for name in list_names(spark, folder):
+        if not name.startswith(("part-", "_", ".")) and name not in further_entries:
+            raise FileExistsError(f"{folder} will not be replaced: it holds {name}, which no job wrote")
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)

@@ -17,6 +17,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a table's content and return the rows as stored."""
+    files.check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -28,7 +28,10 @@ class StateTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
         self.spark, self.path, self.partition_by = spark, path, partition_by
         self.schema = StructType.fromDDL(schema)
-        self._layout = {"schema": schema, "partition_by": partition_by}
+        layout = {"schema": schema, "partition_by": partition_by}
+        self._known = _last_commit(spark, path) or layout | {"number": 0, "folders": {}, "progress": {}}
+        if not layout.items() <= self._known.items():
+            raise ValueError(f"{path} holds a table with another layout: {self._known['schema']}")
         self._last_use_of_own_folder: dict[str, int] = {}
 
     @classmethod
@@ -71,7 +74,7 @@ class StateTable:
                 raise ValueError(f"rows fall outside the replaced partitions: {sorted(written.keys() - replaced)}")
             kept = {name: old for name, old in previous["folders"].items() if name not in replaced}
         commit = previous | {"number": number, "folders": kept | written, "progress": progress}
-        files.create_text(self.spark, f"{self.path}/_commits/{number:012d}.json", json.dumps(commit))
+        files.create_text(self.spark, self._commit_file(number), json.dumps(commit))
         self._last_use_of_own_folder[folder] = number
         self._expire_own_folders(commit)
 
@@ -104,10 +107,13 @@ class StateTable:
                 del self._last_use_of_own_folder[folder]
 
     def _latest(self) -> dict:
-        commit = _last_commit(self.spark, self.path) or self._layout | {"number": 0, "folders": {}, "progress": {}}
-        if commit | self._layout != commit:
-            raise ValueError(f"{self.path} holds a table with another layout: {commit['schema']}")
-        return commit
+        """The newest commit, found by looking ahead from the last one seen instead of listing them all again."""
+        while files.exists(self.spark, newer := self._commit_file(self._known["number"] + 1)):
+            self._known = json.loads(files.read_text(self.spark, newer))
+        return self._known
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
 
 
 def _last_commit(spark: SparkSession, path: str) -> dict | None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmart.sources.daily_files import arriving_files
+
 _LINES = "line_id bigint, file_name string, line_text string"
 
 SCHEMAS = {
@@ -61,7 +63,7 @@ def viewing_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "viewing_log")
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream Parquet files with the named table's layout as they appear anywhere below ``inbox``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+    reader = arriving_files(spark, files_per_batch).schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     return with_report_names(reader.parquet(inbox))

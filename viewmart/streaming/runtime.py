@@ -65,7 +65,10 @@ def fold_into_table(
     """
 
     def fold_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.progress().get("batch", -1):
+        last_applied = table.progress().get("batch", -1)
+        if batch_id < last_applied:
+            raise RuntimeError(f"the checkpoint of {table.path} is older than its rows; start over in a new folder")
+        if batch_id > last_applied:
             fold(batch, batch_id)
 
     return _writer(stream, table.path, interval).foreachBatch(fold_once).start()
