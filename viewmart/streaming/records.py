@@ -1,7 +1,7 @@
 """Record-level streams: dropping redeliveries, and pairing corrections with the records they correct.
 
-Both keep an entry per record in Spark's state store. By default they keep it for ever, which is exact whatever the
-order of arrival. Where the feeds promise a bound, pass it, and entries that can no longer matter are let go.
+Both keep every record in Spark's state store. By default they keep it for ever, which is exact whatever the
+order of arrival. Where the feeds promise a bound, pass it, and records that can no longer matter are let go.
 """
 
 from __future__ import annotations
@@ -46,27 +46,51 @@ def match_corrections(
     Either stream may run ahead of the other by any margin. ``disorder_days`` promises that within each stream no row
     arrives more than that many days behind the newest one, going by the logged day and the day of sending.
     """
-    logged = _thin_copies(
-        log.select("record_id", F.col("Date").alias("logged_date"), F.col("TotalDuration").alias("old_duration"))
-    )
+    logged = _packed(log)
     revisions = _thin_copies(
         corrections.select(
-            F.col("record_id").alias("corrects"),
+            "record_id",
             "revision",
             F.col("sent_at").cast("date").alias("sent_on"),
             F.col("_source.TotalDuration").alias("new_duration"),
             F.col("_source").isNull().alias("withdrawn"),
         )
     )
-    matches = [F.col("record_id") == F.col("corrects"), F.datediff("sent_on", "logged_date").between(0, within_days)]
+    matches = [F.col("id_block") == _id_block(), F.datediff("sent_on", "logged_date").between(0, within_days)]
     if disorder_days is not None:
         logged = _with_watermark(logged, "logged_date", "logged_at", disorder_days)
         revisions = _with_watermark(revisions, "sent_on", "sent_at", disorder_days)
         matches.append(_near(F.col("sent_at"), F.col("logged_at"), within_days))
+    pairs = (
+        logged.join(revisions.dropDuplicates(), matches)
+        .select(*revisions.columns, "logged_date", F.inline(F.arrays_zip("logged_id", "old_duration")))
+        .where(F.col("logged_id") == F.col("record_id"))
+    )
     # The log's copies are dropped from the few pairs, so that the whole log is held once and not twice.
-    pairs = logged.join(revisions.dropDuplicates(), matches).drop("corrects", "sent_on", "logged_at").dropDuplicates()
     columns = ["record_id", "revision", "logged_date", "old_duration", "new_duration", "withdrawn"]
-    return append_to_table(pairs.select(columns), path, interval)
+    return append_to_table(pairs.dropDuplicates().select(columns), path, interval)
+
+
+def _id_block() -> Column:
+    return F.shiftright("record_id", 6)
+
+
+def _packed(log: DataFrame) -> DataFrame:
+    """Pack the records of an Arrow batch that share a day and a block of 64 ids into one row of parallel arrays.
+
+    Neighbouring ids arrive together, so the join shuffles and stores up to 64 times fewer rows, and no copies.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            lists = [("record_id", "list"), ("TotalDuration", "list")]
+            packs = distinct.group_by(["id_block", "Date"], use_threads=False).aggregate(lists)
+            yield from packs.rename_columns(["id_block", "logged_date", "logged_id", "old_duration"]).to_batches()
+
+    rows = log.select(_id_block().alias("id_block"), "Date", "record_id", "TotalDuration")
+    schema = "id_block bigint, logged_date date, logged_id array<bigint>, old_duration array<bigint>"
+    return rows.mapInArrow(pack, schema)
 
 
 def _with_watermark(stream: DataFrame, day: str, moment: str, late_days: int) -> DataFrame:
