@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 LEAST_HOT_ROWS = 10_000
 _MOST_HOT_KEYS = 10_000
+_SEEN_PER_SHARE = 200
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -47,17 +48,19 @@ class KeyCensus:
 
 
 def take_census(rows: DataFrame, key: str) -> KeyCensus:
-    """Count rows by key, reading only that column.
+    """Count the rows exactly and find their hot keys, reading only that column.
 
-    A hot key holds over a 10,000th of the rows, so fewer than 10,000 keys are ever collected. Each gets the power of
-    two of parts that brings it below that share.
+    A hot key holds over a 10,000th of the rows, so about 10,000 keys at most are collected. Each gets the power of two
+    of parts that brings it below that share. Shares are estimated, so that the census shuffles two million rows at
+    most. A misjudged key changes how work is spread but never a result.
     """
     total = rows.count()
     if total <= LEAST_HOT_ROWS:
         return KeyCensus(total, {})
     fair_share = max(LEAST_HOT_ROWS, total // _MOST_HOT_KEYS)
-    frequent = rows.groupBy(key).count().where(F.col("count") > fair_share).collect()
-    return KeyCensus(total, {value: 2 ** (count // fair_share).bit_length() for value, count in frequent})
+    seen = min(fair_share, _SEEN_PER_SHARE)
+    frequent = rows.select(key).sample(seen / fair_share, seed=0).groupBy(key).count().where(F.col("count") > seen)
+    return KeyCensus(total, {value: 2 ** (count // seen).bit_length() for value, count in frequent.collect()})
 
 
 def salted_join(
