@@ -3,7 +3,7 @@
 import random
 import shutil
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
@@ -127,6 +127,12 @@ def test_the_latest_timely_row_still_passes_the_watermark(inbox):
     assert inbox.replay(usage.keep_hourly_usage, batches).count() == 2
 
 
+def test_the_first_watermark_drops_nothing(inbox):
+    clock_reset = (1, "A", "VOD", 1, date(1970, 1, 1), 1, datetime(1969, 12, 31, 23, 30))
+    stored = inbox.replay(usage.keep_hourly_usage, [[clock_reset]])
+    assert_rows(stored, [(datetime(1969, 12, 31, 23), LABELS["VOD"], 1, 1)])
+
+
 def test_area_windows(spark, inbox, log, awkward_data):
     areas = {row[0]: row[1] for row in stored_rows(awkward_data, "subscribers")}
     windows = [((row[4] + timedelta(days=ahead), areas.get(row[1])), row[3]) for row in log for ahead in range(7)]

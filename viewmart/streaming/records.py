@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.clock import DAY
+from viewmart.functions.clock import to_event_time
 from viewmart.streaming.runtime import StreamJob, append_to_table
 
 PROMPT_DAYS = 7
@@ -95,7 +95,7 @@ def _packed(log: DataFrame) -> DataFrame:
 
 def _with_watermark(stream: DataFrame, day: str, moment: str, late_days: int) -> DataFrame:
     """Add the start of ``day`` as ``moment``, with a watermark that rows up to ``late_days`` behind still pass."""
-    timed = stream.withColumn(moment, F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY))
+    timed = stream.withColumn(moment, to_event_time(F.col(day).cast("timestamp_ntz")))
     return timed.withWatermark(moment, f"{late_days + 1} days")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import measure_sums, sum_or_zero, sums_of
-from viewmart.functions.clock import from_micros, to_micros
+from viewmart.functions.clock import from_event_time, to_event_time
 from viewmart.functions.dates import week_start
 from viewmart.functions.day_masks import day_block, day_mask
 from viewmart.operators.parsing import LOG_COLUMNS, parse_json_lines
@@ -111,11 +111,11 @@ def keep_hourly_usage(
     """
     hours = (
         categorize(log.where(is_timely()), rules)
-        .withColumn("began", F.timestamp_micros(to_micros(F.col("started_at"))))
+        .withColumn("began", to_event_time(F.col("started_at")))
         .withWatermark("began", f"{TIMELY_DAYS + 1} days")
         .groupBy(F.window("began", "1 hour"), "Category")
         .agg(*_records_and_time())
-        .select(from_micros(F.unix_micros("window.start")).alias("hour_start"), "Category", "records", "total_duration")
+        .select(from_event_time(F.col("window.start")).alias("hour_start"), "Category", "records", "total_duration")
         .withColumn("week_start", week_start(F.col("hour_start").cast("date")))
     )
     table = StateTable(log.sparkSession, path, _HOUR_SCHEMA, partition_by="week_start")
