@@ -125,6 +125,49 @@ def test_habit_segments_explain_most_of_the_spread(spark, medium_data):
     assert within <= points.var(axis=0).sum() / 2
 
 
+def _viewing(contract, days, app="VOD", hour=20):
+    return [(0, contract, app, None, april(day), None, moment(day, hour * 3_600)) for day in days]
+
+
+def test_four_planted_habits_become_the_four_segments(spark, tmp_path):
+    log = [row for n in range(40) for row in _viewing(f"K{n}", range(20 + n), hour=n % 4 * 6) + _viewing(f"K{n}", [1])]
+    too_few = [*_viewing("", range(19)), (0, "", "VOD", 1, april(1), None, None), *_viewing(None, range(30))]
+    rows = learning.viewing_habit_segments(spark, _write(tmp_path, log + too_few, [])).collect()
+    assert len(rows) == 40
+    assert len({row.segment for row in rows}) == len({(row.segment, row.peak_hour) for row in rows}) == 4
+
+
+def test_a_steady_week_is_forecast_exactly_despite_an_outage_and_a_match_day(spark, tmp_path):
+    usual = {day: 6 if april(day).weekday() >= 5 else 2 for day in range(1, 62)}
+    days = [day for day, records in (usual | {30: 0, 40: 50}).items() for _ in range(records)]
+    log = _viewing(None, days) + _viewing("A", days * 2, app=None) + _viewing("A", [55], app="SPORT")
+    forecast = learning.category_demand_forecast(spark, _write(tmp_path, log, []))
+    levels = {LABELS["VOD"]: 1, "Khác": 2}
+    expected = [(label, april(day), usual[day] * levels[label]) for label in levels for day in range(48, 62)]
+    assert_rows(forecast, [(*key, float(records), records) for *key, records in expected])
+
+
+def test_a_planted_path_outweighs_popularity(spark, tmp_path):
+    families = [row for n in range(60) for row in _viewing(f"F{n}", [-9], "CHILD") + _viewing(f"F{n}", [-5], "FIMS")]
+    others = [row for n in range(100) for row in _viewing(f"O{n}", [-9, -9])]
+    newcomers = _viewing("", [0], "CHILD") + _viewing("fan", [0], "SPORT") + _viewing("stray", [0], "child")
+    folder = _write(tmp_path, families + others + newcomers, [])
+    picks = dict(learning.next_category_recommendation(spark, folder).collect())
+    assert (picks[""], picks["fan"], picks.get("stray")) == (LABELS["FIMS"], LABELS["VOD"], None)
+
+
+def test_falling_silent_predicts_churn_and_the_stored_model_scores_alone(spark, tmp_path):
+    last_days = {"left in April": -15, "left in May": 15, "leaving": 45, "loyal": 61}
+    contracts = [(f"{kind} {n}", last_day) for kind, last_day in last_days.items() for n in range(25)]
+    log = [row for name, last_day in contracts for row in _viewing(name, range(-30, last_day + 1))]
+    register = [(name, None, None, april(-99), april(day + 25) if day < 30 else None, None) for name, day in contracts]
+    folder, model = _write(tmp_path, log + _viewing(None, [1]), register), str(tmp_path / "model")
+    chances = dict(learning.churn_prediction(spark, folder, target=model).collect())
+    assert len(chances) == 50 and chances["leaving 0"] > 0.9 > 0.1 > chances["loyal 0"]
+    again = churn.score(viewing_log(spark, folder), read_table(spark, folder, "subscribers"), april(61), model)
+    assert_rows(again, chances.items())
+
+
 def test_planted_misuse_is_flagged_and_a_keen_viewer_is_not(spark, medium_data, tmp_path):
     rng = random.Random(8)
     habits = {

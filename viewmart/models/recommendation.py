@@ -1,16 +1,18 @@
 """The category that a contract is most likely to try next, given the set it has tried.
 
 The model counts what contracts with the same tried set went on to try, and leans on overall popularity where few have
-had that set. A set is a number with one bit per category.
+had that set. A set is a number with one bit per category. Training, scoring and evaluation all start from the stored
+result of ``first_uses``, so the log is read once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.operators.skew import first_row
@@ -19,70 +21,58 @@ from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.parquet_tables import replace_table
 
 PRIOR_WEIGHT = 20
+_MOST_CATEGORIES = 16
+
+
+def first_uses(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``Contract, first_days``: the day on which it first used each category, null for those it never used."""
+    first_days = [F.min(F.when(F.col("AppName").isin(*category.apps), F.col("Date"))) for category in rules.categories]
+    return with_contract(log).groupBy("Contract").agg(F.array(*first_days).alias("first_days"))
 
 
 def _bits(rules: Rules) -> list[int]:
+    if len(rules.categories) > _MOST_CATEGORIES:
+        raise ValueError(f"a model of every set of categories allows {_MOST_CATEGORIES} of them at most")
     return [1 << position for position in range(len(rules.categories))]
 
 
-def _category_bit(rules: Rules) -> Column:
-    app = F.col("AppName")
-    return F.coalesce(*[F.when(app.isin(*each.apps), bit) for each, bit in zip(rules.categories, _bits(rules))])
+def _first_used(when: Callable[[Column], Column], rules: Rules) -> Column:
+    """The set of categories whose day of first use meets a condition."""
+    days = F.col("first_days")
+    return reduce(add, [F.when(when(days[position]), bit).otherwise(0) for position, bit in enumerate(_bits(rules))])
 
 
-def _holds(tried: str, bit: Column | int) -> Column:
-    return F.col(tried).bitwiseAND(bit) != 0
+def _holds(categories: str, bit: Column | int) -> Column:
+    return F.col(categories).bitwiseAND(bit) != 0
 
 
-def train(log: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_RULES) -> None:
+def train(uses: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_RULES) -> None:
     """Save a table with the ``chance`` and ``popularity`` of each untried category for every possible tried set."""
-    bits = _bits(rules)
-    first_days = [F.col(f"first_{bit}") for bit in bits]
-    contracts = (
-        with_contract(log)
-        .where((F.col("Date") <= cutoff) & F.col("AppName").isin(rules.apps))
-        .withColumn("bit", _category_bit(rules))
-        .groupBy("Contract")
-        .agg(
-            F.bit_or("bit").alias("in_the_end"),
-            *[F.min(F.when(F.col("bit") == bit, F.col("Date"))).alias(f"first_{bit}") for bit in bits],
-        )
-    )
+    bits, position = _bits(rules), F.col("position")
     # A contract passed through one set before each first use. All start from the empty set, which gives popularity.
-    sets_before = [
-        reduce(add, [F.when(other < day, bit).otherwise(0) for other, bit in zip(first_days, bits)])
-        for day in first_days
-    ]
-    went_on_to = F.array(*[F.count_if(_holds("in_the_end", bit)) for bit in bits])
+    known_days = F.filter("first_days", lambda day: day <= cutoff)
+    sets_passed = F.transform(known_days, lambda day: _first_used(lambda other: other < day, rules))
     tallies = (
-        contracts.withColumn("tried", F.explode(F.array_distinct(F.array(*sets_before))))
+        uses.withColumn("in_the_end", _first_used(lambda day: day <= cutoff, rules))
+        .withColumn("tried", F.explode(F.array_distinct(sets_passed)))
         .groupBy("tried")
-        .agg(F.struct(F.count("*").alias("contracts"), went_on_to.alias("went_on_to")).alias("tally"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("tried", "tally"))).alias("tallies"))
+        .agg(
+            F.count("*").alias("contracts"),
+            F.array(*[F.count_if(_holds("in_the_end", bit)) for bit in bits]).alias("went_on_to"),
+        )
     )
-    everyone, alike = F.try_element_at("tallies", F.lit(0)), F.try_element_at("tallies", F.col("tried"))
-    position = F.col("position")
-    popularity = everyone["went_on_to"][position] / everyone["contracts"]
-    smoothed = (alike["went_on_to"][position] + popularity * PRIOR_WEIGHT) / (alike["contracts"] + PRIOR_WEIGHT)
+    went_on, contracts = F.col("went_on_to")[position], F.col("contracts")
+    popularity = F.max(F.when(F.col("tried") == 0, went_on / contracts)).over(Window.partitionBy(position))
+    chance = F.coalesce((went_on + popularity * PRIOR_WEIGHT) / (contracts + PRIOR_WEIGHT), popularity)
     model = (
-        tallies.withColumn("tried", F.explode(F.sequence(F.lit(1), F.lit(sum(bits)))))
+        uses.sparkSession.range(sum(bits) + 1, numPartitions=1)
+        .toDF("tried")
+        .join(tallies, "tried", "left")
         .select("*", F.posexplode(F.lit(rules.labels)).alias("position", "category"))
-        .select(
-            "tried",
-            "category",
-            F.lit(bits)[position].alias("bit"),
-            F.coalesce(smoothed, popularity).alias("chance"),
-            popularity.alias("popularity"),
-        )
-        .where(~_holds("tried", F.col("bit")))
+        .withColumns({"bit": F.lit(bits)[position], "chance": chance, "popularity": popularity})
+        .where((F.col("tried") > 0) & ~_holds("tried", F.col("bit")))
     )
-    replace_table(model, model_path)
-
-
-def _tried_sets(log: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
-    bit, by_cutoff = _category_bit(rules), F.col("Date") <= cutoff
-    sets = [F.bit_or(F.when(by_cutoff, bit)).alias("tried"), F.bit_or(F.when(~by_cutoff, bit)).alias("used_later")]
-    return with_contract(log).groupBy("Contract").agg(*sets)
+    replace_table(model.select("tried", "category", "bit", "chance", "popularity"), model_path)
 
 
 def _best_by(model: DataFrame, measure: str) -> DataFrame:
@@ -90,22 +80,25 @@ def _best_by(model: DataFrame, measure: str) -> DataFrame:
     return F.broadcast(first_row(model, ["tried"], [F.desc(measure), "bit"]))
 
 
-def recommend(log: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def recommend(uses: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``Contract, recommended`` for each contract that has tried some categories by the cutoff, but not all."""
-    best = _best_by(log.sparkSession.read.parquet(model_path), "chance")
-    contracts = _tried_sets(log.where(F.col("Date") <= cutoff), cutoff, rules)
+    best = _best_by(uses.sparkSession.read.parquet(model_path), "chance")
+    contracts = uses.withColumn("tried", _first_used(lambda day: day <= cutoff, rules))
     return contracts.join(best, "tried").select("Contract", F.col("category").alias("recommended"))
 
 
-def evaluate(log: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_RULES) -> dict[str, float | None]:
+def evaluate(uses: DataFrame, cutoff: date, model_path: str, rules: Rules = DEFAULT_RULES) -> dict[str, float | None]:
     """Among contracts that later tried something new: how often it included the model's pick, or the most popular."""
-    model = log.sparkSession.read.parquet(model_path)
-    explorers = _tried_sets(log, cutoff, rules).where(_holds("used_later", F.bitwise_not("tried")))
+    model = uses.sparkSession.read.parquet(model_path)
+    explorers = uses.select(
+        _first_used(lambda day: day <= cutoff, rules).alias("tried"),
+        _first_used(lambda day: day > cutoff, rules).alias("tried_later"),
+    ).where(F.col("tried_later") > 0)
     for measure in ("chance", "popularity"):
         explorers = explorers.join(_best_by(model, measure).select("tried", F.col("bit").alias(measure)), "tried")
     rates = explorers.agg(
         F.count("*").alias("contracts"),
-        F.avg(_holds("used_later", F.col("chance")).cast("int")).alias("hit_rate"),
-        F.avg(_holds("used_later", F.col("popularity")).cast("int")).alias("popularity_hit_rate"),
+        F.avg(_holds("tried_later", F.col("chance")).cast("int")).alias("hit_rate"),
+        F.avg(_holds("tried_later", F.col("popularity")).cast("int")).alias("popularity_hit_rate"),
     )
     return rates.first().asDict()

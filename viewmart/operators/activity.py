@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.categories import sum_or_zero
 from viewmart.functions.dates import week_start
 from viewmart.functions.day_masks import WORD_DAYS, day_block, day_mask
+from viewmart.operators.skew import spread_for_unpacking
 from viewmart.operators.usage import with_contract
 from viewmart.operators.windows import calendar_of, latest_day
 
@@ -27,7 +28,7 @@ def active_days(log: DataFrame) -> DataFrame:
         with_contract(log)
         .groupBy("Contract", day_block(day).alias("block"))
         .agg(day_mask(day).alias("mask"))
-        .repartition("Contract")
+        .transform(spread_for_unpacking, "Contract")
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_DAYS - 1))))
         .where(F.bit_get("mask", F.col("position")) == 1)
         .select("Contract", F.date_from_unix_date(F.col("block") * WORD_DAYS + F.col("position")).alias("Date"))

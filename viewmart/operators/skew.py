@@ -78,3 +78,8 @@ def salted_join(
     spread = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), parts))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copies, [key, "salt"], how).drop("salt")
+
+
+def spread_for_unpacking(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys at the session's full width. Adaptive execution would judge the rows by their packed size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

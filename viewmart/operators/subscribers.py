@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from viewmart.functions.categories import measure_sums, sum_or_zero, sums_of
 from viewmart.functions.dates import month_start
 from viewmart.operators.usage import with_contract
-from viewmart.operators.windows import latest_day
 from viewmart.rules import DEFAULT_RULES, Rules
+from viewmart.sources.scratch import materialize
 
 
 def _beside_register(rows: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def dormant(log: DataFrame, subscribers: DataFrame, quiet_days: int = 30) -> Dat
     """Contracts that run on the log's last day but have no record in the ``quiet_days`` ending on it."""
     today, idle = F.col("today"), F.col("days_idle")
     signed, cancelled = F.col("signed_on"), F.col("cancelled_on")
-    last_seen = log.groupBy("Contract").agg(F.max("Date").alias("last_seen"))
+    last_seen = materialize(log.groupBy("Contract").agg(F.max("Date").alias("last_seen")), "last-seen")
     return (
-        subscribers.withColumn("today", latest_day(log))
+        subscribers.withColumn("today", last_seen.agg(F.max("last_seen")).scalar())
         .where((signed.isNull() | (signed <= today)) & (cancelled.isNull() | (cancelled > today)))
         .join(last_seen, "Contract", "left")
         .select("Contract", "area", "plan_name", "last_seen", F.datediff(today, "last_seen").alias("days_idle"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import days_between, format_day, parse_day, window_days
+from viewmart.operators.skew import spread_for_unpacking
 from viewmart.window import ReportingWindow
 
 _DAYS_PER_CHUNK = 1_024
@@ -38,8 +39,7 @@ def expand_windows(requests: DataFrame) -> DataFrame:
     length, first = F.col("window_days"), F.col("first")
     chunk_starts = F.explode(F.sequence(F.lit(1), length, F.lit(_DAYS_PER_CHUNK)))
     chunks = valid_windows(requests).select("request_id", "start_date", length, chunk_starts.alias("first"))
-    width = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    days = chunks.repartition(width, "request_id", "first").withColumn(
+    days = spread_for_unpacking(chunks, "request_id", "first").withColumn(
         "day_no", F.explode(F.sequence(first, F.least(first + (_DAYS_PER_CHUNK - 1), length)))
     )
     day = F.date_add("start_date", F.col("day_no") - 1)

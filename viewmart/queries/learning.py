@@ -73,10 +73,11 @@ def next_category_recommendation(
     spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 3, 31), target: str | None = None
 ) -> DataFrame:
     """The category that each contract had not tried by the cutoff and is most likely to try."""
-    log, model_path = viewing_log(spark, sf_dir), target or scratch_path(spark, "recommendation-model")
-    recommendation.train(log, cutoff, model_path)
-    logger.info("categories tried after %s: %s", cutoff, recommendation.evaluate(log, cutoff, model_path))
-    return recommendation.recommend(log, cutoff, model_path)
+    uses = materialize(recommendation.first_uses(viewing_log(spark, sf_dir)), "first-uses")
+    model_path = target or scratch_path(spark, "recommendation-model")
+    recommendation.train(uses, cutoff, model_path)
+    logger.info("categories tried after %s: %s", cutoff, recommendation.evaluate(uses, cutoff, model_path))
+    return recommendation.recommend(uses, cutoff, model_path)
 
 
 def category_demand_forecast(spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 5, 17)) -> DataFrame:

@@ -35,9 +35,10 @@ def raise_tier_alerts(
         arrived = batch.groupBy(*_KEYS, "Date").agg(sum_or_zero("seconds").alias("seconds"))
         days = arrived.withColumn("alerted", F.lit(False)).unionByName(totals.read(months), allowMissingColumns=True)
         with cached(_advance(days, rules.high_above)) as advanced:
-            alerts = advanced.where(F.col("alert").isNotNull() & ~F.col("alerted")).select(*_KEYS, "alert.*")
+            is_above = F.col("alert_date").isNotNull()
+            alerts = advanced.where(is_above & ~F.col("alerted")).select(*_KEYS, "alert_date", "running_total")
             alerts.write.mode("overwrite").parquet(f"{path}/alerts/batch={batch_id}")
-            alerted = F.col("alerted") | F.col("alert").isNotNull()
+            alerted = F.col("alerted") | is_above
             totals.commit(advanced.select(*_KEYS, "seconds", alerted.alias("alerted")), months, batch=batch_id)
 
     rows = with_contract(log).select(month_start(), "Contract", "Date", mapped_duration(rules).alias("seconds"))
@@ -49,9 +50,14 @@ def _advance(days: DataFrame, threshold: int) -> DataFrame:
     """Add up each month's days, after the carried total that has no day, and find the first one above the threshold."""
     running = F.col("running_total")
     so_far = Window.partitionBy(*_KEYS).orderBy(F.asc_nulls_first("Date"))
-    above = F.when(running > threshold, F.struct(F.col("Date").alias("alert_date"), running))
+    day_above = F.when(running > threshold, F.col("Date"))
     return (
         days.withColumn("running_total", F.sum("seconds").over(so_far))
         .groupBy(*_KEYS)
-        .agg(F.sum("seconds").alias("seconds"), F.bool_or("alerted").alias("alerted"), F.min(above).alias("alert"))
+        .agg(
+            F.sum("seconds").alias("seconds"),
+            F.bool_or("alerted").alias("alerted"),
+            F.min(day_above).alias("alert_date"),
+            F.min_by(running, day_above).alias("running_total"),
+        )
     )
