@@ -74,7 +74,7 @@ class Database:
         return spark.read.jdbc(self.url, f"({sql}) result_rows", predicates=ranges, properties=properties)
 
     def _load(self, rows: DataFrame, table: str, *preparation: str) -> None:
-        """Fill a new staging table and, once it holds the right number of rows, copy it into the target at one go.
+        """Fill a new staging table and copy it into the target in one transaction, if it has the right number of rows.
 
         Each task commits on its own, so one that is run again after its executor was lost can insert its rows twice.
         """
@@ -87,8 +87,7 @@ class Database:
         try:
             for _ in range(_LOAD_ATTEMPTS):
                 self._write(rows, staging, "append")
-                if self.query(spark, f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == expected:
-                    self._execute(spark, *preparation, copy)
+                if self._execute(spark, *preparation, copy, last_count=expected):
                     return
                 self._execute(spark, f"DELETE FROM {staging}")
             raise RuntimeError(f"could not stage exactly {expected} rows; {table} is unchanged")
@@ -99,20 +98,21 @@ class Database:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
         rows.write.jdbc(self.url, table, mode, options)
 
-    def _execute(self, spark: SparkSession, *statements: str) -> None:
-        """Run statements as one transaction."""
+    def _execute(self, spark: SparkSession, *statements: str, last_count: int | None = None) -> bool:
+        """Run statements as one transaction. Undo it and return false unless the last changes ``last_count`` rows."""
         properties = spark._jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-            except BaseException:
+                counts = [connection.createStatement().executeLargeUpdate(statement) for statement in statements]
+                if last_count not in (None, counts[-1]):
+                    return False
+                connection.commit()
+                return True
+            finally:
                 connection.rollback()
-                raise
-            connection.commit()
 
 
 def configured_or_embedded(spark: SparkSession) -> Database:
