@@ -1,5 +1,6 @@
 """Models are judged on days they have not seen, and must not change when those days do."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from datetime import date
@@ -24,6 +25,10 @@ def _write(folder, log, subscribers):
     return str(folder)
 
 
+def _quality(model_folder):
+    return json.loads((model_folder / "_quality.json").read_text())
+
+
 def test_churn_ranks_and_counts_next_months_cancellations(spark, medium_data):
     cutoff, scores = date(2022, 5, 31), learning.churn_prediction(spark, medium_data)
     register = stored_rows(medium_data, "subscribers")
@@ -37,29 +42,36 @@ def test_churn_ranks_and_counts_next_months_cancellations(spark, medium_data):
     assert reported == pytest.approx({"roc_area": roc_area, "predicted_rate": chance.mean(), "true_rate": left.mean()})
 
 
-def test_the_activeness_forecast_beats_the_mean(spark, medium_data):
+def test_the_activeness_forecast_beats_the_mean(spark, medium_data, tmp_path):
     days = defaultdict(set)
     for _, contract, _, _, day, *_ in stored_rows(medium_data, "viewing_log"):
         days[contract, day.month].add(day)
     in_april = [contract for contract, month in days if month == 4 and contract is not None]
-    forecast = learning.activeness_forecast(spark, medium_data)
+    forecast = learning.activeness_forecast(spark, medium_data, target=str(tmp_path))
     assert_rows(forecast.drop("predicted_activeness"), [(name, len(days[name, 5]) / 31 * 100) for name in in_april])
     predicted, actual = np.array([row[1:] for row in forecast.collect()]).T
     assert 0 <= predicted.min() and predicted.max() <= 100
-    assert np.sqrt(np.mean((predicted - actual) ** 2)) <= 0.65 * actual.std()
+    error = np.sqrt(np.mean((predicted - actual) ** 2))
+    assert error <= 0.65 * actual.std() and _quality(tmp_path)["rmse"] == pytest.approx(error)
+
+    learning.activeness_forecast(spark, medium_data, date(2022, 5, 31), target=str(tmp_path))
+    assert _quality(tmp_path)["cutoff"] == "2022-05-31"
 
 
-def test_recommendations_are_untried_and_hit_more_often_than_popularity(spark, medium_data):
+def test_recommendations_are_untried_and_hit_more_often_than_popularity(spark, medium_data, tmp_path):
     tried, later = defaultdict(set), defaultdict(set)
     for _, contract, app, _, day, *_ in stored_rows(medium_data, "viewing_log"):
         if contract is not None and app in LABELS:
             (tried if day.month == 3 else later)[contract].add(LABELS[app])
-    picks = dict(learning.next_category_recommendation(spark, medium_data).collect())
+    picks = dict(learning.next_category_recommendation(spark, medium_data, target=str(tmp_path)).collect())
     assert picks.keys() == {contract for contract in tried if len(tried[contract]) < 5}
     assert not any(picks[contract] in tried[contract] for contract in picks)
     popular = [label for label, _ in Counter(label for labels in tried.values() for label in labels).most_common()]
     usual = {contract: next(label for label in popular if label not in tried[contract]) for contract in picks}
-    assert sum(picks[name] in later[name] for name in picks) >= sum(usual[name] in later[name] for name in picks)
+    explorers = [contract for contract in picks if later[contract] - tried[contract]]
+    rates = [np.mean([choice[contract] in later[contract] for contract in explorers]) for choice in (picks, usual)]
+    assert rates[0] >= rates[1]
+    assert [_quality(tmp_path)[name] for name in ("hit_rate", "popularity_hit_rate")] == pytest.approx(rates)
 
 
 def test_the_demand_forecast_beats_the_daily_mean(spark, medium_data):

@@ -1,15 +1,28 @@
-"""Saving fitted MLlib models."""
+"""Saving fitted models, and what is known about their quality."""
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
 from viewmart.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
     """Save a model in place of the one at ``path``. A folder that holds anything else is refused."""
     entries_of_a_model = ("metadata", "data") if files.exists(spark, f"{path}/metadata") else ()
     files.check_replaceable(spark, path, *entries_of_a_model)
     model.write().overwrite().save(path)
+
+
+def report_quality(spark: SparkSession, path: str, cutoff: date, figures: Mapping[str, float | None]) -> None:
+    """Log how a newly saved model did on the days after its cutoff, and keep that beside it in ``_quality.json``."""
+    logger.info("quality of %s on the days after %s: %s", path, cutoff, figures)
+    files.create_text(spark, f"{path}/_quality.json", json.dumps({"cutoff": cutoff.isoformat(), **figures}))

@@ -1,7 +1,7 @@
 """Look-alikes, clusters and predictions.
 
 Each prediction is a back-test: it trains on the days up to a cutoff, scores with the model as loaded from storage and
-logs its quality on the days after.
+reports its quality on the days after.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.models import activeness, anomalies, churn, demand, habits, recommendation, tastes
+from viewmart.models.storage import report_quality
 from viewmart.operators.neighbours import look_alikes, viewing_mix
 from viewmart.sources.scratch import materialize, scratch_path
 from viewmart.sources.tables import read_table, viewing_log
@@ -54,7 +55,7 @@ def churn_prediction(
     model_path = target or scratch_path(spark, "churn-model")
     churn.train(log, subscribers, cutoff, model_path)
     scores = materialize(churn.score(log, subscribers, cutoff, model_path), "churn-scores")
-    logger.info("churn in the 30 days after %s: %s", cutoff, churn.evaluate(scores, subscribers, cutoff))
+    report_quality(spark, model_path, cutoff, churn.evaluate(scores, subscribers, cutoff))
     return scores
 
 
@@ -65,7 +66,7 @@ def activeness_forecast(
     log, model_path = viewing_log(spark, sf_dir), target or scratch_path(spark, "activeness-model")
     activeness.train(log, cutoff, model_path)
     outcomes = materialize(activeness.with_outcome(activeness.score(log, cutoff, model_path), log, cutoff), "forecast")
-    logger.info("activeness in the month after %s: %s", cutoff, activeness.evaluate(outcomes))
+    report_quality(spark, model_path, cutoff, activeness.evaluate(outcomes))
     return outcomes
 
 
@@ -76,7 +77,7 @@ def next_category_recommendation(
     uses = materialize(recommendation.first_uses(viewing_log(spark, sf_dir)), "first-uses")
     model_path = target or scratch_path(spark, "recommendation-model")
     recommendation.train(uses, cutoff, model_path)
-    logger.info("categories tried after %s: %s", cutoff, recommendation.evaluate(uses, cutoff, model_path))
+    report_quality(spark, model_path, cutoff, recommendation.evaluate(uses, cutoff, model_path))
     return recommendation.recommend(uses, cutoff, model_path)
 
 
