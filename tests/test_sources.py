@@ -11,7 +11,7 @@ from pyspark.ml.clustering import KMeans
 
 from tests.builders import LOG_SCHEMA, april, data_files, envelope, frame, write_lines
 from tests.comparison import assert_rows
-from viewmart import ReportingWindow
+from viewmart import ReportingWindow, Rules
 from viewmart.models.storage import save_model
 from viewmart.operators.parsing import parse_csv_lines
 from viewmart.plans.etl import read_json_logs
@@ -52,11 +52,11 @@ def test_files_saved_on_windows_are_read(spark, tmp_path):
     assert_rows(parse_csv_lines(lines), [("HĐ", "VOD", 5, april(1), "ok", None)])
 
 
-def test_durations_can_be_widened_by_declaration_or_by_inference(spark, tmp_path):
+def test_durations_can_be_widened_by_the_rules_or_by_inference(spark, tmp_path):
     write_lines(tmp_path / "20220401.json", [envelope("A", "VOD", 1.5)])
     files = DailyFiles.find(spark, str(tmp_path), "json")
     assert read_json_logs(files).first().TotalDuration is None
-    assert_rows(read_json_logs(files, "struct<TotalDuration double>"), [(1.5, april(1))])
+    assert_rows(read_json_logs(files, Rules(widen_durations=True)), [("A", "VOD", 1.5, april(1))])
     assert_rows(files.inferred_json(), [("VOD", "A", 1.5, april(1))])
 
 

@@ -5,9 +5,9 @@ from functools import partial
 import pytest
 
 from tests import golden
-from tests.builders import april, data_files, frame, write_lines
+from tests.builders import april, data_files, frame, write_json_logs, write_lines
 from tests.comparison import assert_rows
-from viewmart import DEFAULT_RULES
+from viewmart import DEFAULT_RULES, Rules
 from viewmart.plans import chain, marts
 from viewmart.plans.warehouse import Export, Warehouse
 from viewmart.sources import files
@@ -136,6 +136,14 @@ def test_a_stopped_chain_does_only_what_is_left(run_chain, stopped_at, owner, st
     assert_rows(result.mart, SEGMENTS)
 
 
+def test_widened_durations_reach_the_mart(spark, tmp_path):
+    log = [("A", "VOD", duration, april(1)) for duration in (1, 0.5, "2", "-0.25", 1e7, "NaN", "n/a", True, None)]
+    logs, rules = write_json_logs(tmp_path / "logs", log), Rules(widen_durations=True)
+    targets = {name: str(tmp_path / name) for name in ("exports_root", "warehouse_path", "mart_path")}
+    result = chain.run_logs_to_mart(spark, logs, "20220401", "20220401", rules=rules, **targets)
+    assert_rows(result.mart, [(april(1), april(1), golden.HIGH, "RelaxDuration", 1, 10_000_003.25)])
+
+
 def test_a_half_written_export_is_written_again(run_chain, tmp_path):
     write_lines(tmp_path / Export(*APRIL, 1).folder("exports_root") / "part-0.csv", ["Contract,TVDur"])
     assert_rows(run_chain().mart, SEGMENTS)

@@ -36,7 +36,8 @@ def measure_sums(rules: Rules = DEFAULT_RULES, app: Column | None = None) -> lis
 
     Conditional sums pivot within a single shuffle and give every column even if a category never occurs.
     """
-    app, duration = F.col("AppName") if app is None else app, F.col("TotalDuration")
+    app = F.col("AppName") if app is None else app
+    duration = F.col("TotalDuration").cast(rules.measure_type)
     return [
         sum_or_zero(F.when(app.isin(*category.apps), duration)).alias(category.measure) for category in rules.categories
     ]

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PAYLOAD_TYPE = "struct<Contract string, AppName string, TotalDuration bigint>"
+TEXT_PAYLOAD_TYPE = "struct<Contract string, AppName string, TotalDuration string>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end_of_line"
@@ -46,6 +47,11 @@ def payload_of(envelope: Column, line: Column) -> Column:
     return F.when(flawless | is_json_object(line), envelope["_source"])
 
 
+def parse_number(text: Column) -> Column:
+    """Decimal digits with an optional minus, fraction and exponent as a double; null for anything else."""
+    return F.when(text.rlike(r"\A-?[0-9]++(\.[0-9]++)?([eE][-+]?[0-9]++)?\z"), text.cast("double"))
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant. Numbers are ``integer`` if they fit 64 bits as written, else ``number``."""
     spark_type = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 3)

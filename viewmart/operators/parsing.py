@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.csv_lines import CSV_HEADER, parse_integer, record_of, split_fields
 from viewmart.functions.evaluation import computed_once
-from viewmart.functions.json_lines import PAYLOAD_TYPE, is_blank, is_json_object, parse_envelope, payload_of
+from viewmart.functions.json_lines import (
+    PAYLOAD_TYPE,
+    TEXT_PAYLOAD_TYPE,
+    is_blank,
+    is_json_object,
+    parse_envelope,
+    parse_number,
+    payload_of,
+)
+from viewmart.rules import DEFAULT_RULES, Rules
 
 OK = "ok"
 PAYLOAD_FIELDS = ["Contract", "AppName", "TotalDuration"]
@@ -23,15 +32,18 @@ def with_payload(lines: DataFrame, payload_type: str = PAYLOAD_TYPE) -> DataFram
     return parsed.withColumn("payload", computed_once(payload_of(F.col("envelope"), F.col("line")))).drop("envelope")
 
 
-def parse_json_lines(lines: DataFrame, payload_type: str = PAYLOAD_TYPE) -> DataFrame:
+def parse_json_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One log row per line that is not blank, with ``status`` and ``rejected_line``.
 
     ``status`` is ``ok``, ``broken`` (not one JSON object) or ``no_source``. Rows that are not ``ok`` have null
-    payload fields and keep their text. Pass another ``payload_type`` to read more fields or wider durations.
+    payload fields and keep their text.
     """
-    line, readable = F.col("line"), F.col("payload").isNotNull()
+    line, readable, duration = F.col("line"), F.col("payload").isNotNull(), F.col("payload.TotalDuration")
+    payload_type = TEXT_PAYLOAD_TYPE if rules.widen_durations else PAYLOAD_TYPE
     return with_payload(lines.where(~is_blank(line)), payload_type).select(
-        "payload.*",
+        "payload.Contract",
+        "payload.AppName",
+        (parse_number(duration) if rules.widen_durations else duration).alias("TotalDuration"),
         "Date",
         F.when(readable, OK).when(is_json_object(line), "no_source").otherwise("broken").alias("status"),
         F.when(~readable, line).alias("rejected_line"),

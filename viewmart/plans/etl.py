@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import measure_sums, sum_or_zero
-from viewmart.functions.json_lines import PAYLOAD_TYPE
 from viewmart.operators import profiles
 from viewmart.operators.audit import count_category_days
 from viewmart.operators.parsing import OK, parse_csv_lines, parse_json_lines
@@ -66,9 +65,9 @@ def _prepare(
     return daily_files
 
 
-def read_json_logs(files: DailyFiles, payload_type: str = PAYLOAD_TYPE) -> DataFrame:
+def read_json_logs(files: DailyFiles, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The log in these JSON files. A line without a readable payload is a record whose fields are all null."""
-    return parse_json_lines(files.lines(), payload_type).drop("status", "rejected_line")
+    return parse_json_lines(files.lines(), rules).drop("status", "rejected_line")
 
 
 def run_contract_profile(
@@ -91,7 +90,7 @@ def run_contract_profile(
     window = ReportingWindow.parse(start_day, end_day)
     files = _prepare(spark, log_folder, window, [wide_export, summary_export], skip_missing)
 
-    usage = materialize(profiles.window_usage(read_json_logs(files), window, rules), "usage")
+    usage = materialize(profiles.window_usage(read_json_logs(files, rules), window, rules), "usage")
     profile = profiles.profiles_of(usage, window.length, rules)
     wide_export.write(profiles.wide(profile, rules))
     summary_export.write(usage.select("Contract", *rules.measures))
@@ -116,7 +115,7 @@ def run_usage_summary(
     window = ReportingWindow.parse(start_day, end_day)
     files = _prepare(spark, log_folder, window, [export], skip_missing)
 
-    by_contract_or_day = read_json_logs(files).groupingSets([["Contract"], ["Date"]], "Contract", "Date")
+    by_contract_or_day = read_json_logs(files, rules).groupingSets([["Contract"], ["Date"]], "Contract", "Date")
     groups = materialize(by_contract_or_day.agg(*measure_sums(rules), F.count("*").alias("records")), "usage")
     records = dict(groups.where(F.col("Date").isNotNull()).select("Date", "records").collect())
     counts = {day_to_text(day): records.get(day, 0) for day in files.days} | {"all": sum(records.values())}
@@ -146,7 +145,7 @@ def run_keyless_profile(
 
     stages = {"merged": F.count("*"), "daily_sums": count_category_days(window, rules)}
     aggregates = [*profiles.usage_aggregates(window, rules), *[count.alias(name) for name, count in stages.items()]]
-    usage = materialize(categorize(read_json_logs(files), rules).groupBy("Contract").agg(*aggregates), "usage")
+    usage = materialize(categorize(read_json_logs(files, rules), rules).groupBy("Contract").agg(*aggregates), "usage")
     counts = usage.agg(*[sum_or_zero(name).alias(name) for name in stages]).first().asDict()
     logger.info("rows per stage: %s", counts)
 
@@ -169,7 +168,7 @@ def run_wide_profile(
     """Export each contract's measures and attributes, and return the export as read back."""
     window = ReportingWindow.parse(start_day, end_day)
     files = _prepare(spark, log_folder, window, [export], skip_missing)
-    profile = profiles.wide(profiles.window_profiles(read_json_logs(files), window, rules), rules)
+    profile = profiles.wide(profiles.window_profiles(read_json_logs(files, rules), window, rules), rules)
     export.write(profile)
     return JobResult(export.read(spark, profile.schema), skipped_days=files.skipped)
 
@@ -186,7 +185,7 @@ def run_activeness(
     """Rate each contract's activeness. Skipped and empty days stay in the denominator."""
     window = ReportingWindow.parse(start_day, end_day)
     files = _prepare(spark, log_folder, window, [], skip_missing)
-    return JobResult(profiles.contract_activeness(read_json_logs(files), window, rules), skipped_days=files.skipped)
+    return JobResult(profiles.contract_activeness(read_json_logs(files, rules), window, rules), skipped_days=files.skipped)
 
 
 def run_csv_summary(

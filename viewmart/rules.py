@@ -46,6 +46,9 @@ class Rules:
 
     A total below ``low_below`` is low engagement and one above ``high_above`` is high; both bounds themselves
     are normal. ``group_cuts`` are percentages of active days, and a cut belongs to the group above it.
+
+    Quoted and fractional durations in JSON logs count as unknown unless ``widen_durations`` is set, which reads them
+    as numbers and makes the measures doubles.
     """
 
     categories: tuple[Category, ...] = CATEGORIES
@@ -54,6 +57,7 @@ class Rules:
     high_above: int = 50_000
     group_cuts: tuple[float, ...] = (10, 30, 60)
     group_labels: tuple[str, ...] = GROUP_LABELS
+    widen_durations: bool = False
 
     def __post_init__(self) -> None:
         if len(self.categories) < 2:
@@ -80,10 +84,14 @@ class Rules:
     def measures(self) -> list[str]:
         return [category.measure for category in self.categories]
 
+    @property
+    def measure_type(self) -> str:
+        return "double" if self.widen_durations else "bigint"
+
     @property
     def measure_schema(self) -> str:
         """The measure columns as part of a schema in DDL."""
-        return ", ".join(f"`{measure}` bigint" for measure in self.measures)
+        return ", ".join(f"`{measure}` {self.measure_type}" for measure in self.measures)
 
     @property
     def labels(self) -> list[str]:

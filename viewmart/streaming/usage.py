@@ -59,7 +59,7 @@ def keep_usage_summary(
     table = StateTable(spark, path, f"Contract string, {rules.measure_schema}, records bigint")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        with cached(summarize_with_rejects(parse_json_lines(batch), rules)) as groups:
+        with cached(summarize_with_rejects(parse_json_lines(batch, rules), rules)) as groups:
             rejects_of(groups).write.mode("overwrite").parquet(f"{path}/quarantine/batch={batch_id}")
             increments = groups.groupBy("Contract").agg(*sums_of(*rules.measures, "records"))
             add_to_table(table, increments, ["Contract"], batch_id)
