@@ -185,7 +185,8 @@ def run_activeness(
     """Rate each contract's activeness. Skipped and empty days stay in the denominator."""
     window = ReportingWindow.parse(start_day, end_day)
     files = _prepare(spark, log_folder, window, [], skip_missing)
-    return JobResult(profiles.contract_activeness(read_json_logs(files, rules), window, rules), skipped_days=files.skipped)
+    activeness = profiles.contract_activeness(read_json_logs(files, rules), window, rules)
+    return JobResult(activeness, skipped_days=files.skipped)
 
 
 def run_csv_summary(
