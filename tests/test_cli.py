@@ -75,12 +75,14 @@ def test_streams(spark, run, small_data, tmp_path):
     for name in ("viewing_log", "late_records"):
         (tmp_path / name).mkdir()
         shutil.copyfile(f"{small_data}/{name}.parquet", tmp_path / name / "delivery.parquet")
-    run("watch {logs} --table {out}/summary")
+    run("watch {logs} --table {out}/summary --files-per-batch 20")
+    run("stream-records --inbox {out}/viewing_log --table {out}/records --remember-days 45")
     run("stream profiles --inbox {out}/viewing_log --table {out}/profiles")
     run("stream-areas --inbox {out}/viewing_log --data {data} --table {out}/areas")
     run("stream-corrections --inbox {out}/viewing_log --corrections {out}/late_records --table {out}/pairs")
     tables = [StateTable.open(spark, f"{tmp_path}/{name}").read() for name in ("summary", "profiles", "areas")]
-    assert not any(rows.isEmpty() for rows in [*tables, spark.read.parquet(f"{tmp_path}/pairs")])
+    appended = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("records", "pairs")]
+    assert not any(rows.isEmpty() for rows in tables + appended)
 
 
 @pytest.mark.parametrize(

@@ -37,7 +37,6 @@ _LOG_STREAMS = {
     "hourly-usage": usage.keep_hourly_usage,
     "sittings": sittings.keep_device_sittings,
     "alerts": alerts.raise_tier_alerts,
-    "records": records.pass_records_once,
 }
 
 
@@ -150,25 +149,36 @@ def correct(spark: SparkSession, args: Arguments) -> None:
         corrected.compact()
 
 
+def _arrivals(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_table(spark, args.inbox, "viewing_log", args.files_per_batch)
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Bring the usage summary up to date with the JSON files that have arrived."""
-    usage.keep_usage_summary(spark, args.logs, args.table, interval=args.every, rules=args.rules).wait()
+    options = {"files_per_batch": args.files_per_batch, "interval": args.every, "rules": args.rules}
+    usage.keep_usage_summary(spark, args.logs, args.table, **options).wait()
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a table up to date with the Parquet files of log records that have arrived in an inbox."""
-    _LOG_STREAMS[args.name](stream_table(spark, args.inbox, "viewing_log"), args.table, interval=args.every).wait()
+    _LOG_STREAMS[args.name](_arrivals(spark, args), args.table, interval=args.every).wait()
+
+
+def stream_records(spark: SparkSession, args: Arguments) -> None:
+    """Append each log record that has arrived to a table, once however often it was delivered."""
+    log = _arrivals(spark, args)
+    records.pass_records_once(log, args.table, remember_days=args.remember_days, interval=args.every).wait()
 
 
 def stream_areas(spark: SparkSession, args: Arguments) -> None:
     """Bring each service area's seven-day viewing up to date with the log records that have arrived."""
-    log, subscribers = stream_table(spark, args.inbox, "viewing_log"), read_table(spark, args.data, "subscribers")
-    usage.keep_area_windows(log, subscribers, args.table, interval=args.every).wait()
+    subscribers = read_table(spark, args.data, "subscribers")
+    usage.keep_area_windows(_arrivals(spark, args), subscribers, args.table, interval=args.every).wait()
 
 
 def stream_corrections(spark: SparkSession, args: Arguments) -> None:
     """Pair the corrections that have arrived with the log records that have arrived."""
-    log, late = stream_table(spark, args.inbox, "viewing_log"), stream_table(spark, args.corrections, "late_records")
+    log, late = _arrivals(spark, args), stream_table(spark, args.corrections, "late_records", args.files_per_batch)
     records.match_corrections(log, late, args.table, disorder_days=args.disorder_days, interval=args.every).wait()
 
 
@@ -245,13 +255,20 @@ def _add_table_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
 
 
 def _add_streams(add: Callable[..., argparse.ArgumentParser]) -> None:
-    of_the_log = add(stream, "inbox", "table", rules=False)
-    of_the_log.add_argument("name", choices=_LOG_STREAMS)
-    of_corrections = add(stream_corrections, "inbox", "corrections", "table", rules=False)
-    of_corrections.add_argument("--disorder-days", type=int, help="how far out of order each feed can be")
-    of_areas = add(stream_areas, "inbox", "data", "table", rules=False)
-    for command in (of_the_log, of_corrections, of_areas, add(watch, "table", positional=["logs"])):
+    def paced(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command.add_argument("--every", metavar="INTERVAL", help='keep running, such as every "5 minutes"')
+        command.add_argument("--files-per-batch", type=int, help="cut a backlog into batches; alerts need whole days")
+        return command
+
+    def add_stream(job: Job, *folders: str) -> argparse.ArgumentParser:
+        return paced(add(job, "inbox", *folders, "table", rules=False))
+
+    paced(add(watch, "table", positional=["logs"]))
+    add_stream(stream).add_argument("name", choices=_LOG_STREAMS)
+    add_stream(stream_records).add_argument("--remember-days", type=int, help="how far apart copies can be")
+    add_stream(stream_areas, "data")
+    command = add_stream(stream_corrections, "corrections")
+    command.add_argument("--disorder-days", type=int, help="how far out of order each feed can be")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

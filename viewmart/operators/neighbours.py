@@ -46,12 +46,15 @@ class _Grid:
         return F.pow(2, level) * self.side
 
     def cell_id(self, level: Column, indices: list[Column]) -> Column:
+        """One number for a level and an index per axis. Ids of finer levels are smaller."""
         return reduce(lambda packed, index: F.shiftleft(packed, self.top) + index, indices, level.cast("bigint"))
 
     def cell(self, level: Column) -> Column:
+        """The id of the cell that holds a row's point at a level."""
         return self.cell_id(level, [F.floor(F.col(axis) / self.side_at(level)) for axis in self.axes])
 
     def at_every_level(self, points: DataFrame) -> DataFrame:
+        """Each point once per ``level``, with its ``cell`` there."""
         levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(self.top))))
         return levels.withColumn("cell", self.cell(F.col("level")))
 
@@ -69,6 +72,7 @@ class _Grid:
         return cells.where(F.col("gap") <= radius).select("Contract", *self.axes, radius, cell.alias("cell"))
 
     def as_candidates(self, points: DataFrame) -> DataFrame:
+        """Points under the names that the other side of a pair has."""
         others = [F.col(axis).alias(f"{axis}_other") for axis in self.axes]
         return points.select("cell", F.col("Contract").alias("neighbour"), *others)
 

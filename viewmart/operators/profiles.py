@@ -61,6 +61,7 @@ def profiles_of(usage: DataFrame, window_days: Column | int, rules: Rules = DEFA
 
 
 def window_profiles(log: DataFrame, window: ReportingWindow, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every attribute for each named contract that has rows in the window."""
     return profiles_of(window_usage(log, window, rules), window.length, rules)
 
 

@@ -25,6 +25,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group."""
     return first_rows(rows, keys, order, 1).drop("place")
 
 

@@ -28,6 +28,7 @@ def check_windows(requests: DataFrame) -> DataFrame:
 
 
 def valid_windows(requests: DataFrame) -> DataFrame:
+    """The checked requests whose status is ``ok``."""
     return check_windows(requests).where(F.col("window_days") > 0)
 
 

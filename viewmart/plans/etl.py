@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import permutations, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +57,9 @@ def _prepare(
     """Find the window's files and check the targets, so that a bad request fails before any work is done."""
     daily_files = DailyFiles.find(spark, log_folder, extension, window, skip_missing)
     folders = [target if isinstance(target, str) else target.folder for target in targets]
-    for position, folder in enumerate(folders):
-        if any(contains(spark, folder, other) for other in [log_folder, *folders[:position], *folders[position + 1 :]]):
-            raise ValueError(f"the logs and the outputs need a folder each, but {folder} would hold several")
+    for outer, inner in [*product(folders, [log_folder]), *permutations(folders, 2)]:
+        if contains(spark, outer, inner):
+            raise ValueError(f"the logs and the outputs need a folder each, but {outer} would hold {inner}")
     for target in targets:
         if isinstance(target, CsvExport):
             target.check_target(spark)

@@ -38,9 +38,11 @@ class IngestedLog:
         replace_partitions(zoned, self.path, ["zone", "Date"], product((ACCEPTED, QUARANTINE), files.days))
 
     def records(self) -> DataFrame:
+        """The accepted lines as a log."""
         return self._stored().where(F.col("zone") == ACCEPTED).select(LOG_COLUMNS)
 
     def quarantine(self) -> DataFrame:
+        """The day, fault and unchanged text of each rejected line."""
         return self._stored().where(F.col("zone") == QUARANTINE).select("Date", "status", "rejected_line")
 
     def lines(self) -> DataFrame:

@@ -93,9 +93,11 @@ class Warehouse:
         return pending
 
     def rows(self) -> DataFrame:
+        """The period, contract, measures and ``export_id`` of every stored row."""
         return self._zone("usage")
 
     def quarantine(self) -> DataFrame:
+        """The rows of the loaded exports that name no contract."""
         return self._zone("quarantine")
 
     def _pending(self, offered: Iterable[Export]) -> list[Export]:

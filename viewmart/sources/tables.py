@@ -55,6 +55,7 @@ def with_stored_names(rows: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The named table of a data folder. Its schema is declared, so no file is opened to find it."""
     return with_report_names(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
 
 

@@ -1,7 +1,7 @@
 """Record-level streams: dropping redeliveries, and pairing corrections with the records they correct.
 
-Both keep every record in Spark's state store. By default they keep it for ever, which is exact whatever the
-order of arrival. Where the feeds promise a bound, pass it, and records that can no longer matter are let go.
+Both keep every record in Spark's state store. By default they keep it for ever, which is exact whatever the order
+of arrival. Where the feeds promise a bound, pass it, and records that can no longer matter are let go.
 """
 
 from __future__ import annotations

@@ -34,6 +34,7 @@ class ReportingWindow:
 
     @classmethod
     def parse(cls, start_day: str, end_day: str) -> ReportingWindow:
+        """The window between two ``yyyyMMdd`` days. Raises ``ValueError`` if one is invalid or they are reversed."""
         return cls(day_from_text(start_day), day_from_text(end_day))
 
     @classmethod
@@ -42,6 +43,7 @@ class ReportingWindow:
 
     @classmethod
     def after(cls, day: date, length: int) -> ReportingWindow:
+        """The ``length`` days that follow a day."""
         return cls(day + timedelta(days=1), day + timedelta(days=length))
 
     @property
