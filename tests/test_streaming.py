@@ -127,6 +127,14 @@ def test_the_latest_timely_row_still_passes_the_watermark(inbox):
     assert inbox.replay(usage.keep_hourly_usage, batches).count() == 2
 
 
+def test_the_hourly_state_stays_narrow_in_a_wide_session(spark, inbox, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    inbox.deliver([(1, "A", "VOD", 1, april(1), 1, moment(1))])
+    job = usage.keep_hourly_usage(inbox.stream(), inbox.path)
+    assert job.wait().count() == 1 and spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert job.queries[0].lastProgress.stateOperators[0].numShufflePartitions < 10
+
+
 def test_the_first_watermark_drops_nothing(inbox):
     clock_reset = (1, "A", "VOD", 1, date(1970, 1, 1), 1, datetime(1969, 12, 31, 23, 30))
     stored = inbox.replay(usage.keep_hourly_usage, [[clock_reset]])

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmart.functions.categories import sums_of
@@ -31,6 +31,22 @@ class StreamJob:
         return self.rows()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the queries that first start in this block ``count`` partitions, which their checkpoints then keep.
+
+    Each partition has a state store that every batch commits, even if it is empty, so a little state should not be
+    spread over a session's whole shuffle width.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
     """With an ``interval`` such as ``"5 minutes"`` a query keeps running; without, it ends when it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")

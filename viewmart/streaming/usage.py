@@ -21,10 +21,12 @@ from viewmart.streaming.runtime import (
     append_to_table,
     cached,
     fold_into_table,
+    state_partitions,
     upsert_to_table,
 )
 
 TIMELY_DAYS = 7
+_HOUR_PARTITIONS = 8
 
 _PROFILE_SCHEMA = (
     "Contract string, first_day date, last_day date, active_days bigint, "
@@ -119,7 +121,9 @@ def keep_hourly_usage(
         .withColumn("week_start", week_start(F.col("hour_start").cast("date")))
     )
     table = StateTable(log.sparkSession, path, _HOUR_SCHEMA, partition_by="week_start")
-    results = upsert_to_table(hours, table, ["hour_start", "Category"], interval)
+    # Eight days of hours and categories are about a thousand keys, however large the log.
+    with state_partitions(log.sparkSession, _HOUR_PARTITIONS):
+        results = upsert_to_table(hours, table, ["hour_start", "Category"], interval)
     set_aside = append_to_table(log.where(~is_timely()), f"{path}/set_aside", interval)
     return StreamJob([results, *set_aside.queries], lambda: table.read().drop("week_start"))
 
