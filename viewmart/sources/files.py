@@ -21,7 +21,8 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(configuration), location
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of the file system that Spark finds it on."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString().rstrip("/")
 
@@ -33,7 +34,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether a path is the folder or lies inside it, however the two are spelled."""
-    return f"{_qualified(spark, path)}/".startswith(f"{_qualified(spark, folder)}/")
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
