@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # The byte that fills up a short window. Valid UTF-8 never contains it.
 PADDING = 0xFF
@@ -70,11 +69,21 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, counts
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word that is the same in every process."""
-    encoded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(encoded.dictionary)), np.uint64)
-    return hashes[encoded.indices.to_numpy()]
+def word_hashes(words: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each non-empty word: the sum of its eight-byte pieces, each scrambled with its place."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    words = words.cast(pa.large_binary())
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset :][: len(words) + 1]
+    data = words.buffers()[2].to_pybytes() + bytes(7)
+    lengths = np.diff(offsets)
+    counts = (lengths + 7) >> 3
+    last, place = np.cumsum(counts) - 1, ranges(np.zeros_like(counts), counts)
+    pieces = np.ndarray(len(data) - 7, "<u8", data, strides=1)[np.repeat(offsets[:-1], counts) + 8 * place]
+    pieces[last] <<= (8 * (-lengths & 7)).astype(np.uint64)
+    pieces += scramble(np.arange(counts.max()) + (seed << 32 | 1))[place]
+    sums = np.diff(np.cumsum(scramble(pieces))[last], prepend=np.uint64(0))
+    return scramble(sums + lengths.astype(np.uint64))
 
 
 def window_hashes(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

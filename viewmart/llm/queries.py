@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.llm import decontamination, language, mixing, token_files
+from viewmart.llm import (
+    chat,
+    decontamination,
+    extraction,
+    jaccard,
+    language,
+    mixing,
+    pii,
+    quality_model,
+    quality_rules,
+    token_files,
+)
 from viewmart.sources.scratch import scratch_path
 
 SCHEMAS = {
@@ -17,6 +28,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+LEAST_GOOD_SCORE = 0.3
+BASE_KINDS = ("email", "ip", "card", "phone")
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -31,6 +44,72 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, its component and its number of links at a similarity of 0.8."""
+    found = jaccard.jaccard_components(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being good. The labels of the ``held_out`` fifth take no part in training."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, 5)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).withColumnRenamed("quality", "label")
+    scored = quality_model.score_quality(docs, quality_model.fit_quality_model(docs, labels))
+    predicted = (F.col("score") >= LEAST_GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_passages", "key_passage")
+
+
+def conversation_digests(events: DataFrame, rewind: bool = True) -> DataFrame:
+    """Format an event log, and read each conversation's turns and its text under the loss mask back from the result."""
+    template = chat.ChatTemplate()
+    rendered = chat.render_conversations(chat.reconstruct_messages(events, rewind), template)
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    read_back = rendered.withColumns(
+        {"turns": template.read_turns(formatted), "loss": F.array_join(template.read_loss_texts(formatted, spans), "")}
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.fit_block_model(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, whether the quality rules keep it, and the compression figures behind that."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    figures = ["band", "ratio", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"]
+    judged = quality_rules.judge_quality(read_table(spark, sf_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", *figures)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans as ``kind:start:end``, with counts and a digest of those of the ``BASE_KINDS``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return pii.find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language and score. The ``held_out`` third of them takes no part in training."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, 3)
