@@ -48,7 +48,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def byte_windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viewmart.llm.qgrams import BenchmarkIndex, MatchRule
 from viewmart.llm.rows import unused_name
-from viewmart.llm.tasks import PerWorker, per_text, plain_text
+from viewmart.llm.tasks import PerWorker, per_text
 from viewmart.sources.scratch import materialize
 
 BLOCK_CHARS = 2_000_000
@@ -27,7 +27,7 @@ Items = list[tuple[int | None, str]]
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Items]:
     """The distinct items in lists of at most ``block_chars`` plus one item, fetched about a list at a time."""
-    items = benchmark.select("item_id", plain_text("text").alias("text"))
+    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     distinct = items.where(F.col("text") != "").repartition(total // block_chars + 1, "item_id", "text").distinct()
     block, size = [], 0

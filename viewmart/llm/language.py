@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import PADDING, byte_windows, starts_of
 from viewmart.llm.rows import with_fields
-from viewmart.llm.tasks import per_text, plain_text
+from viewmart.llm.tasks import per_text
 from viewmart.llm.training import Weights, bounded_sample, minimise, sigmoid
 
 UNDETERMINED = "und"
@@ -164,7 +164,7 @@ def fit_language_model(
         return LanguageModel((), {})
 
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int")
-    excerpt = F.substring(plain_text("text"), place + 1, excerpt_chars).cast("binary").alias("excerpt")
+    excerpt = F.substring("text", place + 1, excerpt_chars).cast("binary").alias("excerpt")
     population = F.create_map(*[F.lit(value) for pair in sizes.items() for value in pair])[F.col("lang")]
     sample = bounded_sample(usable.select("doc_id", "lang", excerpt), sample_size, population, seed).collect()
 

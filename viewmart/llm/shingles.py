@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import owners_of, ranges, run_starts, split_words, starts_of, window_hashes, word_hashes
 from viewmart.llm.rows import row_key
-from viewmart.llm.tasks import plain_text, slices
+from viewmart.llm.tasks import plain_texts, slices
 
 _SLICE_BYTES = 4 << 20
 _BUCKET_BYTES = 24 << 20
@@ -73,7 +73,7 @@ def _post(rows: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
     """A slice's postings (shingle, holder, its number of documents) and the members of its holders."""
     keys, distinct, repeats = np.unique(rows["row_key"].to_numpy(), return_index=True, return_counts=True)
     rows = rows.take(distinct)
-    hashes, owner = shingle_hashes(rows["text"], width)
+    hashes, owner = shingle_hashes(plain_texts(rows["text"]), width)
     shingles, number = np.unique(hashes, return_inverse=True)
     pairs = np.sort(number << 32 | owner)
     pairs = pairs[run_starts(pairs)]
@@ -158,9 +158,9 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     def count(parcels: pa.Table) -> pa.Table:
         return _count(parcels, buckets)
 
-    keyed = docs.select(F.col("doc_id").cast("long"), row_key("doc_id", "text"), plain_text("text"))
+    keyed = docs.select(F.col("doc_id").cast("long"), row_key("doc_id", "text").alias("row_key"), "text")
     # The order makes a repeated task cut the same slices, and so name the same holders.
-    ordered = keyed.toDF("doc_id", "row_key", "text").sortWithinPartitions("row_key")
+    ordered = keyed.sortWithinPartitions("row_key")
     posted = ordered.mapInArrow(post, _PARCELS).repartition(buckets, "bucket")
     counted = posted.groupBy("bucket").applyInArrow(count, _PARCELS).repartition(buckets, "bucket")
     holdings = counted.groupBy("bucket").applyInArrow(_deliver, _HOLDINGS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from viewmart.llm.arrays import run_starts, starts_of
+from viewmart.llm.arrays import as_bytes, run_starts, starts_of
 
 T = TypeVar("T")
 
@@ -23,14 +23,21 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
-def plain_text(text: Column | str) -> Column:
-    """The text as array code expects it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """The texts as array code expects them: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    texts = texts.fill_null("") if texts.null_count else texts
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in as_bytes(texts)], texts.type)
+    return texts
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of at most ``slice_bytes`` plus its last text."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+    # Once it has seen a block this large freed, glibc reuses a slice's memory instead of faulting it in again.
+    np.empty(31 << 20, np.uint8)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     cuts = run_starts(starts_of(sizes) // slice_bytes).tolist()
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
@@ -43,14 +50,14 @@ def per_text(
     fields = list(to_arrow_type(struct))
 
     def of_slice(texts: pa.Array) -> pa.Array:
-        values = compute(texts)
+        values = compute(plain_texts(texts))
         return pa.StructArray.from_arrays([pa.array(values[field.name], field.type) for field in fields], fields=fields)
 
     @F.arrow_udf(struct)
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([of_slice(texts[part]) for part in slices(texts, slice_bytes)])
 
-    return of_texts(plain_text(text))
+    return of_texts(text)
 
 
 class PerWorker(Generic[T]):

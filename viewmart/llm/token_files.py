@@ -8,6 +8,7 @@ repeated tasks can neither drop nor double a document.
 from __future__ import annotations
 
 import itertools
+import json
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -15,90 +16,37 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from viewmart.llm.arrays import as_bytes, ranges, run_starts, split_words, starts_of
+from viewmart.llm.arrays import run_starts
+from viewmart.llm.encoders import TextEncoder, WordEncoder
 from viewmart.llm.shards import ShardReader, ShardWriter
-from viewmart.llm.tasks import PerWorker, plain_text, slices
+from viewmart.llm.tasks import PerWorker, plain_texts, slices
 from viewmart.sources import files
 
 _MANIFEST = "task int, file string, start_in_task long, n_documents long, n_tokens long"
-_DIVIDER = " ~ "
-_WORDS_AT_ONCE = 256
 _READ_IDS = 1 << 19
 
 
-class TextEncoder:
-    """Tokenises whole texts, without added special tokens, truncation or padding."""
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` in ascending order across partitions.
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in order, and each text's number of them."""
-        return self._tokenise(texts.to_pylist())
-
-    def _tokenise(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
-
-
-class WordEncoder(TextEncoder):
-    """Gives the same ids for tokenizers that split at white space and drop it, but remembers the ids of words.
-
-    Half of a word's 128-bit hash picks one of ``slots`` places and the other half confirms it. The memory is emptied
-    when it holds two ids per slot.
+    Spark's own range partitioning would read every text twice to sample its bounds, so they are found from the ids
+    alone. The input partition is part of the key, which lets a range end inside a run of equal ids.
     """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.array(F.isnull("doc_id").cast("long"), F.coalesce("doc_id", F.lit(0)), F.spark_partition_id())
+    keyed = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", key)
+    ranged = keyed.select("key").repartitionByRange(parts, "key").groupBy(F.spark_partition_id()).agg(F.max("key"))
+    bounds = F.from_json(F.lit(json.dumps(sorted(last for _, last in ranged.collect())[:-1])), "array<array<long>>")
+
+    def bisect(below: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, below + step - 1) < F.col("key"), below + step).otherwise(below)
 
-    def __init__(self, definition: str, slots: int = 1 << 22) -> None:
-        super().__init__(definition)
-        self._memory = np.zeros(slots, [("check", np.uint64), ("start", np.int32), ("length", np.int32)])
-        self._ids, self._used = np.empty(2 * slots, np.uint32), 0
-        self._divider = self._tokenise([_DIVIDER])[0]
-        probe = " It's  one\ttest,\n of 12 words? "
-        if not np.array_equal(self._tokenise(probe.split())[0], self._tokenise([probe])[0]):
-            raise ValueError("this tokenizer keeps white space, so it cannot be applied word by word")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, counts = split_words(texts)
-        numbered = words.dictionary_encode()
-        entries, numbers = self._entries(numbered.dictionary), numbered.indices.to_numpy()
-        lengths = entries["length"].take(numbers)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
-        return self._ids[ranges(entries["start"].take(numbers), lengths)], np.diff(ends, prepend=0)
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where the ids of each of these distinct words are, after tokenising those that are not remembered."""
-        if self._used >= 2 * len(self._memory):
-            self._memory[:], self._used = 0, 0
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, as_bytes(words))), np.uint64)
-        slots, checks = (hashes[::2] % len(self._memory)).astype(np.intp), hashes[1::2]
-        entries = self._memory.take(slots)
-        unknown = np.flatnonzero(entries["check"] != checks)
-        for first in range(0, len(unknown), _WORDS_AT_ONCE):
-            some = unknown[first : first + _WORDS_AT_ONCE]
-            ids, lengths = self._tokenise_together(words.take(some).to_pylist())
-            if self._used + len(ids) > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.empty(len(ids) + len(self._ids) // 4, np.uint32)])
-            self._ids[self._used : self._used + len(ids)] = ids
-            learned = np.rec.fromarrays([checks[some], self._used + starts_of(lengths), lengths], entries.dtype)
-            entries[some] = self._memory[slots[some]] = learned
-            self._used += len(ids)
-        return entries
-
-    def _tokenise_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One text with dividers costs far less than a text per word, but only works if no word holds a divider."""
-        ids = self._tokenise([_DIVIDER.join([*words, ""])])[0]
-        ends = np.flatnonzero(np.isin(ids, self._divider))
-        if len(self._divider) != 1 or len(ends) != len(words):
-            return self._tokenise(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    part = F.aggregate(F.lit([2**power for power in reversed(range(parts.bit_length()))]), F.lit(0), bisect)
+    return keyed.repartitionById(parts, part).sortWithinPartitions("key", "text").select("doc_id", "text")
 
 
 def write_token_files(
@@ -107,10 +55,10 @@ def write_token_files(
     """Tokenise each ``text``, append ``end_id`` and write the ids to a new folder that all executors share.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library on the calling machine. ``by_word`` is several times
-    faster for tokenizers that drop white space, and an error for others. A shard is closed once it has ``shard_ids``.
+    faster for the tokenizers that ``WordEncoder`` accepts. A shard is closed once it has ``shard_ids``.
 
     Every row becomes a document, repeated ones too; a null or empty text is just ``end_id``. Null ids come last, and
-    rows with one id are ordered by a hash of their text. Other columns are ignored. An empty table gives no shard.
+    rows with one id follow each other. Other columns are ignored. An empty table gives no shard.
     """
     spark = docs.sparkSession
     if files.list_names(spark, folder):
@@ -127,7 +75,7 @@ def write_token_files(
             name = f"tokens-{task:07}-{number:04}-{uuid.uuid4().hex[:12]}.s8b"
             shard = ShardWriter(f"{folder}/{name}")
             for rows in itertools.chain([first], parts):
-                ids, lengths = encoder.get().encode(rows["text"])
+                ids, lengths = encoder.get().encode(plain_texts(rows["text"]))
                 shard.add(rows["doc_id"], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
                 if shard.n_tokens >= shard_ids:
                     break
@@ -136,16 +84,7 @@ def write_token_files(
             yield pa.record_batch({"task": pa.array([task], pa.int32()), "file": [name], **sizes})
             written += shard.n_tokens
 
-    # The last two keys let a range end inside a run of equal ids, or even of equal rows.
-    order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
-    keyed = docs.select(
-        F.col("doc_id").cast("long"),
-        plain_text("text").alias("text"),
-        F.xxhash64("text").alias("text_hash"),
-        F.spark_partition_id().alias("origin"),
-    )
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    ordered.mapInArrow(write_range, _MANIFEST).write.parquet(f"{folder}/manifest")
+    _in_id_order(docs).mapInArrow(write_range, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def list_shards(spark: SparkSession, folder: str) -> DataFrame:
