@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 # HTML's element names by what they mean for text.
 _BLOCK_TAGS = frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
-    "tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())

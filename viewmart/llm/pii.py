@@ -198,7 +198,7 @@ def find_personal_data(
 
 
 def redacted(text: Column | str, spans: Column) -> Column:
-    """The text with ``<KIND>`` for each of its spans. Overlapping spans become the first one's mask; null stays null."""
+    """The text with ``<KIND>`` for each of its spans. Overlapping spans share one mask; null stays null."""
 
     def masked(utf32: Column) -> Column:
         def step(done: Column, span: Column) -> Column:
