@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
 LEAST_HOT_ROWS = 10_000
-_MOST_HOT_KEYS = 10_000
+_SHARES_PER_TASK = 4
 _SEEN_PER_SHARE = 200
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Hint a broadcast for stored rows that a count shows to be few. More are joined by a shuffle, whose oversized
+    partitions adaptive execution splits."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``place``.
 
@@ -51,14 +61,14 @@ class KeyCensus:
 def take_census(rows: DataFrame, key: str) -> KeyCensus:
     """Count the rows exactly and find their hot keys, reading only that column.
 
-    A hot key holds over a 10,000th of the rows, so about 10,000 keys at most are collected. Each gets the power of two
-    of parts that brings it below that share. Shares are estimated, so that the census shuffles two million rows at
-    most. A misjudged key changes how work is spread but never a result.
+    A hot key holds over a quarter of the rows of an average shuffle task, so about four keys per task at most are
+    collected. Each gets the power of two of parts that brings it below that share. Shares are estimated from 800 rows
+    per task. A misjudged key changes how work is spread but never a result.
     """
     total = rows.count()
     if total <= LEAST_HOT_ROWS:
         return KeyCensus(total, {})
-    fair_share = max(LEAST_HOT_ROWS, total // _MOST_HOT_KEYS)
+    fair_share = max(LEAST_HOT_ROWS, total // (_SHARES_PER_TASK * shuffle_width(rows)))
     seen = min(fair_share, _SEEN_PER_SHARE)
     frequent = rows.select(key).sample(seen / fair_share, seed=0).groupBy(key).count().where(F.col("count") > seen)
     return KeyCensus(total, {value: 2 ** (count // seen).bit_length() for value, count in frequent.collect()})
@@ -83,4 +93,4 @@ def salted_join(
 
 def spread_for_unpacking(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys at the session's full width. Adaptive execution would judge the rows by their packed size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows), *keys)
