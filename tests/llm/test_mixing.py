@@ -44,6 +44,12 @@ def test_a_deep_tree_meets_the_targets_however_the_rows_are_partitioned(spark):
     assert_near_targets(one)
 
 
+def test_short_documents_make_up_for_a_long_one(spark):
+    docs = documents(spark, [(number, "w " * (1000 if number == 0 else 10), None, "web") for number in range(300)])
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), share=0.4)
+    assert sum(row.taken for row in plan.collect()) == 1600
+
+
 def test_a_plan_for_odd_and_much_repeated_rows_takes_effect(spark):
     docs = odd_documents(spark).unionByName(documents(spark, [(9, "a b", None, "web")] * 41), allowMissingColumns=True)
     weights = cyclic_weights(docs, (1, 2, 3))

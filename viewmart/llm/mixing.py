@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewmart.functions.categories import sums_of
 from viewmart.llm.arrays import scramble, split_words
 from viewmart.llm.rows import broadcast_if_small, repeat_rows, row_key
 from viewmart.llm.tasks import per_text
+from viewmart.operators.skew import broadcast_if_few
 from viewmart.sources.scratch import materialize
 
 
@@ -68,7 +70,7 @@ def _round_level(rows: DataFrame, seed: int, depth: int) -> DataFrame:
     """Round inside every node. Its rows alone set its random numbers, so a repeated task decides alike."""
 
     def round_node(node: pa.Table) -> pa.Table:
-        # Documents of like size meet first, which gives long ones the best chance of being decided before the root.
+        # Documents of like size meet first, so that the mix keeps the source's spread of lengths.
         node = node.sort_by([("size", "descending"), ("row_key", "ascending"), ("chance", "ascending")])
         random = np.random.default_rng([seed, depth, int(scramble(node["row_key"].to_numpy()).sum())])
         chances = pivotal_round(node["chance"].to_numpy(), node["size"].to_numpy(), random)
@@ -77,6 +79,42 @@ def _round_level(rows: DataFrame, seed: int, depth: int) -> DataFrame:
     return materialize(rows.groupBy("source", "node").applyInArrow(round_node, rows.schema.toNullable()), "rounded")
 
 
+def _round_tree(rows: DataFrame, epochs: Column, largest: int, fan_in: int, seed: int) -> DataFrame:
+    """Give each row ``copies`` next to its ``epochs``. Its source has ``n_rows`` rows, at most ``largest``."""
+    epochs, is_open = F.when(F.col("size") > 0, epochs).otherwise(0.0), (F.col("chance") > 0) & (F.col("chance") < 1)
+    leaves = rows.select(
+        *["doc_id", "source", "row_key", "size", "source_size", "target"],
+        F.floor(epochs).alias("certain"),
+        (epochs - F.floor(epochs)).alias("chance"),
+        F.pmod(F.xxhash64("row_key", "origin", F.lit(seed)), F.ceil(F.col("n_rows") / fan_in)).alias("node"),
+    )
+    decided, rounded = [], _round_level(leaves, seed, 0)
+    while fan_in ** (len(decided) + 1) < largest:
+        decided.append(rounded.where(~is_open))
+        parents = rounded.where(is_open).withColumn("node", F.floor(F.col("node") / fan_in))
+        rounded = _round_level(parents, seed, len(decided))
+
+    copies = F.col("certain") + (F.col("chance") >= 0.5).cast("long")
+    taken = (copies * F.col("size")).alias("taken")
+    plan = reduce(DataFrame.union, decided, rounded)
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"), "row_key")
+
+
+def _targets(sized: DataFrame, weights: DataFrame, share: float, most_epochs: int) -> DataFrame:
+    """``name, source_size, n_rows, target`` for each source."""
+    as_documents = sized.select("source", "size", F.lit(1).alias("n_rows"), F.lit(0.0).alias("weight"))
+    as_weights = weights.select("source", F.lit(0), F.lit(0), F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
+    totals = as_documents.union(as_weights).groupBy("source").sum("size", "n_rows", "weight")
+    sources = materialize(totals.toDF("name", "source_size", "n_rows", "weight"), "sources")
+    level = _water_level(sources, share * (sources.agg(F.sum("source_size")).first()[0] or 0), most_epochs)
+    target = F.least(F.col("weight") * level, F.col("source_size") * most_epochs)
+    return sources.withColumn("target", target).drop("weight")
+
+
+def _beside_source(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    return sized.join(broadcast_if_few(sources), F.col("source").eqNullSafe(F.col("name")))
+
+
 def plan_mix(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, most_epochs: int = 3, fan_in: int = 1024, seed: int = 0
 ) -> DataFrame:
@@ -84,8 +122,10 @@ def plan_mix(
 
     ``size`` is the row's number of words. The sources divide ``share`` of all words by ``weights`` (``source,
     weight``). No ``target`` exceeds ``most_epochs`` times its source's size; the excess is shared out among the others
-    by weight. Documents are taken whole, and the one chance that a source's root leaves open is rounded to the nearer
-    end, so the source misses its target by at most half a document. The same rows and seed give the same plan.
+    by weight. The same rows and seed give the same plan.
+
+    Documents are taken whole, and the one chance that a tree's root leaves open is rounded to the nearer end. Those
+    that are over a hundredth of their source are rounded first, so that the others can make up for the difference.
 
     The null source is a source like any other. One without a positive weight is not taken, and repeated weights add
     up. A null or empty text has size 0 and is never taken. Rows with null or repeated ids, and repeated rows, are each
@@ -93,38 +133,22 @@ def plan_mix(
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    size = per_text(lambda texts: {"size": split_words(texts)[1]}, "size long", "text")["size"]
-    origin = F.spark_partition_id().alias("origin")
-    sized = docs.select("doc_id", "source", _identity().alias("row_key"), origin, size.alias("size"))
+    size = per_text(lambda texts: {"size": split_words(texts)[1]}, "size long", "text")["size"].alias("size")
+    sized = docs.select("doc_id", "source", _identity().alias("row_key"), F.spark_partition_id().alias("origin"), size)
     sized = materialize(sized, "sizes")
-
-    as_documents = sized.select("source", "size", F.lit(1).alias("n_rows"), F.lit(0.0).alias("weight"))
-    as_weights = weights.select("source", F.lit(0), F.lit(0), F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
-    totals = as_documents.union(as_weights).groupBy("source").sum("size", "n_rows", "weight")
-    sources = materialize(totals.toDF("name", "source_size", "n_rows", "weight"), "sources")
-    count, words, largest = sources.agg(F.count("*"), F.sum("source_size"), F.max("n_rows")).first()
-    level = _water_level(sources, share * (words or 0), most_epochs)
-    targets = sources.withColumn("target", F.least(F.col("weight") * level, F.col("source_size") * most_epochs))
-
-    epochs = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    undecided = _spread_repeats(sized, fan_in)
-    undecided = undecided.join(broadcast_if_small(targets, count), F.col("source").eqNullSafe(F.col("name"))).select(
-        *["doc_id", "source", "row_key", "size", "source_size", "target"],
-        F.floor(epochs).alias("certain"),
-        (epochs - F.floor(epochs)).alias("chance"),
-        F.pmod(F.xxhash64("row_key", "origin", F.lit(seed)), F.ceil(F.col("n_rows") / fan_in)).alias("node"),
-    )
-    decided, is_open = [], (F.col("chance") > 0) & (F.col("chance") < 1)
-    rounded = _round_level(undecided, seed, 0)
-    while fan_in ** (len(decided) + 1) < (largest or 0):
-        decided.append(rounded.where(~is_open))
-        parents = rounded.where(is_open).withColumn("node", F.floor(F.col("node") / fan_in))
-        rounded = _round_level(parents, seed, len(decided))
-
-    copies = F.col("certain") + (F.col("chance") >= 0.5).cast("long")
-    taken = (copies * F.col("size")).alias("taken")
-    plan = reduce(DataFrame.union, decided, rounded)
-    return plan.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"), "row_key")
+    sources, rows = _targets(sized, weights, share, most_epochs), _spread_repeats(sized, fan_in)
+
+    epochs, is_long = F.col("target") / F.col("source_size"), 100 * F.col("size") > F.col("source_size")
+    in_one_node = _beside_source(rows, sources).where(is_long).withColumn("n_rows", F.lit(1))
+    long_ones = _round_tree(in_one_node, epochs, 1, fan_in, seed)
+
+    settled = long_ones.selectExpr("source AS name", "size AS long_size", "taken AS long_taken")
+    both = sources.unionByName(settled, allowMissingColumns=True).fillna(0)
+    sources = materialize(both.groupBy("name").agg(*sums_of(*both.columns[1:])), "sources")
+    needed = (F.col("target") - F.col("long_taken")) / (F.col("source_size") - F.col("long_size"))
+    adjusted = F.least(F.greatest(needed, F.floor(epochs)), F.ceil(epochs))
+    largest = sources.agg(F.max("n_rows")).first()[0] or 0
+    return long_ones.union(_round_tree(_beside_source(rows, sources).where(~is_long), adjusted, largest, fan_in, seed))
 
 
 def _spread_repeats(sized: DataFrame, fan_in: int) -> DataFrame:
