@@ -15,8 +15,8 @@ from viewmart.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name one, and drop texts that are null, have no letter or are in
-    none of those languages. A null ``lang`` is no reason to go, but if no document names one, none is recognised."""
+    """Learn the languages from the documents that name one, and drop texts that are null, have no letter or are not
+    mostly in one of them. A null ``lang`` is no reason to go, but if no document names one, none is recognised."""
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
