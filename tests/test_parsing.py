@@ -71,9 +71,11 @@ def test_the_audit_agrees_on_which_lines_are_unreadable(spark):
         assert status == _read_by_python(line)[4], line
 
 
-def test_a_numeric_contract_becomes_its_shortest_text(spark):
-    parsed = parse_json_lines(_lines(spark, ['{"_source":{"Contract":12}}', '{"_source":{"Contract":-1.50}}']))
-    assert_rows(parsed.select("Contract"), [("12",), ("-1.5",)])
+def test_a_number_in_a_text_field_keeps_its_written_form(spark):
+    numbers = ["12", "-1.50", "1.5", "1e3", "12345678.5", "-0", "0", "1E+999", "9" * 30]
+    lines = [f'{{"_id":"a\\" 1.0","_source":{{"Contract":{n},"AppName": {n} ,"TotalDuration":7}}}}' for n in numbers]
+    parsed = parse_json_lines(_lines(spark, [*lines, '{"_source":{"Contract":"2.50"}}']))
+    assert_rows(parsed["Contract", "AppName", "TotalDuration"], [(n, n, 7) for n in numbers] + [("2.50", None, None)])
 
 
 @pytest.mark.parametrize(

@@ -40,13 +40,24 @@ def parse_envelope(line: Column, payload_type: str = PAYLOAD_TYPE) -> Column:
 def payload_of(envelope: Column, line: Column) -> Column:
     """A parsed line's payload, or null if the line is broken or has no ``_source`` object.
 
-    A member of the wrong type is null on its own; the other members are kept. A number in a text member becomes text,
-    a fraction in its shortest form.
+    A member of the wrong type is null on its own; the other members are kept.
     """
     flawless = envelope["stumbled_on"].isNull() & envelope[_END]
     return F.when(flawless | is_json_object(line), envelope["_source"])
 
 
+def written_text(payload: Column, line: Column, member: str) -> Column:
+    """A text member of a line's payload, in which a number keeps the form it was written in.
+
+    The parser rewrites fractions by way of a double. The rare line whose member looks like such a rewriting is parsed
+    again with all its numbers in quotes.
+    """
+    text = payload[member]
+    quoted = F.regexp_replace(line, r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+.eE0-9]*+)', '$1"$2"')
+    again = F.get_json_object(quoted, f"$._source.{member}")
+    return F.when((text < "A") & text.rlike(r'\A(-?[0-9]+\.|"-?Infinity|0\z)'), again).otherwise(text)
+
+
 def parse_number(text: Column) -> Column:
     """Decimal digits with an optional minus, fraction and exponent as a double; null for anything else."""
     return F.when(text.rlike(r"\A-?[0-9]++(\.[0-9]++)?([eE][-+]?[0-9]++)?\z"), text.cast("double"))

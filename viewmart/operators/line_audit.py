@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.categories import sum_or_zero
 from viewmart.functions.evaluation import computed_once
-from viewmart.functions.json_lines import is_blank, is_json_object, json_type
+from viewmart.functions.json_lines import is_blank, is_json_object, json_type, written_text
 from viewmart.operators.parsing import OK, with_payload
 from viewmart.operators.usage import with_contract
 from viewmart.sources.daily_files import day_of_file_name
@@ -82,7 +82,9 @@ def schema_drift(archived: DataFrame) -> DataFrame:
 
 def widened_usage(lines: DataFrame) -> DataFrame:
     """Each contract's time from integer durations alone, and with fractional and quoted numbers recovered."""
-    payloads = with_payload(lines, "struct<Contract string, TotalDuration variant>").select("payload.*")
+    payloads = with_payload(lines, "struct<Contract string, TotalDuration variant>").select(
+        written_text(F.col("payload"), F.col("line"), "Contract").alias("Contract"), "payload.TotalDuration"
+    )
     duration, kind = F.col("TotalDuration"), F.col("kind")
     text = duration.cast("string")
     recoverable = (kind == "number") | ((kind == "string") & text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"))

@@ -18,6 +18,7 @@ from viewmart.functions.json_lines import (
     parse_envelope,
     parse_number,
     payload_of,
+    written_text,
 )
 from viewmart.rules import DEFAULT_RULES, Rules
 
@@ -32,20 +33,26 @@ def with_payload(lines: DataFrame, payload_type: str = PAYLOAD_TYPE) -> DataFram
     return parsed.withColumn("payload", computed_once(payload_of(F.col("envelope"), F.col("line")))).drop("envelope")
 
 
+def judge_json_lines(lines: DataFrame, payload_type: str = PAYLOAD_TYPE) -> DataFrame:
+    """The lines that are not blank, with ``payload`` and ``status``: ``ok``, ``broken`` (not one JSON object) or
+    ``no_source``."""
+    line = F.col("line")
+    status = F.when(F.col("payload").isNotNull(), OK).when(is_json_object(line), "no_source").otherwise("broken")
+    return with_payload(lines.where(~is_blank(line)), payload_type).withColumn("status", status)
+
+
 def parse_json_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One log row per line that is not blank, with ``status`` and ``rejected_line``.
 
-    ``status`` is ``ok``, ``broken`` (not one JSON object) or ``no_source``. Rows that are not ``ok`` have null
-    payload fields and keep their text.
+    Rows that are not ``ok`` have null payload fields and keep their text.
     """
     line, readable, duration = F.col("line"), F.col("payload").isNotNull(), F.col("payload.TotalDuration")
     payload_type = TEXT_PAYLOAD_TYPE if rules.widen_durations else PAYLOAD_TYPE
-    return with_payload(lines.where(~is_blank(line)), payload_type).select(
-        "payload.Contract",
-        "payload.AppName",
+    return judge_json_lines(lines, payload_type).select(
+        *[written_text(F.col("payload"), line, member).alias(member) for member in ("Contract", "AppName")],
         (parse_number(duration) if rules.widen_durations else duration).alias("TotalDuration"),
         "Date",
-        F.when(readable, OK).when(is_json_object(line), "no_source").otherwise("broken").alias("status"),
+        "status",
         F.when(~readable, line).alias("rejected_line"),
     )
 

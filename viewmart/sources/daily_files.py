@@ -37,10 +37,11 @@ def day_of_file_name(name: Column, extension: str) -> Column:
 
 
 def _with_file_day(scan: DataFrame, extension: str) -> DataFrame:
-    """Add ``Date`` to a scan of daily files. Their names were checked when they were listed, not again for each row."""
-    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    is_part = folder_and_file.substr(9, len(extension) + 2) == f".{extension}/"
-    named = scan.withColumn("day_name", F.when(is_part, folder_and_file).otherwise(F.col("_metadata.file_name")))
+    """Add ``Date`` to a scan of daily files: from a file's own name if that is a day's, else from its folder's."""
+    name, folder_and_file = F.col("_metadata.file_name"), F.substring_index("_metadata.file_path", "/", -2)
+    may_be_part = folder_and_file.substr(9, len(extension) + 2) == f".{extension}/"
+    is_daily = (F.octet_length(name) == len(extension) + 9) & name.rlike(rf"[0-9]{{8}}\.{extension}")
+    named = scan.withColumn("day_name", F.when(may_be_part & ~is_daily, folder_and_file).otherwise(name))
     return named.withColumn("Date", computed_once(leading_day(F.col("day_name")))).drop("day_name")
 
 
