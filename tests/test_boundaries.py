@@ -1,13 +1,14 @@
 """Cases that lie right on an operator's limits, with results worked out by hand."""
 
-from datetime import date
+import random
+from datetime import date, datetime
 
 import pytest
 
 from tests.builders import april, frame, moment, table
 from tests.comparison import assert_rows
 from tests.golden import HIGH, LOW, NORMAL
-from viewmart.operators import activity, exports, monitoring, plays, profiles, ranking, segments, skew, subscribers
+from viewmart.operators import activity, exports, monitoring, plays, profiles, ranking, segments, subscribers
 from viewmart.operators.usage import categorize_as_of
 
 
@@ -30,11 +31,10 @@ def test_a_session_outlasts_a_gap_of_half_an_hour_after_its_latest_end(spark):
     )
 
 
-@pytest.mark.parametrize("least_hot_rows", [1, 100])
-def test_touching_plays_and_plays_of_one_device_are_not_concurrent(spark, monkeypatch, least_hot_rows):
-    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", least_hot_rows)
+@pytest.mark.parametrize("block_seconds", [7, 3_600, 10**6])
+def test_touching_plays_and_plays_of_one_device_are_not_concurrent(spark, block_seconds):
     log = _plays(spark, [(1, 0, 10), (1, 5, 10), (2, 15, 86_400), (3, 86_414, 9), (1, 86_415, 9)])
-    assert_rows(plays.device_peaks(log), [("A", 2, moment(2, 14), 3)])
+    assert_rows(plays.device_peaks(log, block_seconds), [("A", 2, moment(2, 14), 3)])
 
 
 def test_a_play_loads_only_the_hours_it_overlaps(spark):
@@ -96,9 +96,45 @@ def test_running_contracts_leave_the_survival_count_without_lowering_it(spark):
     assert_rows(survival, [("basic", 0, 1, 4, 0.75), ("basic", 1, 0, 3, 0.75), ("basic", 2, 1, 2, 0.375)])
 
 
-def test_a_trend_takes_whole_months_and_prefers_the_log(spark):
+def test_survival_equals_a_day_by_day_loop_at_every_step(spark):
+    chance = random.Random(0)
+    ages = [(chance.choice([chance.randrange(70), 200]), chance.random() < 0.5) for _ in range(80)] + [(0, True)]
+    register = [("", None, None, april(-age), april(0) if ends else None, None) for age, ends in ages]
+    share, expected = 1.0, []
+    for day in range(210):
+        share *= 1 - ages.count((day, True)) / max(1, sum(age >= day for age, _ in ages))
+        expected += [(day // 30, share)] * (day % 30 == 29)
+    assert_rows(subscribers.survival_by_plan(table(spark, "subscribers", register))["step", "survival"], expected)
+
+
+def test_a_trend_prefers_the_log_and_reports_periods_that_are_no_month(spark):
     january, part_of_february = (date(2022, 1, 1), date(2022, 1, 31)), (date(2022, 2, 1), date(2022, 2, 9))
-    periods = [(*january, 40), (*part_of_february, 99), (april(1), april(30), 99)]
-    warehouse = table(spark, "summary_exports", [(1, *period[:2], "A", period[2], 0, 0, 0, 0) for period in periods])
+    rows = [(*january, "A", 40), (*part_of_february, "A", 9), (april(1), april(30), "A", 9)]
+    rows.append((*part_of_february, "B", 9))
+    warehouse = table(spark, "summary_exports", [(1, *row, 0, 0, 0, 0) for row in rows])
     trends = exports.usage_trends(warehouse, _watched(spark, [("A", 0, 20), ("A", 1, 10)]))
-    assert_rows(trends, [("A", 3, date(2022, 1, 1), april(1), 70, -10.0)])
+    assert_rows(trends, [("A", 3, date(2022, 1, 1), april(1), 70, -10.0, 1), ("B", 0, None, None, 0, None, 1)])
+
+
+def test_every_contract_has_a_trend_and_one_that_stopped_declines(spark):
+    march, may = date(2022, 3, 1), date(2022, 5, 1)
+    log = _watched(spark, [("stopped", 0, 10), ("stopped", 1, 10), ("two", 1, 1), ("two", 31, 4), ("new", 31, 7)])
+    assert_rows(
+        exports.usage_trends(table(spark, "summary_exports", []), log).drop("other_periods"),
+        [("stopped", 3, march, april(1), 20, -5.0), ("two", 2, april(1), may, 5, 3.0), ("new", 1, may, may, 7, None)],
+    )
+
+
+def test_a_long_lag_shows_and_a_redelivery_does_not(spark):
+    deliveries = [(1, 1, moment(1)), (1, 30, moment(1)), (2, 1, moment(-89)), (3, 1, None), (4, 1, moment(2))]
+    deliveries.append((5, 1, datetime(2000, 1, 1)))
+    log = table(spark, "viewing_log", [(n, "A", "VOD", n, april(day), 1, began) for n, day, began in deliveries])
+    untimed = [("unknown", None, 1, 3, None), ("future", None, 1, 4, None), ("reset", None, 1, 5, None)]
+    assert_rows(monitoring.delivery_lags(log), [("timed", 0, 1, 1, 0.5), ("timed", 90, 1, 2, 1.0), *untimed])
+
+
+def test_all_starts_of_one_second_count_but_redeliveries_do_not(spark):
+    starts = [(1, "SPORT", 1, 0), (2, "FIMS", 1, 0.5), (2, "FIMS", 2, 0.5), (3, "SPORT", 1, 0.7), (4, "FIMS", 1, 9)]
+    log = table(spark, "viewing_log", [(n, "A", app, 1, april(day), 1, moment(1, at)) for n, app, day, at in starts])
+    sport, films = "Thể thao", "Phim ảnh"
+    assert_rows(plays.category_switches(log), [(sport, sport, 1, 0.5), (sport, films, 1, 0.5), (films, films, 1, 1.0)])

@@ -144,7 +144,7 @@ def _assert_near_neighbours(found, mix):
     assert len({(row.Contract, row.neighbour) for row in rows if row.Contract != row.neighbour}) == len(rows)
     for contract, place, neighbour, distance in rows:
         assert distance == pytest.approx(distances[index[contract], index[neighbour]], abs=1e-9)
-        assert distance <= best[index[contract], place] + 0.02
+        assert distance == pytest.approx(best[index[contract], place], abs=1e-9)
     assert all(a.distance <= b.distance for a, b in zip(rows, rows[1:]) if a.Contract == b.Contract)
 
 
@@ -160,4 +160,6 @@ def test_look_alikes_among_loners_crowds_and_equal_points(spark, count):
     points = np.vstack([np.eye(5), equal, crowd, rng.dirichlet([0.3] * 5, 495)])[:count]
     mix = [(f"K{number}", *point) for number, point in enumerate(points.tolist())]
     schema = ", ".join(["Contract string", *[f"{measure} double" for measure in DEFAULT_RULES.measures]])
-    _assert_near_neighbours(look_alikes(frame(spark, mix, schema)), mix)
+    found = look_alikes(frame(spark, mix, schema))
+    _assert_near_neighbours(found, mix)
+    assert found.groupBy("neighbour").count().where("count > 20").isEmpty()

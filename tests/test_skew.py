@@ -8,6 +8,7 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.test_reports import STATEMENTS
 from viewmart.operators import skew
 from viewmart.operators.corrections import first_deliveries
+from viewmart.operators.plays import running_devices
 from viewmart.operators.usage import categorize_as_of
 from viewmart.queries import plays, profiles, segments, subscribers
 from viewmart.sources.tables import read_table, viewing_log
@@ -37,7 +38,6 @@ def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, monkeypatch, config
 @pytest.mark.parametrize(
     "report",
     [
-        plays.concurrent_devices,
         profiles.requested_window_profiles,
         segments.engagement_ranking,
         subscribers.contract_lineage_usage,
@@ -49,6 +49,30 @@ def test_reports_are_the_same_on_their_hot_routes(spark, awkward_data, many_hot_
     assert_matches_sql(report(spark, awkward_data), STATEMENTS[report], awkward_data)
 
 
+def test_a_wider_shuffle_lowers_the_share_that_makes_a_key_hot(spark, monkeypatch, configure):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 1)
+    rows = spark.range(200_000).select(F.greatest("id", F.lit(14)).alias("key"))
+    for width, hot_keys in (("8", set()), ("10000", {14})):
+        configure("spark.sql.shuffle.partitions", width)
+        assert skew.take_census(rows, "key").hot_keys.keys() == hot_keys
+
+
+def test_a_contract_with_a_third_of_the_plays_fills_no_task(spark, configure, small_data):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "20")
+    log = spark.range(60_000).selectExpr(
+        "id AS record_id",
+        "if(id % 3 = 0, 'guest', string(id % 5000)) AS Contract",
+        "600L AS TotalDuration",
+        "DATE '2022-04-01' AS Date",
+        "id % 7 AS device_id",
+        "TIMESTAMP_NTZ '2022-03-01' + id * INTERVAL 30 SECOND AS started_at",
+    )
+    sizes = [row["count"] for row in running_devices(log).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1.5 * sum(sizes) / 20
+    assert plan_of(plays.concurrent_devices(spark, small_data)).count("Exchange") == 4
+
+
 def test_too_many_dated_rules_are_joined_without_a_broadcast(spark, awkward_data, many_hot_keys):
     log, dated_rules = viewing_log(spark, awkward_data), read_table(spark, awkward_data, "app_taxonomy")
     shuffled = categorize_as_of(log, dated_rules, broadcast_limit=5)

@@ -16,9 +16,9 @@ def category_of(app: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return F.coalesce(*matches, F.lit(rules.other_label))
 
 
-def tidied_app(app: Column) -> Column:
-    """An app name without outer spaces and with a to z in upper case, which is how known names are written."""
-    return F.translate(F.trim(app), ascii_lowercase, ascii_uppercase)
+def tidied_code(code: Column) -> Column:
+    """An app name or a contract without outer spaces and with a to z in upper case, as known ones are written."""
+    return F.translate(F.trim(code), ascii_lowercase, ascii_uppercase)
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.attributes import total_duration
-from viewmart.functions.dates import month_start
+from viewmart.functions.categories import sum_or_zero
 from viewmart.operators.profiles import with_taste
-from viewmart.operators.skew import BROADCAST_ROWS, first_row, first_rows
+from viewmart.operators.skew import broadcast_if_few, first_row, first_rows
 from viewmart.operators.usage import contract_totals, fill_zero, with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.scratch import materialize
@@ -24,12 +24,11 @@ EXPORT = [*PERIOD, "export_id"]
 def _latest_runs(exports: DataFrame, count: int) -> DataFrame:
     """The last ``count`` runs of each period, newest in ``place`` 1, and how many such ``runs`` it has.
 
-    One export can hold a large share of all rows, so the runs are broadcast once counted to be few. Beyond that
-    they are joined by a shuffle, whose oversized partitions adaptive execution splits.
+    One export can hold a large share of all rows, so the runs are broadcast once counted to be few.
     """
     runs = first_rows(exports.select(EXPORT).distinct(), PERIOD, [F.desc("export_id")], count)
     stored = materialize(runs.withColumn("runs", F.count("*").over(Window.partitionBy(PERIOD))), "runs")
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return broadcast_if_few(stored)
 
 
 def current_rows(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -89,36 +88,42 @@ def tier_runs(warehouse: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def usage_trends(
-    warehouse: DataFrame, log: DataFrame, least_months: int = 3, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Each contract's least-squares change in viewing time per month, across the warehouse's months and the log's.
+def usage_trends(warehouse: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every contract's least-squares change in viewing time per month, across the warehouse's months and the log's.
 
-    Only periods that are whole calendar months are used, and where both sources have a contract's month the log wins.
-    Months in which a contract has no row are gaps, not zeros.
+    A contract's ``months`` are all that either source covers from its ``first_month`` on. One without its viewing
+    counts as 0, so a contract that stopped after its ``last_month`` shows a decline. A single month has no slope. Where
+    both sources have a contract's month the log wins. Periods that are no calendar month count in ``other_periods``.
     """
     is_month = (F.dayofmonth("period_start") == 1) & (F.col("period_end") == F.last_day("period_start"))
-    stored = warehouse.where(is_month).select(
-        month_start("period_start"), "Contract", total_duration(rules).alias("stored_total")
-    )
-    month, total = F.col("month_start"), F.coalesce("total_duration", "stored_total")
-    return (
+    stored_month = F.when(is_month, F.col("period_start")).alias("month_start")
+    stored = warehouse.select(stored_month, "Contract", total_duration(rules).alias("stored"))
+    series = (
         contract_totals(log, monthly=True, rules=rules)
-        .join(stored, ["month_start", "Contract"], "full")
-        .groupBy("Contract")
-        .agg(
-            F.count("*").alias("months"),
-            F.min(month).alias("first_month"),
-            F.max(month).alias("last_month"),
-            F.sum(total).alias("total_duration"),
-            _slope(F.year(month) * 12 + F.month(month), total).alias("change_per_month"),
-        )
-        .where(F.col("months") >= least_months)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("Contract", "month_start")
+        .agg(F.coalesce(F.max("total_duration"), F.max("stored")).alias("total"), F.count("*").alias("periods"))
+    )
+    series, month = materialize(series, "months"), F.col("month_start")
+    x, y = F.year(month) * 12 + F.month(month), F.when(month.isNotNull(), F.col("total"))
+    covered = F.lit(series.agg(F.collect_set(x)).first()[0]).cast("array<int>")
+    own_months = F.filter(covered, lambda number: number >= F.col("first_x"))
+    contracts = series.groupBy("Contract").agg(
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
+        F.min(x).alias("first_x"),
+        sum_or_zero(y).alias("total_duration"),
+        F.sum(x * y.cast("decimal(19)")).alias("sum_xy"),
+        sum_or_zero(F.when(month.isNull(), F.col("periods"))).alias("other_periods"),
     )
+    slope = _slope(own_months, F.col("total_duration"), F.col("sum_xy")).alias("change_per_month")
+    months = F.size(own_months).cast("bigint").alias("months")
+    return contracts.select("Contract", months, "first_month", "last_month", "total_duration", slope, "other_periods")
 
 
-def _slope(x: Column, y: Column) -> Column:
-    """Aggregate: the least-squares slope of whole numbers. Unlike ``regr_slope`` it is the same in any row order."""
-    count, x, y = F.count("*"), x.cast("decimal(6)"), y.cast("decimal(19)")
-    rise, run = count * F.sum(x * y) - F.sum(x) * F.sum(y), count * F.sum(x * x) - F.sum(x) * F.sum(x)
+def _slope(xs: Column, sum_y: Column, sum_xy: Column) -> Column:
+    """The least-squares slope of whole numbers. Unlike ``regr_slope`` it is the same in any row order."""
+    zero = F.lit(0).cast("bigint")
+    sum_x, sum_xx = F.aggregate(xs, zero, lambda s, x: s + x), F.aggregate(xs, zero, lambda s, x: s + (x + zero) * x)
+    rise, run = F.size(xs) * sum_xy - sum_x * sum_y.cast("decimal(19)"), F.size(xs) * sum_xx - sum_x * sum_x
     return F.try_divide(rise.cast("double"), run.cast("double"))

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmart.functions.categories import measure_sums, sum_or_zero, tidied_app
+from viewmart.functions.categories import measure_sums, sum_or_zero, tidied_code
+from viewmart.operators.corrections import first_deliveries
 from viewmart.operators.profiles import monthly_profiles, with_taste
 from viewmart.operators.usage import with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
 
-LONGEST_LAG_DAYS = 60
+# A device that has lost the time starts again from 1970 or 2000.
+CLOCK_RESET_BEFORE = date(2001, 1, 1)
 WATCHED_ATTRIBUTES = ["Type_Contract", "Most_Watch", "Group"]
 
 
-def delivery_lags(log: DataFrame, longest: int = LONGEST_LAG_DAYS) -> DataFrame:
-    """Records and time by the days from the start of play to the file, with the share ``delivered`` by then.
+def delivery_lags(log: DataFrame, reset_before: date = CLOCK_RESET_BEFORE) -> DataFrame:
+    """Records and time by the days from the start of play to the first file, with the share ``delivered`` by then.
 
-    This shows how long a report or a watermark has to wait. Records whose start is unknown, in the future or more
-    than ``longest`` days back say nothing about delivery: they form one row with null ``lag_days`` and no share.
+    This shows how long a report or a watermark has to wait, however long that is. Records whose ``clock`` is not
+    ``timed`` but ``unknown``, in the ``future`` or ``reset`` say nothing about delivery: each kind is one row without
+    ``lag_days`` or a share.
     """
-    lag, lag_days = F.datediff("Date", F.col("started_at").cast("date")), F.col("lag_days")
-    lags = log.groupBy(F.when(lag.between(0, longest), lag).alias("lag_days")).agg(
-        F.count("*").alias("records"), sum_or_zero("TotalDuration").alias("total_duration")
+    began, lag_days = F.col("began"), F.col("lag_days")
+    clock = (
+        F.when(began.isNull(), "unknown")
+        .when(began > F.col("Date"), "future")
+        .when(began < reset_before, "reset")
+        .otherwise("timed")
+    )
+    lags = (
+        first_deliveries(log.select("record_id", "Date", "TotalDuration", F.to_date("started_at").alias("began")))
+        .groupBy(clock.alias("clock"), F.when(clock == "timed", F.datediff("Date", began)).alias("lag_days"))
+        .agg(F.count("*").alias("records"), sum_or_zero("TotalDuration").alias("total_duration"))
     )
-    # The unpartitioned windows see one row per possible lag.
+    # The unpartitioned windows see one row per day of lag.
     timed = F.sum(F.when(lag_days.isNotNull(), F.col("records")))
     return lags.withColumn("delivered", timed.over(Window.orderBy(lag_days)) / timed.over(Window.partitionBy()))
 
@@ -35,7 +48,7 @@ def app_repair_effect(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     Both sets of measures come from one aggregation, so the comparison needs no join.
     """
     apps = {"now": F.col("AppName"), "repaired": F.col("repaired_app")}
-    repaired_app = F.when(apps["now"].isin(rules.apps), apps["now"]).otherwise(tidied_app(apps["now"]))
+    repaired_app = F.when(apps["now"].isin(rules.apps), apps["now"]).otherwise(tidied_code(apps["now"]))
     contracts = (
         with_contract(log)
         .withColumn("repaired_app", repaired_app)

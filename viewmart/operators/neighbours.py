@@ -1,9 +1,8 @@
-"""Look-alike contracts: near neighbours by the mix of categories, found on a grid with a guaranteed error."""
+"""Look-alike contracts: exact nearest neighbours by the mix of categories, found on nested grids."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -15,7 +14,8 @@ from viewmart.operators.usage import summarize, with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.scratch import materialize
 
-_RADIUS_SAMPLE = 32
+# The expected least size of a pile, in multiples of the neighbours wanted: too large to run short by chance.
+_PILE_SIZE = 50
 
 
 def viewing_mix(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -26,113 +26,99 @@ def viewing_mix(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return summary.select("Contract", *[(time / total).alias(name) for time, name in zip(watched, rules.measures)])
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """Nested grids over coordinates from 0 to 2. Cells of level 0 have the given side, and each level doubles it."""
-
-    axes: list[str]
-    side: float
-
-    def __post_init__(self) -> None:
-        if self.top * len(self.axes) > 58:
-            raise ValueError("too many categories for a grid this fine; raise the tolerance")
-
-    @property
-    def top(self) -> int:
-        """The level at which one cell holds everything."""
-        return math.floor(math.log2(2 / self.side)) + 1
-
-    def side_at(self, level: Column) -> Column:
-        return F.pow(2, level) * self.side
-
-    def cell_id(self, level: Column, indices: list[Column]) -> Column:
-        """One number for a level and an index per axis. Ids of finer levels are smaller."""
-        return reduce(lambda packed, index: F.shiftleft(packed, self.top) + index, indices, level.cast("bigint"))
-
-    def cell(self, level: Column) -> Column:
-        """The id of the cell that holds a row's point at a level."""
-        return self.cell_id(level, [F.floor(F.col(axis) / self.side_at(level)) for axis in self.axes])
-
-    def at_every_level(self, points: DataFrame) -> DataFrame:
-        """Each point once per ``level``, with its ``cell`` there."""
-        levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(self.top))))
-        return levels.withColumn("cell", self.cell(F.col("level")))
-
-    def cells_within_radius(self, points: DataFrame) -> DataFrame:
-        """A row per ``cell`` that the ball around a point touches, at the level whose side just covers ``radius``."""
-        radius, side = F.col("radius"), F.col("side")
-        level = F.least(F.ceil(F.log2(F.greatest(radius / self.side, F.lit(1)))), F.lit(self.top))
-        cells = points.withColumns({"level": level, "side": self.side_at(level), "gap": F.lit(0.0)})
-        for axis in self.axes:
-            x, index = F.col(axis), F.col(f"{axis}_index")
-            reach = [F.floor(edge / side) for edge in (F.greatest(x - radius, F.lit(0)), F.least(x + radius, F.lit(2)))]
-            gap = F.hypot("gap", F.greatest(index * side - x, x - (index + 1) * side, F.lit(0)))
-            cells = cells.withColumn(f"{axis}_index", F.explode(F.sequence(*reach))).withColumn("gap", gap)
-        cell = self.cell_id(F.col("level"), [F.col(f"{axis}_index") for axis in self.axes])
-        return cells.where(F.col("gap") <= radius).select("Contract", *self.axes, radius, cell.alias("cell"))
-
-    def as_candidates(self, points: DataFrame) -> DataFrame:
-        """Points under the names that the other side of a pair has."""
-        others = [F.col(axis).alias(f"{axis}_other") for axis in self.axes]
-        return points.select("cell", F.col("Contract").alias("neighbour"), *others)
-
-    def measured(self, pairs: DataFrame) -> DataFrame:
-        """Pairs of a point and a candidate other than itself, with their ``distance``."""
-        steps = [F.col(axis) - F.col(f"{axis}_other") for axis in self.axes]
-        distance = F.sqrt(reduce(add, [step * step for step in steps]))
-        return pairs.where(F.col("Contract") != F.col("neighbour")).withColumn("distance", distance)
-
-
-def _flatten(mix: DataFrame, measures: list[str]) -> DataFrame:
-    """Shares add up to one, so they lie in a plane. Helmert's basis of it drops an axis and keeps all distances."""
+def _coordinates(measures: list[str]) -> Column:
+    """Shares add up to one, so they lie in a plane. Helmert's basis of it drops an axis and keeps all distances. The
+    coordinates are shifted to lie between 0 and 2."""
     shares = [F.col(measure) for measure in measures]
     axes = [(reduce(add, shares[:n]) - shares[n] * n) / math.sqrt(n * (n + 1)) + 1 for n in range(1, len(shares))]
-    return mix.select("Contract", *[axis.alias(f"x{number}") for number, axis in enumerate(axes)])
+    return F.array(*axes)
 
 
-def look_alikes(mix: DataFrame, count: int = 5, tolerance: float = 0.02, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``Contract, place, neighbour, distance`` for ``count`` neighbours of every contract in ``mix``.
+def _distance(a: Column, b: Column, axes: int) -> Column:
+    return F.sqrt(reduce(add, [(a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in range(axes)]))
 
-    Distances are exact, and the one at each place exceeds that of the true neighbour there by at most ``tolerance``.
 
-    The finest cells are ``tolerance`` across, so any ``count + 1`` points of a cell can stand for all of it. A point in
-    a full cell takes its neighbours from those, at a constant cost. The other points, whose number is bounded by the
-    grid and not by the data, get an exact search among the representatives of all cells.
+def _with_radius(points: DataFrame, axes: int, count: int) -> DataFrame:
+    """Add a ``radius`` that is sure to hold a point's ``count`` nearest, and the ``side`` of the cells that cover it.
+
+    Any ``count`` other points give such a radius, and those beside a point on a Z-order curve give a small one.
     """
-    flat = _flatten(mix, rules.measures)
-    axes = flat.columns[1:]
-    grid = _Grid(axes, 0.999 * tolerance / math.sqrt(len(axes)))
-    points = materialize(flat.withColumn("cell", grid.cell(F.lit(0))), "points")
-    is_full = F.count("*").over(Window.partitionBy("cell")) > count
-    representatives = materialize(
-        first_rows(points, ["cell"], ["Contract"], count + 1).withColumn("full", is_full).drop("place"), "cells"
+    x = F.col("x")
+
+    def interleave(code: Column, depth: Column) -> Column:
+        bits = [F.floor(x[axis] * F.pow(2, depth)) % 2 for axis in range(axes)]
+        return reduce(lambda so_far, bit: 2 * so_far + bit, bits, code)
+
+    z_order = F.aggregate(F.sequence(F.lit(0), F.lit(62 // axes - 1)), F.lit(0).cast("bigint"), interleave)
+    along = points.withColumn("z", z_order).repartitionByRange("z", "x").withColumn("stretch", F.spark_partition_id())
+    beside = F.collect_list(x).over(Window.partitionBy("stretch").orderBy("z", "x").rowsBetween(-4 * count, 4 * count))
+    distances = F.sort_array(F.transform("beside", lambda other: _distance(x, other, axes)))
+    radius = F.coalesce(F.get(distances, count), F.lit(2)) + 1e-12
+    radii = along.withColumn("beside", beside).withColumn("radius", radius)
+    return radii.select(*points.columns, "radius", F.pow(2, F.ceil(F.log2("radius"))).alias("side"))
+
+
+def _nearest_points(points: DataFrame, axes: int, count: int) -> DataFrame:
+    """``point, other, other_piles, distance``: the ``count`` nearest to each point with too few contracts."""
+    x, side, radius = F.col("x"), F.col("side"), F.col("radius")
+    searches = points.where(F.col("contracts") <= count).withColumn("gap", F.lit(0.0))
+    sides = F.lit(searches.agg(F.collect_set(side)).first()[0]).cast("array<double>")
+    for axis in range(axes):
+        index = F.col(f"index{axis}")
+        reach = F.sequence(F.floor((x[axis] - radius) / side), F.floor((x[axis] + radius) / side))
+        gap = F.hypot("gap", F.greatest(index * side - x[axis], x[axis] - (index + 1) * side, F.lit(0)))
+        searches = searches.withColumn(f"index{axis}", F.explode(reach)).withColumn("gap", gap)
+    touched = F.xxhash64(side, *[f"index{axis}" for axis in range(axes)]).alias("cell")
+    holding = F.xxhash64(side, *[F.floor(x[axis] / side) for axis in range(axes)])
+    candidates = points.withColumn("side", F.explode(sides)).select(holding, "point", "x", "piles")
+    pairs = (
+        searches.where(F.col("gap") <= radius)
+        .select("point", "x", "radius", touched)
+        .join(candidates.toDF("cell", "other", "other_x", "other_piles").hint("shuffle_hash"), "cell")
+        .withColumn("distance", _distance(x, F.col("other_x"), axes))
+        .where("point <> other AND distance <= radius")
+        .select("point", "other", "other_piles", "distance")
     )
+    return first_rows(pairs, ["point"], ["distance", "other"], count).drop("place")
 
-    crowded = salted_join(points, grid.as_candidates(representatives.where("full")), "cell", "Contract")
-    pyramid = grid.at_every_level(representatives)
-    searches = grid.cells_within_radius(_with_search_radius(pyramid, grid, count))
-    found = grid.measured(salted_join(grid.as_candidates(pyramid), searches, "cell", "neighbour"))
 
-    columns = ["Contract", "neighbour", "distance"]
-    pairs = grid.measured(crowded).select(columns).union(found.where("distance <= radius").select(columns))
-    nearest = first_rows(pairs, ["Contract"], ["distance", "neighbour"], count)
-    return nearest.select("Contract", "place", "neighbour", "distance")
+def _next_members(after: Column, count: Column) -> Column:
+    """The ``count`` members of a pile that follow a position, going round at the end."""
+    wanted = F.array_repeat(F.lit(0), count)
+    return F.transform(wanted, lambda _, step: F.col("members")[(after + 1 + step) % F.size("members")])
 
 
-def _with_search_radius(pyramid: DataFrame, grid: _Grid, count: int) -> DataFrame:
-    """For each point outside the full cells, a ``radius`` that is sure to hold its ``count`` nearest neighbours.
+def look_alikes(mix: DataFrame, count: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``Contract, place, neighbour, distance`` for the ``count`` truly nearest neighbours of every contract in ``mix``.
 
-    Any ``count`` other points give such a radius. They are taken from the smallest cell around the point that has
-    enough, or else from the top cell. Using only some of that cell's points can widen the search but loses nothing.
+    Contracts with the same mix collapse into one point. Each point searches a grid whose cells are about as wide as its
+    own radius, so cells are fine where points are crowded. Ties are dealt out: a point's contracts lie in small piles
+    and take the next ones of their pile, so that none stands in for all the others.
     """
-    sample = first_rows(pyramid, ["cell"], ["Contract"], max(_RADIUS_SAMPLE, count + 1))
-    usable = sample.where((F.col("place") == count + 1) | ((F.col("place") == 1) & (F.col("level") == grid.top)))
-    smallest_cell = (
-        pyramid.where(~F.col("full"))
-        .join(usable, "cell", "left_semi")
-        .groupBy("Contract", *grid.axes)
-        .agg(F.min("cell").alias("cell"))
+    axes = len(rules.measures) - 1
+    located = mix.select("Contract", _coordinates(rules.measures).alias("x")).withColumn("point", F.xxhash64("x"))
+    located = materialize(located, "contracts")
+    points = located.groupBy("point", "x").agg(F.count("*").alias("contracts"))
+    points = points.withColumn("piles", F.greatest(F.floor(F.col("contracts") / (_PILE_SIZE * count)), F.lit(1)))
+    points = materialize(_with_radius(points, axes, count), "points")
+    piles = (
+        salted_join(located, points.select("point", "piles"), "point", "Contract")
+        .groupBy("point", F.pmod(F.xxhash64("Contract"), "piles").alias("pile"))
+        .agg(F.sort_array(F.collect_list("Contract")).alias("members"))
+    )
+    piles, size = materialize(piles, "piles"), F.size("members")
+
+    equals = piles.select("members", F.posexplode("members").alias("position", "Contract")).select(
+        "Contract", F.explode(_next_members(F.col("position"), F.least(size - 1, F.lit(count)))), F.lit(0.0)
+    )
+    dealt = _next_members(F.pmod(F.hash("point"), size), F.least(size, F.lit(count)))
+    others = (
+        _nearest_points(points, axes, count)
+        .withColumn("pile", F.pmod("point", "other_piles"))
+        .join(piles.withColumnRenamed("point", "other"), ["other", "pile"])
+        .select("point", F.explode(dealt).alias("neighbour"), "distance")
+        .join(piles.where(size <= count), "point")
+        .select(F.explode("members").alias("Contract"), "neighbour", "distance")
     )
-    in_that_cell = grid.measured(smallest_cell.join(grid.as_candidates(sample), "cell"))
-    nearby = first_rows(in_that_cell, ["Contract"], ["distance"], count)
-    return nearby.groupBy("Contract", *grid.axes).agg((F.max("distance") + 1e-12).alias("radius"))
+    nearest = first_rows(others.union(equals), ["Contract"], ["distance", "neighbour"], count)
+    return nearest.select("Contract", "place", "neighbour", "distance")

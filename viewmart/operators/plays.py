@@ -1,7 +1,7 @@
 """Records as intervals of time: sessions, simultaneous devices and the load on the service.
 
 These operators need the archive's ``record_id``, ``device_id`` and ``started_at``. The rows of a busy contract or
-device are aggregated to a time grid before any window sees them, so the clock bounds the length of that window.
+device are aggregated to a time grid or cut into blocks of time before any window sees them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from viewmart.functions.categories import sums_of
 from viewmart.functions.clock import DAY, HOUR, from_seconds, to_seconds
 from viewmart.operators.corrections import first_deliveries
-from viewmart.operators.skew import take_census
 from viewmart.operators.usage import categorize, with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
 
@@ -121,31 +120,21 @@ def _peak() -> Column:
     return F.min(F.struct((-F.col("running")).alias("negated"), "at")).alias("peak")
 
 
-def _ordinary_peaks(plays: DataFrame) -> DataFrame:
-    """Sweep contracts whose plays fit one task. One shuffle by contract serves every step."""
-    edges = _trimmed(plays.repartition("Contract"), ["device_id", "Contract"]).select("*", _edges())
-    starts = edges.withColumn("running", _running(["Contract"])).where(F.col("change") > 0)
-    first_of_its_device = F.col("covered_until").isNull()
-    return starts.groupBy("Contract").agg(_peak(), F.count_if(first_of_its_device).alias("devices"))
-
-
-def _hot_peaks(plays: DataFrame) -> DataFrame:
-    """Sweep contracts of any size. Both windows see one row per second of one day at most."""
-    longest = plays.groupBy("Contract", "device_id", "start").agg(F.max("end").alias("end"))
-    pieces = _trimmed(_cut(longest, DAY), ["device_id", "Contract", "block"])
-    peaks = _sweep(pieces, ["block", "Contract"]).groupBy("Contract").agg(_peak())
-    return peaks.join(pieces.groupBy("Contract").agg(F.count_distinct("device_id").alias("devices")), "Contract")
+def running_devices(log: DataFrame, block_seconds: int = HOUR) -> DataFrame:
+    """``Contract, block, device_id, at, running``: how many of a contract's devices play as each one starts.
 
+    Once each device's plays are trimmed so that they do not overlap, counting the running plays counts devices. Plays
+    are cut into blocks of time, so one shuffle serves both steps and a busy contract spreads over all its blocks.
+    """
+    pieces = _cut(plays_of(log).dropna(), block_seconds).repartition("block", "Contract")
+    edges = _trimmed(pieces, ["block", "Contract", "device_id"]).select("Contract", "block", "device_id", _edges())
+    return edges.withColumn("running", _running(["block", "Contract"])).where(F.col("change") > 0).drop("change")
 
-def device_peaks(log: DataFrame) -> DataFrame:
-    """Per contract: the most distinct devices playing at once, when that first happened, and all its ``devices``.
 
-    Once each device's plays are trimmed so that they do not overlap, counting the running plays counts devices. The
-    few hot contracts, such as a guest account, take a route with more shuffles that spreads them over all tasks.
-    """
-    plays = plays_of(log).dropna()
-    is_hot = take_census(log, "Contract").parts_of(F.col("Contract")) > 1
-    peaks = _ordinary_peaks(plays.where(~is_hot)).unionByName(_hot_peaks(plays.where(is_hot)))
+def device_peaks(log: DataFrame, block_seconds: int = HOUR) -> DataFrame:
+    """Per contract: the most distinct devices playing at once, when that first happened, and all its ``devices``."""
+    devices = running_devices(log, block_seconds).groupBy("Contract", "device_id").agg(_peak())
+    peaks = devices.groupBy("Contract").agg(F.min("peak").alias("peak"), F.count("*").alias("devices"))
     peak_devices, peak_at = -F.col("peak.negated"), from_seconds(F.col("peak.at"))
     return peaks.select("Contract", peak_devices.alias("peak_devices"), peak_at.alias("peak_at"), "devices")
 
@@ -153,23 +142,27 @@ def device_peaks(log: DataFrame) -> DataFrame:
 def category_switches(log: DataFrame, gap: int = SESSION_GAP, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often a device that started one category starts each category next, within ``gap`` seconds.
 
-    Starts of a device in the same second are one start, under the first label by code points, so redelivered records
-    add nothing. Devices are ordered day by day; the first ``gap`` of a day is lent to the day before to look ahead.
+    Each record is one start, however often it was delivered. Within a second, the starts of a category follow each
+    other, and the categories follow their lowest ``record_id``. Devices are ordered day by day; the first ``gap`` of a
+    day is lent to the day before to look ahead.
     """
     at, day = F.col("at"), F.col("day")
-    labels = sorted(rules.all_labels)
-    in_order = Window.partitionBy("device_id", day).orderBy(at)
+    category = F.array_position(F.lit(rules.all_labels), F.col("Category")).cast("int").alias("from")
+    second = to_seconds(F.col("started_at")).alias("at")
+    in_order = Window.partitionBy("device_id", day).orderBy(at, "first_record")
     steps = (
-        categorize(log.dropna(subset=["device_id", "started_at"]), rules)
-        .groupBy("device_id", to_seconds(F.col("started_at")).alias("at"))
-        .agg(F.min(F.array_position(F.lit(labels), F.col("Category"))).cast("int").alias("from"))
+        first_deliveries(categorize(log, rules).select("record_id", "Date", "device_id", second, category))
+        .dropna()
+        .groupBy("device_id", "at", "from")
+        .agg(F.min("record_id").alias("first_record"), (F.count("*") - 1).alias("repeats"))
         .withColumn("day", F.explode(F.sequence(F.floor((at - gap) / DAY), F.floor(at / DAY))))
-        .withColumn("to", F.when(F.lead(at).over(in_order) - at <= gap, F.lead("from").over(in_order)))
-        .where(F.col("to").isNotNull() & (day == F.floor(at / DAY)))
+        .withColumn("next", F.when(F.lead(at).over(in_order) - at <= gap, F.lead("from").over(in_order)))
+        .where(day == F.floor(at / DAY))
+        .select("from", F.stack(F.lit(2), "next", F.lit(1).cast("bigint"), "from", "repeats").alias("to", "switches"))
     )
-    switches = steps.groupBy("from", "to").agg(F.count("*").alias("switches"))
+    switches = steps.where("to IS NOT NULL AND switches > 0").groupBy("from", "to").agg(*sums_of("switches"))
     return switches.select(
-        *[F.element_at(F.lit(labels), F.col(side)).alias(f"{side}_category") for side in ("from", "to")],
+        *[F.element_at(F.lit(rules.all_labels), F.col(side)).alias(f"{side}_category") for side in ("from", "to")],
         "switches",
         (F.col("switches") / F.sum("switches").over(Window.partitionBy("from"))).alias("share"),
     )

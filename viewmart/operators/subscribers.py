@@ -68,19 +68,29 @@ def unentitled_viewing(log: DataFrame, subscribers: DataFrame) -> DataFrame:
 def survival_by_plan(subscribers: DataFrame, step_days: int = 30) -> DataFrame:
     """The Kaplan-Meier estimate of the share of each plan's contracts that outlast each ``step_days`` of service.
 
-    Contracts that still run on the register's latest date are at risk up to their present age and then leave the
-    count without being cancelled. Contracts without a signing day, or cancelled before it, have no age.
+    The product is taken day by day and read off at the end of every step up to the plan's oldest contract. Contracts
+    that still run on the register's latest date are at risk up to their present age and then leave the count without
+    being cancelled. Contracts without a signing day, or cancelled before it, have no age.
     """
     register_day = subscribers.agg(F.greatest(F.max("signed_on"), F.max("cancelled_on"))).scalar()
-    steps = (
+    plan, own_step = Window.partitionBy("plan_name"), (F.col("age") / step_days).cast("int")
+    days = (
         subscribers.withColumn("age", F.datediff(F.coalesce("cancelled_on", register_day), "signed_on"))
         .where(F.col("age") >= 0)
-        .groupBy("plan_name", (F.col("age") / step_days).cast("int").alias("step"))
+        .groupBy("plan_name", "age")
         .agg(F.count("*").alias("leaving"), F.count("cancelled_on").alias("cancelled"))
+        .withColumn("at_risk", F.sum("leaving").over(plan.orderBy(F.desc("age"))))
+        .withColumn("first_step", F.least(F.lag(own_step, 1, -1).over(plan.orderBy("age")) + 1, own_step))
     )
-    plan = Window.partitionBy("plan_name")
-    return (
-        steps.withColumn("at_risk", F.sum("leaving").over(plan.orderBy(F.desc("step"))))
-        .withColumn("survival", F.product(1 - F.col("cancelled") / F.col("at_risk")).over(plan.orderBy("step")))
-        .drop("leaving")
+    # A day also stands for the steps before it in which nobody left.
+    cancelled = F.when(F.col("step") == own_step, F.col("cancelled")).otherwise(0)
+    steps = (
+        days.withColumn("step", F.explode(F.sequence("first_step", own_step)))
+        .groupBy("plan_name", "step")
+        .agg(
+            F.sum(cancelled).alias("cancelled"),
+            F.max("at_risk").alias("at_risk"),
+            F.product(1 - cancelled / F.col("at_risk")).alias("survival"),
+        )
     )
+    return steps.withColumn("survival", F.product("survival").over(plan.orderBy("step")))
