@@ -8,11 +8,12 @@ from functools import partial
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import golden
-from tests.builders import april, envelope, moment, stored_rows, write_json_logs, write_lines, write_table
+from tests.builders import april, data_files, envelope, moment, stored_rows, write_json_logs, write_lines, write_table
 from tests.comparison import assert_rows
 from viewmart import DEFAULT_RULES
 from viewmart.operators.profiles import window_profiles
@@ -105,12 +106,13 @@ def test_profiles(spark, inbox, log, awkward_data):
     assert_rows(inbox.replay(usage.keep_contract_profiles, _in_any_order(log)), expected)
 
 
-def test_a_lost_checkpoint_is_noticed_instead_of_skipping_rows(inbox, tmp_path):
+@pytest.mark.parametrize("job", [usage.keep_contract_profiles, records.pass_records_once])
+def test_a_lost_checkpoint_is_noticed_instead_of_skipping_rows(inbox, tmp_path, job):
     batches = [[(day, "A", "VOD", 1, april(day), None, None)] for day in (1, 2)]
-    inbox.replay(usage.keep_contract_profiles, batches)
+    inbox.replay(job, batches)
     shutil.copytree(inbox.path, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoint"))
     with pytest.raises(StreamingQueryException, match="older than its rows"):
-        usage.keep_contract_profiles(inbox.stream(), str(tmp_path / "restored")).wait()
+        job(inbox.stream(), str(tmp_path / "restored")).wait()
 
 
 def test_hourly_usage_and_the_rows_set_aside(spark, inbox, log):
@@ -118,24 +120,26 @@ def test_hourly_usage_and_the_rows_set_aside(spark, inbox, log):
         ((began.replace(minute=0, second=0, microsecond=0), LABELS.get(app, "Khác")), duration)
         for _, _, app, duration, _, _, began in _timely(log)
     ]
-    assert_rows(inbox.replay(usage.keep_hourly_usage, _in_day_order(log)), _records_and_time(hours))
+    assert_rows(inbox.replay(usage.keep_hourly_usage, _in_any_order(log)), _records_and_time(hours))
     assert_rows(spark.read.parquet(f"{inbox.path}/set_aside"), (Counter(log) - Counter(_timely(log))).elements())
 
 
-def test_the_latest_timely_row_still_passes_the_watermark(inbox):
+def test_the_latest_timely_row_still_counts(inbox):
     batches = [[(n, "A", "VOD", 1, april(9), 1, began)] for n, began in enumerate([moment(10, -0.000001), moment(2)])]
     assert inbox.replay(usage.keep_hourly_usage, batches).count() == 2
 
 
-def test_the_hourly_state_stays_narrow_in_a_wide_session(spark, inbox, configure):
-    configure("spark.sql.shuffle.partitions", "2000")
-    inbox.deliver([(1, "A", "VOD", 1, april(1), 1, moment(1))])
-    job = usage.keep_hourly_usage(inbox.stream(), inbox.path)
-    assert job.wait().count() == 1 and spark.conf.get("spark.sql.shuffle.partitions") == "2000"
-    assert job.queries[0].lastProgress.stateOperators[0].numShufflePartitions < 10
+def test_a_batch_of_one_contract_writes_one_row(spark, inbox, tmp_path):
+    logs, summary = tmp_path / "logs", tmp_path / "summary"
+    for day, contracts in ((1, range(3_000)), (2, [7])):
+        inbox.replay(usage.keep_contract_profiles, [[(n, str(n), "VOD", 1, april(day), None, None) for n in contracts]])
+        write_json_logs(logs, [(str(n), "VOD", 1, april(day)) for n in contracts])
+        usage.keep_usage_summary(spark, str(logs), str(summary)).wait()
+    for folder in (Path(inbox.path), summary):
+        assert sum(pq.read_metadata(file).num_rows for file in data_files(folder)) == 3_001
 
 
-def test_the_first_watermark_drops_nothing(inbox):
+def test_an_hour_before_1970_counts(inbox):
     clock_reset = (1, "A", "VOD", 1, date(1970, 1, 1), 1, datetime(1969, 12, 31, 23, 30))
     stored = inbox.replay(usage.keep_hourly_usage, [[clock_reset]])
     assert_rows(stored, [(datetime(1969, 12, 31, 23), LABELS["VOD"], 1, 1)])
@@ -189,14 +193,11 @@ def test_records_pass_once(inbox, log):
     assert_rows(inbox.replay(records.pass_records_once, _in_any_order(log)), {(*row[:4], *row[5:]) for row in log})
 
 
-def test_records_are_forgotten_once_no_copy_can_come(inbox):
-    deliveries = [[(1, 1)], [(2, 4)], [(1, 4), (3, 1)], [(4, 20)]]
-    for delivery in deliveries:
-        inbox.deliver([(record_id, "A", "VOD", 1, april(day), None, None) for record_id, day in delivery])
-        job = records.pass_records_once(inbox.stream(), inbox.path, remember_days=3)
-        stored = job.wait()
-    assert_rows(stored.select("record_id"), [(1,), (2,), (3,), (4,)])
-    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+def test_a_day_split_across_batches_raises_no_false_alert(inbox):
+    batches = [[("A", 50_001, 30), ("B", 50_000, 30)], [("A", -10, 30), ("B", 2, 30)], [("B", 1, 30)], [(None, 1, 31)]]
+    log = [[(1, contract, "VOD", time, april(day), None, None) for contract, time, day in batch] for batch in batches]
+    stored = inbox.replay(partial(alerts.raise_tier_alerts, whole_days=False), log)
+    assert_rows(stored, [(april(1), "B", april(30), 50_003)])
 
 
 def test_corrections_match_whichever_side_comes_first(inbox, log, awkward_data):
@@ -208,15 +209,15 @@ def test_corrections_match_whichever_side_comes_first(inbox, log, awkward_data):
     assert_rows(stored, _pairs(log, late))
 
 
-def test_ordered_feeds_match_the_same_with_bounded_state(inbox, log, awkward_data):
+def test_ordered_feeds_match_the_same_without_any_state_store(inbox, log, awkward_data):
     late = sorted(stored_rows(awkward_data, "late_records"), key=lambda row: row[3])
-    for logged, corrections in zip(_in_day_order(log), (late[:20], late[20:400], late[400:])):
+    for logged, corrections in zip([*_in_day_order(log), []], (late[:20], late[20:400], late[400:], [])):
         inbox.deliver(logged)
         inbox.deliver(corrections, "late_records")
-        job = records.match_corrections(inbox.stream(), inbox.stream("late_records"), inbox.path, disorder_days=0)
+        job = records.match_corrections(inbox.stream(), inbox.stream("late_records"), inbox.path)
         stored = job.wait()
     assert_rows(stored, _pairs(log, late))
-    assert sum(operator.numRowsTotal for operator in job.queries[0].lastProgress.stateOperators) < len(log) / 20
+    assert not job.queries[0].lastProgress.stateOperators
 
 
 def test_the_usage_summary_counts_each_file_once(spark, inbox, tmp_path, stopped_at):

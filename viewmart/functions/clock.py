@@ -26,18 +26,6 @@ def from_seconds(seconds: Column) -> Column:
     return F.expr(_YEAR_ONE) + F.expr("INTERVAL '1' SECOND") * seconds
 
 
-def to_event_time(moment: Column) -> Column:
-    """A timestamp for watermarks and time windows, which need one with a zone.
-
-    It lies 1,969 years ahead of the clock, because a stream's first watermark drops whatever is not after 1970 began.
-    """
-    return F.timestamp_seconds(to_seconds(moment))
-
-
-def from_event_time(event_time: Column) -> Column:
-    return from_seconds(F.unix_seconds(event_time))
-
-
 def to_micros(moment: Column) -> Column:
     """Microseconds since 1970, as if the clock showed UTC."""
     return ((moment - F.expr(_EPOCH)).cast("decimal(18,6)") * MICROS).cast("bigint")

@@ -1,6 +1,6 @@
 """Stored tables that are kept current by merging in changes instead of being rebuilt.
 
-Every step is one commit to a ``StateTable``, so a stopped step leaves no trace and a repeated one changes nothing.
+Every step is one commit to its table, so a stopped step leaves no trace and a repeated one changes nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from viewmart.operators.profiles import window_usage
 from viewmart.operators.skew import first_row
 from viewmart.operators.usage import summarize
 from viewmart.rules import DEFAULT_RULES, Rules
+from viewmart.sources.keyed_table import KeyedTable
+from viewmart.sources.scratch import materialize
 from viewmart.sources.state_table import StateTable
 from viewmart.window import ReportingWindow
 
@@ -77,13 +79,13 @@ class CurrentUsage:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         schema = f"Contract string, period_end date, export_id bigint, {rules.measure_schema}"
-        self._table = StateTable(spark, path, schema)
+        self._table = KeyedTable.at(spark, path, schema)
         self._rules = rules
 
     def upsert(self, exports: DataFrame) -> None:
         """Merge in export rows. Nothing is deleted, and a late rerun of an old period replaces no newer row."""
-        rows = exports.unionByName(self.rows(), allowMissingColumns=True)
-        self._table.commit(latest_per_contract(rows, self._rules))
+        arrived = materialize(latest_per_contract(exports, self._rules), "arrived")
+        self._table.upsert(latest_per_contract(arrived.unionByName(self._table.rows_for(arrived)), self._rules))
 
     def rows(self) -> DataFrame:
         return self._table.read()

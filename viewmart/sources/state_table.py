@@ -17,7 +17,7 @@ _WHOLE_TABLE = "all"
 
 
 class StateTable:
-    """A table for upserts and running totals, optionally partitioned by a date column. It takes one writer.
+    """A table for upserts and running totals, optionally partitioned by a date or a number. It takes one writer.
 
     A commit writes its rows to a new folder and then a small numbered file that names the current folder of each
     partition. Until that file exists readers see the previous commit, so a stopped job can simply be run again.
@@ -51,7 +51,7 @@ class StateTable:
     def partitions(self) -> list[date]:
         return sorted(map(date.fromisoformat, self._latest()["folders"]))
 
-    def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[date | int] | None = None) -> DataFrame:
         """The committed rows, or only those of the given partitions. Before the first commit there are none."""
         folders = self._latest()["folders"]
         wanted = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
@@ -61,7 +61,7 @@ class StateTable:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*paths).select(self.schema.names)
 
-    def commit(self, rows: DataFrame, partitions: Iterable[date] | None = None, **progress: str | int) -> None:
+    def commit(self, rows: DataFrame, partitions: Iterable[date | int] | None = None, **progress: str | int) -> None:
         """Replace the whole table, or only the given partitions, with ``rows``."""
         previous = self._latest()
         number = previous["number"] + 1

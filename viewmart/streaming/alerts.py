@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,34 +16,43 @@ from viewmart.sources.state_table import StateTable
 from viewmart.streaming.runtime import StreamJob, cached, fold_into_table
 
 _KEYS = ["month_start", "Contract"]
-_TOTALS_SCHEMA = "Contract string, seconds bigint, alerted boolean, month_start date"
+_TOTALS_SCHEMA = "Contract string, Date date, seconds bigint, alerted boolean, month_start date"
 _ALERT_SCHEMA = "month_start date, Contract string, alert_date date, running_total bigint"
 
 
 def raise_tier_alerts(
-    log: DataFrame, path: str, *, interval: str | None = None, rules: Rules = DEFAULT_RULES
+    log: DataFrame, path: str, *, whole_days: bool = True, interval: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Append to ``<path>/alerts`` when a contract's total for a month first passes the high threshold.
 
-    Whole days must arrive in order. Running totals are stored by month, so a batch touches only the months it has
-    rows for. A batch writes its alerts to a folder of its own before it commits its totals; if it is repeated, it
-    writes the same alerts to the same folder.
+    Days must arrive in order. Unless batches are sure to hold ``whole_days``, the latest day stays open and raises its
+    alerts only once a later one has arrived, because the rest of it could still take a total down again.
+
+    Running totals are stored by month, so a batch touches only the months it has rows for. A batch writes its alerts to
+    a folder of its own before it commits its totals; if it is repeated, it writes the same alerts to the same folder.
     """
     spark = log.sparkSession
     totals = StateTable(spark, path, _TOTALS_SCHEMA, partition_by="month_start")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        months = [row.month_start for row in batch.select("month_start").distinct().collect()]
-        arrived = batch.groupBy(*_KEYS, "Date").agg(sum_or_zero("seconds").alias("seconds"))
-        days = arrived.withColumn("alerted", F.lit(False)).unionByName(totals.read(months), allowMissingColumns=True)
-        with cached(_advance(days, rules.high_above)) as advanced:
+        last_days = [day for _, day in batch.groupBy("month_start").agg(F.max("Date")).collect()]
+        if left_open := totals.progress().get("open_day"):
+            last_days.append(date.fromisoformat(left_open))
+        months = {day.replace(day=1) for day in last_days}
+        open_day = None if whole_days else max(last_days, default=None)
+        is_open = (F.col("Date") == F.lit(open_day)).eqNullSafe(True)
+
+        arrived = with_contract(batch).groupBy(*_KEYS, "Date").agg(sum_or_zero("seconds").alias("seconds"))
+        days = arrived.withColumn("alerted", F.lit(False)).unionByName(totals.read(months))
+        with cached(_advance(days.where(~is_open), rules.high_above)) as advanced:
             is_above = F.col("alert_date").isNotNull()
             alerts = advanced.where(is_above & ~F.col("alerted")).select(*_KEYS, "alert_date", "running_total")
             alerts.write.mode("overwrite").parquet(f"{path}/alerts/batch={batch_id}")
-            alerted = F.col("alerted") | is_above
-            totals.commit(advanced.select(*_KEYS, "seconds", alerted.alias("alerted")), months, batch=batch_id)
+            closed = advanced.select(*_KEYS, "seconds", (F.col("alerted") | is_above).alias("alerted"))
+            carried = closed.unionByName(days.where(is_open), allowMissingColumns=True)
+            totals.commit(carried, months, batch=batch_id, open_day=str(open_day or ""))
 
-    rows = with_contract(log).select(month_start(), "Contract", "Date", mapped_duration(rules).alias("seconds"))
+    rows = log.select(month_start(), "Contract", "Date", mapped_duration(rules).alias("seconds"))
     query = fold_into_table(rows, totals, fold, interval)
     return StreamJob([query], lambda: read_or_empty(spark, f"{path}/alerts", _ALERT_SCHEMA).drop("batch"))
 

@@ -1,117 +1,96 @@
 """Record-level streams: dropping redeliveries, and pairing corrections with the records they correct.
 
-Both keep every record in Spark's state store. By default they keep it for ever, which is exact whatever the order
-of arrival. Where the feeds promise a bound, pass it, and records that can no longer matter are let go.
+Both are exact whatever the order of arrival, so they must remember every record. They do so in Parquet tables, not in
+Spark's state store. A batch meets only the stored rows in its range of ids, and copies merge before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from viewmart.functions.clock import to_event_time
-from viewmart.streaming.runtime import StreamJob, append_to_table
+from viewmart.sources import files
+from viewmart.streaming.runtime import StreamJob, for_each_batch
 
 PROMPT_DAYS = 7
 
+_LOGGED_SCHEMA = "record_id bigint, logged_date date, old_duration bigint"
+_REVISION_SCHEMA = "record_id bigint, revision int, sent_on date, new_duration bigint, withdrawn boolean"
+_PAIR_SCHEMA = (
+    "record_id bigint, revision int, logged_date date, old_duration bigint, new_duration bigint, withdrawn boolean"
+)
 
-def pass_records_once(
-    log: DataFrame, path: str, *, remember_days: int | None = None, interval: str | None = None
-) -> StreamJob:
-    """Append each record to a table once. Rows that differ only in their day are copies.
-
-    ``remember_days`` promises that copies lie at most that many days apart and that no day arrives later than that.
-    """
-    record = log.drop("Date").columns
-    if remember_days is None:
-        return append_to_table(_thin_copies(log.select(record)).dropDuplicates(), path, interval)
-    dated = _with_watermark(_thin_copies(log), "Date", "logged_at", remember_days)
-    return append_to_table(dated.dropDuplicatesWithinWatermark(record).select(record), path, interval)
-
-
-def match_corrections(
-    log: DataFrame,
-    corrections: DataFrame,
-    path: str,
-    *,
-    within_days: int = PROMPT_DAYS,
-    disorder_days: int | None = None,
-    interval: str | None = None,
-) -> StreamJob:
-    """Append a row for each revision that was sent at most ``within_days`` after a delivery of its record.
-
-    Either stream may run ahead of the other by any margin. ``disorder_days`` promises that within each stream no row
-    arrives more than that many days behind the newest one, going by the logged day and the day of sending.
-    """
-    logged = _packed(log)
-    revisions = _thin_copies(
-        corrections.select(
-            "record_id",
-            "revision",
-            F.col("sent_at").cast("date").alias("sent_on"),
-            F.col("_source.TotalDuration").alias("new_duration"),
-            F.col("_source").isNull().alias("withdrawn"),
-        )
-    )
-    matches = [F.col("id_block") == _id_block(), F.datediff("sent_on", "logged_date").between(0, within_days)]
-    if disorder_days is not None:
-        logged = _with_watermark(logged, "logged_date", "logged_at", disorder_days)
-        revisions = _with_watermark(revisions, "sent_on", "sent_at", disorder_days)
-        matches.append(_near(F.col("sent_at"), F.col("logged_at"), within_days))
-    pairs = (
-        logged.join(revisions.dropDuplicates(), matches)
-        .select(*revisions.columns, "logged_date", F.inline(F.arrays_zip("logged_id", "old_duration")))
-        .where(F.col("logged_id") == F.col("record_id"))
-    )
-    # The log's copies are dropped from the few pairs, so that the whole log is held once and not twice.
-    columns = ["record_id", "revision", "logged_date", "old_duration", "new_duration", "withdrawn"]
-    return append_to_table(pairs.dropDuplicates().select(columns), path, interval)
-
-
-def _id_block() -> Column:
-    return F.shiftright("record_id", 6)
 
+class _BatchFolders:
+    """A table to which each batch writes a folder of its own. A repeated batch writes the same rows to it again."""
 
-def _packed(log: DataFrame) -> DataFrame:
-    """Pack the records of an Arrow batch that share a day and a block of 64 ids into one row of parallel arrays.
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
 
-    Neighbouring ids arrive together, so the join shuffles and stores up to 64 times fewer rows, and no copies.
-    """
+    def read(self, before: float = float("inf")) -> DataFrame:
+        """The rows of all batches, or of those before a given one."""
+        folders = [f"{self._path}/batch={number}" for number in self._batches() if number < before]
+        return self._spark.read.schema(self._schema).parquet(*folders).where(F.lit(bool(folders)))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            lists = [("record_id", "list"), ("TotalDuration", "list")]
-            packs = distinct.group_by(["id_block", "Date"], use_threads=False).aggregate(lists)
-            yield from packs.rename_columns(["id_block", "logged_date", "logged_id", "old_duration"]).to_batches()
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows in order of their ids, so that later batches can skip most of them, and return them."""
+        if max(self._batches(), default=0) > batch_id:
+            raise RuntimeError(f"the checkpoint of {self._path} is older than its rows; start over in a new folder")
+        folder = f"{self._path}/batch={batch_id}"
+        rows.select(self.read(0).columns).sortWithinPartitions("record_id").write.mode("overwrite").parquet(folder)
+        return self._spark.read.schema(self._schema).parquet(folder)
 
-    rows = log.select(_id_block().alias("id_block"), "Date", "record_id", "TotalDuration")
-    schema = "id_block bigint, logged_date date, logged_id array<bigint>, old_duration array<bigint>"
-    return rows.mapInArrow(pack, schema)
+    def add_unseen(self, rows: DataFrame, in_range: Column, batch_id: int) -> DataFrame:
+        """Store and return the distinct rows that no earlier batch had."""
+        seen = self.read(batch_id).where(in_range)
+        both = rows.select(*seen.columns, F.lit(True).alias("is_new")).union(seen.withColumn("is_new", F.lit(False)))
+        return self.write(both.groupBy(seen.columns).agg(F.every("is_new").alias("is_new")).where("is_new"), batch_id)
 
+    def _batches(self) -> list[int]:
+        names = files.list_names(self._spark, self._path)
+        return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
 
-def _with_watermark(stream: DataFrame, day: str, moment: str, late_days: int) -> DataFrame:
-    """Add the start of ``day`` as ``moment``, with a watermark that rows up to ``late_days`` behind still pass."""
-    timed = stream.withColumn(moment, to_event_time(F.col(day).cast("timestamp_ntz")))
-    return timed.withWatermark(moment, f"{late_days + 1} days")
 
+def _in_id_range(batch: DataFrame) -> Column:
+    return F.col("record_id").between(*batch.agg(F.min("record_id"), F.max("record_id")).first())
 
-def _near(later: Column, earlier: Column, days: int) -> Column:
-    """The range from which Spark works out when to let go of a row. A day to spare absorbs daylight saving."""
-    return later.between(earlier - F.expr("INTERVAL 1 DAY"), earlier + F.expr(f"INTERVAL {days + 1} DAYS"))
 
+def pass_records_once(log: DataFrame, path: str, *, interval: str | None = None) -> StreamJob:
+    """Append each record to a table once. Rows that differ only in their day are copies."""
+    records = log.drop("Date")
+    table = _BatchFolders(log.sparkSession, path, records.schema)
 
-def _thin_copies(stream: DataFrame) -> DataFrame:
-    """Collapse equal rows that lie in the same Arrow batch.
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.add_unseen(batch, _in_id_range(batch), batch_id)
 
-    Stateful operators have no map-side step, so a flood of copies of one row would otherwise all go to one task.
-    """
+    return StreamJob([for_each_batch(records, path, append, interval)], table.read)
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(collapse, stream.schema)
+def match_corrections(
+    log: DataFrame, corrections: DataFrame, path: str, *, within_days: int = PROMPT_DAYS, interval: str | None = None
+) -> StreamJob:
+    """Append to ``<path>/pairs`` a row for each revision that was sent at most ``within_days`` after a delivery of its
+    record. Either stream may run ahead of the other by any margin."""
+    layouts = {"logged": _LOGGED_SCHEMA, "revisions": _REVISION_SCHEMA, "pairs": _PAIR_SCHEMA}
+    logged, revisions, pairs = (_BatchFolders(log.sparkSession, f"{path}/{name}", layouts[name]) for name in layouts)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        in_range, is_revision = _in_id_range(batch), F.col("withdrawn").isNotNull()
+        new_logged = logged.add_unseen(batch.where(~is_revision), in_range, batch_id)
+        new_revisions = revisions.add_unseen(batch.where(is_revision), in_range, batch_id)
+        with_new_record = new_logged.join(revisions.read(batch_id + 1).where(in_range), "record_id")
+        with_old_record = logged.read(batch_id).where(in_range).join(new_revisions, "record_id")
+        is_prompt = F.datediff("sent_on", "logged_date").between(0, within_days)
+        pairs.write(with_new_record.union(with_old_record).where(is_prompt), batch_id)
+
+    deliveries = log.selectExpr("record_id", "Date AS logged_date", "TotalDuration AS old_duration")
+    sent = corrections.select(
+        "record_id",
+        "revision",
+        F.col("sent_at").cast("date").alias("sent_on"),
+        F.col("_source.TotalDuration").alias("new_duration"),
+        F.col("_source").isNull().alias("withdrawn"),
+    )
+    both = deliveries.unionByName(sent, allowMissingColumns=True)
+    return StreamJob([for_each_batch(both, path, match, interval)], pairs.read)

@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmart.functions.categories import sums_of
+from viewmart.sources.keyed_table import KeyedTable
 from viewmart.sources.state_table import StateTable
 
 
@@ -31,22 +32,6 @@ class StreamJob:
         return self.rows()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the queries that first start in this block ``count`` partitions, which their checkpoints then keep.
-
-    Each partition has a state store that every batch commits, even if it is empty, so a little state should not be
-    spread over a session's whole shuffle width.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
     """With an ``interval`` such as ``"5 minutes"`` a query keeps running; without, it ends when it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
@@ -59,20 +44,15 @@ def append_to_table(stream: DataFrame, path: str, interval: str | None) -> Strea
     return StreamJob([query], lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
 
 
-def upsert_to_table(
-    aggregate: DataFrame, table: StateTable, keys: Sequence[str], interval: str | None
+def for_each_batch(
+    stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregate that each batch changes. Repeating an upsert is harmless."""
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
-            _merge(table, changed, lambda stored: stored.join(changed, list(keys), "left_anti").unionByName(changed))
-
-    return _writer(aggregate, table.path, interval).outputMode("update").foreachBatch(upsert).start()
+    """Hand each batch and its id to ``handle``, at least once. The checkpoint is kept in ``path``."""
+    return _writer(stream, path, interval).foreachBatch(handle).start()
 
 
 def fold_into_table(
-    stream: DataFrame, table: StateTable, fold: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame, table: StateTable | KeyedTable, fold: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
     """Run a stream whose only state is ``table``.
 
@@ -87,21 +67,15 @@ def fold_into_table(
         if batch_id > last_applied:
             fold(batch, batch_id)
 
-    return _writer(stream, table.path, interval).foreachBatch(fold_once).start()
+    return for_each_batch(stream, table.path, fold_once, interval)
 
 
 def add_to_table(table: StateTable, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a batch's sums to the stored ones with the same keys."""
+    """Add a batch's sums to the stored ones with the same keys, rewriting only the partitions that they fall into."""
     sums = sums_of(*[column for column in increments.columns if column not in keys])
-    _merge(table, increments, lambda stored: stored.unionByName(increments).groupBy(*keys).agg(*sums), batch=batch_id)
-
-
-def _merge(table: StateTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: int) -> None:
-    """Rewrite the partitions that ``changes`` fall into, and no others."""
-    if table.partition_by is None:
-        table.commit(combine(table.read()), **progress)
-    elif touched := [row[0] for row in changes.select(table.partition_by).distinct().collect()]:
-        table.commit(combine(table.read(touched)), touched, **progress)
+    with cached(increments):
+        touched = table.partition_by and [row[0] for row in increments.select(table.partition_by).distinct().collect()]
+        table.commit(table.read(touched).unionByName(increments).groupBy(*keys).agg(*sums), touched, batch=batch_id)
 
 
 @contextmanager

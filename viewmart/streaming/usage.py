@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import measure_sums, sum_or_zero, sums_of
-from viewmart.functions.clock import from_event_time, to_event_time
+from viewmart.functions.clock import HOUR, from_seconds, to_seconds
 from viewmart.functions.dates import week_start
 from viewmart.functions.day_masks import day_block, day_mask
 from viewmart.operators.parsing import LOG_COLUMNS, parse_json_lines
@@ -14,19 +14,11 @@ from viewmart.operators.profiles import with_taste
 from viewmart.operators.usage import categorize, rejects_of, summarize_with_rejects, with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.daily_files import stream_lines
+from viewmart.sources.keyed_table import KeyedTable
 from viewmart.sources.state_table import StateTable
-from viewmart.streaming.runtime import (
-    StreamJob,
-    add_to_table,
-    append_to_table,
-    cached,
-    fold_into_table,
-    state_partitions,
-    upsert_to_table,
-)
+from viewmart.streaming.runtime import StreamJob, add_to_table, append_to_table, cached, fold_into_table
 
 TIMELY_DAYS = 7
-_HOUR_PARTITIONS = 8
 
 _PROFILE_SCHEMA = (
     "Contract string, first_day date, last_day date, active_days bigint, "
@@ -54,17 +46,17 @@ def keep_usage_summary(
     interval: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamJob:
-    """Watch a folder of daily JSON files and keep each contract's measures and ``records`` in a table.
+    """Watch a folder of daily JSON files and keep each contract's measures and ``records`` in a ``KeyedTable``.
 
     Unreadable lines count as records of the null contract and are also kept in ``<path>/quarantine``.
     """
-    table = StateTable(spark, path, f"Contract string, {rules.measure_schema}, records bigint")
+    table = KeyedTable.at(spark, path, f"Contract string, {rules.measure_schema}, records bigint")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         with cached(summarize_with_rejects(parse_json_lines(batch, rules), rules)) as groups:
             rejects_of(groups).write.mode("overwrite").parquet(f"{path}/quarantine/batch={batch_id}")
-            increments = groups.groupBy("Contract").agg(*sums_of(*rules.measures, "records"))
-            add_to_table(table, increments, ["Contract"], batch_id)
+            both = groups.unionByName(table.rows_for(groups), allowMissingColumns=True)
+            table.upsert(both.groupBy("Contract").agg(*sums_of(*rules.measures, "records")), batch=batch_id)
 
     lines = stream_lines(spark, log_folder, "json", files_per_batch)
     return StreamJob([fold_into_table(lines, table, fold, interval)], table.read)
@@ -73,13 +65,13 @@ def keep_usage_summary(
 def keep_contract_profiles(
     log: DataFrame, path: str, *, interval: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
-    """Keep each contract's profile over everything seen so far, in whatever order the rows arrive.
+    """Keep each contract's profile over everything seen so far in a ``KeyedTable``, in whatever order rows arrive.
 
     Beside its attributes, a stored profile holds its sums and a word of active days for each 64-day block. Those
     merge like sums, so a day that spans batches counts once and each batch shrinks before it is shuffled.
     """
     block_type = f"struct<block int, days bigint, first_day date, last_day date, {rules.measure_schema}>"
-    table = StateTable(log.sparkSession, path, f"{_PROFILE_SCHEMA}, blocks array<{block_type}>")
+    table = KeyedTable.at(log.sparkSession, path, f"{_PROFILE_SCHEMA}, blocks array<{block_type}>")
     totals = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), *sums_of(*rules.measures)]
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -90,14 +82,15 @@ def keep_contract_profiles(
             F.max(day).alias("last_day"),
             *measure_sums(rules),
         )
-        stored = table.read().select("Contract", F.inline("blocks"))
-        blocks = arrived.unionByName(stored).groupBy("Contract", "block").agg(F.bit_or("days").alias("days"), *totals)
-        usage = blocks.groupBy("Contract").agg(
-            *totals,
-            F.sum(F.bit_count("days")).alias("active_days"),
-            F.collect_list(F.struct(blocks.columns[1:])).alias("blocks"),
-        )
-        table.commit(with_taste(usage, rules), batch=batch_id)
+        with cached(arrived):
+            both = arrived.unionByName(table.rows_for(arrived).select("Contract", F.inline("blocks")))
+            blocks = both.groupBy("Contract", "block").agg(F.bit_or("days").alias("days"), *totals)
+            usage = blocks.groupBy("Contract").agg(
+                *totals,
+                F.sum(F.bit_count("days")).alias("active_days"),
+                F.collect_list(F.struct(blocks.columns[1:])).alias("blocks"),
+            )
+            table.upsert(with_taste(usage, rules), batch=batch_id)
 
     rows = with_contract(log).select(LOG_COLUMNS)
     return StreamJob([fold_into_table(rows, table, fold, interval)], lambda: table.read().drop("blocks"))
@@ -106,24 +99,20 @@ def keep_contract_profiles(
 def keep_hourly_usage(
     log: DataFrame, path: str, *, interval: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
-    """Keep records and time per category and hour in which play began. Days must arrive in order.
+    """Keep records and time per category and hour in which play began, in whatever order the rows arrive.
 
-    Rows that are not timely go to ``<path>/set_aside`` before they can move the watermark. A timely row then lies
-    less than eight days behind the newest one, so older hours leave the state and yet no timely row is dropped.
+    Every row is either counted in its hour or, if it is not timely, appended to ``<path>/set_aside``.
     """
-    hours = (
-        categorize(log.where(is_timely()), rules)
-        .withColumn("began", to_event_time(F.col("started_at")))
-        .withWatermark("began", f"{TIMELY_DAYS + 1} days")
-        .groupBy(F.window("began", "1 hour"), "Category")
-        .agg(*_records_and_time())
-        .select(from_event_time(F.col("window.start")).alias("hour_start"), "Category", "records", "total_duration")
-        .withColumn("week_start", week_start(F.col("hour_start").cast("date")))
-    )
     table = StateTable(log.sparkSession, path, _HOUR_SCHEMA, partition_by="week_start")
-    # Eight days of hours and categories are about a thousand keys, however large the log.
-    with state_partitions(log.sparkSession, _HOUR_PARTITIONS):
-        results = upsert_to_table(hours, table, ["hour_start", "Category"], interval)
+    second = to_seconds(F.col("started_at"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy(from_seconds(second - second % HOUR).alias("hour_start"), "Category")
+        increments = hours.agg(*_records_and_time()).select("*", week_start(F.col("hour_start").cast("date")))
+        add_to_table(table, increments, ["week_start", "hour_start", "Category"], batch_id)
+
+    timely = categorize(log.where(is_timely()), rules).select("started_at", "Category", "TotalDuration")
+    results = fold_into_table(timely, table, fold, interval)
     set_aside = append_to_table(log.where(~is_timely()), f"{path}/set_aside", interval)
     return StreamJob([results, *set_aside.queries], lambda: table.read().drop("week_start"))
 
