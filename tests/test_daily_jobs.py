@@ -124,9 +124,14 @@ def test_the_csv_job_quarantines_lines_with_their_day(spark, tmp_path, export):
     etl.run_csv_summary(spark, str(tmp_path), "20220401", "20220402", export=export, **paths)
     for stored in (spark.read.parquet(paths["table_path"]), export.read(spark, SUMMARY_SCHEMA)):
         assert_rows(stored, [("A", 0, 0, 0, 0, 4)])
-    quarantined = [(april(1), "bad_duration", "A,VOD,n/a", 2), (april(2), "bad_shape", "B,VOD", 1)]
+    quarantined = [("bad_duration", "A,VOD,n/a", 2, april(1)), ("bad_shape", "B,VOD", 1, april(2))]
     assert_rows(spark.read.parquet(paths["quarantine_path"]), quarantined)
 
+    write_lines(tmp_path / "20220402.csv", ["B,VOD,1"])
+    write_lines(tmp_path / "20220403.csv", ["C"])
+    etl.run_csv_summary(spark, str(tmp_path), "20220402", "20220403", export=CsvExport(f"{tmp_path}/later"), **paths)
+    assert_rows(spark.read.parquet(paths["quarantine_path"]), [quarantined[0], ("bad_shape", "C", 1, april(3))])
+
 
 def test_loading_a_repaired_day_replaces_its_records_and_clears_its_quarantine(spark, tmp_path):
     logs, ingested = tmp_path / "logs", IngestedLog(spark, str(tmp_path / "table"))

@@ -92,8 +92,15 @@ def test_a_backfill_builds_only_unfinished_grown_and_requested_months(spark, tmp
     assert months.backfill(log) == [april(1), april(31)]
     assert months.backfill(log) == []
 
-    changed = log.where("Contract IS NULL OR Contract <> 'K01'").union(frame(spark, [("K15", "VOD", 1, april(32))]))
+    changed = log.replace("K01", "K99").union(frame(spark, [("K15", "VOD", 1, april(32))]))
     assert months.backfill(changed) == [april(31)]
     assert months.backfill(changed, rebuild=[april(9)]) == [april(1)]
     assert_rows(months.rows(), keyed(monthly_profiles(changed), "month_start").collect())
     assert march and march <= data_files(tmp_path)
+
+
+def test_a_late_day_or_a_late_row_in_mid_month_rebuilds_that_month(spark, tmp_path):
+    months = MonthlyProfiles(spark, str(tmp_path))
+    for days in ([1, 1, 30], [1, 15, 30], [1, 15, 15, 30], [1, 1, 30]):
+        assert months.backfill(frame(spark, [("A", "VOD", 1, april(day)) for day in days])) == [april(1)]
+        assert months.rows().first().ActiveNess == len(set(days)) / 30 * 100

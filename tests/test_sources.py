@@ -4,6 +4,7 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,8 +16,10 @@ from viewmart import ReportingWindow, Rules
 from viewmart.models.storage import save_model
 from viewmart.operators.parsing import parse_csv_lines
 from viewmart.plans.etl import read_json_logs
+from viewmart.sources import keyed_table
 from viewmart.sources.csv_exports import CsvExport
 from viewmart.sources.daily_files import DailyFiles, MissingDaysError
+from viewmart.sources.keyed_table import KeyedTable
 from viewmart.sources.parquet_tables import read_or_empty, replace_partitions, replace_table
 from viewmart.sources.scratch import materialize, shared_folder
 from viewmart.sources.state_table import READABLE_COMMITS, StateTable
@@ -160,3 +163,36 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("folder", ["viewlogs.json", "20200101.json"])
+def test_a_daily_file_gives_its_own_day_whatever_its_folder_is_called(spark, tmp_path, folder):
+    write_lines(tmp_path / folder / "20220401.json", [envelope("A", "VOD", 1)])
+    assert_rows(read_json_logs(DailyFiles.find(spark, str(tmp_path / folder), "json")), [("A", "VOD", 1, april(1))])
+
+
+def test_a_failed_write_leaves_the_old_table_and_no_draft(spark, tmp_path):
+    mart = str(tmp_path / "mart")
+    replace_table(spark.range(2), mart)
+    with pytest.raises((PySparkException, Py4JJavaError), match="DIVIDE_BY_ZERO"):
+        replace_table(spark.range(9, numPartitions=1).selectExpr("1 div (id - 5) AS id"), mart)
+    assert_rows(spark.read.parquet(mart), [(0,), (1,)])
+    assert [entry.name for entry in tmp_path.iterdir()] == ["mart"]
+
+
+def test_upserts_write_what_they_change_and_seldom_the_whole_table(spark, tmp_path, monkeypatch):
+    def upsert(changes):
+        table = KeyedTable.at(spark, str(tmp_path), "key bigint, value bigint")
+        table.upsert(frame(spark, changes.items(), "key bigint, value bigint").coalesce(1))
+        expected.update(changes)
+
+    monkeypatch.setattr(keyed_table, "MOST_LAYERS", 4)
+    expected = {}
+    upsert(dict.fromkeys([None, *range(1_000)], 0))
+    for run in range(1, 11):
+        upsert({[None, 1, 2_000][run % 3]: run})
+    assert_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected.items())
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) < 1_030
+
+    upsert(dict.fromkeys(range(500, 1_500), 99))
+    assert_rows(StateTable.open(spark, str(tmp_path)).read(), [(*row, 0) for row in expected.items()])

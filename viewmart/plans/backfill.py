@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import month_start
+from viewmart.functions.day_masks import day_mask
 from viewmart.operators.profiles import keyed, monthly_profiles
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources import files
@@ -34,18 +35,20 @@ class MonthlyProfiles:
     def backfill(self, log: DataFrame, rebuild: Iterable[date] = (), months_per_step: int = 3) -> list[date]:
         """Build the log's unfinished months and those in ``rebuild``, and return the months built.
 
-        A month is finished up to the last day it had when it was built, so one that has gained days is built again.
+        A month is recorded with its set of days and its number of rows, and is built again once either differs.
         Each step reads only its own months and records them once they are written, so a stop loses one step at most.
         """
-        finished_up_to = set(map(date.fromisoformat, files.markers(self.spark, self.path)))
-        last_days = dict(log.groupBy(month_start()).agg(F.max("Date")).collect())
-        unfinished = {month for month, last_day in last_days.items() if last_day not in finished_up_to}
+        records = sorted(marker.split("_") for marker in files.markers(self.spark, self.path))
+        built_from = {record[1]: record[2] for record in records if len(record) == 3}
+        content = F.concat_ws("-", F.hex(day_mask(F.col("Date"))), F.count("*"))
+        contents = dict(log.groupBy(month_start()).agg(content).collect())
+        unfinished = {month for month in contents if built_from.get(str(month)) != contents[month]}
         months = sorted(unfinished | {day.replace(day=1) for day in rebuild})
         for first in range(0, len(months), months_per_step):
             step = months[first : first + months_per_step]
             self._build(log, step)
-            for month in last_days.keys() & step:
-                files.mark(self.spark, self.path, last_days[month].isoformat())
+            for month in contents.keys() & step:
+                files.mark(self.spark, self.path, f"{len(records):08d}_{month}_{contents[month]}")
         return months
 
     def rows(self) -> DataFrame:

@@ -25,7 +25,7 @@ from viewmart.sources.csv_exports import CsvExport
 from viewmart.sources.daily_files import DailyFiles
 from viewmart.sources.database import Database
 from viewmart.sources.files import contains
-from viewmart.sources.parquet_tables import replace_table
+from viewmart.sources.parquet_tables import replace_partitions, replace_table
 from viewmart.sources.scratch import materialize
 from viewmart.window import ReportingWindow, day_to_text
 
@@ -96,7 +96,7 @@ def run_contract_profile(
     wide_export.write(profiles.wide(profile, rules))
     summary_export.write(usage.select("Contract", *rules.measures))
     database.append(profiles.keyed(profile), table)
-    stored = database.query(spark, f"SELECT * FROM {table}", "ActiveNess", rules.group_cuts)
+    stored = database.query(spark, f"SELECT * FROM {table}", "ActiveNess", database.even_cuts(profile, "ActiveNess"))
     return JobResult(stored, skipped_days=files.skipped)
 
 
@@ -208,6 +208,6 @@ def run_csv_summary(
 
     groups = materialize(summarize_with_rejects(parse_csv_lines(files.lines()), rules), "usage")
     summary = groups.where(F.col("status") == OK).select("Contract", *rules.measures)
-    replace_table(rejects_of(groups), quarantine_path)
+    replace_partitions(rejects_of(groups), quarantine_path, ["Date"], [(day,) for day in files.days])
     export.write(summary)
     return JobResult(replace_table(summary, table_path), skipped_days=files.skipped)

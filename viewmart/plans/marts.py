@@ -11,7 +11,6 @@ from viewmart.operators.profiles import with_taste
 from viewmart.plans.warehouse import Warehouse
 from viewmart.sources import files
 from viewmart.sources.parquet_tables import replace_table
-from viewmart.sources.scratch import materialize
 
 SEGMENTS_PROCEDURE = """
 SELECT period_start, period_end, Type_Contract, Most_Watch,
@@ -68,8 +67,7 @@ def publish(
     if files.contains(spark, mart_path, warehouse.path) or files.contains(spark, warehouse.path, mart_path):
         raise ValueError("a mart must be stored apart from the warehouse")
     tables = {"warehouse": with_taste(warehouse.rows(), warehouse.rules)}
-    # The caller's SQL runs to its end before the mart is touched, so a procedure that fails leaves the old one.
-    return replace_table(materialize(run_procedure(spark, sql, tables, parameters), "procedure"), mart_path)
+    return replace_table(run_procedure(spark, sql, tables, parameters), mart_path)
 
 
 def publish_segments(warehouse: Warehouse, mart_path: str) -> DataFrame:
