@@ -6,7 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.builders import frame, plan_of
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.test_reports import STATEMENTS
+from viewmart.queries import deliveries
 from viewmart.sources.database import Database
 
 SCHEMA = "Contract string, Time bigint"
@@ -56,6 +58,29 @@ def test_a_load_that_never_comes_right_changes_nothing(spark, database, monkeypa
     assert _table_names(spark, database) == ["VIEWING"]
 
 
+def test_a_large_append_commits_in_chunks_and_resumes_after_a_stop(spark, database, stopped_at):
+    rows = [(str(number % 7), number % 30) for number in range(40)]
+    with stopped_at(Database, "_load", passes=1):
+        database.append(frame(spark, rows, SCHEMA), "viewing", chunk_rows=15)
+    assert 0 < _stored(spark, database).count() < len(rows)
+    for appends in (1, 2):
+        database.append(frame(spark, rows[::-1], SCHEMA), "viewing", chunk_rows=15)
+        assert_rows(_stored(spark, database), rows * appends)
+    assert _table_names(spark, database) == ["VIEWING"]
+
+
+def test_even_cuts_give_each_connection_its_share(spark, database):
+    assert database.even_cuts(spark.range(1, 101).selectExpr("id * id AS x"), "x") == [25**2, 50**2, 75**2]
+
+
+def test_reports_on_one_database_keep_to_tables_of_their_own(spark, database, configure, small_data):
+    configure("spark.viewmart.jdbc.url", database.url)
+    reports = [deliveries.append_contract_profile, deliveries.activeness_histogram, deliveries.database_append_query]
+    for report in reports * 2:
+        assert_matches_sql(report(spark, small_data), STATEMENTS[report], small_data)
+    assert not {"CONTRACTS", "ETL_LOG_CONTENT"} & set(_table_names(spark, database))
+
+
 def test_replacing_happens_wholly_or_not_at_all(spark, database):
     database.append(frame(spark, [("old", 1)], SCHEMA), "viewing")
     database._execute(spark, 'ALTER TABLE viewing ADD CHECK ("Time" > 0)')

@@ -10,7 +10,11 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewmart.sources.scratch import scratch_path
+
+CHUNK_ROWS = 1_000_000
 _SETTINGS = "spark.viewmart.jdbc"
 _LOAD_ATTEMPTS = 3
 
@@ -48,13 +52,36 @@ class Database:
         """A column name as this database's SQL needs it."""
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Append rows exactly once, creating the table if it is absent. The rows are read twice; pass stored ones."""
-        self._load(rows, table)
+    def append(self, rows: DataFrame, table: str, chunk_rows: int = CHUNK_ROWS) -> None:
+        """Append rows exactly once, creating the table if it is absent. The rows are read twice; pass stored ones.
+
+        Each chunk of about ``chunk_rows`` is one transaction. Until the last of several is in, a table named after the
+        rows' checksum lists those that are, so appending the same rows after a stop adds only the rest.
+        """
+        spark, digest = rows.sparkSession, F.xxhash64(*[rows[place] for place in range(len(rows.columns))])
+        count, checksum = rows.agg(F.count("*"), F.sum(digest.cast("decimal(20)"))).first()
+        if count <= chunk_rows:
+            self._load(rows, table, count)
+            return
+        chunks, folder = -(-count // chunk_rows), scratch_path(spark, "chunks")
+        rows.withColumn("load_chunk", F.pmod(digest, chunks)).write.partitionBy("load_chunk").parquet(folder)
+        chunked, ledger = spark.read.parquet(folder), f"{table}_{(int(checksum) + chunks) % 2**48:012x}"
+        self._write(chunked.select("load_chunk").limit(0), ledger, "append")
+        loaded = {row.load_chunk for row in self.query(spark, f"SELECT * FROM {ledger}").collect()}
+        for chunk, size in sorted(chunked.groupBy("load_chunk").count().collect()):
+            if chunk not in loaded:
+                own = chunked.where(F.col("load_chunk") == chunk).drop("load_chunk")
+                self._load(own, table, size, f"INSERT INTO {ledger} VALUES ({chunk})")
+        self._execute(spark, f"DROP TABLE {ledger}")
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Replace a table's rows in one transaction. The table itself stays, and with it its grants and indexes."""
-        self._load(rows, table, f"DELETE FROM {table}")
+        self._load(rows, table, rows.count(), f"DELETE FROM {table}")
+
+    def even_cuts(self, rows: DataFrame, column: str) -> list[float]:
+        """Where to cut a numeric column so that each of ``connections`` tasks reads about as many of these rows."""
+        shares = [part / self.connections for part in range(self.connections)]
+        return (rows.agg(F.percentile_approx(column, shares)).first()[0] or [])[1:]
 
     def query(self, spark: SparkSession, sql: str, split_on: str = "", cuts: Sequence[float] = ()) -> DataFrame:
         """The result of SQL that the database evaluates.
@@ -73,13 +100,13 @@ class Database:
         properties = {"fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
         return spark.read.jdbc(self.url, f"({sql}) result_rows", predicates=ranges, properties=properties)
 
-    def _load(self, rows: DataFrame, table: str, *preparation: str) -> None:
+    def _load(self, rows: DataFrame, table: str, expected: int, *preparation: str) -> None:
         """Fill a new staging table and copy it into the target in one transaction, if it has the right number of rows.
 
         Each task commits on its own, so one that is run again after its executor was lost can insert its rows twice.
         """
-        spark, expected = rows.sparkSession, rows.count()
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        spark = rows.sparkSession
+        staging = new_table_name(table)
         columns = ", ".join(self.quote(spark, column) for column in rows.columns)
         copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
         self._write(rows.limit(0), table, "append")
@@ -115,6 +142,10 @@ class Database:
                 connection.rollback()
 
 
+def new_table_name(stem: str) -> str:
+    return f"{stem}_{uuid.uuid4().hex[:8]}"
+
+
 def configured_or_embedded(spark: SparkSession) -> Database:
     """The database in the session's settings or, failing that, an empty embedded one."""
     return Database.from_settings(spark) or Database.embedded(spark)
