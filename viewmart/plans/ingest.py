@@ -7,11 +7,15 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewmart.operators.audit import DEFAULT_LIMITS, QualityLimits, daily_quality
-from viewmart.operators.parsing import LOG_COLUMNS, OK, parse_csv_lines, parse_json_lines
+from viewmart.operators.inference import describe_fields, payload_schema, storable
+from viewmart.operators.parsing import LOG_COLUMNS, OK, judge_json_lines, parse_csv_lines, parse_json_lines
 from viewmart.sources.daily_files import DailyFiles
+from viewmart.sources.files import find
 from viewmart.sources.parquet_tables import read_or_empty, replace_partitions, replace_table
+from viewmart.sources.scratch import scratch_path
 
 ACCEPTED = "accepted"
 RELEASED = "released"
@@ -53,6 +57,31 @@ class IngestedLog:
         return read_or_empty(self.spark, self.path, f"{_LINE_SCHEMA}, zone string, Date date")
 
 
+def load_inferred(files: DailyFiles, path: str) -> DataFrame:
+    """Replace the table ``<path>/records`` with every payload member of these JSON files as a typed column, and
+    ``<path>/quarantine`` with their other lines. Returns ``describe_fields`` of the table as read back.
+
+    Any day can widen a type, so the table is always loaded whole. Lines are judged strictly and set down in the scratch
+    space first, because only Spark's file reader keeps the written text of values in fields of mixed type.
+    """
+    spark, staged = files.spark, scratch_path(files.spark, "lines")
+    lines = judge_json_lines(files.lines()).select("line", "status", "Date")
+    lines.write.partitionBy("status", "Date").text(staged)
+    layout = StructType.fromDDL("value string, status string, Date date")
+    if find(spark, f"{staged}/status=*"):
+        lines = spark.read.schema(layout).text(staged).withColumnRenamed("value", "line")
+    payload = payload_schema(lines.where(F.col("status") == OK))
+
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    envelopes = exact.read.schema(layout[1:].add("_source", payload)).json(staged).where(F.col("status") == OK)
+    columns = storable(payload, reserved=["Date"])
+    records = envelopes.withColumn("_source", F.col("_source").cast(columns)).select("_source.*", "Date")
+    replace_table(records, f"{path}/records", ["Date"])
+    replace_table(lines.where(F.col("status") != OK), f"{path}/quarantine", ["Date"])
+    return describe_fields(spark.read.schema(columns.add("Date", "date")).parquet(f"{path}/records"))
+
+
 def gate_days(log: DataFrame, path: str, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """Check each day of a log and write its rows to the table ``<path>/released`` or to ``<path>/quarantine``.
 

@@ -64,6 +64,16 @@ def viewing_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "viewing_log")
 
 
+def mobile_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed from phones and browsers, which has the layout of the log archive."""
+    return with_report_names(spark.read.schema(SCHEMAS["viewing_log"]).parquet(f"{folder}/mobile_log.parquet"))
+
+
+def replayed_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log archive as a stream. The braces make the path a pattern, so that it may be a file or a folder."""
+    return stream_table(spark, f"{folder}/{{viewing_log.parquet}}", "viewing_log")
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream Parquet files with the named table's layout as they appear anywhere below ``inbox``."""
     reader = arriving_files(spark, files_per_batch).schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
