@@ -78,14 +78,21 @@ def golden_logs(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_json_logs(tmp_path_factory.mktemp("logs"), golden.LOG)
 
 
+def _data_folder(name: str) -> str:
+    parent = os.environ.get("TEST_DATA_DIR")
+    if not parent or not os.path.isdir(f"{parent}/{name}"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{parent}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,11 +6,12 @@ import shutil
 import pytest
 
 from tests import golden
-from tests.builders import april, write_lines
+from tests.builders import april, write_lines, write_table
 from tests.comparison import assert_matches_sql, assert_rows
 from viewmart.cli import main
 from viewmart.plans.warehouse import Export
 from viewmart.queries import changes, profiles, quality, usage, warehouse
+from viewmart.sources.keyed_table import KeyedTable
 from viewmart.sources.state_table import StateTable
 
 
@@ -64,7 +65,7 @@ def test_table_jobs(spark, run, small_data, tmp_path):
         (spark.read.parquet(f"{tmp_path}/gate/report"), quality.LOG_QUALITY_GATE_SQL),
         (months.select("month_start", *months.columns[:-1]), profiles.MONTHLY_KEYED_SQL),
         (spark.read.parquet(f"{tmp_path}/summary"), usage.USAGE_SUMMARY_SQL),
-        (StateTable.open(spark, f"{tmp_path}/current").read(), warehouse.CURRENT_SUMMARY_SQL),
+        (KeyedTable.open(spark, f"{tmp_path}/current").read(), warehouse.CURRENT_SUMMARY_SQL),
         (StateTable.open(spark, f"{tmp_path}/sliding").read(), changes.INCREMENTAL_WINDOW_SUMMARY_SQL),
         (StateTable.open(spark, f"{tmp_path}/log/records").read().drop("week_start"), changes.LATE_RECORD_MERGE_SQL),
     ):
@@ -76,15 +77,41 @@ def test_streams(spark, run, small_data, tmp_path):
         (tmp_path / name).mkdir()
         shutil.copyfile(f"{small_data}/{name}.parquet", tmp_path / name / "delivery.parquet")
     run("watch {logs} --table {out}/summary --files-per-batch 20")
-    run("stream-records --inbox {out}/viewing_log --table {out}/records --remember-days 45")
+    run("stream-records --inbox {out}/viewing_log --table {out}/records")
     run("stream profiles --inbox {out}/viewing_log --table {out}/profiles")
     run("stream-areas --inbox {out}/viewing_log --data {data} --table {out}/areas")
-    run("stream-corrections --inbox {out}/viewing_log --corrections {out}/late_records --table {out}/pairs")
-    tables = [StateTable.open(spark, f"{tmp_path}/{name}").read() for name in ("summary", "profiles", "areas")]
-    appended = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("records", "pairs")]
+    run("stream-corrections --inbox {out}/viewing_log --corrections {out}/late_records --table {out}/match")
+    tables = [KeyedTable.open(spark, f"{tmp_path}/{name}").read() for name in ("summary", "profiles")]
+    tables.append(StateTable.open(spark, f"{tmp_path}/areas").read())
+    appended = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("records", "match/pairs")]
     assert not any(rows.isEmpty() for rows in tables + appended)
 
 
+def test_reports_and_streams_follow_the_callers_rules(spark, run, tmp_path):
+    (tmp_path / "rules.json").write_text('{"low_below": 1, "high_above": 4}')
+    write_table(tmp_path / "data" / "viewing_log.parquet", "viewing_log", [(1, "A", "VOD", 5, april(1), None, None)])
+    run("report engagement_tier --data {out}/data --out {out}/tiers --rules {out}/rules.json")
+    run("audience --data {out}/data --out {out}/audience --rules {out}/rules.json")
+    for name in ("profiles", "alerts"):
+        run(f"stream {name} --inbox {{out}}/data --table {{out}}/{name} --rules {{out}}/rules.json")
+    assert_rows(spark.read.parquet(f"{tmp_path}/tiers"), [("A", golden.HIGH)])
+    assert KeyedTable.open(spark, f"{tmp_path}/profiles").read().first().Type_Contract == golden.HIGH
+    for table in ("alerts", "audience"):
+        assert spark.read.parquet(f"{tmp_path}/{table}/alerts").first().running_total == 5
+
+
+def test_star_inferred_and_erasure_jobs(spark, run, small_data, tmp_path, capsys):
+    for name in ("subscribers", "viewing_log", "late_records", "summary_exports"):
+        shutil.copyfile(f"{small_data}/{name}.parquet", tmp_path / f"{name}.parquet")
+    run("erase 20220430 --data {out} --account {out}/erasures")
+    run("load-star --data {out} --warehouse {out}/star --days 20220401 20220402")
+    run("ingest-inferred {logs} --table {out}/inferred")
+    run("superseded --table {out}/star/apps")
+    assert spark.read.parquet(f"{tmp_path}/subscribers.parquet").where("cancelled_on < '2022-05-01'").isEmpty()
+    assert_rows(spark.read.parquet(f"{tmp_path}/star/facts").select("Date").distinct(), [(april(1),), (april(2),)])
+    assert spark.read.parquet(f"{tmp_path}/inferred/fields").count() == 3 * 31 and not capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [

@@ -8,37 +8,38 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart import queries
+from viewmart.functions.dates import within
 from viewmart.plans import etl, marts
+from viewmart.plans.audience import AudienceTables
 from viewmart.plans.backfill import MonthlyProfiles
 from viewmart.plans.chain import run_logs_to_mart
+from viewmart.plans.erasure import Erasure
 from viewmart.plans.incremental import CorrectedLog, CurrentUsage, SlidingSummary
-from viewmart.plans.ingest import IngestedLog, gate_days
+from viewmart.plans.ingest import IngestedLog, gate_days, load_inferred
+from viewmart.plans.star import StarSchema
 from viewmart.plans.warehouse import Warehouse
+from viewmart.queries import sql_parts
 from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.session import build_session
 from viewmart.sources.csv_exports import CsvExport
 from viewmart.sources.daily_files import DailyFiles
 from viewmart.sources.database import Database
-from viewmart.sources.tables import read_table, stream_table, viewing_log
+from viewmart.sources.parquet_tables import replace_table
+from viewmart.sources.state_table import StateTable
+from viewmart.sources.tables import read_table, replayed_log, stream_table, viewing_log
 from viewmart.streaming import alerts, records, sittings, usage
 from viewmart.window import ReportingWindow, day_from_text
 
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], None]
 
-_LOG_STREAMS = {
-    "profiles": usage.keep_contract_profiles,
-    "hourly-usage": usage.keep_hourly_usage,
-    "sittings": sittings.keep_device_sittings,
-    "alerts": alerts.raise_tier_alerts,
-}
-
 
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The reports of ``viewmart.queries`` by name."""
@@ -46,8 +47,9 @@ def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
         for module in modules
+        if module is not sql_parts
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and "sf_dir" in inspect.signature(function).parameters
+        if not name.startswith("_") and function.__module__ == module.__name__
     }
 
 
@@ -105,6 +107,34 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     IngestedLog(spark, args.table).load(DailyFiles.find(spark, args.logs, args.format, window))
 
 
+def ingest_inferred(spark: SparkSession, args: Arguments) -> None:
+    """Load all daily JSON files with a typed column for every payload field, and describe those fields."""
+    replace_table(load_inferred(DailyFiles.find(spark, args.logs, "json"), args.table), f"{args.table}/fields")
+
+
+def load_star(spark: SparkSession, args: Arguments) -> None:
+    """Load days of the archive into a star schema of daily facts, contracts and apps."""
+    log = viewing_log(spark, args.data)
+    days = log.where(within(ReportingWindow.parse(*args.days))) if args.days else log
+    StarSchema(spark, args.warehouse, args.rules).load(days, read_table(spark, args.data, "subscribers"))
+
+
+def audience(spark: SparkSession, args: Arguments) -> None:
+    """Replace the monthly profiles, segment sizes and tier alerts with those under one set of rules."""
+    AudienceTables(spark, args.out).publish(viewing_log(spark, args.data), replayed_log(spark, args.data), args.rules)
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase contracts cancelled on or before a day from the data folder's tables, for good, and store an account."""
+    Erasure(spark, args.data, args.account).run(args.cutoff)
+
+
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a table updated in place that it no longer uses, for a retention job to remove."""
+    for folder in StateTable.open(spark, args.table).superseded_folders():
+        print(folder)
+
+
 def load_warehouse(spark: SparkSession, args: Arguments) -> None:
     """Import the usage summaries that are newer than what the warehouse holds."""
     Warehouse(spark, args.warehouse, args.rules).import_csv(args.exports)
@@ -161,13 +191,19 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a table up to date with the Parquet files of log records that have arrived in an inbox."""
-    _LOG_STREAMS[args.name](_arrivals(spark, args), args.table, interval=args.every).wait()
+    whole_days = not (args.files_per_batch or args.every)
+    jobs = {
+        "profiles": partial(usage.keep_contract_profiles, rules=args.rules),
+        "hourly-usage": partial(usage.keep_hourly_usage, rules=args.rules),
+        "sittings": sittings.keep_device_sittings,
+        "alerts": partial(alerts.raise_tier_alerts, rules=args.rules, whole_days=whole_days),
+    }
+    jobs[args.name](_arrivals(spark, args), args.table, interval=args.every).wait()
 
 
 def stream_records(spark: SparkSession, args: Arguments) -> None:
     """Append each log record that has arrived to a table, once however often it was delivered."""
-    log = _arrivals(spark, args)
-    records.pass_records_once(log, args.table, remember_days=args.remember_days, interval=args.every).wait()
+    records.pass_records_once(_arrivals(spark, args), args.table, interval=args.every).wait()
 
 
 def stream_areas(spark: SparkSession, args: Arguments) -> None:
@@ -179,13 +215,13 @@ def stream_areas(spark: SparkSession, args: Arguments) -> None:
 def stream_corrections(spark: SparkSession, args: Arguments) -> None:
     """Pair the corrections that have arrived with the log records that have arrived."""
     log, late = _arrivals(spark, args), stream_table(spark, args.corrections, "late_records", args.files_per_batch)
-    records.match_corrections(log, late, args.table, disorder_days=args.disorder_days, interval=args.every).wait()
+    records.match_corrections(log, late, args.table, interval=args.every).wait()
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Write a ready-made report to a new Parquet folder."""
     run = available_reports()[args.name]
-    options = {name: value for name in ("cutoff", "target") if (value := getattr(args, name))}
+    options = {name: value for name in ("cutoff", "target", "table", "rules") if (value := getattr(args, name))}
     if unknown := options.keys() - inspect.signature(run).parameters.keys():
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     run(spark, args.data, **options).write.parquet(args.out)
@@ -217,6 +253,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=sorted(available_reports()))
     command.add_argument("--cutoff", type=day_from_text, help="the last day that a prediction may learn from")
     command.add_argument("--target", metavar="FOLDER", help="the mart or model that the report replaces")
+    command.add_argument("--table", help="the database table that the report appends to; by default a new one")
+    command.add_argument("--rules", type=_rules_file, help="JSON file of other rules")
     return parser
 
 
@@ -234,6 +272,7 @@ def _add_log_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
         command.add_argument("--replace", action="store_true", help="replace existing exports")
     command = add(logs_to_mart, "exports", "warehouse", "mart", positional=window)
     command.add_argument("--run", type=int, default=1, help="export id; raise it to redo a period")
+    add(ingest_inferred, "table", positional=["logs"], rules=False)
     command = add(ingest, "table", positional=["logs"], rules=False)
     command.add_argument("--format", choices=["json", "csv"], default="json")
     command.add_argument("--days", nargs=2, metavar=("START", "END"), help="load only these days")
@@ -241,6 +280,11 @@ def _add_log_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
 
 def _add_table_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
     add(load_warehouse, "exports", "warehouse")
+    command = add(load_star, "data", "warehouse")
+    command.add_argument("--days", nargs=2, metavar=("START", "END"), help="load only these days")
+    add(audience, "data", "out")
+    add(erase, "data", "account", rules=False).add_argument("cutoff", type=day_from_text, help="yyyyMMdd")
+    add(superseded, "table", rules=False)
     command = add(publish, "warehouse", "mart")
     command.add_argument("--sql", type=Path, help="file with the procedure; by default the audience segments")
     command.add_argument("--parameters", type=json.loads, help="JSON object of the procedure's named parameters")
@@ -257,18 +301,18 @@ def _add_table_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
 def _add_streams(add: Callable[..., argparse.ArgumentParser]) -> None:
     def paced(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command.add_argument("--every", metavar="INTERVAL", help='keep running, such as every "5 minutes"')
-        command.add_argument("--files-per-batch", type=int, help="cut a backlog into batches; alerts need whole days")
+        command.add_argument("--files-per-batch", type=int, help="cut a backlog into batches")
         return command
 
     def add_stream(job: Job, *folders: str) -> argparse.ArgumentParser:
         return paced(add(job, "inbox", *folders, "table", rules=False))
 
     paced(add(watch, "table", positional=["logs"]))
-    add_stream(stream).add_argument("name", choices=_LOG_STREAMS)
-    add_stream(stream_records).add_argument("--remember-days", type=int, help="how far apart copies can be")
+    command = paced(add(stream, "inbox", "table"))
+    command.add_argument("name", choices=["profiles", "hourly-usage", "sittings", "alerts"])
+    add_stream(stream_records)
     add_stream(stream_areas, "data")
-    command = add_stream(stream_corrections, "corrections")
-    command.add_argument("--disorder-days", type=int, help="how far out of order each feed can be")
+    add_stream(stream_corrections, "corrections")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

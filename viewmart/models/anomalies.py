@@ -8,6 +8,7 @@ follow it up.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.categories import sum_or_zero, sums_of
 from viewmart.functions.clock import DAY, HOUR
+from viewmart.functions.dates import week_start
 from viewmart.functions.day_masks import bit_at
 from viewmart.operators.usage import with_contract
+from viewmart.sources.scratch import materialize
 
 FLAG_SCORE = 6.0
 _LATEST_ARRIVAL_DAYS = 60
 _PRIOR_RECORDS = 20
+_USUAL_DEVICES = 2
 _NORMAL_P75 = 0.6745
 _LEAST_MARGIN = 0.1
 
@@ -51,17 +55,26 @@ SIGNALS = (
     Signal("wrong_clock", "faulty_device", 0.25),
 )
 
+# The same for one week on phones and browsers, where a contract has a device or two and a handful of records.
+MOBILE_WEEK_SIGNALS = (
+    Signal("extra_devices", "resale", 2),
+    Signal("records_per_device_day", "bot", 9),
+    Signal("clock_hours_per_device_day", "bot", 7),
+    Signal("uniform_durations", "bot", 0.15),
+    Signal("impossible_durations", "faulty_device", 0.08),
+)
+
 
-def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """``Contract, plan_name, records`` and one column per signal.
+def behaviour_signals(log: DataFrame, subscribers: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
+    """``Contract``, any further columns of the log named in ``periods``, ``plan_name, records`` and each signal.
 
     Rates are per active day. Shares of records are shrunk towards zero, so that a handful of records proves nothing.
     """
-    duration, began = F.col("TotalDuration"), F.col("started_at")
+    keys, duration, began = ["Contract", *periods], F.col("TotalDuration"), F.col("started_at")
     plausible = F.when(duration.between(0, DAY), duration)
     days = (
         with_contract(log)
-        .groupBy("Contract", "Date")
+        .groupBy(*keys, "Date")
         .agg(
             F.count("*").alias("records"),
             sum_or_zero(plausible).alias("seconds"),
@@ -74,12 +87,12 @@ def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
     )
     day = F.col("Date")
     outside = F.col("registered").isNull() | (day < F.col("signed_on")) | (day >= F.col("cancelled_on"))
-    contracts = days.groupBy("Contract", "plan_name").agg(
+    contracts = days.groupBy(*keys, "plan_name").agg(
         F.count("*").alias("days"),
         sum_or_zero(F.when(outside, F.col("records"))).alias("outside"),
         *sums_of("records", "seconds", "clock_hours", "uniform", "impossible", "mistimed"),
     )
-    devices = log.groupBy("Contract").agg(F.count_distinct("device_id").alias("devices"))
+    devices = log.groupBy(keys).agg(F.count_distinct("device_id").alias("devices"))
 
     def per_day(total: Column) -> Column:
         return total / F.col("days")
@@ -87,8 +100,8 @@ def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
     def share(count: str) -> Column:
         return F.col(count) / (F.col("records") + _PRIOR_RECORDS)
 
-    return contracts.join(devices, "Contract").select(
-        "Contract",
+    return contracts.join(devices, keys).select(
+        *keys,
         "plan_name",
         "records",
         "devices",
@@ -102,14 +115,14 @@ def behaviour_signals(log: DataFrame, subscribers: DataFrame) -> DataFrame:
     )
 
 
-def score(signals: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
+def score(signals: DataFrame, flag_score: float = FLAG_SCORE, watched: Sequence[Signal] = SIGNALS) -> DataFrame:
     """Add ``anomaly_score`` and ``flagged`` and, for flagged contracts, ``suspicion`` and ``main_signal``.
 
     The score is the length of the vector of a contract's excesses over the median, on a log scale. Pass stored rows.
     """
-    quartiles = signals.agg(*[F.percentile_approx(F.log1p(signal.name), [0.5, 0.75]) for signal in SIGNALS]).first()
+    quartiles = signals.agg(*[F.percentile_approx(F.log1p(signal.name), [0.5, 0.75]) for signal in watched]).first()
     excess = {}
-    for signal, found in zip(SIGNALS, quartiles):
+    for signal, found in zip(watched, quartiles):
         median, upper = found or (0.0, 0.0)
         least_spread = max(math.log1p(signal.implausible) - median, _LEAST_MARGIN) / FLAG_SCORE
         spread = max((upper - median) / _NORMAL_P75, least_spread)
@@ -119,11 +132,24 @@ def score(signals: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
         ranked = [F.struct(square.alias("square"), F.lit(name).alias("name")) for name, square in squares.items()]
         return F.when(F.col("flagged"), F.greatest(*ranked)["name"])
 
-    suspicions = dict.fromkeys(signal.suspicion for signal in SIGNALS)
-    by_suspicion = {name: reduce(add, [excess[s] for s in SIGNALS if s.suspicion == name]) for name in suspicions}
+    suspicions = dict.fromkeys(signal.suspicion for signal in watched)
+    by_suspicion = {name: reduce(add, [excess[s] for s in watched if s.suspicion == name]) for name in suspicions}
     return (
         signals.withColumn("anomaly_score", F.sqrt(reduce(add, excess.values())))
         .withColumn("flagged", F.col("anomaly_score") >= flag_score)
         .withColumn("suspicion", largest(by_suspicion))
         .withColumn("main_signal", largest({signal.name: square for signal, square in excess.items()}))
     )
+
+
+def worst_weeks(log: DataFrame, subscribers: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
+    """Score every week of every contract, and return each contract's highest, or the latest such, with its number of
+    ``flagged_weeks``. Rates are spread over unusual numbers of devices, so that a crowd is not taken for a bot."""
+    signals = behaviour_signals(log.select("*", week_start()), subscribers, ["week_start"])
+    extra = F.greatest(F.col("devices") - _USUAL_DEVICES, F.lit(0))
+    rates = {f"{name}_per_device_day": F.col(f"{name}_per_day") / (extra + 1) for name in ("records", "clock_hours")}
+    signals = signals.withColumns({"extra_devices": extra, **rates})
+    weeks = score(materialize(signals, "signals"), flag_score, MOBILE_WEEK_SIGNALS)
+    worst = F.max_by(F.struct(weeks.columns[1:]), F.struct("anomaly_score", "week_start")).alias("worst")
+    contracts = weeks.groupBy("Contract").agg(worst, F.count_if("flagged").alias("flagged_weeks"))
+    return contracts.select("Contract", "worst.*", "flagged_weeks")

@@ -1,4 +1,4 @@
-"""Ready-made reports with the standard rules.
+"""Ready-made reports. Those that depend on the taxonomy or the thresholds take ``rules``.
 
 Each takes a session and ``sf_dir``, the folder of source files described in ``viewmart.sources.tables``, and returns
 a DataFrame. A report that publishes a mart or a model replaces the folder given as ``target`` on each run. Without

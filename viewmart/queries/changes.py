@@ -12,6 +12,7 @@ from viewmart.operators.line_audit import daily_lines
 from viewmart.operators.windows import span_of
 from viewmart.plans.incremental import CorrectedLog, SlidingSummary
 from viewmart.queries import sql_parts as sql
+from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.scratch import scratch_path
 from viewmart.sources.tables import read_table, viewing_log
 
@@ -24,9 +25,9 @@ def flatten_source(spark: SparkSession, sf_dir: str) -> DataFrame:
 FLATTEN_SOURCE_SQL = "SELECT record_id, revision, log_date AS Date, sent_at, _source.* FROM late_records"
 
 
-def union_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def union_days(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The archived days and the days still held as JSON lines as one log. Days that both have keep all their rows."""
-    raw_days = parsing.parse_json_lines(daily_lines(read_table(spark, sf_dir, "json_log_lines"), "json"))
+    raw_days = parsing.parse_json_lines(daily_lines(read_table(spark, sf_dir, "json_log_lines"), "json"), rules)
     return parsing.union_logs([viewing_log(spark, sf_dir), raw_days]).select("record_id", *parsing.LOG_COLUMNS)
 
 
@@ -55,11 +56,11 @@ FROM late_records
 """
 
 
-def incremental_window_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incremental_window_summary(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the 30-day summary as it stood two days before the archive's end, and bring it up to date day by day."""
     log = viewing_log(spark, sf_dir)
     last_day = span_of(log).end
-    summary = SlidingSummary(spark, scratch_path(spark, "sliding-summary"))
+    summary = SlidingSummary(spark, scratch_path(spark, "sliding-summary"), rules)
     summary.start(log, last_day - timedelta(days=2))
     summary.advance(log, last_day - timedelta(days=1))
     summary.advance(log, last_day)
@@ -98,9 +99,9 @@ FROM {_CORRECTED_LOG}
 """
 
 
-def late_record_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+def late_record_restatement(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The monthly totals and tiers that corrections change."""
-    return corrections.restated_months(viewing_log(spark, sf_dir), read_table(spark, sf_dir, "late_records"))
+    return corrections.restated_months(viewing_log(spark, sf_dir), read_table(spark, sf_dir, "late_records"), rules)
 
 
 LATE_RECORD_RESTATEMENT_SQL = f"""
@@ -116,9 +117,9 @@ WHERE contract IS NOT NULL AND total_before <> total_after
 """
 
 
-def deduplicated_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def deduplicated_usage(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far redelivered records inflate each contract's total and tier."""
-    return corrections.redelivery_effect(viewing_log(spark, sf_dir))
+    return corrections.redelivery_effect(viewing_log(spark, sf_dir), rules)
 
 
 DEDUPLICATED_USAGE_SQL = f"""

@@ -5,35 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators import sketches
+from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.parquet_tables import replace_table
 from viewmart.sources.scratch import scratch_path
 from viewmart.sources.tables import viewing_log
 
 
-def approx_audience_reach(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def approx_audience_reach(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store a sketch per day and category, and from those alone give distinct contracts per month, within 5%."""
-    daily = sketches.audience_sketches(viewing_log(spark, sf_dir))
+    daily = sketches.audience_sketches(viewing_log(spark, sf_dir), rules)
     return sketches.monthly_reach(replace_table(daily, target or scratch_path(spark, "audience-sketches")))
 
 
-def approx_rolling_device_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_rolling_device_reach(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct devices per category in the 30 days up to each day, within 5%."""
-    return sketches.rolling_device_reach(viewing_log(spark, sf_dir))
+    return sketches.rolling_device_reach(viewing_log(spark, sf_dir), rules=rules)
 
 
-def approx_audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Contracts that each two categories share in each week, within 5% of their joint audience."""
-    return sketches.weekly_overlap(viewing_log(spark, sf_dir))
+    return sketches.weekly_overlap(viewing_log(spark, sf_dir), rules)
 
 
-def approx_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The median and tail of record durations per month and category, within 0.2% in rank."""
-    return sketches.duration_quantiles(viewing_log(spark, sf_dir))
+    return sketches.duration_quantiles(viewing_log(spark, sf_dir), rules)
 
 
-def approx_tier_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_tier_thresholds(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Thresholds that would split each month's contracts into thirds, within 0.2% in rank."""
-    return sketches.tier_thresholds(viewing_log(spark, sf_dir))
+    return sketches.tier_thresholds(viewing_log(spark, sf_dir), rules)
 
 
 def approx_heavy_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:

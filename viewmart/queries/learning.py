@@ -14,23 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmart.models import activeness, anomalies, churn, demand, habits, recommendation, tastes
 from viewmart.models.storage import report_quality
 from viewmart.operators.neighbours import look_alikes, viewing_mix
+from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.scratch import materialize, scratch_path
-from viewmart.sources.tables import read_table, viewing_log
+from viewmart.sources.tables import mobile_log, read_table, viewing_log
 
 logger = logging.getLogger(__name__)
 
 
-def similar_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def similar_contracts(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Five contracts with nearly the same mix of categories for every contract."""
-    return look_alikes(viewing_mix(viewing_log(spark, sf_dir)))
+    return look_alikes(viewing_mix(viewing_log(spark, sf_dir), rules), rules=rules)
 
 
-def taste_clusters(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def taste_clusters(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The favourite-category segments after ten iterations of k-means on the mix of categories."""
-    mix = materialize(viewing_mix(viewing_log(spark, sf_dir)), "mix")
+    mix = materialize(viewing_mix(viewing_log(spark, sf_dir), rules), "mix")
     centres_path = target or scratch_path(spark, "centres")
-    tastes.train(mix, centres_path)
-    return tastes.assign(mix, centres_path)
+    tastes.train(mix, centres_path, rules=rules)
+    return tastes.assign(mix, centres_path, rules)
 
 
 def viewing_habit_segments(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
@@ -47,6 +50,11 @@ def abnormal_use_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return anomalies.score(materialize(signals, "signals"))
 
 
+def mobile_abnormal_use(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each contract's most abnormal week on phones and browsers, so that brief misuse is not averaged away."""
+    return anomalies.worst_weeks(mobile_log(spark, sf_dir), read_table(spark, sf_dir, "subscribers"))
+
+
 def churn_prediction(
     spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 5, 31), target: str | None = None
 ) -> DataFrame:
@@ -71,18 +79,24 @@ def activeness_forecast(
 
 
 def next_category_recommendation(
-    spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 3, 31), target: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    cutoff: date = date(2022, 3, 31),
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The category that each contract had not tried by the cutoff and is most likely to try."""
-    uses = materialize(recommendation.first_uses(viewing_log(spark, sf_dir)), "first-uses")
+    uses = materialize(recommendation.first_uses(viewing_log(spark, sf_dir), rules), "first-uses")
     model_path = target or scratch_path(spark, "recommendation-model")
-    recommendation.train(uses, cutoff, model_path)
-    report_quality(spark, model_path, cutoff, recommendation.evaluate(uses, cutoff, model_path))
-    return recommendation.recommend(uses, cutoff, model_path)
+    recommendation.train(uses, cutoff, model_path, rules)
+    report_quality(spark, model_path, cutoff, recommendation.evaluate(uses, cutoff, model_path, rules))
+    return recommendation.recommend(uses, cutoff, model_path, rules)
 
 
-def category_demand_forecast(spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 5, 17)) -> DataFrame:
+def category_demand_forecast(
+    spark: SparkSession, sf_dir: str, cutoff: date = date(2022, 5, 17), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Predicted and actual records per category for the two weeks after the cutoff."""
-    forecasts = materialize(demand.forecast(viewing_log(spark, sf_dir), cutoff), "demand")
+    forecasts = materialize(demand.forecast(viewing_log(spark, sf_dir), cutoff, rules=rules), "demand")
     logger.info("demand in the two weeks after %s: %s", cutoff, demand.evaluate(forecasts))
     return forecasts

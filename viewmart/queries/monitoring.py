@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators import monitoring
 from viewmart.queries import sql_parts as sql
+from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.tables import viewing_log
 
 
@@ -16,18 +17,20 @@ def delivery_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 DELIVERY_LAG_SQL = f"""
 WITH lags AS (
-    SELECT if(lag BETWEEN 0 AND 60, lag, NULL)::INT AS lag_days, count(*) AS records,
+    SELECT clock, if(clock = 'timed', log_date - started_at::DATE, NULL)::INT AS lag_days, count(*) AS records,
            {sql.ALL_APPS_TOTAL} AS total_duration
-    FROM (SELECT *, log_date - started_at::DATE AS lag FROM viewing_log) GROUP BY ALL)
+    FROM (SELECT *, CASE WHEN started_at IS NULL THEN 'unknown' WHEN started_at::DATE > log_date THEN 'future'
+                         WHEN year(started_at) <= 2000 THEN 'reset' ELSE 'timed' END AS clock
+          FROM {sql.FIRST_DELIVERIES}) GROUP BY ALL)
 SELECT *, (SELECT sum(records) FROM lags sooner WHERE sooner.lag_days <= lags.lag_days)
           / (SELECT sum(records) FROM lags WHERE lag_days IS NOT NULL) AS delivered
 FROM lags
 """
 
 
-def app_repair_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+def app_repair_impact(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The contracts whose tier or favourite is wrong because app names differ from known ones in case or spaces."""
-    return monitoring.app_repair_effect(viewing_log(spark, sf_dir))
+    return monitoring.app_repair_effect(viewing_log(spark, sf_dir), rules)
 
 
 _REPAIRED_LOG = """
@@ -43,9 +46,9 @@ WHERE tier_now <> tier_repaired OR favourite_now <> favourite_repaired
 """
 
 
-def profile_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+def profile_drift(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far the mix of tiers, favourites and activity groups moves from month to month."""
-    return monitoring.attribute_drift(viewing_log(spark, sf_dir))
+    return monitoring.attribute_drift(viewing_log(spark, sf_dir), rules)
 
 
 PROFILE_DRIFT_SQL = f"""

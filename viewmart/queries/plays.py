@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewmart.operators import plays
 from viewmart.queries import sql_parts as sql
+from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.tables import viewing_log
 
 _PLAYS = f"""
@@ -72,18 +73,20 @@ GROUP BY ALL
 """
 
 
-def category_switching(spark: SparkSession, sf_dir: str) -> DataFrame:
+def category_switching(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Which category viewers turn to within half an hour of starting each category."""
-    return plays.category_switches(viewing_log(spark, sf_dir))
+    return plays.category_switches(viewing_log(spark, sf_dir), rules=rules)
 
 
 CATEGORY_SWITCHING_SQL = f"""
 WITH starts AS (
-    SELECT device_id, date_trunc('second', started_at) AS began, min({sql.CATEGORY}) AS from_category
-    FROM viewing_log WHERE device_id IS NOT NULL AND started_at IS NOT NULL GROUP BY ALL),
+    SELECT device_id, date_trunc('second', started_at) AS began, {sql.CATEGORY} AS from_category, record_id,
+           min(record_id) OVER (PARTITION BY device_id, began, from_category) AS first_record
+    FROM {sql.FIRST_DELIVERIES} WHERE device_id IS NOT NULL AND started_at IS NOT NULL),
 steps AS (
     SELECT from_category, lead(from_category) OVER w AS to_category FROM starts
-    WINDOW w AS (PARTITION BY device_id ORDER BY began) QUALIFY lead(began) OVER w <= began + INTERVAL 1800 SECOND)
+    WINDOW w AS (PARTITION BY device_id ORDER BY began, first_record, record_id)
+    QUALIFY lead(began) OVER w <= began + INTERVAL 1800 SECOND)
 SELECT *, count(*) AS switches, count(*) / sum(count(*)) OVER (PARTITION BY from_category) AS share
 FROM steps GROUP BY 1, 2
 """

@@ -10,24 +10,25 @@ from viewmart.operators.windows import span_of
 from viewmart.plans.backfill import MonthlyProfiles
 from viewmart.queries import sql_parts as sql
 from viewmart.queries.usage import USAGE_SUMMARY_SQL
+from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.scratch import scratch_path
 from viewmart.sources.tables import read_table, viewing_log
 
 _ARCHIVE_PROFILES = sql.profiles("viewing_log", f"{sql.LAST_DAY} - {sql.FIRST_DAY} + 1")
 
 
-def _archive_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _archive_profiles(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     log = viewing_log(spark, sf_dir)
-    return profiles.window_profiles(log, span_of(log))
+    return profiles.window_profiles(log, span_of(log), rules)
 
 
-def _archive_tastes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return profiles.with_taste(summarize(viewing_log(spark, sf_dir)))
+def _archive_tastes(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return profiles.with_taste(summarize(viewing_log(spark, sf_dir), rules=rules), rules)
 
 
-def contract_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def contract_profile(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each contract's activeness, favourite, tier, taste and activity group over all days of the archive."""
-    return profiles.keyed(_archive_profiles(spark, sf_dir))
+    return profiles.keyed(_archive_profiles(spark, sf_dir, rules))
 
 
 CONTRACT_PROFILE_SQL = f"""
@@ -35,17 +36,17 @@ SELECT Contract, ActiveNess, Most_Watch, Type_Contract, Customer_Taste, "Group"
 """
 
 
-def keyless_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def keyless_profile(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The same profiles without the contract."""
-    return profiles.keyless(_archive_profiles(spark, sf_dir))
+    return profiles.keyless(_archive_profiles(spark, sf_dir, rules))
 
 
 KEYLESS_PROFILE_SQL = f'SELECT ActiveNess, Most_Watch, Customer_Taste, Type_Contract, "Group" FROM {_ARCHIVE_PROFILES}'
 
 
-def wide_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def wide_profile(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The same profiles beside their measures."""
-    return profiles.wide(_archive_profiles(spark, sf_dir))
+    return profiles.wide(_archive_profiles(spark, sf_dir, rules), rules)
 
 
 WIDE_PROFILE_SQL = f"""
@@ -53,74 +54,74 @@ SELECT Contract, {sql.MEASURE_NAMES}, ActiveNess, Most_Watch, Customer_Taste, Ty
 """
 
 
-def activeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+def activeness(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The percentage of the archive's days on which each contract has any record."""
-    return _archive_profiles(spark, sf_dir).select("Contract", "active_days", "ActiveNess")
+    return _archive_profiles(spark, sf_dir, rules).select("Contract", "active_days", "ActiveNess")
 
 
 ACTIVENESS_SQL = f"SELECT Contract, active_days, ActiveNess FROM {_ARCHIVE_PROFILES}"
 
 
-def activity_group(spark: SparkSession, sf_dir: str) -> DataFrame:
+def activity_group(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The band that each contract's activeness falls into."""
-    return _archive_profiles(spark, sf_dir).select("Contract", "Group")
+    return _archive_profiles(spark, sf_dir, rules).select("Contract", "Group")
 
 
 ACTIVITY_GROUP_SQL = f'SELECT Contract, "Group" FROM {_ARCHIVE_PROFILES}'
 
 
-def join_usage_activeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+def join_usage_activeness(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The usage summary joined with a separately computed activeness."""
     log = viewing_log(spark, sf_dir)
-    return profiles.join_activeness(summarize(log), profiles.contract_activeness(log, span_of(log)))
+    return profiles.join_activeness(summarize(log, rules=rules), profiles.contract_activeness(log, span_of(log), rules))
 
 
 JOIN_USAGE_ACTIVENESS_SQL = f"SELECT Contract, {sql.MEASURE_NAMES}, ActiveNess FROM {_ARCHIVE_PROFILES}"
 
 
-def peak_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
+def peak_duration(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each contract's largest measure."""
-    return _archive_tastes(spark, sf_dir).select("Contract", "peak_duration")
+    return _archive_tastes(spark, sf_dir, rules).select("Contract", "peak_duration")
 
 
 PEAK_DURATION_SQL = f"SELECT Contract, {sql.PEAK} AS peak_duration FROM ({USAGE_SUMMARY_SQL})"
 
 
-def total_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
+def total_duration(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sum of each contract's measures."""
-    return _archive_tastes(spark, sf_dir).select("Contract", "total_duration")
+    return _archive_tastes(spark, sf_dir, rules).select("Contract", "total_duration")
 
 
 TOTAL_DURATION_SQL = f"SELECT Contract, {sql.TOTAL} AS total_duration FROM ({USAGE_SUMMARY_SQL})"
 
 
-def most_watched(spark: SparkSession, sf_dir: str) -> DataFrame:
+def most_watched(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each contract's favourite category."""
-    return _archive_tastes(spark, sf_dir).select("Contract", "Most_Watch")
+    return _archive_tastes(spark, sf_dir, rules).select("Contract", "Most_Watch")
 
 
 MOST_WATCHED_SQL = f"SELECT Contract, {sql.MOST_WATCH} AS Most_Watch FROM ({USAGE_SUMMARY_SQL})"
 
 
-def customer_taste(spark: SparkSession, sf_dir: str) -> DataFrame:
+def customer_taste(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The categories that each contract watches."""
-    return _archive_tastes(spark, sf_dir).select("Contract", "Customer_Taste")
+    return _archive_tastes(spark, sf_dir, rules).select("Contract", "Customer_Taste")
 
 
 CUSTOMER_TASTE_SQL = f"SELECT Contract, {sql.TASTE} AS Customer_Taste FROM ({USAGE_SUMMARY_SQL})"
 
 
-def engagement_tier(spark: SparkSession, sf_dir: str) -> DataFrame:
+def engagement_tier(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The band that each contract's total falls into."""
-    return _archive_tastes(spark, sf_dir).select("Contract", "Type_Contract")
+    return _archive_tastes(spark, sf_dir, rules).select("Contract", "Type_Contract")
 
 
 ENGAGEMENT_TIER_SQL = f"SELECT Contract, {sql.tier()} AS Type_Contract FROM ({USAGE_SUMMARY_SQL})"
 
 
-def project_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def project_keyed(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The monthly profiles narrowed to their keys and attributes."""
-    return profiles.keyed(profiles.monthly_profiles(viewing_log(spark, sf_dir)), "month_start")
+    return profiles.keyed(profiles.monthly_profiles(viewing_log(spark, sf_dir), rules), "month_start")
 
 
 MONTHLY_KEYED_SQL = f"""
@@ -128,9 +129,9 @@ SELECT month_start, Contract, ActiveNess, Most_Watch, Type_Contract, Customer_Ta
 """
 
 
-def project_keyless(spark: SparkSession, sf_dir: str) -> DataFrame:
+def project_keyless(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The monthly profiles narrowed to their attributes. Equal rows stay."""
-    return profiles.keyless(profiles.monthly_profiles(viewing_log(spark, sf_dir)))
+    return profiles.keyless(profiles.monthly_profiles(viewing_log(spark, sf_dir), rules))
 
 
 MONTHLY_KEYLESS_SQL = f"""
@@ -138,16 +139,16 @@ SELECT ActiveNess, Most_Watch, Customer_Taste, Type_Contract, "Group" FROM {sql.
 """
 
 
-def monthly_profile_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+def monthly_profile_backfill(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Build the profile of every month into a table and return it."""
-    table = MonthlyProfiles(spark, scratch_path(spark, "monthly-profiles"))
+    table = MonthlyProfiles(spark, scratch_path(spark, "monthly-profiles"), rules)
     table.backfill(viewing_log(spark, sf_dir))
     return table.rows()
 
 
-def rolling_contract_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rolling_contract_profile(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each contract's 30-day profile as it stood on every day."""
-    rolling = profiles.rolling_profiles(viewing_log(spark, sf_dir))
+    rolling = profiles.rolling_profiles(viewing_log(spark, sf_dir), rules=rules)
     return rolling.select("window_end", "Contract", "total_duration", "ActiveNess", "Most_Watch", "Type_Contract")
 
 
@@ -161,9 +162,10 @@ FROM {sql.profiles(_ROWS_PER_WINDOW, "30", "day AS window_end,")}
 """
 
 
-def requested_window_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def requested_window_profiles(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A profile for each report request, over that request's own contract and window."""
-    requested = profiles.requested_profiles(read_table(spark, sf_dir, "report_requests"), viewing_log(spark, sf_dir))
+    requests = read_table(spark, sf_dir, "report_requests")
+    requested = profiles.requested_profiles(requests, viewing_log(spark, sf_dir), rules)
     return requested.select("request_id", "Contract", "total_duration", "ActiveNess", *profiles.TASTE_COLUMNS)
 
 

@@ -8,13 +8,14 @@ from viewmart.operators import audit, line_audit
 from viewmart.plans.ingest import gate_days
 from viewmart.queries import sql_parts as sql
 from viewmart.queries.usage import CATEGORIZE_APPS_SQL, categorize_apps
+from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.scratch import scratch_path
 from viewmart.sources.tables import read_table, viewing_log
 
 
-def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The first 20 rows of the categorised log, by day and record."""
-    return audit.preview(categorize_apps(spark, sf_dir), ["Date", "record_id"])
+    return audit.preview(categorize_apps(spark, sf_dir, rules), ["Date", "record_id"])
 
 
 PREVIEW_ROWS_SQL = f"""
@@ -23,9 +24,9 @@ QUALIFY row_no <= 20
 """
 
 
-def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many rows each stage between the log and the profile holds."""
-    return audit.stage_counts(viewing_log(spark, sf_dir))
+    return audit.stage_counts(viewing_log(spark, sf_dir), rules)
 
 
 STAGE_ROW_COUNTS_SQL = f"""
@@ -37,9 +38,9 @@ UNION ALL SELECT 'profile', count(DISTINCT contract) FROM viewing_log
 """
 
 
-def duration_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def duration_reconciliation(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Where each day's logged seconds go."""
-    return audit.reconcile_durations(viewing_log(spark, sf_dir))
+    return audit.reconcile_durations(viewing_log(spark, sf_dir), rules)
 
 
 DURATION_RECONCILIATION_SQL = f"""
@@ -52,9 +53,9 @@ FROM (SELECT log_date AS Date, {sql.ALL_APPS_TOTAL} AS input_total,
 """
 
 
-def unmapped_app_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unmapped_app_report(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The app names that the taxonomy misses."""
-    return audit.unmapped_apps(viewing_log(spark, sf_dir))
+    return audit.unmapped_apps(viewing_log(spark, sf_dir), rules)
 
 
 UNMAPPED_APP_REPORT_SQL = f"""

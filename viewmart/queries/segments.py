@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators import ranking, segments
 from viewmart.operators.exports import current_rows
+from viewmart.plans.audience import AudienceTables
 from viewmart.queries import sql_parts as sql
+from viewmart.rules import DEFAULT_RULES, Category, Rules
 from viewmart.sources.parquet_tables import replace_table
 from viewmart.sources.scratch import scratch_path
-from viewmart.sources.tables import read_table, viewing_log
+from viewmart.sources.tables import read_table, replayed_log, viewing_log
 
 
-def segment_cube_mart(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def segment_cube_mart(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Publish monthly audiences by tier, favourite and activity group, with subtotals."""
-    return replace_table(segments.segment_cube(viewing_log(spark, sf_dir)), target or scratch_path(spark, "cube-mart"))
+    cube = segments.segment_cube(viewing_log(spark, sf_dir), rules)
+    return replace_table(cube, target or scratch_path(spark, "cube-mart"))
 
 
 SEGMENT_CUBE_SQL = f"""
@@ -28,9 +33,11 @@ GROUP BY month_start, CUBE (tier, favourite, band)
 """
 
 
-def taste_mart_release(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def taste_mart_release(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Publish profile counts per period, pooling profiles so rare that they could point to a contract."""
-    counts = segments.pooled_tastes(current_rows(read_table(spark, sf_dir, "summary_exports")))
+    counts = segments.pooled_tastes(current_rows(read_table(spark, sf_dir, "summary_exports"), rules), rules=rules)
     return replace_table(counts, target or scratch_path(spark, "taste-mart"))
 
 
@@ -45,9 +52,9 @@ SELECT period_start, period_end, NULL, NULL, NULL, sum(contracts)::BIGINT FROM c
 """
 
 
-def tier_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_transitions(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How contracts move between tiers from month to month."""
-    return segments.tier_moves(viewing_log(spark, sf_dir))
+    return segments.tier_moves(viewing_log(spark, sf_dir), rules)
 
 
 TIER_TRANSITIONS_SQL = f"""
@@ -62,9 +69,9 @@ WHERE month_start > (SELECT min(month_start) FROM later) AND month_start <= (SEL
 """
 
 
-def taste_affinity(spark: SparkSession, sf_dir: str) -> DataFrame:
+def taste_affinity(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Which sets of watched categories go with a further one."""
-    return segments.taste_rules(viewing_log(spark, sf_dir))
+    return segments.taste_rules(viewing_log(spark, sf_dir), rules)
 
 
 TASTE_AFFINITY_SQL = f"""
@@ -83,9 +90,9 @@ FROM counts WHERE together > 0
 """
 
 
-def top_contracts_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_contracts_by_category(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten heaviest contracts of each category in each month."""
-    return ranking.top_contracts(viewing_log(spark, sf_dir))
+    return ranking.top_contracts(viewing_log(spark, sf_dir), rules=rules)
 
 
 TOP_CONTRACTS_SQL = f"""
@@ -99,9 +106,9 @@ QUALIFY place <= 10
 """
 
 
-def engagement_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+def engagement_ranking(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every contract's rank by viewing time, and how concentrated viewing is."""
-    return ranking.rank_contracts(viewing_log(spark, sf_dir))
+    return ranking.rank_contracts(viewing_log(spark, sf_dir), rules)
 
 
 ENGAGEMENT_RANKING_SQL = f"""
@@ -113,6 +120,58 @@ WINDOW w AS (ORDER BY total_duration DESC)
 """
 
 
-def contract_panel_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+def contract_panel_sample(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A repeatable, weighted panel of a tenth of each tier's contracts."""
-    return ranking.stratified_panel(viewing_log(spark, sf_dir))
+    return ranking.stratified_panel(viewing_log(spark, sf_dir), rules=rules)
+
+
+# Rules that sort apps by the kind of programme, with lower thresholds and three activity groups.
+PROGRAMME_RULES = Rules(
+    categories=(
+        Category("Live", "Live", ("CHANNEL", "KPLUS")),
+        Category("Cinema", "Cinema", ("VOD", "FIMS")),
+        Category("Family", "Family", ("CHILD", "LEARN", "ARCADE")),
+        Category("Arena", "Arena", ("SPORT",)),
+    ),
+    low_below=5_000,
+    high_above=30_000,
+    group_cuts=(25, 50),
+    group_labels=("light", "regular", "devoted"),
+)
+
+
+def custom_rules_job(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rules: Rules = PROGRAMME_RULES
+) -> DataFrame:
+    """Publish monthly profiles, segment sizes and tier alerts under one set of rules, and return them side by side."""
+    tables = AudienceTables(spark, target or scratch_path(spark, "audience"))
+    tables.publish(viewing_log(spark, sf_dir), replayed_log(spark, sf_dir), rules)
+    return tables.rows()
+
+
+PROGRAMME_AUDIENCE_SQL = f"""
+WITH days AS (
+    SELECT {sql.MONTH} AS month_start, contract, log_date,
+           coalesce(sum(total_duration) FILTER (app_name IN ('CHANNEL', 'KPLUS')), 0) AS a,
+           coalesce(sum(total_duration) FILTER (app_name IN ('VOD', 'FIMS')), 0) AS b,
+           coalesce(sum(total_duration) FILTER (app_name IN ('CHILD', 'LEARN', 'ARCADE')), 0) AS c,
+           coalesce(sum(total_duration) FILTER (app_name = 'SPORT'), 0) AS d
+    FROM {sql.NAMED_LOG} GROUP BY ALL),
+months AS (
+    SELECT month_start, contract, [sum(a), sum(b), sum(c), sum(d)] AS measures,
+           count(*) / day(last_day(month_start)) * 100 AS ActiveNess, min(log_date) FILTER (so_far > 30000) AS alerted
+    FROM (SELECT *, sum(a + b + c + d) OVER (PARTITION BY month_start, contract ORDER BY log_date) AS so_far FROM days)
+    GROUP BY month_start, contract),
+profiles AS (
+    SELECT month_start, contract AS Contract, list_sum(measures)::BIGINT AS total_duration, ActiveNess,
+           titles[list_position(measures, list_max(measures))] AS Most_Watch,
+           coalesce(array_to_string(list_where(titles, [m <> 0 FOR m IN measures]), '-'), '') AS Customer_Taste,
+           CASE WHEN total_duration < 5000 THEN 'Low_Engagement' WHEN total_duration > 30000 THEN 'High_Engagement'
+                ELSE 'Normal_Engagement' END AS Type_Contract,
+           CASE WHEN ActiveNess < 25 THEN 'light' WHEN ActiveNess < 50 THEN 'regular' ELSE 'devoted' END AS "Group",
+           alerted
+    FROM (SELECT *, ['Live', 'Cinema', 'Family', 'Arena'] AS titles FROM months))
+SELECT * EXCLUDE (alerted), count(*) OVER (PARTITION BY month_start, Type_Contract, Most_Watch) AS segment_size,
+       alerted AS alert_date
+FROM profiles
+"""

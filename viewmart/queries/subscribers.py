@@ -8,6 +8,7 @@ from viewmart.operators import graphs, profiles, subscribers
 from viewmart.operators.exports import current_rows
 from viewmart.operators.windows import span_of
 from viewmart.queries import sql_parts as sql
+from viewmart.rules import DEFAULT_RULES, Rules
 from viewmart.sources.parquet_tables import replace_table
 from viewmart.sources.scratch import scratch_path
 from viewmart.sources.tables import read_table, viewing_log
@@ -17,9 +18,11 @@ def _register(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "subscribers")
 
 
-def area_plan_mart(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def area_plan_mart(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Publish monthly viewing per service area and plan."""
-    usage = subscribers.area_plan_usage(viewing_log(spark, sf_dir), _register(spark, sf_dir))
+    usage = subscribers.area_plan_usage(viewing_log(spark, sf_dir), _register(spark, sf_dir), rules)
     return replace_table(usage, target or scratch_path(spark, "area-plan-mart"))
 
 
@@ -75,10 +78,10 @@ SELECT contract AS Contract, min(member) AS household, count(*) AS household_siz
 """
 
 
-def household_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def household_profile(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One profile per household, so that a family with several contracts is not taken for several light users."""
     log = viewing_log(spark, sf_dir)
-    profile = profiles.household_profiles(log, graphs.households(log), span_of(log))
+    profile = profiles.household_profiles(log, graphs.households(log), span_of(log), rules)
     return profile.select("household", "household_size", "total_duration", *profiles.KEYLESS_COLUMNS)
 
 
@@ -101,18 +104,23 @@ SUBSCRIBER_SURVIVAL_SQL = """
 WITH ages AS (
     SELECT *, coalesce(cancelled_on, max(greatest(signed_on, cancelled_on)) OVER ()) - signed_on AS age
     FROM subscribers QUALIFY age >= 0),
-steps AS (SELECT plan_name, (age // 30)::INT AS step, count(cancelled_on) AS cancelled FROM ages GROUP BY ALL),
-risks AS (
-    SELECT *, (SELECT count(*) FROM ages WHERE plan_name IS NOT DISTINCT FROM steps.plan_name AND age >= step * 30)
-              AS at_risk
-    FROM steps)
-SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY plan_name ORDER BY step) AS survival FROM risks
+days AS (
+    SELECT plan_name, age, count(cancelled_on) AS cancelled,
+           (SELECT count(*) FROM ages older WHERE older.plan_name IS NOT DISTINCT FROM ages.plan_name
+                                              AND older.age >= ages.age) AS at_risk
+    FROM ages GROUP BY plan_name, age),
+steps AS (SELECT plan_name AS plan, unnest(range(max(age) // 30 + 1))::INT AS step FROM ages GROUP BY plan_name)
+SELECT plan_name, step, sum(if(age // 30 = step, cancelled, 0))::BIGINT AS cancelled,
+       max(at_risk) FILTER (age // 30 >= step) AS at_risk,
+       product(if(age // 30 <= step, 1 - cancelled / at_risk, 1)) AS survival
+FROM steps JOIN days ON plan_name IS NOT DISTINCT FROM plan GROUP BY plan_name, step
 """
 
 
-def contract_lineage_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def contract_lineage_usage(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each contract's first predecessor, and the viewing of the whole chain of renewals."""
-    return graphs.renewal_chains(_register(spark, sf_dir), current_rows(read_table(spark, sf_dir, "summary_exports")))
+    warehouse = current_rows(read_table(spark, sf_dir, "summary_exports"), rules)
+    return graphs.renewal_chains(_register(spark, sf_dir), warehouse, rules)
 
 
 CONTRACT_LINEAGE_USAGE_SQL = f"""

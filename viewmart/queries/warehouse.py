@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from viewmart.operators import exports, usage
 from viewmart.operators.profiles import TASTE_COLUMNS, with_taste
+from viewmart.operators.windows import span_of
 from viewmart.plans import marts
 from viewmart.plans.incremental import CurrentUsage
+from viewmart.plans.star import StarSchema
 from viewmart.plans.warehouse import Warehouse
 from viewmart.queries import sql_parts as sql
-from viewmart.rules import HIGH_TIER
+from viewmart.rules import DEFAULT_RULES, HIGH_TIER, Rules
 from viewmart.sources.parquet_tables import replace_table
 from viewmart.sources.scratch import scratch_path
 from viewmart.sources.tables import read_table, viewing_log
@@ -21,24 +23,24 @@ def _exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "summary_exports")
 
 
-def _loaded_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+def _loaded_warehouse(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> Warehouse:
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), rules)
     warehouse.import_rows(_exports(spark, sf_dir))
     return warehouse
 
 
-def fill_zero(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fill_zero(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The distinct exported rows with 0 for every missing measure."""
-    rows = usage.fill_zero(_exports(spark, sf_dir).distinct())
+    rows = usage.fill_zero(_exports(spark, sf_dir).distinct(), rules)
     return rows.select(*rows.drop("export_id").columns, "export_id")
 
 
 FILL_ZERO_SQL = f"SELECT * FROM {sql.EXPORTS}"
 
 
-def summary_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def summary_attributes(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Peak, total, favourite, taste and tier for each distinct exported row."""
-    rows = with_taste(fill_zero(spark, sf_dir))
+    rows = with_taste(fill_zero(spark, sf_dir, rules), rules)
     return rows.select("export_id", "Contract", "peak_duration", "total_duration", *TASTE_COLUMNS)
 
 
@@ -49,17 +51,17 @@ FROM {sql.EXPORTS}
 """
 
 
-def load_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load each period's newest export into a warehouse and return its rows."""
-    return _loaded_warehouse(spark, sf_dir).rows()
+    return _loaded_warehouse(spark, sf_dir, rules).rows()
 
 
 WAREHOUSE_SQL = f"SELECT * FROM {sql.WAREHOUSE}"
 
 
-def transform_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+def transform_warehouse(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run a procedure without publishing it: the share of each period's contracts and time that the high tier holds."""
-    tables = {"warehouse": with_taste(exports.current_rows(_exports(spark, sf_dir)))}
+    tables = {"warehouse": with_taste(exports.current_rows(_exports(spark, sf_dir), rules), rules)}
     return marts.run_procedure(spark, marts.TIER_SHARE_PROCEDURE, tables, {"tier": HIGH_TIER})
 
 
@@ -70,9 +72,10 @@ FROM {sql.WAREHOUSE} GROUP BY ALL
 """
 
 
-def publish_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_mart(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish what users may see of each warehouse row: its period and attributes, but no contract or measure."""
-    return marts.publish(_loaded_warehouse(spark, sf_dir), marts.KEYLESS_PROCEDURE, scratch_path(spark, "keyless-mart"))
+    mart_path = scratch_path(spark, "keyless-mart")
+    return marts.publish(_loaded_warehouse(spark, sf_dir, rules), marts.KEYLESS_PROCEDURE, mart_path)
 
 
 KEYLESS_MART_SQL = f"""
@@ -82,9 +85,9 @@ FROM {sql.WAREHOUSE}
 """
 
 
-def segment_mart_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+def segment_mart_publish(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the warehouse, publish its audience segments and return the mart."""
-    return marts.publish_segments(_loaded_warehouse(spark, sf_dir), scratch_path(spark, "segment-mart"))
+    return marts.publish_segments(_loaded_warehouse(spark, sf_dir, rules), scratch_path(spark, "segment-mart"))
 
 
 SEGMENT_MART_SQL = f"""
@@ -94,11 +97,11 @@ FROM {sql.WAREHOUSE} GROUP BY ALL
 """
 
 
-def warehouse_procedure(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warehouse_procedure(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the contracts that watched at least 10,000 seconds in at least three periods."""
     parameters = {"min_total": 10_000, "min_periods": 3}
-    mart_path = scratch_path(spark, "steady-contracts")
-    return marts.publish(_loaded_warehouse(spark, sf_dir), marts.STEADY_CONTRACTS_PROCEDURE, mart_path, parameters)
+    warehouse, mart_path = _loaded_warehouse(spark, sf_dir, rules), scratch_path(spark, "steady-contracts")
+    return marts.publish(warehouse, marts.STEADY_CONTRACTS_PROCEDURE, mart_path, parameters)
 
 
 STEADY_CONTRACTS_SQL = f"""
@@ -108,11 +111,11 @@ FROM {sql.WAREHOUSE} WHERE {sql.TOTAL} >= 10000 GROUP BY Contract HAVING count(*
 """
 
 
-def current_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def current_summary_upsert(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Upsert the earlier and then the later half of the exports into a table of one row per contract."""
     rows = _exports(spark, sf_dir)
     middle = rows.agg(F.shiftright(F.min("export_id") + F.max("export_id"), 1)).first()[0]
-    table = CurrentUsage(spark, scratch_path(spark, "current-usage"))
+    table = CurrentUsage(spark, scratch_path(spark, "current-usage"), rules)
     table.upsert(rows.where(F.col("export_id") <= middle))
     table.upsert(rows.where(F.col("export_id") > middle))
     return table.rows()
@@ -124,9 +127,11 @@ QUALIFY row_number() OVER (PARTITION BY Contract ORDER BY period_end DESC, expor
 """
 
 
-def tier_history(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def tier_history(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store each contract's tiers as validity intervals and return them."""
-    history = exports.tier_runs(exports.current_rows(_exports(spark, sf_dir)))
+    history = exports.tier_runs(exports.current_rows(_exports(spark, sf_dir), rules), rules)
     return replace_table(history, target or scratch_path(spark, "tier-history"))
 
 
@@ -145,9 +150,9 @@ FROM numbered GROUP BY Contract, run_no, Type_Contract
 """
 
 
-def export_rerun_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_rerun_diff(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each rerun added, removed or changed."""
-    return exports.rerun_changes(_exports(spark, sf_dir))
+    return exports.rerun_changes(_exports(spark, sf_dir), rules)
 
 
 EXPORT_RERUN_DIFF_SQL = f"""
@@ -166,22 +171,48 @@ WHERE earlier.measures IS DISTINCT FROM later.measures
 """
 
 
-def usage_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+def usage_trend(spark: SparkSession, sf_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each contract watches more or less over time, from the oldest export to the newest log."""
-    return exports.usage_trends(exports.current_rows(_exports(spark, sf_dir)), viewing_log(spark, sf_dir))
+    return exports.usage_trends(exports.current_rows(_exports(spark, sf_dir), rules), viewing_log(spark, sf_dir), rules)
 
 
 USAGE_TREND_SQL = f"""
 WITH sources AS (
     SELECT Contract, month_start, total_duration AS total, 1 AS preference FROM {sql.MONTHLY_PROFILES}
     UNION ALL
-    SELECT Contract, period_start, {sql.TOTAL}, 2 FROM {sql.WAREHOUSE}
-    WHERE day(period_start) = 1 AND period_end = last_day(period_start)),
+    SELECT Contract, if(day(period_start) = 1 AND period_end = last_day(period_start), period_start, NULL),
+           {sql.TOTAL}, 2
+    FROM {sql.WAREHOUSE}),
+contracts AS (
+    SELECT Contract, min(month_start) AS first_month, max(month_start) AS last_month,
+           count(*) - count(month_start) AS other_periods
+    FROM sources GROUP BY ALL),
 series AS (
-    SELECT *, date_diff('month', DATE '2000-01-01', month_start) AS x FROM sources
-    QUALIFY preference = min(preference) OVER (PARTITION BY Contract, month_start))
-SELECT Contract, count(*) AS months, min(month_start) AS first_month, max(month_start) AS last_month,
-       sum(total)::BIGINT AS total_duration,
-       (months * sum(x * total) - sum(x) * sum(total)) / (months * sum(x * x) - sum(x) * sum(x)) AS change_per_month
-FROM series GROUP BY Contract HAVING months >= 3
+    SELECT Contract, date_diff('month', first_month, month_start) AS x, coalesce(arg_min(total, preference), 0) AS y
+    FROM contracts JOIN (SELECT DISTINCT month_start FROM sources) ON month_start >= first_month
+    LEFT JOIN sources USING (Contract, month_start) GROUP BY ALL)
+SELECT Contract, count(x) AS months, first_month, last_month, coalesce(sum(y), 0)::BIGINT AS total_duration,
+       (months * sum(x * y) - sum(x) * sum(y)) / nullif(months * sum(x * x) - sum(x) * sum(x), 0) AS change_per_month,
+       other_periods
+FROM contracts LEFT JOIN series USING (Contract) GROUP BY Contract, first_month, last_month, other_periods
+"""
+
+
+def star_schema_load(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Load the earlier and then the later half of the log's days into a star schema, and return its joined rows."""
+    log, star = viewing_log(spark, sf_dir), StarSchema(spark, target or scratch_path(spark, "star"), rules)
+    span = span_of(log)
+    is_early = F.col("Date") <= span.start + (span.end - span.start) / 2
+    for days in (is_early, ~is_early):
+        star.load(log.where(days), read_table(spark, sf_dir, "subscribers"))
+    return star.rows()
+
+
+# The rows without their keys, whose values depend on the order of loading.
+STAR_ROWS_SQL = f"""
+SELECT log_date AS Date, v.contract AS Contract, app_name AS AppName, s.contract IS NOT NULL AS registered, area,
+       plan_name, {sql.CATEGORY} AS Category, count(*) AS records, {sql.ALL_APPS_TOTAL} AS total_duration
+FROM viewing_log v LEFT JOIN subscribers s ON v.contract = s.contract GROUP BY ALL
 """
