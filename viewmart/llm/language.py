@@ -141,6 +141,15 @@ class LanguageModel:
         return {"lang_pred": np.where(has_letter, best, UNDETERMINED), "score": np.where(has_letter, share, 0.0)}
 
 
+def _quotas(sizes: dict[str, int], total: float) -> dict[str, float]:
+    """Equal shares of ``total``, where what a rare language cannot fill goes to the others."""
+    quotas = {}
+    for language in sorted(sizes, key=lambda name: (sizes[name], name)):
+        quotas[language] = total / (len(sizes) - len(quotas))
+        total -= min(sizes[language], quotas[language])
+    return quotas
+
+
 def fit_language_model(
     docs: DataFrame,
     sample_size: int = 8000,
@@ -165,7 +174,8 @@ def fit_language_model(
 
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int")
     excerpt = F.substring("text", place + 1, excerpt_chars).cast("binary").alias("excerpt")
-    population = F.create_map(*[F.lit(value) for pair in sizes.items() for value in pair])[F.col("lang")]
+    odds = {language: sizes[language] * sample_size / quota for language, quota in _quotas(sizes, sample_size).items()}
+    population = F.create_map(*[F.lit(value) for pair in odds.items() for value in pair])[F.col("lang")]
     sample = bounded_sample(usable.select("doc_id", "lang", excerpt), sample_size, population, seed).collect()
 
     languages = tuple(sorted({row.lang for row in sample}))

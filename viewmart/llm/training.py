@@ -14,8 +14,8 @@ Weights = dict[str, np.ndarray]
 def bounded_sample(rows: DataFrame, size: int, population: Column | int, seed: int) -> DataFrame:
     """At most ``size`` distinct rows, chosen by their hash, so that neither order nor partitioning matters.
 
-    ``population`` is the number of rows, or a column with that of the row's stratum, in which case the strata are
-    drawn from equally. Only about ``size`` rows of each stratum leave the scan.
+    A row's chance is ``size / population``, so with the number of rows as ``population``, only about ``size`` of them
+    leave the scan. A column gives each stratum a chance of its own.
     """
     expected_rank = (F.xxhash64(F.lit(seed), *rows.columns) / 2.0**64 + 0.5) * population
     return rows.where(expected_rank <= size).distinct().orderBy(expected_rank).limit(size)
