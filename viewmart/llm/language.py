@@ -207,7 +207,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, _prediction(model))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose language is determined with a score of at least ``least_score``."""
     prediction = _prediction(model)
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= least_score))
