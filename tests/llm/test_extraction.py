@@ -28,6 +28,8 @@ LAYOUTS = [
     f"<form><div class='page has-sidebar'><table><tr><td>{LINKS}<td>{STORY}</table></div></form>",
     f"<div class='content-sidebar-wrap'><main>{STORY}</main><div class=sidebar><p>{OTHER}</div></div>",
     f"<nav>{LINKS}</nav><h1>Title</h1><div class='entry-content'><p>{ONE}<p>Yes.<p>{TWO}</div>",
+    f"<div><p>{OTHER}</div><div><div>{STORY}</div><div>{f'<div><b>A reader</b><p>{OTHER}</div>' * 4}</div></div>",
+    f"<div id=topnav>{OTHER}</div><div><h1>Title</h1><section><p>{ONE}<p>Yes.</section><section><p>{TWO}</div>",
 ]
 
 

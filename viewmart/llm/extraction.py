@@ -24,7 +24,7 @@ from viewmart.llm.rows import with_fields
 from viewmart.llm.tasks import per_text
 from viewmart.llm.training import bounded_sample, sigmoid
 
-ZONE_LOG_ODDS = {"furniture": -8.0, "outside": -4.0, "sparse": -2.0, "links": 1.0, "dense": 2.0, "inside": 4.0}
+ZONE_LOG_ODDS = {"furniture": -8.0, "outside": -4.0, "sparse": -3.0, "links": 1.0, "dense": 2.0, "inside": 4.0}
 # Shape alone never outweighs explicit markup.
 MOST_SHAPE_LOG_ODDS = 2.5
 _ZONE_LABELS = {"furniture": 0, "outside": 0, "inside": 1}

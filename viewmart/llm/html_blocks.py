@@ -21,13 +21,13 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _ENDED_BY = {"p": _BLOCK_TAGS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
-# Words that sites commonly put into a class, id or role.
+# Words that sites commonly put into a class, id or role. The stems also count as parts of longer words.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog discussion foot footer header login masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads alert aside byline complementary consent contentinfo copyright dialog disclaimer discussion foot gdpr "
+    "header legal login masthead meta modal newsletter notice pager pagination popup promo rail related replies reply "
+    "responses search share sharing side signup social subscribe tags teaser toolbar topbar widget".split()
 )
+_FURNITURE_STEMS = re.compile("advert|banner|breadcrumb|comment|cookie|footer|menu|^nav|nav$|sidebar|sponsor")
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
@@ -72,7 +72,7 @@ def _claims(tag: str, attributes: str) -> tuple[str, bool]:
         if name in ("class", "id", "role", "itemprop"):
             words.update(map(str.lower, _NAME_WORD.findall(value)))
         hidden = hidden or name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value)))
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or any(map(_FURNITURE_STEMS.search, words)):
         return "furniture", hidden
     return "article" if tag == "article" else "content" if tag == "main" or words & _CONTENT_WORDS else "", hidden
 
@@ -165,6 +165,18 @@ def _with_descendants(page: Page, chosen: set[Element]) -> set[Element]:
     return chosen
 
 
+def _densest(page: Page, furniture: set[Element], headlines: Counter[Element]) -> Element:
+    """The container with the most prose right inside it. Comments, which each have a container of their own, count
+    half for the one around them, and a headline counts in a container's favour."""
+    votes = Counter()
+    for text, element, link_share in page.blocks:
+        if element not in furniture:
+            container = element.parent or element
+            votes[container] += len(text) * (1 - link_share)
+            votes[container.parent] += len(text) * (1 - link_share) / 2
+    return max(page.elements, key=lambda element: votes[element] * (1.8 if headlines[element] else 1))
+
+
 def zones(page: Page) -> list[str]:
     """Where each block lies: in ``furniture``, ``inside`` or ``outside`` the region marked as the article, or, if none
     is marked, in the ``dense`` container of most of the prose or the ``sparse`` rest. Blocks of the region that are
@@ -183,9 +195,7 @@ def zones(page: Page) -> list[str]:
     if marked:
         region = max(marked, key=lambda e: (e.role == "article", headlines[e] > 0, prose[e]))
     else:
-        containers = {element.parent for element in page.elements}
-        dense = [e for e in page.elements if e in containers and prose[e] > 0.7 * prose[root]]
-        region = dense[-1] if dense else root
+        region = _densest(page, furniture, headlines)
 
     inside = _with_descendants(page, {region})
     # An article inside the article is a reader's comment on it.
