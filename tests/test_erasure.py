@@ -47,20 +47,22 @@ def _all_stored_text(folder):
     return str([pq.read_table(path).to_pylist() for path in parts]).lower()
 
 
-@pytest.mark.parametrize(("step", "passes"), [("rename", 0), ("mark", 1), ("rename", 3), ("mark", 4)])
-def test_a_stopped_erasure_ends_with_the_same_account(erasure, tmp_path, stopped_at, step, passes):
-    with stopped_at(files, step, passes):
+@pytest.mark.parametrize("steps_done", [0, 2, 5])
+def test_a_stopped_erasure_ends_with_the_same_account(erasure, tmp_path, stopped_at, steps_done):
+    with stopped_at(files, "mark", steps_done):
         erasure.run(april(30))
     assert_rows(erasure.run(april(30)), ACCOUNT)
     assert stored_rows(str(tmp_path), "viewing_log") == ROWS["viewing_log"][3:]
-    assert "gone" not in _all_stored_text(tmp_path) and _all_stored_text(tmp_path).count("heir") == 3
+    assert "gone" not in _all_stored_text(tmp_path)
 
 
-def test_erasing_again_changes_nothing_and_a_later_erasure_finds_no_old_copy(erasure, tmp_path):
+def test_erasing_again_changes_nothing_and_a_later_erasure_finds_no_old_copy(erasure, tmp_path, stopped_at):
+    with stopped_at(files, "mark", passes=1):
+        erasure.run(april(30))
     erasure.run(april(30))
     stored = data_files(tmp_path)
     assert_rows(erasure.run(april(30)), ACCOUNT)
     assert data_files(tmp_path) == stored
     erasure.run(april(31))
-    assert "heir" not in _all_stored_text(tmp_path)
+    assert "heir" not in _all_stored_text(tmp_path) and not data_files(tmp_path / "erasures" / "kept")
     assert stored_rows(str(tmp_path), "subscribers") == [("other", None, None, None, None, None)]

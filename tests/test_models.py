@@ -211,3 +211,19 @@ def test_planted_misuse_is_flagged_and_a_keen_viewer_is_not(spark, medium_data,
 def test_models_cope_with_no_or_only_equal_contracts(spark, tmp_path, report, contracts):
     log = [(1, f"K{number}", "VOD", 60, april(1), 1, moment(1)) for number in range(contracts)] * 20
     assert report(spark, _write(tmp_path, log, [])).count() == contracts
+
+
+def test_one_abnormal_week_is_found_and_named(spark, tmp_path):
+    log = [(f"K{number}", day, number, 60 + day, 0) for number in range(40) for day in range(4, 60, 3)]
+    log += [("K1", 12, 100 + device, 70 + device, device) for device in range(8)]
+    log += [("K2", day, 2, 30 + hour, hour) for day in (18, 19, 22) for hour in range(20)]
+    log += [("K3", day, 3, 500_000 + day, 1) for day in (25, 26, 27)]
+    rows = [
+        (number, contract, "VOD", seconds, april(day), device, moment(day, 3_600 * hour))
+        for number, (contract, day, device, seconds, hour) in enumerate(log)
+    ]
+    write_table(tmp_path / "mobile_log.parquet", "viewing_log", rows)
+    scores = learning.mobile_abnormal_use(spark, _write(tmp_path, [], []))
+    expected = [("K1", april(11), "resale", 1), ("K2", april(18), "bot", 1), ("K3", april(25), "faulty_device", 1)]
+    assert_rows(scores.where("flagged")["Contract", "week_start", "suspicion", "flagged_weeks"], expected)
+    assert scores.count() == 40

@@ -16,6 +16,7 @@ from viewmart import ReportingWindow, Rules
 from viewmart.models.storage import save_model
 from viewmart.operators.parsing import parse_csv_lines
 from viewmart.plans.etl import read_json_logs
+from viewmart.plans.ingest import load_inferred
 from viewmart.sources import keyed_table
 from viewmart.sources.csv_exports import CsvExport
 from viewmart.sources.daily_files import DailyFiles, MissingDaysError
@@ -60,7 +61,8 @@ def test_durations_can_be_widened_by_the_rules_or_by_inference(spark, tmp_path):
     files = DailyFiles.find(spark, str(tmp_path), "json")
     assert read_json_logs(files).first().TotalDuration is None
     assert_rows(read_json_logs(files, Rules(widen_durations=True)), [("A", "VOD", 1.5, april(1))])
-    assert_rows(files.inferred_json(), [("VOD", "A", 1.5, april(1))])
+    load_inferred(files, f"{tmp_path}/table")
+    assert_rows(spark.read.parquet(f"{tmp_path}/table/records"), [("VOD", "A", 1.5, april(1))])
 
 
 @pytest.mark.parametrize("single_file", [False, True])

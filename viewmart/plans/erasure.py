@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from viewmart.functions.categories import sums_of, tidied_code
 from viewmart.operators.skew import broadcast_if_few
 from viewmart.sources import files
-from viewmart.sources.parquet_tables import empty_table, move_files
 from viewmart.sources.scratch import materialize
 
 # For each table: the column that names a contract, and the day under which the account lists a row.
@@ -57,8 +56,9 @@ def _without(tables: Tables, due: DataFrame) -> Tables:
 class Erasure:
     """Erasures from the tables of the folder ``data``, which nothing else may write to until one has ended.
 
-    Each keeps its progress and its account in a numbered folder below ``path``. The rows that stay are written there in
-    full before any table is touched, and are then moved, not copied, into the tables, so no second copy is left.
+    Each keeps its progress and its account in a numbered folder below ``path``. The rows that stay are written in full
+    to ``<path>/kept`` before they replace the tables. That copy outlives only an erasure that was stopped and resumed,
+    and the next erasure writes its own rows over it, so it never holds anyone who has been erased.
     """
 
     spark: SparkSession
@@ -73,13 +73,16 @@ class Erasure:
         """
         runs = [name for name in files.list_names(self.spark, self.path) if name.startswith("erasure-")]
         last = f"{self.path}/{runs[-1]}" if runs else None
-        if last and files.exists(self.spark, f"{last}/kept"):
+        if last and "prepared" in files.markers(self.spark, last):
             account = self._finish(last)
             if last.endswith(str(cutoff)) and self._due(cutoff).isEmpty():
                 return account
         folder = f"{self.path}/erasure-{len(runs):06d}-{cutoff}"
         self._prepare(folder, cutoff)
-        return self._finish(folder)
+        account = self._finish(folder)
+        for name in TABLES:
+            files.remove_own_folder(self.spark, f"{self.path}/kept/{name}.parquet")
+        return account
 
     def _tables(self, folder: str) -> Tables:
         return {name: self.spark.read.parquet(f"{folder}/{name}.parquet") for name in TABLES}
@@ -89,29 +92,24 @@ class Erasure:
         return cancelled.select(tidied_code(F.col("contract")).alias("due")).distinct()
 
     def _prepare(self, folder: str, cutoff: date) -> None:
-        """Write the files that will replace the tables, and check them while the due contracts are still known."""
+        """Write the rows that will replace the tables, and check them while the due contracts are still known."""
         tables, due = self._tables(self.data), broadcast_if_few(materialize(self._due(cutoff), "due"))
-        draft = files.make_temporary_folder(self.spark, folder, "_draft")
-        try:
-            counts = [F.count("*").alias("rows_erased"), F.count("previous_contract").alias("links_cleared")]
-            _stacked(tables).groupBy(_PART).agg(*counts).write.parquet(f"{folder}/before")
-            for name, rows in _without(tables, due).items():
-                rows.write.parquet(f"{draft}/kept/{name}.parquet")
-            codes = _stacked(self._tables(f"{draft}/kept")).unpivot(_PART, None, "column", "code")
-            if left := codes.join(due, _is_due("code"), "semi").first():
-                raise RuntimeError(f"{left.table_name} would still name a due contract; nothing was erased")
-            files.rename(self.spark, f"{draft}/kept", f"{folder}/kept")
-        finally:
-            files.remove_own_folder(self.spark, draft)
+        counts = [F.count("*").alias("rows_erased"), F.count("previous_contract").alias("links_cleared")]
+        _stacked(tables).groupBy(_PART).agg(*counts).write.parquet(f"{folder}/before")
+        for name, rows in _without(tables, due).items():
+            rows.write.parquet(f"{self.path}/kept/{name}.parquet", "overwrite")
+        codes = _stacked(self._tables(f"{self.path}/kept")).unpivot(_PART, None, "column", "code")
+        if left := codes.join(due, _is_due("code"), "semi").first():
+            raise RuntimeError(f"{left.table_name} would still name a due contract; nothing was erased")
+        files.mark(self.spark, folder, "prepared")
 
     def _finish(self, folder: str) -> DataFrame:
         done = files.markers(self.spark, folder)
         if "accounted" not in done:
-            for name in TABLES:
-                if name not in done:
-                    empty_table(self.spark, f"{self.data}/{name}.parquet")
-                    files.mark(self.spark, folder, name)
-                move_files(self.spark, f"{folder}/kept/{name}.parquet", f"{self.data}/{name}.parquet")
+            kept = self._tables(f"{self.path}/kept")
+            for name in sorted(kept.keys() - done):
+                kept[name].write.parquet(f"{self.data}/{name}.parquet", "overwrite")
+                files.mark(self.spark, folder, name)
             self._account(self.spark.read.parquet(f"{folder}/before")).write.parquet(f"{folder}/account", "overwrite")
             files.mark(self.spark, folder, "accounted")
         return self.spark.read.parquet(f"{folder}/account")

@@ -14,7 +14,7 @@ from viewmart.operators.inference import describe_fields, payload_schema, storab
 from viewmart.operators.parsing import LOG_COLUMNS, OK, judge_json_lines, parse_csv_lines, parse_json_lines
 from viewmart.sources.daily_files import DailyFiles
 from viewmart.sources.files import find
-from viewmart.sources.parquet_tables import read_or_empty, replace_partitions, replace_table
+from viewmart.sources.parquet_tables import read_or_empty, replace_all_days, replace_partitions, replace_table
 from viewmart.sources.scratch import scratch_path
 
 ACCEPTED = "accepted"
@@ -77,9 +77,9 @@ def load_inferred(files: DailyFiles, path: str) -> DataFrame:
     envelopes = exact.read.schema(layout[1:].add("_source", payload)).json(staged).where(F.col("status") == OK)
     columns = storable(payload, reserved=["Date"])
     records = envelopes.withColumn("_source", F.col("_source").cast(columns)).select("_source.*", "Date")
-    replace_table(records, f"{path}/records", ["Date"])
-    replace_table(lines.where(F.col("status") != OK), f"{path}/quarantine", ["Date"])
-    return describe_fields(spark.read.schema(columns.add("Date", "date")).parquet(f"{path}/records"))
+    replace_all_days(records, f"{path}/records")
+    replace_all_days(lines.where(F.col("status") != OK), f"{path}/quarantine")
+    return describe_fields(read_or_empty(spark, f"{path}/records", columns.add("Date", "date")))
 
 
 def gate_days(log: DataFrame, path: str, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -88,10 +88,6 @@ class DailyFiles:
         """``Date, line`` for every line of these files, from one scan in which large files are split."""
         return _dated_lines(self.spark.read.text(self.paths), self.extension)
 
-    def inferred_json(self) -> DataFrame:
-        """Every payload field of JSON files, with types inferred at the cost of a second pass; for exploring."""
-        return _with_file_day(self.spark.read.json(self.paths), self.extension).select("_source.*", "Date")
-
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes files however old they are. Spark's default passes over those a week behind."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmart.sources import files
+from viewmart.sources.scratch import materialize
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -16,34 +16,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a table's content and return the rows as stored.
 
-    The rows are written beside the table and moved in once they are complete, so a failed write leaves it as it was.
+    The rows are first written in full to the scratch space. If that fails, the table stays as it was.
     """
-    spark, prefixes = rows.sparkSession, tuple(f"{column}=" for column in partition_by)
-    files.check_replaceable(spark, path, *[name for name in files.list_names(spark, path) if name.startswith(prefixes)])
-    draft = files.make_temporary_folder(spark, files.qualified(spark, path).rpartition("/")[0], "_draft")
-    try:
-        rows.write.partitionBy(*partition_by).parquet(f"{draft}/rows")
-        empty_table(spark, path)
-        move_files(spark, f"{draft}/rows", path)
-    finally:
-        files.remove_own_folder(spark, draft)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def empty_table(spark: SparkSession, path: str) -> None:
-    """Overwrite a table with no rows. A partitioned write leaves no empty file, and it is not marked as complete."""
-    nothing = spark.range(0).withColumn("part", F.col("id")).write.partitionBy("part").mode("overwrite")
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    nothing.options(**options).parquet(path)
-
-
-def move_files(spark: SparkSession, draft: str, path: str) -> None:
-    """Move a finished write's files into a table, its ``_SUCCESS`` mark last. A stopped move can be repeated."""
-    for name in sorted(files.list_names(spark, draft), key=lambda name: name.startswith("_")):
-        files.rename(spark, f"{draft}/{name}", f"{path}/{name}")
+    files.check_replaceable(rows.sparkSession, path)
+    materialize(rows, "draft").write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_all_days(rows: DataFrame, path: str) -> None:
+    """Replace the whole content of a table that is partitioned by ``Date``. A failed write leaves it as it was."""
+    names = files.list_names(rows.sparkSession, path)
+    days = [(name.removeprefix("Date="),) for name in names if name.startswith("Date=")]
+    replace_partitions(rows, path, ["Date"], days)
 
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str], partitions: Iterable[tuple]) -> None:
