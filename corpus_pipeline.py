@@ -1,4 +1,4 @@
-"""From raw documents to a mixed, tokenised training corpus.
+"""From raw documents to a mixed, tokenised training corpus: ``spark-submit corpus_pipeline.py DATA TOKENS``.
 
 Every stage takes the documents that the one before kept, and all but the last return rows of their input unchanged,
 extra columns included. Stages are stored in the shared scratch space, so a lost executor never reruns an earlier one.
@@ -7,10 +7,13 @@ An empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.llm import decontamination, jaccard, language, mixing
 from viewmart.llm.queries import SOURCE_WEIGHT_CYCLE, export_tokens, read_table
+from viewmart.session import build_session
 from viewmart.sources.scratch import materialize
 
 
@@ -37,10 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row to token shards, a null text as an empty one and null ids last, and return each row's place,
     length and checksum as read back."""
-    return export_tokens(docs)
+    return export_tokens(docs, folder)
 
 
 STAGES = [
@@ -52,9 +55,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn to a data folder's ``documents``."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages in turn to a data folder's ``documents``. Without a ``token_folder`` the shards go to the
+    scratch space and last as long as the application."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        options = {"folder": token_folder} if stage is write_tokens else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into token shards.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="new folder for the token shards")
+    args = parser.parse_args()
+    stored = run(build_session("corpus pipeline"), args.data, args.tokens)
+    documents, tokens = stored.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"{documents} documents and {tokens} tokens are in {args.tokens}")
+
+
+if __name__ == "__main__":
+    main()
