@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.texts import ODD_ROWS, documents, prose, stored_rows, table, with_clashes
+from viewmart.llm.token_files import read_token_files
 from viewmart.sources.scratch import materialize
 
 
@@ -34,8 +35,9 @@ def test_an_empty_table_passes_through(spark, small_data):
     assert all(result.isEmpty() for result in stage_results(spark, documents(spark, []), small_data))
 
 
-def test_the_stored_corpus_becomes_one_run_of_tokens_without_copies(spark, small_data):
-    rows = sorted(corpus_pipeline.run(spark, small_data).collect(), key=lambda row: row.start)
+def test_the_stored_corpus_becomes_one_run_of_tokens_without_copies(spark, small_data, tmp_path):
+    rows = sorted(corpus_pipeline.run(spark, small_data, str(tmp_path)).collect(), key=lambda row: row.start)
+    assert read_token_files(spark, str(tmp_path)).count() == len(rows)
     assert [row.start for row in rows] == [0] + [row.start + row.n_tokens for row in rows[:-1]]
     assert [row.doc_id for row in rows] == sorted(row.doc_id for row in rows)
     texts, taken = dict(stored_rows(small_data, "documents", "doc_id", "text")), {row.doc_id for row in rows}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,27 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sets AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sets a JOIN sets b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other)
+SELECT doc_id, (SELECT count(*) FROM sets WHERE sets.doc_id = reached.doc_id) AS n_shingles,
+       min(origin) AS component_id, (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+FROM reached GROUP BY doc_id
+"""
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being good. The labels of the ``held_out`` fifth take no part in training."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, 5)

@@ -24,6 +24,7 @@ from viewmart.llm.arrays import run_starts
 from viewmart.llm.encoders import TextEncoder, WordEncoder
 from viewmart.llm.shards import ShardReader, ShardWriter
 from viewmart.llm.tasks import PerWorker, plain_texts, slices
+from viewmart.operators.skew import shuffle_width
 from viewmart.sources import files
 
 _MANIFEST = "task int, file string, start_in_task long, n_documents long, n_tokens long"
@@ -36,7 +37,7 @@ def _in_id_order(docs: DataFrame) -> DataFrame:
     Spark's own range partitioning would read every text twice to sample its bounds, so they are found from the ids
     alone. The input partition is part of the key, which lets a range end inside a run of equal ids.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_width(docs)
     key = F.array(F.isnull("doc_id").cast("long"), F.coalesce("doc_id", F.lit(0)), F.spark_partition_id())
     keyed = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", key)
     ranged = keyed.select("key").repartitionByRange(parts, "key").groupBy(F.spark_partition_id()).agg(F.max("key"))
@@ -122,5 +123,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from read_shard(shard["file"], shard["start"])
 
     # A stated number of tasks keeps adaptive execution from merging the tiny list into one.
-    shards = list_shards(spark, folder).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    listed = list_shards(spark, folder)
+    shards = listed.repartition(shuffle_width(listed))
     return shards.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
