@@ -1,11 +1,12 @@
 import itertools
 import random
 
+import duckdb
 import pytest
 
 from tests.comparison import assert_rows
-from tests.llm.texts import CLASHING, ODD_ROWS, numbered, odd_documents, prose, stored_rows, table, words_of
-from viewmart.llm import queries
+from tests.llm.texts import CLASHING, ODD_ROWS, numbered, odd_documents, prose, table, words_of
+from viewmart.llm import parcels, queries
 from viewmart.llm.jaccard import drop_near_duplicates, jaccard_components
 
 RESULT = ["doc_id", "n_shingles", "component_id", "n_links"]
@@ -41,16 +42,19 @@ def families(seed):
     return texts
 
 
-@pytest.mark.parametrize("width, percent, block_records", [(5, 80, 8), (2, 50, 1024)])
-def test_links_and_components_equal_those_of_all_pairs(spark, width, percent, block_records):
+@pytest.mark.parametrize("width, percent, block_records, most_parcels", [(5, 80, 8, 3), (2, 50, 1024, 4096)])
+def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent, block_records, most_parcels):
+    monkeypatch.setattr(parcels, "MOST_PARCELS", most_parcels)
     texts = families(width)
     found = jaccard_components(numbered(spark, texts, partitions=4), width, percent, block_records)
     assert_rows(found.select(RESULT), by_all_pairs(enumerate(texts), width, percent))
 
 
-def test_the_stored_corpus_agrees_with_all_pairs(spark, small_data):
-    expected = by_all_pairs(stored_rows(small_data, "documents", "doc_id", "text"))
-    assert_rows(queries.near_duplicate_components(spark, small_data), expected)
+def test_the_stored_corpus_agrees_with_sql(spark, medium_data):
+    database = duckdb.connect()
+    database.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
+    expected = database.sql(queries.NEAR_DUPLICATE_COMPONENTS_SQL).fetchall()
+    assert_rows(queries.near_duplicate_components(spark, medium_data), expected)
 
 
 def test_the_threshold_short_texts_case_and_null_ids(spark):

@@ -4,9 +4,8 @@ A shingle that no other document has only adds to a set's size. Shingles that oc
 interchangeable, so they become one *token* whose weight is their number. Most documents shrink to a few tokens.
 
 Every shingle of the corpus is counted. To keep a common one from being a hot key, each slice of the input posts it
-once, for a *holder*: the set of that slice's documents that have it. A set of documents is named by the sum of their
-keys, so adding up a shingle's holders names its token. Postings cross the shuffles as compressed parcels of integers,
-about nine bytes a shingle.
+once, for a *holder*: the set of that slice's documents that have it. Adding up the hashes of a shingle's holders names
+its token. A posting takes about nine bytes in the shuffle.
 """
 
 from __future__ import annotations
@@ -16,17 +15,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.llm.arrays import owners_of, ranges, run_starts, split_words, starts_of, window_hashes, word_hashes
+from viewmart.llm.arrays import (
+    owners_of,
+    ranges,
+    run_starts,
+    scramble,
+    split_words,
+    starts_of,
+    window_hashes,
+    word_hashes,
+)
+from viewmart.llm.parcels import PARCELS, Exchange, unpack
 from viewmart.llm.rows import row_key
 from viewmart.llm.tasks import plain_texts, slices
+from viewmart.operators.skew import shuffle_width
 
 _SLICE_BYTES = 4 << 20
 _BUCKET_BYTES = 24 << 20
-_PARCELS = "bucket int, lists_members boolean, payload binary"
 _HOLDINGS = "doc_id long, row_key long, size long, n_rows long, shared long, tokens binary"
 
 
@@ -43,33 +51,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
 
 
-def _parcels(columns: list[np.ndarray], buckets: int, lists_members: bool = False) -> pa.Table:
-    """One row for each bucket that the first column's values fall into. The order within a bucket is kept."""
-    bucket = (columns[0] % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    cuts, compressor = run_starts(bucket[order]), zstandard.ZstdCompressor(level=1)
-    parts = np.split(np.stack([column[order] for column in columns]), cuts, axis=1)[1:]
-    return pa.table(
-        {
-            "bucket": bucket[order[cuts]].astype(np.int32),
-            "lists_members": np.full(len(cuts), lists_members),
-            "payload": pa.array([compressor.compress(part.tobytes()) for part in parts], pa.binary()),
-        }
-    )
-
-
-def _opened(parcels: pa.Table, width: int, lists_members: bool = False) -> np.ndarray:
-    """The columns inside all parcels of one kind."""
-    wanted = parcels["payload"].filter(pc.equal(parcels["lists_members"], lists_members))
-    payloads = [payload.as_buffer() for payload in wanted]
-    counts = np.array([zstandard.frame_content_size(payload) // (8 * width) for payload in payloads], np.int64)
-    columns, decompressor = np.empty((width, counts.sum()), np.int64), zstandard.ZstdDecompressor()
-    for payload, start, count in zip(payloads, starts_of(counts), counts):
-        columns[:, start : start + count] = np.frombuffer(decompressor.decompress(payload), np.int64).reshape(width, -1)
-    return columns
-
-
-def _post(rows: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
+def _post(rows: pa.RecordBatch, width: int, exchange: Exchange) -> pa.Table:
     """A slice's postings (shingle, holder, its number of documents) and the members of its holders."""
     keys, distinct, repeats = np.unique(rows["row_key"].to_numpy(), return_index=True, return_counts=True)
     rows = rows.take(distinct)
@@ -78,29 +60,36 @@ def _post(rows: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
     pairs = np.sort(number << 32 | owner)
     pairs = pairs[run_starts(pairs)]
     first, owner = run_starts(pairs >> 32), pairs & 0xFFFFFFFF
-    holder, n_docs = np.add.reduceat(keys[owner], first), np.diff(first, append=len(owner))
-    order = np.argsort(holder)
-    postings = _parcels([shingles[order], holder[order], n_docs[order]], buckets)
+    n_docs = np.diff(first, append=len(owner))
+
+    # A set of documents is known by the sum of their keys. Each document is also a holder on its own, which carries its
+    # number of rows even if it has no shingle. Holders are renamed in sequence, so that their names compress.
+    sums = np.concatenate([keys, np.add.reduceat(keys[owner], first)])
+    order = np.argsort(sums)
+    changes = run_starts(sums[order])
+    names = np.empty_like(sums)
+    names[order] = owners_of(np.diff(changes, append=len(sums))) + keys.sum()
+    alone, holder, order = names[: len(keys)], names[len(keys) :], order - len(keys)
+    posted, example = order[order >= 0], order[changes][order[changes] >= 0]
+    postings = exchange.pack([shingles[posted], holder[posted], n_docs[posted]])
 
-    # Each document is also a holder on its own, which carries its number of rows even if it has no shingle.
-    example = order[run_starts(holder[order])]
     example = example[n_docs[example] > 1]
     sharers = owner[ranges(first[example], n_docs[example])]
     member = np.concatenate([np.arange(len(keys)), sharers])
     members = [
-        np.concatenate([keys, np.repeat(holder[example], n_docs[example])]),
+        np.concatenate([alone, np.repeat(holder[example], n_docs[example])]),
         keys[member],
         rows["doc_id"].fill_null(0).to_numpy()[member],
         rows["doc_id"].is_null().to_numpy(zero_copy_only=False)[member],
         np.bincount(owner, minlength=len(keys))[member],
         np.concatenate([repeats, np.zeros_like(sharers)]),
     ]
-    return pa.concat_tables([postings, _parcels(members, buckets, lists_members=True)])
+    return pa.concat_tables([postings, exchange.pack(members)])
 
 
-def _count(parcels: pa.Table, buckets: int) -> pa.Table:
+def _count(parcels: pa.Table, exchange: Exchange) -> pa.Table:
     """Turn a bucket's shared shingles into (holder, token, frequency, weight). Lists of members pass through."""
-    postings = _opened(parcels, 3)
+    postings = unpack(parcels, 3)
     order = np.argsort(postings[0])
     is_shared, repeated = (postings[2] > 1)[order], np.diff(postings[0][order]) == 0
     is_shared[1:] |= repeated
@@ -108,26 +97,26 @@ def _count(parcels: pa.Table, buckets: int) -> pa.Table:
     shingle, holder, n_docs = postings[:, order[is_shared]]
 
     first = run_starts(shingle)
-    tokens, example, weight = np.unique(np.add.reduceat(holder, first), return_index=True, return_counts=True)
+    names = np.add.reduceat(scramble(holder).view(np.int64), first)
+    tokens, example, weight = np.unique(names, return_index=True, return_counts=True)
     frequency, n_holders = np.add.reduceat(n_docs, first)[example], np.diff(first, append=len(shingle))[example]
     holder, number = holder[ranges(first[example], n_holders)], owners_of(n_holders)
-    # Repeated rows in two slices make the same holder twice.
+    # Two slices of the same repeated rows make the same holder twice.
     order = np.lexsort((number, holder))
     order = order[run_starts(holder[order], number[order])]
     holder, number = holder[order], number[order]
-    answers = _parcels([holder, tokens[number], frequency[number], weight[number]], buckets)
-    members = _parcels(list(_opened(parcels, 6, lists_members=True)), buckets, lists_members=True)
-    return pa.concat_tables([answers, members])
+    answers = exchange.pack([holder, tokens[number], frequency[number], weight[number]])
+    return pa.concat_tables([answers, exchange.pack(unpack(parcels, 6))])
 
 
-def _deliver(parcels: pa.Table) -> pa.Table:
+def _hand_out(parcels: pa.Table) -> pa.Table:
     """Hand the tokens of a bucket's holders to their members."""
-    answers = _opened(parcels, 4)
+    answers = unpack(parcels, 4)
     holder, token, frequency, weight = answers[:, np.lexsort(answers[1::-1])]
     first = run_starts(holder, token)
     holder, tokens = holder[first], np.column_stack([frequency[first], token[first], np.add.reduceat(weight, first)])
 
-    held_by, key, doc_id, id_is_null, size, n_rows = _opened(parcels, 6, lists_members=True)
+    held_by, key, doc_id, id_is_null, size, n_rows = unpack(parcels, 6)
     start, end = holder.searchsorted(held_by), holder.searchsorted(held_by, "right")
     weight_before = np.concatenate([[0], np.cumsum(tokens[:, 2])])
     holdings = {
@@ -148,22 +137,21 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     ``rarest_first`` reads its tokens from ``pieces``.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // _BUCKET_BYTES)
+    exchange = Exchange.of_at_least(max(shuffle_width(docs), text_bytes // _BUCKET_BYTES))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                yield from _post(batch[part], width, buckets).to_batches()
+                yield from _post(batch[part], width, exchange).to_batches()
 
     def count(parcels: pa.Table) -> pa.Table:
-        return _count(parcels, buckets)
+        return _count(parcels, exchange)
 
     keyed = docs.select(F.col("doc_id").cast("long"), row_key("doc_id", "text").alias("row_key"), "text")
     # The order makes a repeated task cut the same slices, and so name the same holders.
     ordered = keyed.sortWithinPartitions("row_key")
-    posted = ordered.mapInArrow(post, _PARCELS).repartition(buckets, "bucket")
-    counted = posted.groupBy("bucket").applyInArrow(count, _PARCELS).repartition(buckets, "bucket")
-    holdings = counted.groupBy("bucket").applyInArrow(_deliver, _HOLDINGS)
+    counted = exchange.deliver(ordered.mapInArrow(post, PARCELS), count, PARCELS)
+    holdings = exchange.deliver(counted, _hand_out, _HOLDINGS)
     return holdings.groupBy("doc_id", "row_key", "size").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("shared").alias("at_most_shared"),
