@@ -26,6 +26,7 @@ from viewmart.llm import prefix_groups
 from viewmart.llm.components import merge_stars
 from viewmart.llm.rows import repeat_rows, row_key
 from viewmart.llm.shingles import shingle_sets
+from viewmart.operators.skew import salted_join, spread_for_unpacking
 from viewmart.sources.scratch import materialize
 
 # A record with more tokens than this takes the room of several in its block.
@@ -90,9 +91,7 @@ def _stars(records: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             yield prefix_groups.join_tiles(batch["members"], percent)
 
-    # Tiles cost far more than their bytes suggest, so a stated number of tasks keeps them from being merged.
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = records.join(_tiles(records, percent), "block").repartition(tasks, "tile")
+    placed = spread_for_unpacking(records.join(_tiles(records, percent), "block"), "tile")
     members = F.sort_array(F.collect_list(F.struct(*records.columns))).alias("members")
     return placed.groupBy("tile").agg(members).mapInArrow(join, "record long, leader long, n_links long")
 
@@ -130,7 +129,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
     linked_within = 100 * F.col("shared") >= percent * (2 * F.col("size") - F.col("shared"))
     n_links = F.coalesce("outside", F.lit(0)) + F.when(linked_within, F.col("n_docs") - 1).otherwise(0)
     component = F.when(n_links > 0, F.coalesce("component", "record")).otherwise(F.col("row_key"))
-    members = signed.join(facts, "record").select(
+    members = salted_join(signed.dropna(subset="record"), materialize(facts, "facts"), "record", "row_key").select(
         "doc_id", "row_key", "size", "n_rows", n_links.alias("n_links"), component.alias("component")
     )
     members = materialize(members, "members")
@@ -146,7 +145,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
         "n_rows",
         "row_key",
     ]
-    return members.join(firsts, "component").select(columns).union(alone.select(columns))
+    return salted_join(members, firsts, "component", "row_key").select(columns).union(alone.select(columns))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
