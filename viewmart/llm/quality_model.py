@@ -154,9 +154,9 @@ def fit_quality_model(
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
     usable = usable.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     chosen = broadcast_if_small(bounded_sample(usable, sample_size, usable.count(), seed), sample_size)
-    bag = per_text(partial(_training_bags, most_passages=most_passages), "bag binary", "text")["bag"]
-    examples = bounded_sample(docs.select("doc_id", "text").join(chosen, "doc_id"), sample_size, 1, seed)
-    sample = sorted(examples.select(bag, "label").collect())
+    bag = per_text(partial(_training_bags, most_passages=most_passages), "bag binary", "text")
+    examples = with_fields(docs.select("doc_id", "text").join(chosen, "doc_id"), bag).drop("text")
+    sample = sorted(bounded_sample(examples, sample_size, 1, seed).select("bag", "label").collect())
 
     random, targets = np.random.default_rng(seed), np.array([label for _, label in sample], np.float32)
     untrained = initial_weights(hidden, (targets.sum() + 1) / (len(targets) + 2), random)
