@@ -10,7 +10,7 @@ from viewmart.sources import files
 
 ROWS = {
     "subscribers": [
-        ("Gone ", None, None, None, april(30), None),
+        ("Gone ", None, None, None, april(30), "other"),
         ("GONE", None, None, None, None, None),
         ("heir", None, None, None, april(31), " gone"),
         ("other", None, None, None, None, "heir"),

@@ -40,6 +40,12 @@ def _stacked(tables: Tables) -> DataFrame:
     return reduce(DataFrame.union, parts).toDF(*_PART, "contract", "previous_contract")
 
 
+def _unlinked(subscribers: DataFrame, due: DataFrame, column: str) -> DataFrame:
+    """The register without a ``previous_contract`` in the rows whose ``column`` names a due contract."""
+    marked = subscribers.join(due, _is_due(column), "left")
+    return marked.withColumn("previous_contract", F.when(F.isnull("due"), F.col("previous_contract")))
+
+
 def _without(tables: Tables, due: DataFrame) -> Tables:
     """The rows that stay. A record goes from the log and from the corrections if any version of it names a due
     contract, so that no revision can bring it back."""
@@ -47,8 +53,7 @@ def _without(tables: Tables, due: DataFrame) -> Tables:
     records = broadcast_if_few(materialize(reduce(DataFrame.union, named).distinct(), "erased-records"))
     kept = {name: tables[name].join(records, "record_id", "anti") for name in _RECORD_TABLES}
     kept |= {name: tables[name].join(due, _is_due("contract"), "anti") for name in TABLES if name not in kept}
-    linked = kept["subscribers"].join(due, _is_due("previous_contract"), "left")
-    kept["subscribers"] = linked.withColumn("previous_contract", F.when(F.isnull("due"), F.col("previous_contract")))
+    kept["subscribers"] = _unlinked(kept["subscribers"], due, "previous_contract")
     return {name: rows.select(tables[name].columns) for name, rows in kept.items()}
 
 
@@ -95,7 +100,9 @@ class Erasure:
         """Write the rows that will replace the tables, and check them while the due contracts are still known."""
         tables, due = self._tables(self.data), broadcast_if_few(materialize(self._due(cutoff), "due"))
         counts = [F.count("*").alias("rows_erased"), F.count("previous_contract").alias("links_cleared")]
-        _stacked(tables).groupBy(_PART).agg(*counts).write.parquet(f"{folder}/before")
+        # A link that goes with its row is not counted as cleared.
+        before = tables | {"subscribers": _unlinked(tables["subscribers"], due, "contract")}
+        _stacked(before).groupBy(_PART).agg(*counts).write.parquet(f"{folder}/before")
         for name, rows in _without(tables, due).items():
             rows.write.parquet(f"{self.path}/kept/{name}.parquet", "overwrite")
         codes = _stacked(self._tables(f"{self.path}/kept")).unpivot(_PART, None, "column", "code")
