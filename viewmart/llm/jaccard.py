@@ -9,7 +9,8 @@
 5. The stars' connected components are the classes of near duplicates.
 
 Two records meet in at most one tile, so links are counted exactly, and a crowd of near copies spreads over many
-tasks. Shingles and sets are compared by 64-bit hashes.
+tasks. Counting the links within such a crowd is the one cost that grows with the square of its number of records.
+Shingles and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ from viewmart.llm import prefix_groups
 from viewmart.llm.components import merge_stars
 from viewmart.llm.rows import repeat_rows, row_key
 from viewmart.llm.shingles import shingle_sets
-from viewmart.operators.skew import salted_join, spread_for_unpacking
+from viewmart.operators.skew import salted_join, shuffle_width
 from viewmart.sources.scratch import materialize
 
 # A record with more tokens than this takes the room of several in its block.
-_TOKENS_PER_RECORD = 256
+_TOKENS_PER_RECORD = 512
 
 
 def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -62,7 +63,7 @@ def _records_in_blocks(signed: DataFrame, block_records: int) -> DataFrame:
         crowded = records.groupBy(key).agg(parts.alias(f"{key}_parts")).where(F.col(f"{key}_parts") > 1)
         records = records.join(crowded, key, "left").fillna({f"{key}_parts": 1})
     part = (F.pmod("group", "anchor_parts") + F.pmod("record", "group_parts")) % F.col("anchor_parts")
-    return records.withColumn("block", F.xxhash64("anchor", part)).select(*prefix_groups.STORED_FIELDS, "tokens")
+    return records.select(F.xxhash64("anchor", part).alias("block"), *prefix_groups.RECORD_FIELDS, "tokens")
 
 
 def _tiles(records: DataFrame, percent: int) -> DataFrame:
@@ -87,20 +88,31 @@ def _tiles(records: DataFrame, percent: int) -> DataFrame:
 
 
 def _stars(records: DataFrame, percent: int) -> DataFrame:
+    """``record, leader, n_links`` from joining all tiles. Blocks are packed before they are copied to their tiles."""
+
+    @F.arrow_udf("binary")
+    def pack(blocks: pa.Array) -> pa.Array:
+        return pa.array(prefix_groups.pack_blocks(blocks), pa.binary())
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield prefix_groups.join_tiles(batch["members"], percent)
+            yield prefix_groups.join_tiles(batch["blocks"].to_pylist(), percent)
 
-    placed = spread_for_unpacking(records.join(_tiles(records, percent), "block"), "tile")
-    members = F.sort_array(F.collect_list(F.struct(*records.columns))).alias("members")
-    return placed.groupBy("tile").agg(members).mapInArrow(join, "record long, leader long, n_links long")
+    members = F.sort_array(F.collect_list(F.struct(*prefix_groups.RECORD_FIELDS, "tokens"))).alias("members")
+    blocks = records.groupBy("block").agg(members).select("block", pack("members").alias("packed"))
+    # Tiles cost far more than their bytes suggest, and adaptive execution leaves numbered tasks unmerged.
+    placed = blocks.join(_tiles(records, percent), "block").withColumn("task", F.hash("tile"))
+    placed = placed.repartitionById(shuffle_width(records), "task")
+    tiles = placed.groupBy("task", "tile").agg(F.sort_array(F.collect_list("packed")).alias("blocks"))
+    stars = tiles.mapInArrow(join, "record long, leader long, n_links long")
+    return stars.groupBy("record", "leader").agg(F.sum("n_links").alias("n_links"))
 
 
 def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
 
 
-def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block_records: int = 1024) -> DataFrame:
+def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block_records: int = 2048) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links, is_first, n_rows, row_key`` for each document.
 
     A document's set is its distinct shingles of ``width`` words, with A to Z in lower case; a shorter text is one

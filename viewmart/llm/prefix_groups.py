@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 
 from viewmart.llm.arrays import owners_of, ranges, starts_of
 from viewmart.llm.shingles import rarest_first
@@ -42,76 +43,99 @@ def signature(pieces: list[bytes], size: int, percent: int) -> tuple | None:
     return record, group, anchor, shared, prefix, short_prefix, tokens
 
 
-class Records(NamedTuple):
-    """Records as columns. Each has the ``length`` rows of (token, weight) from ``start`` on in a common table."""
+class Block(NamedTuple):
+    """Records as columns. Each has ``length`` consecutive ``entries``, which are places in ``token`` and ``weight``."""
 
     record: np.ndarray
-    block: np.ndarray
     group: np.ndarray
     size: np.ndarray
     n_docs: np.ndarray
     prefix: np.ndarray
     short_prefix: np.ndarray
-    start: np.ndarray
     length: np.ndarray
+    entries: np.ndarray
+    token: np.ndarray
+    weight: np.ndarray
 
-    def take(self, chosen: np.ndarray | slice) -> Records:
-        return Records(*[column[chosen] for column in self])
+    def to_bytes(self) -> bytes:
+        """Near copies have nearly the same entries, so each takes a few dozen bytes however long it is."""
+        return zstandard.compress(np.concatenate([np.cumsum([len(column) for column in self]), *self]).tobytes())
 
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Block:
+        ends, values = np.split(np.frombuffer(zstandard.decompress(packed), np.int64), [len(cls._fields)])
+        return cls(*np.split(values, ends[:-1]))
 
-STORED_FIELDS = Records._fields[:-2]
-_Runs = tuple[np.ndarray, np.ndarray]
 
+RECORD_FIELDS = Block._fields[:6]
 
-def _overlaps(table: np.ndarray, left: _Runs, right: _Runs) -> np.ndarray:
-    """The weight that each left run (start, length) of the table has in common with each right one."""
-    (left_tokens, weights), right_tokens = table[ranges(*left)].T, table[ranges(*right), 0]
-    distinct, columns = np.unique(np.concatenate([left_tokens, right_tokens]), return_inverse=True)
-    left_cells = len(left[1]), owners_of(left[1]), columns[: len(weights)], weights
-    right_cells = len(right[1]), owners_of(right[1]), columns[len(weights) :], np.ones(len(right_tokens))
 
-    def dense(first: int, height: int, row: np.ndarray, column: np.ndarray, value: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((height, min(_COLUMNS_AT_ONCE, len(distinct) - first)))
-        inside = (column >= first) & (column < first + _COLUMNS_AT_ONCE)
-        matrix[row[inside], column[inside] - first] = value[inside]
-        return matrix
+def pack_blocks(blocks: pa.ListArray) -> list[bytes]:
+    """Each list of records, with ``RECORD_FIELDS`` and ``tokens``, as a packed ``Block``."""
+    members, counts, packed = blocks.flatten(), blocks.value_lengths().to_numpy(), []
+    lengths = members.field("tokens").value_lengths().to_numpy() // 2
+    columns = np.stack([*[members.field(name).to_numpy() for name in RECORD_FIELDS], lengths])
+    for start, count in zip(starts_of(counts), counts):
+        token, weight = members.field("tokens")[start : start + count].flatten().to_numpy().reshape(-1, 2).T
+        distinct, example, entries = np.unique(token, return_index=True, return_inverse=True)
+        packed.append(Block(*columns[:, start : start + count], entries, distinct, weight[example]).to_bytes())
+    return packed
 
-    common = np.zeros((len(left[1]), len(right[1])))
-    for first in range(0, len(distinct), _COLUMNS_AT_ONCE):
-        common += dense(first, *left_cells) @ dense(first, *right_cells).T
-    return common
 
+class _Side(NamedTuple):
+    """One block of a tile. ``column`` numbers the tokens that both blocks have, and is -1 for its others."""
 
-def _candidates(table: np.ndarray, left: Records, right: Records, percent: int) -> np.ndarray:
-    """Filter pairs of groups by size and prefix, and expand those that pass to pairs of their members."""
+    block: Block
+    column: np.ndarray
+
+    def matrices(self, records: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """Which columns are among the first ``lengths`` tokens of some records, a bounded number of them at a time."""
+        column = self.column[self.block.entries[ranges(starts_of(self.block.length)[records], lengths[records])]]
+        row, width = owners_of(lengths[records]), self.column.max() + 1
+        for first in range(0, width, _COLUMNS_AT_ONCE):
+            matrix = np.zeros((len(records), min(_COLUMNS_AT_ONCE, width - first)), np.float32)
+            inside = (column >= first) & (column < first + _COLUMNS_AT_ONCE)
+            matrix[row[inside], column[inside] - first] = 1
+            yield matrix
 
-    def smaller_meets_larger(small: Records, large: Records) -> np.ndarray:
-        sizes_fit = (small.size[:, None] <= large.size) & (100 * small.size[:, None] >= percent * large.size)
-        return sizes_fit & (_overlaps(table, (small.start, small.short_prefix), (large.start, large.prefix)) > 0)
 
-    def collapsed(records: Records) -> tuple[Records, np.ndarray]:
-        _, example, group_of = np.unique(records.group, return_index=True, return_inverse=True)
-        return records.take(example), group_of
+def _candidates(left: _Side, right: _Side, percent: int) -> np.ndarray:
+    """Filter pairs of groups by size and prefix, and expand those that pass to pairs of their members."""
+
+    def smaller_meets_larger(small: _Side, rows: np.ndarray, large: _Side, columns: np.ndarray) -> np.ndarray:
+        prefixes = zip(small.matrices(rows, small.block.short_prefix), large.matrices(columns, large.block.prefix))
+        size, other_size = small.block.size[rows, None], large.block.size[columns]
+        return (size <= other_size) & (100 * size >= percent * other_size) & (sum(a @ b.T for a, b in prefixes) > 0)
 
-    (left_groups, left_group_of), (right_groups, right_group_of) = collapsed(left), collapsed(right)
-    passing = smaller_meets_larger(left_groups, right_groups)
-    passing |= passing.T if left is right else smaller_meets_larger(right_groups, left_groups).T
-    return passing[left_group_of][:, right_group_of]
+    _, left_groups, left_group_of = np.unique(left.block.group, return_index=True, return_inverse=True)
+    _, right_groups, right_group_of = np.unique(right.block.group, return_index=True, return_inverse=True)
+    passing = smaller_meets_larger(left, left_groups, right, right_groups)
+    passing |= smaller_meets_larger(right, right_groups, left, left_groups).T
+    return passing.take(right_group_of, axis=1).take(left_group_of, axis=0)
 
 
-def _links(table: np.ndarray, left: Records, right: Records, percent: int) -> np.ndarray:
+def _links(left: Block, right: Block, percent: int) -> np.ndarray:
     """Which left and right records are linked: the candidates, verified on their whole sets."""
-    linked = _candidates(table, left, right, percent) & (left.record[:, None] != right.record)
-    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    left, right = left.take(rows), right.take(columns)
-    common = _overlaps(table, (left.start, left.length), (right.start, right.length))
-    linked[np.ix_(rows, columns)] &= 100 * common >= percent * (left.size[:, None] + right.size - common)
+    _, *places = np.intersect1d(left.token, right.token, assume_unique=True, return_indices=True)
+    sides = [_Side(block, np.full(len(block.token), -1)) for block in (left, right)]
+    for side, own_places in zip(sides, places):
+        side.column[own_places] = np.arange(len(own_places))
+    linked = _candidates(*sides, percent) & (left.record[:, None] != right.record)
+
+    # Single precision is twice as fast, and exact while all sums stay below 2^24.
+    exact = np.float32 if 200 * max(left.size.max(), right.size.max()) < 2**24 else np.float64
+    rows, weight = np.flatnonzero(linked.any(axis=1)), ((100 + percent) * left.weight[places[0]]).astype(exact)
+    lacking = (percent * left.size[rows, None]).astype(exact) + (percent * right.size).astype(exact)
+    sets = zip(sides[0].matrices(rows, left.length), sides[1].matrices(np.arange(len(right.record)), right.length))
+    for first, (a, b) in zip(range(0, len(weight), _COLUMNS_AT_ONCE), sets):
+        lacking -= (a * weight[first : first + _COLUMNS_AT_ONCE]) @ b.T
+    linked[rows] &= lacking <= 0
     return linked
 
 
-def _stars(linked: np.ndarray, left: Records, right: Records) -> Iterator[np.ndarray]:
+def _stars(linked: np.ndarray, left: Block, right: Block) -> Iterator[np.ndarray]:
     """For each connected part of a tile, rows of (record, the part's smallest record, the record's links)."""
-    left_links, right_links = linked @ right.n_docs, left.n_docs @ linked
+    left_links, right_links = np.einsum("ij,j", linked, right.n_docs), np.einsum("ij,i", linked, left.n_docs)
     waiting = left_links > 0
     while waiting.any():
         rows, columns = np.zeros_like(waiting), np.zeros(len(right.record), bool)
@@ -128,17 +152,10 @@ def _stars(linked: np.ndarray, left: Records, right: Records) -> Iterator[np.nda
         yield np.column_stack([records, np.full(len(records), records.min()), links])
 
 
-def join_tiles(tiles: pa.ListArray, percent: int) -> pa.RecordBatch:
-    """``record, leader, n_links`` for tiles, each a list of the records of one block or of two."""
-    members, stars = tiles.flatten(), [np.empty((0, 3), np.int64)]
-    table = members.field("tokens").flatten().to_numpy().reshape(-1, 2)
-    lengths = members.field("tokens").value_lengths().to_numpy() // 2
-    everything = Records(*[members.field(name).to_numpy() for name in STORED_FIELDS], starts_of(lengths), lengths)
-    counts = tiles.value_lengths().to_numpy()
-    for start, count in zip(starts_of(counts), counts):
-        left = right = everything.take(slice(start, start + count))
-        in_first = left.block == left.block.min()
-        if not in_first.all():
-            left, right = left.take(in_first), left.take(~in_first)
-        stars += _stars(_links(table, left, right, percent), left, right)
+def join_tiles(tiles: list[list[bytes]], percent: int) -> pa.RecordBatch:
+    """``record, leader, n_links`` for tiles, each a list of one packed block or two."""
+    stars = [np.empty((0, 3), np.int64)]
+    for tile in tiles:
+        blocks = [Block.from_bytes(packed) for packed in tile]
+        stars += _stars(_links(blocks[0], blocks[-1], percent), blocks[0], blocks[-1])
     return pa.record_batch(list(np.concatenate(stars).T.copy()), names=["record", "leader", "n_links"])
