@@ -27,7 +27,7 @@ from viewmart.llm import prefix_groups
 from viewmart.llm.components import merge_stars
 from viewmart.llm.rows import repeat_rows, row_key
 from viewmart.llm.shingles import shingle_sets
-from viewmart.operators.skew import salted_join, shuffle_width
+from viewmart.operators.skew import broadcast_if_few, salted_join, shuffle_width
 from viewmart.sources.scratch import materialize
 
 # A record with more tokens than this takes the room of several in its block.
@@ -61,7 +61,8 @@ def _records_in_blocks(signed: DataFrame, block_records: int) -> DataFrame:
     parts = F.ceil(room / block_records)
     for key in ("anchor", "group"):
         crowded = records.groupBy(key).agg(parts.alias(f"{key}_parts")).where(F.col(f"{key}_parts") > 1)
-        records = records.join(crowded, key, "left").fillna({f"{key}_parts": 1})
+        records = records.join(broadcast_if_few(materialize(crowded, "crowded")), key, "left")
+    records = records.fillna(1, ["anchor_parts", "group_parts"])
     part = (F.pmod("group", "anchor_parts") + F.pmod("record", "group_parts")) % F.col("anchor_parts")
     return records.select(F.xxhash64("anchor", part).alias("block"), *prefix_groups.RECORD_FIELDS, "tokens")
 
