@@ -10,6 +10,7 @@ from viewmart.llm.decontamination import drop_contaminated, find_leaks
 from viewmart.llm.qgrams import BenchmarkIndex, MatchRule
 
 ITEMS = "item_id long, text string"
+LONG_PASSAGES = MatchRule(passage_chars=100, edits=10, stride=20)
 
 
 def distance_within(passage, text):
@@ -38,7 +39,7 @@ def corrupted(text, edits, chance):
     return "".join(characters)
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(30, 4, stride=7, q=4), MatchRule(12, 0, 1, 5)])
+@pytest.mark.parametrize("rule", [MatchRule(), LONG_PASSAGES, MatchRule(30, 4, stride=7, q=4), MatchRule(12, 0, 1, 5)])
 @pytest.mark.parametrize("hits_at_once", [50, 1 << 18])
 def test_the_filter_loses_nothing_that_full_alignment_finds(rule, hits_at_once, monkeypatch):
     monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
@@ -65,14 +66,20 @@ def test_reformatted_partial_and_late_quotes_are_found_in_any_number_of_blocks(s
     texts = [f"😀  {first}", first.upper().replace(" ", ",\n"), f"x {second[100:240]} y", f"{filler} {second}"]
     docs = numbered(spark, [*texts, first[:60]])
     benchmark = table(spark, ITEMS, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "ta"), (6, "?!")])
-    whole, blocked = (find_leaks(docs, benchmark, block_chars=size).collect() for size in (10**6, 100))
+    whole, blocked = (find_leaks(docs, benchmark, LONG_PASSAGES, size).collect() for size in (10**6, 100))
     assert whole == sorted(blocked)
     assert [[leak.item_id for leak in row.leaks] for row in whole] == [[1], [1], [None], [None], []]
     assert whole[0].leaks == [(1, 3, 3 + len(first), 0)] and whole[3].leaks[0].start == len(filler) + 1
 
 
+def test_by_default_any_seventy_characters_of_an_item_are_a_leak_and_no_fifty_are():
+    item = prose(1, 60, "bb")
+    quotes = [item[start : start + length] for length in (70, 50) for start in range(100)]
+    assert set(BenchmarkIndex([item], MatchRule()).search(quotes)[:, 0]) == set(range(100))
+
+
 def test_repetitive_text_against_a_repetitive_item():
-    assert set(BenchmarkIndex(["ab" * 60], MatchRule()).search(["ab" * 20_000, "ab" * 30])[:, 0]) == {0}
+    assert set(BenchmarkIndex(["ab" * 60], LONG_PASSAGES).search(["ab" * 20_000, "ab" * 30])[:, 0]) == {0}
 
 
 def test_odd_rows_keep_their_columns_and_empty_tables_match_nothing(spark):

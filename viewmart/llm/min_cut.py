@@ -9,9 +9,9 @@ def source_side(preferences: Sequence[int], edges: Iterable[tuple[int, int, int]
     """Which nodes lie on the source's side of a minimum cut; the smallest such side if several are as cheap.
 
     A positive preference is the capacity from the source to a node, and a negative one that from the node to the sink.
-    An edge ``(a, b, capacity)`` is the cost of separating two nodes. Each round searches breadth-first from all nodes
+    An edge ``(a, b, capacity)`` is the cost of separating two nodes. Each pass searches breadth-first from all nodes
     that the source can still feed and pushes flow along every path that it finds to the sink. The nodes that the last
-    round reaches are the answer.
+    pass reaches are the answer.
     """
     spare = list(preferences)
     residual: list[dict[int, int]] = [{} for _ in spare]

@@ -29,12 +29,13 @@ class MatchRule:
 
     Passages have ``passage_chars`` characters and start every ``stride``, and one ends where the item does. A shorter
     item is one passage, with one edit fewer for each ``q`` characters that it lacks. One too short even for no edit,
-    below 20 characters by default, is no evidence of a leak and matches nothing.
+    below 24 characters by default, is no evidence of a leak and matches nothing. The defaults catch a quote of about
+    twelve words.
     """
 
-    passage_chars: int = 100
-    edits: int = 10
-    stride: int = 20
+    passage_chars: int = 64
+    edits: int = 5
+    stride: int = 8
     q: int = 8
 
     def __post_init__(self) -> None:
