@@ -44,12 +44,12 @@ class WordEncoder(TextEncoder):
     """Gives the same ids for uncased tokenizers that split at white space and punctuation, but remembers words.
 
     One 64-bit hash of a word picks one of ``slots`` places and another confirms it. The memory is emptied when it holds
-    two ids per slot. A tokenizer that does not work word by word is refused.
+    four ids per slot. A tokenizer that does not work word by word is refused.
     """
 
-    def __init__(self, definition: str, slots: int = 1 << 22) -> None:
+    def __init__(self, definition: str, slots: int = 1 << 21) -> None:
         super().__init__(definition)
-        self._memory, self._ids, self._used = np.zeros(slots, _ENTRY), np.empty(2 * slots, np.uint32), 0
+        self._memory, self._ids, self._used = np.zeros(slots, _ENTRY), np.empty(4 * slots, np.uint32), 0
         self._divider = self._tokenise(_DIVIDER)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([" It's  one\tÉté,\n of 12", *[f"Word{mark}" for mark in _CLOSING_MARKS], "END?!", *added])
@@ -66,7 +66,7 @@ class WordEncoder(TextEncoder):
 
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A word of letters is looked up with A to Z in lower case, and apart from a mark that closes it."""
-        if self._used >= 2 * len(self._memory):
+        if self._used >= 4 * len(self._memory):
             self._memory[:], self._used = 0, 0
         stems = pc.ascii_rtrim(pc.ascii_lower(words), _CLOSING_MARKS)
         n_marks = np.asarray(pc.subtract(pc.binary_length(words), pc.binary_length(stems)))

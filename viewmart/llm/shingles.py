@@ -33,8 +33,8 @@ from viewmart.llm.rows import row_key
 from viewmart.llm.tasks import plain_texts, slices
 from viewmart.operators.skew import shuffle_width
 
-_SLICE_BYTES = 4 << 20
-_BUCKET_BYTES = 24 << 20
+_SLICE_BYTES = 2 << 20
+_BUCKET_BYTES = 8 << 20
 _HOLDINGS = "doc_id long, row_key long, size long, n_rows long, shared long, tokens binary"
 
 

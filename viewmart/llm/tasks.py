@@ -35,7 +35,10 @@ def plain_texts(texts: pa.Array) -> pa.Array:
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of at most ``slice_bytes`` plus its last text."""
-    # Once it has seen a block this large freed, glibc reuses a slice's memory instead of faulting it in again.
+    # Give back what earlier batches left behind. Within a batch, once it has seen a block this large freed, glibc
+    # reuses a slice's memory instead of faulting it in again.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     np.empty(31 << 20, np.uint8)
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     cuts = run_starts(starts_of(sizes) // slice_bytes).tolist()
