@@ -18,13 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.llm.html_blocks import Block, Page, tree_distance, zones
+from viewmart.llm.html_blocks import Block, Page, tree_distance
 from viewmart.llm.min_cut import source_side
+from viewmart.llm.page_zones import zones
 from viewmart.llm.rows import with_fields
 from viewmart.llm.tasks import per_text
 from viewmart.llm.training import bounded_sample, sigmoid
 
-ZONE_LOG_ODDS = {"furniture": -8.0, "outside": -4.0, "sparse": -3.0, "links": 1.0, "dense": 2.0, "inside": 4.0}
+ZONE_LOG_ODDS = {
+    "furniture": -8.0,
+    "outside": -4.0,
+    "sparse": -3.0,
+    "links": 1.0,
+    "dense": 2.0,
+    "enclosed": 3.0,
+    "inside": 4.0,
+}
 # Shape alone never outweighs explicit markup.
 MOST_SHAPE_LOG_ODDS = 2.5
 _ZONE_LABELS = {"furniture": 0, "outside": 0, "inside": 1}
@@ -35,7 +44,7 @@ def _shape(block: Block) -> tuple[int, ...]:
     """A constant, the length in doublings, the linked share in quarters, and four flags: ends like a sentence, has a
     comma, is a paragraph, is a heading."""
     text, tag = block.text, block.element.tag
-    flags = text[-1] in ".!?。”\"", "," in text, tag in ("p", "pre", "blockquote"), tag[1:].isdigit()
+    flags = block.ends_sentence, "," in text, tag in ("p", "pre", "blockquote"), block.is_heading
     return 1, min(len(text).bit_length(), 10), round(4 * block.link_share), *map(int, flags)
 
 

@@ -17,18 +17,22 @@ _BLOCK_TAGS = frozenset(
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TAGS = "iframe noscript script style textarea title".split()
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LANDMARK_TAGS = frozenset("aside dialog footer menu nav".split())
 _ENDED_BY = {"p": _BLOCK_TAGS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 # Words that sites commonly put into a class, id or role. The stems also count as parts of longer words.
 _FURNITURE_WORDS = frozenset(
     "ad ads alert aside byline complementary consent contentinfo copyright dialog disclaimer discussion foot gdpr "
-    "header legal login masthead meta modal newsletter notice pager pagination popup promo rail related replies reply "
+    "legal login masthead meta modal newsletter notice pager pagination popup promo rail related replies reply "
     "responses search share sharing side signup social subscribe tags teaser toolbar topbar widget".split()
 )
-_FURNITURE_STEMS = re.compile("advert|banner|breadcrumb|comment|cookie|footer|menu|^nav|nav$|sidebar|sponsor")
+_FURNITURE_STEMS = re.compile("advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|^nav|nav$|sidebar|sponsor")
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+_LAYOUT_WORDS = frozenset("container layout page wrap wrapper".split())
+# Names that leave no doubt even on an element inside a paragraph.
+_INTRUSION_WORDS = frozenset("ad ads adsbygoogle advert advertisement promo share sponsored".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""", re.S
@@ -41,12 +45,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``role`` is what its markup claims: ``furniture``, ``article``, ``content`` or nothing."""
+    """A block-level element, with the words of its class as ``names``. ``role`` is what its markup claims:
+    ``furniture``, ``header``, ``article``, ``content``, nothing, or ``mixed`` for furniture that may be a wrapper."""
 
     tag: str
     parent: Element | None = None
     depth: int = 0
     role: str = ""
+    names: frozenset[str] = frozenset()
 
 
 class Block(NamedTuple):
@@ -54,6 +60,30 @@ class Block(NamedTuple):
     element: Element
     link_share: float
 
+    @property
+    def plain_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_share > 0.8
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in _HEADING_TAGS
+
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in '.!?。”"'
+
+    @property
+    def is_prose(self) -> bool:
+        return self.plain_chars >= (40 if self.ends_sentence else 100) and not self.is_heading
+
+    @property
+    def is_label(self) -> bool:
+        return len(self.text) < 60 and not self.ends_sentence and not self.is_heading
+
 
 class _Open(NamedTuple):
     """An open tag and the state inside it."""
@@ -64,17 +94,34 @@ class _Open(NamedTuple):
     hidden: bool
 
 
-def _claims(tag: str, attributes: str) -> tuple[str, bool]:
-    """The role of an element, and whether it is hidden."""
-    words, hidden = set(), tag in _UNSEEN_TAGS
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            words.update(map(str.lower, _NAME_WORD.findall(value)))
-        hidden = hidden or name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value)))
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or any(map(_FURNITURE_STEMS.search, words)):
-        return "furniture", hidden
-    return "article" if tag == "article" else "content" if tag == "main" or words & _CONTENT_WORDS else "", hidden
+def _words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(name)))
+
+
+def _role(tag: str, words: frozenset[str]) -> str:
+    if tag in LANDMARK_TAGS:
+        return "furniture"
+    if tag == "form" or words & _FURNITURE_WORDS or any(map(_FURNITURE_STEMS.search, words)):
+        return "mixed" if tag in ("article", "form") or words & (_CONTENT_WORDS | _LAYOUT_WORDS) else "furniture"
+    if tag == "header" or ("header" in words and tag not in _HEADING_TAGS):
+        return "furniture" if "site" in words else "header"
+    return "article" if tag == "article" else "content" if tag == "main" or words & _CONTENT_WORDS else ""
+
+
+def _claims(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
+    """The role of an element, the words of its class, and whether its text is to be left out."""
+    if not attributes and "-" not in tag:
+        return _role(tag, frozenset()), frozenset(), tag in _UNSEEN_TAGS
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names, own_id = _words(values.get("class", "")), _words(values.get("id", ""))
+    if tag in _HEADING_TAGS or (tag == "section" and len(own_id) > 1):
+        # Such an id usually spells the title, as in "side-effects".
+        own_id -= _FURNITURE_WORDS
+    words = names | own_id | _words(f"{values.get('role', '')} {values.get('itemprop', '')} {tag * ('-' in tag)}")
+    words |= _words(values.get("aria-label", "")) & _INTRUSION_WORDS
+    unseen = tag in _UNSEEN_TAGS or "hidden" in values or values.get("aria-hidden") == "true"
+    intrudes = tag not in _BLOCK_TAGS and not words.isdisjoint(_INTRUSION_WORDS)
+    return _role(tag, words), names, unseen or intrudes or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
 class Page:
@@ -114,11 +161,11 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while tag in _ENDED_BY.get(self._open[-1].element.tag, ()):
             self._close(self._open[-1].element.tag)
-        around, (role, hidden) = self._open[-1], _claims(tag, attributes)
+        around, (role, names, hidden) = self._open[-1], _claims(tag, attributes)
         element = around.element
-        if tag in _BLOCK_TAGS:
+        if tag in _BLOCK_TAGS or (role and "-" in tag):
             self._end_block()
-            element = Element(tag, element, element.depth + 1, role)
+            element = Element(tag, element, element.depth + 1, role, names)
             self.elements.append(element)
         elif tag == "br":
             self._add_text(" ")
@@ -129,7 +176,7 @@ class Page:
     def _close(self, tag: str) -> None:
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(remaining, 0):
-            if self._open[-1].tag in _BLOCK_TAGS:
+            if self._open[-1].element is not self._open[-2].element:
                 self._end_block()
             self._open_tags[self._open.pop().tag] -= 1
 
@@ -140,75 +187,3 @@ def tree_distance(a: Element, b: Element) -> int:
         a, b = (a.parent, b) if a.depth >= b.depth else (a, b.parent)
         steps += 1
     return steps
-
-
-def _totals(page: Page, own: Counter[Element]) -> Counter[Element]:
-    """Each element's amount, with those of its descendants added."""
-    for element in page.elements[:0:-1]:
-        if element in own:
-            own[element.parent] += own[element]
-    return own
-
-
-def _prose(page: Page, without: set[Element]) -> Counter[Element]:
-    own = Counter()
-    for block in page.blocks:
-        if block.element not in without:
-            own[block.element] += len(block.text) * (1 - block.link_share)
-    return _totals(page, own)
-
-
-def _with_descendants(page: Page, chosen: set[Element]) -> set[Element]:
-    for element in page.elements:
-        if element.parent in chosen:
-            chosen.add(element)
-    return chosen
-
-
-def _densest(page: Page, furniture: set[Element], headlines: Counter[Element]) -> Element:
-    """The container with the most prose right inside it. Comments, which each have a container of their own, count
-    half for the one around them, and a headline counts in a container's favour."""
-    votes = Counter()
-    for text, element, link_share in page.blocks:
-        if element not in furniture:
-            container = element.parent or element
-            votes[container] += len(text) * (1 - link_share)
-            votes[container.parent] += len(text) * (1 - link_share) / 2
-    return max(page.elements, key=lambda element: votes[element] * (1.8 if headlines[element] else 1))
-
-
-def zones(page: Page) -> list[str]:
-    """Where each block lies: in ``furniture``, ``inside`` or ``outside`` the region marked as the article, or, if none
-    is marked, in the ``dense`` container of most of the prose or the ``sparse`` rest. Blocks of the region that are
-    little but ``links`` are told apart."""
-    root, everything = page.elements[0], _prose(page, set())
-    headlines = _totals(page, Counter(block.element for block in page.blocks if block.element.tag == "h1"))
-    mains = _totals(page, Counter(element for element in page.elements if element.tag == "main"))
-
-    def wraps_page(element: Element) -> bool:
-        return bool(mains[element] or (headlines[element] and 2 * everything[element] > everything[root]))
-
-    furniture = _with_descendants(page, {e for e in page.elements if e.role == "furniture" and not wraps_page(e)})
-    prose = _prose(page, furniture)
-    marked = [e for e in page.elements if e.role in ("article", "content") and prose[e] > 0]
-    marked = [e for e in marked if 4 * prose[e] >= prose[root] or (e.role == "article" and headlines[e])]
-    if marked:
-        region = max(marked, key=lambda e: (e.role == "article", headlines[e] > 0, prose[e]))
-    else:
-        region = _densest(page, furniture, headlines)
-
-    inside = _with_descendants(page, {region})
-    # An article inside the article is a reader's comment on it.
-    furniture |= _with_descendants(page, {e for e in inside - {region} if e.tag == "article" and not headlines[e]})
-
-    def zone(block: Block) -> str:
-        element = block.element
-        if element.tag == "h1" and (element in inside if marked and headlines[region] else element not in furniture):
-            return "inside"
-        if element in furniture:
-            return "furniture"
-        if element not in inside:
-            return "outside" if marked else "sparse"
-        return "links" if block.link_share > 0.8 else "inside" if marked else "dense"
-
-    return [zone(block) for block in page.blocks]
