@@ -8,8 +8,8 @@ conversation's events, and ``kind`` is one of:
 - ``edit`` or ``regenerate``: the message so far is discarded and begins again with this text.
 - ``delete``: the message is withdrawn until it begins again.
 
-Events are folded message by message before a conversation's messages are brought together, so the deltas of a huge
-conversation spread over all tasks. Only ``render_conversations`` puts a conversation into one row, which is its result.
+Events are folded message by message, and messages meet in *sections* of ``SECTION_TURNS`` consecutive turns, so a huge
+conversation spreads over all tasks. Only ``render_conversations`` puts a whole conversation into one row.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from viewmart.llm.expressions import let
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
+SECTION_TURNS = 256
+_REWRITES = ("edit", "regenerate")
 
 
 @dataclass(frozen=True)
@@ -85,8 +87,14 @@ class ChatTemplate:
         return let(formatted.cast("binary"), lambda encoded: F.transform(loss_spans, lambda span: read(encoded, span)))
 
 
-def _in_turn_order() -> WindowSpec:
-    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("message_id"))
+def section_key() -> Column:
+    """``conv_id, number``: a row's section. Keys sort in the order of the turns, null turns last."""
+    number = F.coalesce(F.expr(f"turn div {SECTION_TURNS}"), F.lit(2**63 - 1))
+    return F.struct("conv_id", number.alias("number"))
+
+
+def _in_turn_order(unit: str) -> WindowSpec:
+    return Window.partitionBy(unit).orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("message_id"))
 
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
@@ -94,9 +102,11 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
 
     Rows that share a turn, repeated ones too, are separate messages, ordered by role and text with nulls last.
     """
-    tied = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    # Folding and rendering reuse this partitioning, so the texts are shuffled once.
+    placed = turns.repartition(section_key())
+    tied = Window.partitionBy(section_key(), "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
     named = [F.row_number().over(tied).cast("long").alias("message_id"), F.col("turn").alias("seq")]
-    return turns.select("conv_id", "turn", *named, F.lit("message").alias("kind"), "role", "text")
+    return placed.select("conv_id", "turn", *named, F.lit("message").alias("kind"), "role", "text")
 
 
 def _fold(log: Column) -> Column:
@@ -115,7 +125,7 @@ def _fold(log: Column) -> Column:
             role=F.coalesce(event["role"], before["role"]),
             deleted=F.when(restarts, kind == "delete").otherwise(before["deleted"]),
             begun=F.when(restarts, seq).otherwise(before["begun"]),
-            rewritten=F.when(kind.isin("edit", "regenerate"), seq).otherwise(before["rewritten"]),
+            rewritten=F.when(kind.isin(*_REWRITES), seq).otherwise(before["rewritten"]),
         )
 
     never = F.lit(None).cast("long")
@@ -123,6 +133,13 @@ def _fold(log: Column) -> Column:
     return F.aggregate(log, empty, step)
 
 
+def _carried_rewrites(events: DataFrame) -> DataFrame:
+    """``section, carried``: the latest edit or regeneration in the sections before it, where there is one."""
+    own = F.max(F.when(F.col("kind").isin(*_REWRITES), F.col("seq").cast("long"))).alias("own")
+    earlier = Window.partitionBy("section.conv_id").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    return events.groupBy("section").agg(own).select("section", F.max("own").over(earlier).alias("carried")).dropna()
+
+
 def reconstruct_messages(events: DataFrame, rewind: bool = True) -> DataFrame:
     """``conv_id, turn, message_id, role, text`` for the final state of each message that was not withdrawn.
 
@@ -135,39 +152,47 @@ def reconstruct_messages(events: DataFrame, rewind: bool = True) -> DataFrame:
     Other columns are ignored, and an empty log gives no messages.
     """
     event = F.struct(F.col("seq").cast("long").alias("seq"), F.col("kind") == "delta", "kind", "role", "text")
-    by_message = events.where(F.col("kind").isin(*KINDS)).groupBy("conv_id", "turn", "message_id")
+    known = events.where(F.col("kind").isin(*KINDS)).withColumn("section", section_key())
+    by_message = known.groupBy("section", "conv_id", "turn", "message_id")
     folded = by_message.agg(F.sort_array(F.collect_set(event)).alias("log")).withColumn("state", _fold(F.col("log")))
     text = F.array_join(F.slice("log.text", F.col("state.first"), F.col("state.events")), "")
-    messages = folded.select("conv_id", "turn", "message_id", "state.*", text.alias("text"))
+    messages = folded.select("section", "conv_id", "turn", "message_id", "state.*", text.alias("text"))
 
     gone = F.col("deleted")
     if rewind:
-        earlier = _in_turn_order().rowsBetween(Window.unboundedPreceding, -1)
-        gone |= F.coalesce(F.max("rewritten").over(earlier) > F.col("begun"), F.lit(False))
+        messages = messages.join(_carried_rewrites(known), "section", "left")
+        earlier = _in_turn_order("section").rowsBetween(Window.unboundedPreceding, -1)
+        gone |= F.coalesce(F.greatest("carried", F.max("rewritten").over(earlier)) > F.col("begun"), F.lit(False))
     return messages.withColumn("gone", gone).where("NOT gone").select("conv_id", "turn", "message_id", "role", "text")
 
 
-def render_turns(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """``conv_id, position, piece, loss_span``: each message as its piece of the formatted conversation.
-
-    For the template's ``loss_roles``, ``loss_span`` says where the escaped text lies in the whole conversation, in code
-    points (``start, end``) and in UTF-8 (``byte_start, byte_end``). Null turns come last. Rows stream through a sort
-    that can spill, so this form also serves conversations too long for one string.
-    """
+def _render(messages: DataFrame, template: ChatTemplate, unit: str) -> DataFrame:
+    """``unit, formatted, loss_spans`` for the messages that agree in the column ``unit``."""
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     head = F.concat(F.lit(template.turn_start), role, F.lit(template.role_end))
     pieces = messages.withColumn("text", text).withColumn("piece", F.concat(head, "text", F.lit(template.turn_end)))
-    so_far, bounds = _in_turn_order().rowsBetween(Window.unboundedPreceding, 0), []
-    for unit, length in (("", F.length), ("byte_", F.octet_length)):
+    so_far, bounds = _in_turn_order(unit).rowsBetween(Window.unboundedPreceding, 0), []
+    for prefix, length in (("", F.length), ("byte_", F.octet_length)):
         end = F.sum(length("piece")).over(so_far) - length(F.lit(template.turn_end))
-        bounds += [(end - length("text")).alias(f"{unit}start"), end.alias(f"{unit}end")]
+        bounds += [(end - length("text")).alias(f"{prefix}start"), end.alias(f"{prefix}end")]
     span = F.when(F.col("role").isin(*template.loss_roles), F.struct(*bounds)).alias("loss_span")
-    return pieces.select("conv_id", F.row_number().over(_in_turn_order()).alias("position"), "piece", span)
+    placed = pieces.select(unit, F.row_number().over(_in_turn_order(unit)).alias("position"), "piece", span)
 
-
-def render_conversations(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """``conv_id, formatted, loss_spans``: the pieces and spans of ``render_turns`` as one row per conversation."""
     turns = F.sort_array(F.collect_list(F.struct("position", "piece", "loss_span"))).alias("turns")
-    gathered = render_turns(messages, template).groupBy("conv_id").agg(turns)
     formatted, spans = F.array_join("turns.piece", ""), F.array_compact("turns.loss_span")
-    return gathered.select("conv_id", formatted.alias("formatted"), spans.alias("loss_spans"))
+    return placed.groupBy(unit).agg(turns).select(unit, formatted.alias("formatted"), spans.alias("loss_spans"))
+
+
+def render_sections(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``section, formatted, loss_spans``. In the order of their keys, a conversation's sections add up to its text.
+
+    For each message of the template's ``loss_roles``, a span says where its escaped text lies in ``formatted``, in code
+    points (``start, end``) and in UTF-8 (``byte_start, byte_end``). Null turns come last, and a null role or text is
+    empty. Other columns are ignored, and no messages give no rows.
+    """
+    return _render(messages.withColumn("section", section_key()), template, "section")
+
+
+def render_conversations(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``conv_id, formatted, loss_spans``: as ``render_sections``, for conversations that each fit into one row."""
+    return _render(messages, template, "conv_id")

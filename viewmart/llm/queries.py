@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewmart.functions.categories import sums_of
 from viewmart.llm import (
     chat,
     decontamination,
@@ -81,25 +82,44 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_passages", "key_passage")
 
 
-def conversation_digests(events: DataFrame, rewind: bool = True) -> DataFrame:
-    """Format an event log, and read each conversation's turns and its text under the loss mask back from the result."""
-    template = chat.ChatTemplate()
-    rendered = chat.render_conversations(chat.reconstruct_messages(events, rewind), template)
+def _read_back(sections: DataFrame, template: chat.ChatTemplate) -> DataFrame:
+    """Each formatted section's ``turns`` as lines of role and text, its text under the ``loss`` mask, and sizes."""
     formatted, spans = F.col("formatted"), F.col("loss_spans")
-    read_back = rendered.withColumns(
+    read = sections.withColumns(
         {"turns": template.read_turns(formatted), "loss": F.array_join(template.read_loss_texts(formatted, spans), "")}
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    return read.select(
+        "section",
+        F.array_join(lines, "").alias("turns"),
+        "loss",
+        F.size("turns").alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
     )
 
 
+def conversation_digests(events: DataFrame, rewind: bool = True) -> DataFrame:
+    """Format an event log, and read each conversation's turns and its text under the loss mask back from the result.
+
+    A digest needs its whole text in one row. A conversation of one section is digested where it was formatted, and
+    only the texts of longer ones are brought together.
+    """
+    template = chat.ChatTemplate()
+    sections = _read_back(chat.render_sections(chat.reconstruct_messages(events, rewind), template), template)
+    keys = events.select(chat.section_key().alias("section")).distinct()
+    divided = keys.withColumn("divided", F.count("*").over(Window.partitionBy("section.conv_id")) > 1).where("divided")
+
+    def digest(name: str) -> Column:
+        part = F.when(F.col("divided"), F.col(name)).otherwise(F.sha2(name, 256)).alias("part")
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("section.number", part)))["part"], "")
+        return F.when(F.bool_or("divided"), F.sha2(whole, 256)).otherwise(whole).alias(f"{name}_sha256")
+
+    conversations = sections.join(divided, "section", "left").groupBy(F.col("section.conv_id").alias("conv_id"))
+    n_turns, loss_chars, formatted_chars = sums_of("n_turns", "loss_chars", "formatted_chars")
+    return conversations.agg(n_turns, digest("turns"), loss_chars, digest("loss"), formatted_chars)
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, sf_dir, "pages")
