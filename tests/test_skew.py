@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import plan_of
+from tests.builders import moment, plan_of
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.test_reports import STATEMENTS
 from viewmart.operators import skew
 from viewmart.operators.corrections import first_deliveries
-from viewmart.operators.plays import running_devices
+from viewmart.operators.plays import category_switches, hourly_load, running_devices
 from viewmart.operators.usage import categorize_as_of
 from viewmart.queries import plays, profiles, segments, subscribers
 from viewmart.sources.tables import read_table, viewing_log
@@ -21,6 +21,34 @@ def many_hot_keys(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def _short_plays(spark, start):
+    """A log of 6,000 plays of ten seconds. ``start`` is SQL over ``id``, in seconds from the beginning of 1 April."""
+    return spark.range(6_000).selectExpr(
+        "id AS record_id",
+        "'A' AS Contract",
+        "'VOD' AS AppName",
+        "10L AS TotalDuration",
+        "DATE '2022-04-30' AS Date",
+        "id % 7 AS device_id",
+        f"TIMESTAMP_NTZ '2022-04-01' + ({start}) * INTERVAL 1 SECOND AS started_at",
+    )
+
+
+def _grouped_by_second(monkeypatch, operator, log):
+    """The rows that an operator groups by their second ``at``, with the ``task`` that holds each."""
+    group_by, found = type(log).groupBy, []
+
+    def watched(rows, *keys):
+        if "at" in map(str, keys):
+            found.append(rows)
+        return group_by(rows, *keys)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(log), "groupBy", watched)
+        operator(log)
+    return found[0].select("at", F.spark_partition_id().alias("task"))
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, monkeypatch, configure, hot_key):
     monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 500)
@@ -73,6 +101,24 @@ def test_a_contract_with_a_third_of_the_plays_fills_no_task(spark, configure, sm
     assert plan_of(plays.concurrent_devices(spark, small_data)).count("Exchange") == 4
 
 
+@pytest.mark.parametrize("operator", [hourly_load, category_switches])
+def test_a_task_groups_the_seconds_of_its_own_days_only(spark, monkeypatch, configure, operator):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = _grouped_by_second(monkeypatch, operator, _short_plays(spark, "id % 30 * 86400 + id")).collect()
+    assert len({(row.task, row.at // 86_400) for row in rows}) == 30
+    assert len({row.task for row in rows}) >= 4
+
+
+def test_a_day_with_all_the_plays_is_split_and_its_load_adds_up(spark, monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100b")
+    log = _short_plays(spark, "3590 + id % 3 * 5").repartition(8)
+    tasks = _grouped_by_second(monkeypatch, hourly_load, log).groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert max(sizes) < sum(sizes) / 4
+    assert_rows(hourly_load(log), [(moment(1), 4_000, 30_000, 4_000), (moment(1, 3_600), 4_000, 30_000, 4_000)])
+
+
 def test_too_many_dated_rules_are_joined_without_a_broadcast(spark, awkward_data, many_hot_keys):
     log, dated_rules = viewing_log(spark, awkward_data), read_table(spark, awkward_data, "app_taxonomy")
     shuffled = categorize_as_of(log, dated_rules, broadcast_limit=5)

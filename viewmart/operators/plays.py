@@ -93,11 +93,20 @@ def _sweep(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seconds.withColumn("running", _running(keys))
 
 
+def _gathered_by_day(records: DataFrame, second: str) -> DataFrame:
+    """Partition records by the day of their ``second``. Adaptive execution splits a crowded day over several tasks.
+
+    Dropping redeliveries leaves records partitioned by ``record_id``. A task that went on to group them by the second
+    would meet the whole calendar, merge few rows, and hold all those groups beside its sorted records.
+    """
+    return records.withColumn("day", F.floor(F.col(second) / DAY)).hint("rebalance", "day").drop("day")
+
+
 def hourly_load(log: DataFrame) -> DataFrame:
     """For each clock hour: the plays that touch it, the seconds served in it and the most plays at one instant."""
     seconds_left = F.col("block") + HOUR - F.col("at")
     hours = (
-        _sweep(_cut(plays_of(log), HOUR), ["block"])
+        _sweep(_cut(_gathered_by_day(plays_of(log), "start"), HOUR), ["block"])
         .groupBy("block")
         .agg(
             F.sum("began").alias("plays"),
@@ -153,6 +162,7 @@ def category_switches(log: DataFrame, gap: int = SESSION_GAP, rules: Rules = DEF
     steps = (
         first_deliveries(categorize(log, rules).select("record_id", "Date", "device_id", second, category))
         .dropna()
+        .transform(_gathered_by_day, "at")
         .groupBy("device_id", "at", "from")
         .agg(F.min("record_id").alias("first_record"), (F.count("*") - 1).alias("repeats"))
         .withColumn("day", F.explode(F.sequence(F.floor((at - gap) / DAY), F.floor(at / DAY))))
