@@ -2,9 +2,13 @@
 
 import json
 from collections import Counter, defaultdict
+from unittest.mock import patch
+
+import pytest
 
 from tests.builders import april, write_lines
 from tests.comparison import assert_rows
+from viewmart.operators import inference
 from viewmart.plans.ingest import load_inferred
 from viewmart.sources.daily_files import DailyFiles
 
@@ -83,3 +87,41 @@ def test_a_load_replaces_the_one_before_and_may_be_empty(spark, tmp_path):
     assert _load(spark, tmp_path, {}).isEmpty()
     _load(spark, tmp_path, {1: ['{"_source":{"old":1}}']})
     assert_rows(_load(spark, tmp_path, {1: ['{"_source":{"new":[]}}']}), [(april(1), "new", "array", 1, 1, None)])
+
+
+def test_only_nested_lines_are_read_again_for_their_fields(spark, tmp_path):
+    lines = ['{"_source":{"flat":1}}', '{"_source":{"flat":1.5}}', '{"_source":{"a":{"b":1}}}']
+    with patch("viewmart.plans.ingest.payload_schema", wraps=inference.payload_schema) as second_look:
+        described = _load(spark, tmp_path, {1: lines})
+    assert_rows(second_look.call_args.args[0].select("line"), [(lines[2],)])
+    assert_rows(described, described_by_python([(april(1), line) for line in lines]))
+
+
+def test_flat_nested_empty_and_repeated_lines_all_count(spark, tmp_path):
+    lines = 2 * [
+        '{"_source":{"wide":1,"mixed":"x","inner":null,"two words":true," ":null}}',
+        '{"_source":{"wide":1.5,"mixed":{"k": 1},"inner":{"k":1}}}',
+        '{"_source":{"brace":"{","list":[1]}} ',
+        '{"_source":{}}',
+        '{"_source":null}',
+        '{"_source":{"lost":1}}{"_source":{"lost":2}}',
+        '{"_source":{"lost":1}} }',
+        '{"_source":{"lost":1,"word":NaN}}',
+        "",
+    ]
+    assert_rows(_load(spark, tmp_path, {1: lines}), described_by_python([(april(1), line) for line in lines]))
+    statuses = spark.read.parquet(f"{tmp_path}/table/quarantine").groupBy("status").count()
+    assert_rows(statuses, [("no_source", 2), ("broken", 6)])
+
+
+def test_a_line_that_repeats_a_name_is_a_record(spark, tmp_path):
+    _load(spark, tmp_path, {1: ['{"_source":{"n":1,"n":2}}', '{"_source":{"a":{"k":1,"k":2},"n":3}}']})
+    assert_rows(spark.read.parquet(f"{tmp_path}/table/records").select("n"), [(2,), (3,)])
+
+
+@pytest.mark.parametrize("fields", [4, 97, 1_000])
+def test_more_fields_than_allowed_are_refused_and_never_dropped(spark, tmp_path, monkeypatch, fields):
+    monkeypatch.setattr(inference, "MOST_FIELDS", 3)
+    lines = [json.dumps({"_source": {f"field{number}": 1}}) for number in range(fields)]
+    with pytest.raises(ValueError, match="more than 3 fields"):
+        _load(spark, tmp_path, {1: lines})

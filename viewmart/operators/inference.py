@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewmart.functions.json_lines import json_type
+from viewmart.functions.json_lines import json_type, parse_envelope, payload_of
+from viewmart.operators.parsing import OK, judge_json_lines
 from viewmart.sources.scratch import materialize
 
 MOST_FIELDS = 5_000
 JSON_NAME = "json_name"
+NESTED = "nested"
 
 # The first type that takes all of a field's JSON types is the field's. Elements of arrays keep their written text.
 _TYPES = (
@@ -31,9 +33,47 @@ _TYPES = (
 Members = dict[tuple[str, ...], dict[str, set[str]]]
 
 
-def _members(lines: DataFrame) -> Members:
+def judge_and_tally(lines: DataFrame, tally: Observation) -> DataFrame:
+    """``line, status, Date`` of ``judge_json_lines``, whose parse also serves to ``tally`` the members of ``ok`` lines.
+
+    A record with braces enough for an object within its payload is not tallied. It has the status ``nested`` instead.
+    """
+    line, status = F.col("line"), F.col("status")
+    accepted = F.when(F.substring_index(line, "{", 3) == line, OK).otherwise(NESTED)
+    # No variant holds an object that repeats a name, but its line is a record all the same.
+    is_record = payload_of(parse_envelope(line), line).isNotNull()
+    members = (
+        judge_json_lines(lines, "map<string, variant>")
+        .withColumn("status", F.when(status == OK, accepted).when(is_record, accepted).otherwise(status))
+        .select("line", "status", "Date", F.posexplode_outer(F.when(status == OK, F.col("payload"))))
+        .withColumn("member", F.concat(json_type(F.col("value")), F.lit(" "), "key"))
+        .select(F.when(F.coalesce("pos", F.lit(0)) == 0, line).alias("line"), "status", "Date", "member")
+    )
+    # Unlike a set, the sketch has a fixed size. It is exact until full, and has room for every field with every type.
+    room = F.lit(20 * MOST_FIELDS)
+    counts = F.call_function("approx_top_k", F.col("member"), room, room)
+    tallied = members.observe(tally, counts.alias("counts"), F.count("member").alias("total"))
+    return tallied.where(line.isNotNull()).drop("member")
+
+
+def _too_many_fields() -> ValueError:
+    return ValueError(f"the payloads have more than {MOST_FIELDS} fields, too many for columns")
+
+
+def tallied_members(tally: Observation) -> list[tuple[str, str]]:
+    """Each JSON type and name of a tallied member. Waits until the lines of ``judge_and_tally`` have been written."""
+    found = tally.get
+    counts = {member: count for member, count in found["counts"] if member}
+    if sum(counts.values()) != found["total"]:
+        raise _too_many_fields()
+    return [tuple(member.split(" ", 1)) for member in counts]
+
+
+def _members(lines: DataFrame, tallied: Iterable[tuple[str, str]]) -> Members:
     """For the path of each object, its members' JSON types by name. Each pass takes the objects of one depth."""
-    members: Members = defaultdict(dict)
+    members: Members = defaultdict(lambda: defaultdict(set))
+    for kind, name in tallied:
+        members[()][name] |= {kind} - {"null"}
     payload = F.from_json("line", "_source map<string, variant>")["_source"]
     objects = lines.select(F.array().cast("array<string>").alias("path"), payload.alias("object"))
     while True:
@@ -42,9 +82,9 @@ def _members(lines: DataFrame) -> Members:
         seen = materialize(values.select("path", "key", "kind", inner).distinct(), "members")
         fields = seen.groupBy("path", "key").agg(F.collect_set("kind")).limit(MOST_FIELDS + 1).collect()
         for path, name, kinds in fields:
-            members[tuple(path)][name] = set(kinds) - {"null"}
+            members[tuple(path)][name] |= set(kinds) - {"null"}
         if sum(map(len, members.values())) > MOST_FIELDS:
-            raise ValueError(f"the payloads have more than {MOST_FIELDS} fields, too many for columns")
+            raise _too_many_fields()
         if not any("object" in kinds for _, _, kinds in fields):
             return members
         below = [F.array_append("path", F.col("key")), F.from_json("inner", "map<string, variant>")]
@@ -60,9 +100,10 @@ def _struct(members: Members, path: tuple[str, ...]) -> T.StructType:
     return struct if struct.fields else struct.add("no_members", T.BooleanType())
 
 
-def payload_schema(lines: DataFrame) -> T.StructType:
-    """The type of ``_source``, under its exact names, from lines that are known to have such an object."""
-    return _struct(_members(lines), ())
+def payload_schema(lines: DataFrame, tallied: Iterable[tuple[str, str]] = ()) -> T.StructType:
+    """The type of ``_source``, under its exact names, from lines that are known to have such an object and from the
+    ``tallied_members`` of any others."""
+    return _struct(_members(lines, tallied), ())
 
 
 def storable(struct: T.StructType, reserved: Iterable[str] = ()) -> T.StructType:

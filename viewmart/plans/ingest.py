@@ -5,13 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmart.operators.audit import DEFAULT_LIMITS, QualityLimits, daily_quality
-from viewmart.operators.inference import describe_fields, payload_schema, storable
-from viewmart.operators.parsing import LOG_COLUMNS, OK, judge_json_lines, parse_csv_lines, parse_json_lines
+from viewmart.operators.inference import (
+    NESTED,
+    describe_fields,
+    judge_and_tally,
+    payload_schema,
+    storable,
+    tallied_members,
+)
+from viewmart.operators.parsing import LOG_COLUMNS, OK, parse_csv_lines, parse_json_lines
 from viewmart.sources.daily_files import DailyFiles
 from viewmart.sources.files import find
 from viewmart.sources.parquet_tables import read_or_empty, replace_all_days, replace_partitions, replace_table
@@ -62,23 +69,25 @@ def load_inferred(files: DailyFiles, path: str) -> DataFrame:
     ``<path>/quarantine`` with their other lines. Returns ``describe_fields`` of the table as read back.
 
     Any day can widen a type, so the table is always loaded whole. Lines are judged strictly and set down in the scratch
-    space first, because only Spark's file reader keeps the written text of values in fields of mixed type.
+    space first, because only Spark's file reader keeps the written text of values in fields of mixed type. That
+    pass also finds the fields; only lines with nested objects are read again for theirs.
     """
-    spark, staged = files.spark, scratch_path(files.spark, "lines")
-    lines = judge_json_lines(files.lines()).select("line", "status", "Date")
-    lines.write.partitionBy("status", "Date").text(staged)
-    layout = StructType.fromDDL("value string, status string, Date date")
-    if find(spark, f"{staged}/status=*"):
+    spark, staged, tally = files.spark, scratch_path(files.spark, "lines"), Observation()
+    lines = judge_and_tally(files.lines(), tally)
+    lines.write.partitionBy("Date", "status").text(staged)
+    layout = StructType.fromDDL("value string, Date date, status string")
+    if find(spark, f"{staged}/Date=*"):
         lines = spark.read.schema(layout).text(staged).withColumnRenamed("value", "line")
-    payload = payload_schema(lines.where(F.col("status") == OK))
+    payload = payload_schema(lines.where(F.col("status") == NESTED), tallied_members(tally))
 
     exact = spark.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
-    envelopes = exact.read.schema(layout[1:].add("_source", payload)).json(staged).where(F.col("status") == OK)
+    is_record = F.col("status").isin(OK, NESTED)
+    envelopes = exact.read.schema(layout[1:].add("_source", payload)).json(staged).where(is_record)
     columns = storable(payload, reserved=["Date"])
     records = envelopes.withColumn("_source", F.col("_source").cast(columns)).select("_source.*", "Date")
     replace_all_days(records, f"{path}/records")
-    replace_all_days(lines.where(F.col("status") != OK), f"{path}/quarantine")
+    replace_all_days(lines.where(~is_record), f"{path}/quarantine")
     return describe_fields(read_or_empty(spark, f"{path}/records", columns.add("Date", "date")))
 
 
