@@ -2,9 +2,11 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import april, data_files, moment, stored_rows, write_table
 from tests.comparison import assert_rows
+from viewmart.operators import skew
 from viewmart.plans.erasure import TABLES, Erasure
 from viewmart.sources import files
 
@@ -66,3 +68,33 @@ def test_erasing_again_changes_nothing_and_a_later_erasure_finds_no_old_copy(era
     erasure.run(april(31))
     assert "heir" not in _all_stored_text(tmp_path) and not data_files(tmp_path / "erasures" / "kept")
     assert stored_rows(str(tmp_path), "subscribers") == [("other", None, None, None, None, None)]
+
+
+def test_the_log_is_read_once_to_take_stock_and_once_to_erase_from_it(erasure, tmp_path, monkeypatch):
+    write, sources = DataFrameWriter.parquet, []
+
+    def watched(writer, *args, **kwargs):
+        sources.extend(writer._df.inputFiles())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert_rows(erasure.run(april(30)), ACCOUNT)
+    assert sources.count((tmp_path / "viewing_log.parquet").as_uri()) == 2
+
+
+def test_repeats_nulls_and_an_empty_table_add_up_without_broadcasts(erasure, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    versions = 2 * [(1, "gone", 1), (1, " GONE", 2), (1, None, 2), (2, None, 2), (3, "", 2), (4, "gone", None)]
+    log = [(record_id, contract, "VOD", 1, day and april(day), None, None) for record_id, contract, day in versions]
+    write_table(tmp_path / "viewing_log.parquet", "viewing_log", log)
+    write_table(tmp_path / "late_records.parquet", "late_records", [])
+    days = [(april(1), 2, 0, 0, 0), (april(2), 4, 4, 1, 0), (None, 2, 0, 0, 0)]
+    assert_rows(erasure.run(april(30)), [ACCOUNT[0], *[("viewing_log", *day) for day in days], ACCOUNT[-1]])
+
+
+def test_a_due_row_without_a_record_id_stops_the_erasure_before_any_table_changes(erasure, tmp_path):
+    write_table(tmp_path / "viewing_log.parquet", "viewing_log", [(None, "gone", "VOD", 1, april(1), None, None)])
+    with pytest.raises(RuntimeError, match="viewing_log would still name a due contract"):
+        erasure.run(april(30))
+    assert all((tmp_path / f"{name}.parquet").is_file() for name in TABLES)

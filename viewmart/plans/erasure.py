@@ -31,13 +31,14 @@ def _is_due(column: str) -> Column:
     return tidied_code(F.col(column)) == F.col("due")
 
 
-def _stacked(tables: Tables) -> DataFrame:
-    """``table_name, part_date, contract, previous_contract`` for every row of the tables."""
+def _stacked(tables: Tables, *further: str) -> DataFrame:
+    """``table_name, part_date, contract, previous_contract`` and ``further`` columns for every row of the tables."""
+    links = {"subscribers": "previous_contract"}
     parts = [
-        rows.selectExpr(f"'{name}'", *TABLES[name][::-1], "previous_contract" if name == "subscribers" else "NULL")
+        rows.selectExpr(f"'{name}'", *TABLES[name][::-1], links.get(name, "NULL"), *further)
         for name, rows in tables.items()
     ]
-    return reduce(DataFrame.union, parts).toDF(*_PART, "contract", "previous_contract")
+    return reduce(DataFrame.union, parts).toDF(*_PART, "contract", "previous_contract", *further)
 
 
 def _unlinked(subscribers: DataFrame, due: DataFrame, column: str) -> DataFrame:
@@ -46,11 +47,24 @@ def _unlinked(subscribers: DataFrame, due: DataFrame, column: str) -> DataFrame:
     return marked.withColumn("previous_contract", F.when(F.isnull("due"), F.col("previous_contract")))
 
 
-def _without(tables: Tables, due: DataFrame) -> Tables:
+def _stock(tables: Tables, due: DataFrame) -> DataFrame:
+    """Count the rows and links of each table and day. Versions of a record that name a due contract are counted apart,
+    under its id in ``due_record``, so that the same pass finds the records to erase."""
+    marked = {name: rows.withColumn("due_record", F.lit(None)) for name, rows in tables.items()}
+    for name in _RECORD_TABLES:
+        rows = tables[name].join(due, _is_due(TABLES[name][0]), "left")
+        marked[name] = rows.withColumn("due_record", F.when(F.isnotnull("due"), F.col("record_id")))
+    # A link that goes with its row is not counted as cleared.
+    marked["subscribers"] = _unlinked(marked["subscribers"], due, "contract")
+    counts = [F.count("*").alias("rows_erased"), F.count("previous_contract").alias("links_cleared")]
+    return _stacked(marked, "due_record").groupBy(*_PART, "due_record").agg(*counts)
+
+
+def _without(tables: Tables, due: DataFrame, stock: DataFrame) -> Tables:
     """The rows that stay. A record goes from the log and from the corrections if any version of it names a due
     contract, so that no revision can bring it back."""
-    named = [tables[name].join(due, _is_due(TABLES[name][0]), "semi").select("record_id") for name in _RECORD_TABLES]
-    records = broadcast_if_few(materialize(reduce(DataFrame.union, named).distinct(), "erased-records"))
+    named = stock.select(F.col("due_record").alias("record_id")).dropna()
+    records = broadcast_if_few(materialize(named.distinct(), "erased-records"))
     kept = {name: tables[name].join(records, "record_id", "anti") for name in _RECORD_TABLES}
     kept |= {name: tables[name].join(due, _is_due("contract"), "anti") for name in TABLES if name not in kept}
     kept["subscribers"] = _unlinked(kept["subscribers"], due, "previous_contract")
@@ -83,47 +97,50 @@ class Erasure:
             if last.endswith(str(cutoff)) and self._due(cutoff).isEmpty():
                 return account
         folder = f"{self.path}/erasure-{len(runs):06d}-{cutoff}"
-        self._prepare(folder, cutoff)
-        account = self._finish(folder)
+        account = self._finish(folder, self._prepare(folder, cutoff))
         for name in TABLES:
             files.remove_own_folder(self.spark, f"{self.path}/kept/{name}.parquet")
         return account
 
-    def _tables(self, folder: str) -> Tables:
-        return {name: self.spark.read.parquet(f"{folder}/{name}.parquet") for name in TABLES}
+    def _tables(self, folder: str, written: Tables | None = None) -> Tables:
+        """The tables of a folder. Given the rows that were ``written`` there, no job has to find their schemas."""
+        readers = {name: self.spark.read.schema(rows.schema) for name, rows in (written or {}).items()}
+        return {name: readers.get(name, self.spark.read).parquet(f"{folder}/{name}.parquet") for name in TABLES}
 
     def _due(self, cutoff: date) -> DataFrame:
         cancelled = self.spark.read.parquet(f"{self.data}/subscribers.parquet").where(F.col("cancelled_on") <= cutoff)
         return cancelled.select(tidied_code(F.col("contract")).alias("due")).distinct()
 
-    def _prepare(self, folder: str, cutoff: date) -> None:
+    def _prepare(self, folder: str, cutoff: date) -> Tables:
         """Write the rows that will replace the tables, and check them while the due contracts are still known."""
         tables, due = self._tables(self.data), broadcast_if_few(materialize(self._due(cutoff), "due"))
-        counts = [F.count("*").alias("rows_erased"), F.count("previous_contract").alias("links_cleared")]
-        # A link that goes with its row is not counted as cleared.
-        before = tables | {"subscribers": _unlinked(tables["subscribers"], due, "contract")}
-        _stacked(before).groupBy(_PART).agg(*counts).write.parquet(f"{folder}/before")
-        for name, rows in _without(tables, due).items():
+        stock = materialize(_stock(tables, due), "stock")
+        stock.groupBy(_PART).agg(*sums_of("rows_erased", "links_cleared")).write.parquet(f"{folder}/before")
+        staying = _without(tables, due, stock)
+        for name, rows in staying.items():
             rows.write.parquet(f"{self.path}/kept/{name}.parquet", "overwrite")
-        codes = _stacked(self._tables(f"{self.path}/kept")).unpivot(_PART, None, "column", "code")
+        kept = self._tables(f"{self.path}/kept", staying)
+        codes = _stacked(kept).unpivot(_PART, None, "column", "code").select("table_name", "code").distinct()
         if left := codes.join(due, _is_due("code"), "semi").first():
             raise RuntimeError(f"{left.table_name} would still name a due contract; nothing was erased")
         files.mark(self.spark, folder, "prepared")
+        return kept
 
-    def _finish(self, folder: str) -> DataFrame:
+    def _finish(self, folder: str, kept: Tables | None = None) -> DataFrame:
         done = files.markers(self.spark, folder)
         if "accounted" not in done:
-            kept = self._tables(f"{self.path}/kept")
+            kept = kept or self._tables(f"{self.path}/kept")
             for name in sorted(kept.keys() - done):
                 kept[name].write.parquet(f"{self.data}/{name}.parquet", "overwrite")
                 files.mark(self.spark, folder, name)
-            self._account(self.spark.read.parquet(f"{folder}/before")).write.parquet(f"{folder}/account", "overwrite")
+            before = self.spark.read.parquet(f"{folder}/before")
+            self._account(before, kept).write.parquet(f"{folder}/account", "overwrite")
             files.mark(self.spark, folder, "accounted")
         return self.spark.read.parquet(f"{folder}/account")
 
-    def _account(self, before: DataFrame) -> DataFrame:
+    def _account(self, before: DataFrame, written: Tables) -> DataFrame:
         """Take what the tables hold now off the counts from before."""
-        after = _stacked(self._tables(self.data)).groupBy(_PART)
+        after = _stacked(self._tables(self.data, written)).groupBy(_PART)
         stayed = after.agg(
             (-F.count("*")).alias("rows_erased"),
             F.count("*").alias("rows_kept"),
