@@ -8,7 +8,7 @@ import pytest
 from tests.builders import april, frame, moment, table
 from tests.comparison import assert_rows
 from tests.golden import HIGH, LOW, NORMAL
-from viewmart.operators import activity, exports, monitoring, plays, profiles, ranking, segments, subscribers
+from viewmart.operators import activity, exports, monitoring, plays, profiles, ranking, segments, skew, subscribers
 from viewmart.operators.usage import categorize_as_of
 
 
@@ -31,8 +31,10 @@ def test_a_session_outlasts_a_gap_of_half_an_hour_after_its_latest_end(spark):
     )
 
 
+@pytest.mark.parametrize("hot_rows", [1, skew.LEAST_HOT_ROWS], ids=["cut", "whole"])
 @pytest.mark.parametrize("block_seconds", [7, 3_600, 10**6])
-def test_touching_plays_and_plays_of_one_device_are_not_concurrent(spark, block_seconds):
+def test_touching_plays_and_plays_of_one_device_are_not_concurrent(spark, monkeypatch, block_seconds, hot_rows):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", hot_rows)
     log = _plays(spark, [(1, 0, 10), (1, 5, 10), (2, 15, 86_400), (3, 86_414, 9), (1, 86_415, 9)])
     assert_rows(plays.device_peaks(log, block_seconds), [("A", 2, moment(2, 14), 3)])
 

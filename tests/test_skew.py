@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import moment, plan_of
+from tests.builders import april, moment, plan_of, table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.test_reports import STATEMENTS
 from viewmart.operators import skew
 from viewmart.operators.corrections import first_deliveries
-from viewmart.operators.plays import category_switches, hourly_load, running_devices
+from viewmart.operators.plays import category_switches, device_peaks, hourly_load, running_devices
 from viewmart.operators.usage import categorize_as_of
 from viewmart.queries import plays, profiles, segments, subscribers
 from viewmart.sources.tables import read_table, viewing_log
@@ -66,6 +66,7 @@ def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, monkeypatch, config
 @pytest.mark.parametrize(
     "report",
     [
+        plays.concurrent_devices,
         profiles.requested_window_profiles,
         segments.engagement_ranking,
         subscribers.contract_lineage_usage,
@@ -101,6 +102,42 @@ def test_a_contract_with_a_third_of_the_plays_fills_no_task(spark, configure, sm
     assert plan_of(plays.concurrent_devices(spark, small_data)).count("Exchange") == 4
 
 
+def test_only_the_plays_of_a_busy_contract_are_cut_and_spread(spark, monkeypatch, configure):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 500)
+    configure("spark.sql.adaptive.enabled", "false")
+    contract = F.expr("if(record_id % 3 = 0, 'guest', string(record_id % 100))")
+    log = _short_plays(spark, "id * 3600 - 5").withColumn("Contract", contract)
+    pieces = running_devices(log).withColumn("task", F.spark_partition_id()).groupBy("Contract")
+    spread = pieces.agg(F.count("*"), F.count_distinct("task"))
+    assert_rows(spread, [("guest", 4_000, 8), *[(str(number), 40, 1) for number in range(100)]])
+
+
+def test_many_contracts_of_middling_size_fill_tasks_evenly(spark, monkeypatch, configure):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 1)
+    configure("spark.sql.adaptive.enabled", "false")
+    log = _short_plays(spark, "id * 3600").withColumn("Contract", F.expr("string(record_id % 33)"))
+    sizes = [row["count"] for row in running_devices(log).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1.15 * sum(sizes) / 8
+
+
+@pytest.mark.parametrize("hot_rows", [1, skew.LEAST_HOT_ROWS], ids=["cut", "whole"])
+def test_nulls_and_redeliveries_add_no_device(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", hot_rows)
+    rows = 2 * [
+        (1, "A", "VOD", 7_200, april(1), 1, moment(1)),
+        (2, "A", "VOD", 60, april(1), 2, moment(1, 3_590)),
+        (2, "A", "VOD", 60, april(2), 3, moment(1)),
+        (3, None, "VOD", 60, april(1), 4, moment(1)),
+        (3, "A", "VOD", 60, april(2), 4, moment(1)),
+        (4, "A", "VOD", 60, april(1), None, moment(1)),
+        (5, "A", "VOD", None, april(1), 5, moment(1)),
+        (6, "A", "VOD", 60, april(1), 6, None),
+        (7, "", "VOD", 60, april(1), 1, moment(1)),
+    ]
+    assert_rows(device_peaks(table(spark, "viewing_log", rows)), [("A", 2, moment(1, 3_590), 2), ("", 1, moment(1), 1)])
+    assert_rows(device_peaks(table(spark, "viewing_log", [])), [])
+
+
 @pytest.mark.parametrize("operator", [hourly_load, category_switches])
 def test_a_task_groups_the_seconds_of_its_own_days_only(spark, monkeypatch, configure, operator):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

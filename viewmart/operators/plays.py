Cut plays by the hour only for busy contracts

Symptom: concurrent_devices shuffled 322 MB for 0.08 GB of input.
Evidence: Every contract was cut by the hour and spread over all tasks, so 4,948,910 records became 6,416,213 pieces (154 MB) and left 1,278,533 partial peaks (25 MB).
Fix: A census finds the contracts large enough to unbalance a task; only these are cut and spread, and the plays of any other go whole to one task.
Effect: at 1 GB of input CPU 1170 -> 1190 s, shuffle 3.81 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.93 GB, longest task 22 -> 39 s, peak JVM execution memory of a task 906 -> 1007 MB; at 6 GB of input CPU 6357 -> 5302 s, shuffle 26.03 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 5.58 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 1278 -> 1264 s, shuffle 3.73 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.90 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 940 -> 1007 MB.

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from viewmart.functions.categories import sums_of
 from viewmart.functions.clock import DAY, HOUR, from_seconds, to_seconds
 from viewmart.operators.corrections import first_deliveries
+from viewmart.operators.skew import take_census
 from viewmart.operators.usage import categorize, with_contract
 from viewmart.rules import DEFAULT_RULES, Rules
 
 SESSION_GAP = 1_800
+# Whole contracts fill tasks evenly only if each task takes many of them.
+_LEAST_CONTRACTS_PER_TASK = 64
 
 
 def plays_of(log: DataFrame) -> DataFrame:
@@ -59,11 +62,14 @@ def contract_sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
-def _cut(spans: DataFrame, length: int) -> DataFrame:
-    """Cut spans at multiples of ``length`` and name each piece's ``block``, so that blocks can be swept separately."""
+def _cut(spans: DataFrame, length: int, only: Column | None = None) -> DataFrame:
+    """Cut spans at multiples of ``length`` and name each piece's ``block``, so that blocks can be swept separately.
+
+    Spans that do not meet the condition ``only``, if there is one, stay whole and have a null block.
+    """
     start, end, block = F.col("start"), F.col("end"), F.col("block")
     blocks = F.sequence(start - start % length, end - 1, F.lit(length))
-    pieces = spans.withColumn("block", F.explode(blocks))
+    pieces = spans.withColumn("block", F.explode(blocks) if only is None else F.explode_outer(F.when(only, blocks)))
     return pieces.withColumns({"start": F.greatest(start, block), "end": F.least(end, block + length)})
 
 
@@ -132,10 +138,12 @@ def _peak() -> Column:
 def running_devices(log: DataFrame, block_seconds: int = HOUR) -> DataFrame:
     """``Contract, block, device_id, at, running``: how many of a contract's devices play as each one starts.
 
-    Once each device's plays are trimmed so that they do not overlap, counting the running plays counts devices. Plays
-    are cut into blocks of time, so one shuffle serves both steps and a busy contract spreads over all its blocks.
+    Once each device's plays are trimmed so that they do not overlap, counting the running plays counts devices. One
+    shuffle serves both steps. A contract that a census of the log finds busy is cut into blocks of time and spreads
+    over all of them. Any other sends its plays whole to one task, so that few rows leave it.
     """
-    pieces = _cut(plays_of(log).dropna(), block_seconds).repartition("block", "Contract")
+    busy = take_census(log, "Contract", _LEAST_CONTRACTS_PER_TASK).parts_of(F.col("Contract")) > 1
+    pieces = _cut(plays_of(log).dropna(), block_seconds, only=busy).repartition("block", "Contract")
     edges = _trimmed(pieces, ["block", "Contract", "device_id"]).select("Contract", "block", "device_id", _edges())
     return edges.withColumn("running", _running(["block", "Contract"])).where(F.col("change") > 0).drop("change")
 

@@ -58,17 +58,18 @@ class KeyCensus:
         return choice.otherwise(1)
 
 
-def take_census(rows: DataFrame, key: str) -> KeyCensus:
+def take_census(rows: DataFrame, key: str, shares_per_task: int = _SHARES_PER_TASK) -> KeyCensus:
     """Count the rows exactly and find their hot keys, reading only that column.
 
     A hot key holds over a quarter of the rows of an average shuffle task, so about four keys per task at most are
     collected. Each gets the power of two of parts that brings it below that share. Shares are estimated from 800 rows
-    per task. A misjudged key changes how work is spread but never a result.
+    per task. A misjudged key changes how work is spread but never a result. More ``shares_per_task`` than four make
+    smaller keys hot, and raise those numbers in proportion.
     """
     total = rows.count()
     if total <= LEAST_HOT_ROWS:
         return KeyCensus(total, {})
-    fair_share = max(LEAST_HOT_ROWS, total // (_SHARES_PER_TASK * shuffle_width(rows)))
+    fair_share = max(LEAST_HOT_ROWS, total // (shares_per_task * shuffle_width(rows)))
     seen = min(fair_share, _SEEN_PER_SHARE)
     frequent = rows.select(key).sample(seen / fair_share, seed=0).groupBy(key).count().where(F.col("count") > seen)
     return KeyCensus(total, {value: 2 ** (count // seen).bit_length() for value, count in frequent.collect()})
